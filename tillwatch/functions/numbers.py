@@ -1,7 +1,7 @@
 """Numbers: missing values, literals, safe division and repeatable random draws."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +18,11 @@ def is_finite(value: str) -> str:
 
 
 def finite(value: str) -> str:
-    """The value, or null in place of NaN and the infinities."""
-    return f"CASE WHEN {is_finite(value)} THEN {value} END"
+    """The value, or null in place of NaN and the infinities, which are what gives NaN when multiplied by 0.
+
+    This form generates little code. That matters for wide rows, as the JVM does not compile very long methods.
+    """
+    return f"IF(isnan({value} * 0D), NULL, {value})"
 
 
 def nulls_last(value: str) -> str:
@@ -48,9 +51,10 @@ def literal(number: float | None) -> str:
     return f"bigint('{number}')" if isinstance(number, int) else f"double('{float(number)!r}')"
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """A list as one constant in the plan, rather than one expression per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    text = json.dumps(list(values), default=lambda time: time.isoformat())
+    return F.from_json(F.lit(text), f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def draw(row_id: str, seed: int, purpose: str) -> str:

@@ -1,8 +1,9 @@
 """Drift verdicts: have the inputs moved, and have the model's scores?"""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from itertools import accumulate, batched
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,12 @@ from tillwatch.operators.features import (
     with_time_gaps,
 )
 from tillwatch.operators.frames import aggregate, stack
-from tillwatch.operators.ks import ks_by_column
+from tillwatch.operators.ks import MAX_GROUPS, ks_by_column, ks_by_group
 from tillwatch.operators.predictions import describe_probabilities
 from tillwatch.operators.psi import psi_by_column, psi_by_group
 from tillwatch.operators.scoring import PROBABILITY, ModelBundle, with_probability
-from tillwatch.schemas import FEATURES, KEY_COLUMNS
+from tillwatch.operators.search import with_count_below
+from tillwatch.schemas import AMOUNT_FEATURES, COMPONENTS, KEY_COLUMNS, TIME_FEATURES
 from tillwatch.session import materialize, run_together
 
 # The inputs have drifted below this mean p-value or above this index, and the scores above this distance.
@@ -44,9 +46,14 @@ Report = dict[str, Any]
 
 @dataclass(frozen=True)
 class Side:
-    """One side of a comparison: its rows with features, how many there are, and the amount statistics used."""
+    """One side of a comparison, with its row count and the amount statistics that its features rest on.
 
-    rows: DataFrame
+    ``inputs`` is the table itself with the amount features, and is simply scanned again for each check.
+    ``derived`` holds the few columns that took a shuffle to make, the time features and the scores, and is stored.
+    """
+
+    inputs: DataFrame
+    derived: DataFrame
     count: int
     stats: AmountStats | None
 
@@ -63,22 +70,40 @@ def prepare_side(
         count, _, stats = summarize_amounts(df)
     else:
         count = df.count()
-    if "time_s" in df.columns:
-        df = with_time_gaps(df, order, rows=count)
-    if "amount" in df.columns:
-        df = with_amount_features(df, stats)
+
+    def with_amounts(rows: DataFrame) -> DataFrame:
+        return with_amount_features(rows, stats) if "amount" in df.columns else rows
+
+    derived = with_time_gaps(df, order, rows=count) if "time_s" in df.columns else df
+    kept = [name for name in (*TIME_FEATURES, "is_fraud") if name in derived.columns]
     if bundle:
-        df = with_probability(df, bundle)
-    compared = {*FEATURES, *KEY_COLUMNS, "is_fraud", *([PROBABILITY] if bundle else [])}
-    return Side(materialize(df.selectExpr(*[name for name in df.columns if name in compared])), count, stats)
+        derived, kept = with_probability(with_amounts(derived), bundle), [*kept, PROBABILITY]
+    return Side(with_amounts(df), materialize(derived.select(*kept)), count, stats)
+
+
+def feature_tests(reference: Side, current: Side) -> DataFrame:
+    """The Kolmogorov-Smirnov test of each feature that both sides have, and of their scores if they have any."""
+
+    def run_tests(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return ks_by_column(left, right, _shared(columns, left, right), reference.count + current.count)
+
+    return stack(
+        run_together(
+            current.inputs.sparkSession,
+            lambda: run_tests(reference.inputs, current.inputs, (*COMPONENTS, *AMOUNT_FEATURES)),
+            lambda: run_tests(reference.derived, current.derived, (*TIME_FEATURES, PROBABILITY)),
+        )
+    )
 
 
 def compare_sides(reference: Side, current: Side) -> DataFrame:
     """One row with the verdict of ``drift_verdict`` over the columns that both sides have."""
-    shared = set(reference.rows.columns) & set(current.rows.columns)
-    tested = [name for name in (*FEATURES, PROBABILITY) if name in shared]
-    ks = ks_by_column(reference.rows, current.rows, tested, rows=reference.count + current.count)
-    return drift_verdict(ks, psi_by_column(reference.rows, current.rows, [c for c in KEY_COLUMNS if c in shared]))
+    psi = psi_by_column(reference.inputs, current.inputs, _shared(KEY_COLUMNS, reference.inputs, current.inputs))
+    return drift_verdict(*run_together(psi.sparkSession, lambda: feature_tests(reference, current), lambda: materialize(psi)))
+
+
+def _shared(columns: Sequence[str], left: DataFrame, right: DataFrame) -> list[str]:
+    return [name for name in columns if name in left.columns and name in right.columns]
 
 
 def drift_verdict(ks: DataFrame, psi: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -115,7 +140,7 @@ def scores_drifted() -> str:
 
 def score_drift(reference: Side, current: Side) -> DataFrame:
     """Concept drift without labels: one row on how far apart the two sides' scores are."""
-    distance = ks_by_column(reference.rows, current.rows, [PROBABILITY], rows=reference.count + current.count)
+    distance = ks_by_column(reference.derived, current.derived, [PROBABILITY], rows=reference.count + current.count)
     return distance.selectExpr(
         "reference_n AS reference_rows",
         "current_n AS current_rows",
@@ -143,9 +168,9 @@ def full_report(reference: Side, current: Side, checked_at: datetime, use_labels
     if not (reference.count and current.count):
         return {"status": "no_data", **head, "alert_triggered": False}
     verdict, distribution = run_together(
-        current.rows.sparkSession,
+        current.derived.sparkSession,
         lambda: compare_sides(reference, current).first().asDict(recursive=True),
-        lambda: describe_probabilities(current.rows, PROBABILITY),
+        lambda: describe_probabilities(current.derived, PROBABILITY),
     )
     data_drift = {
         "drift_detected": verdict["data_drift"],
@@ -157,7 +182,7 @@ def full_report(reference: Side, current: Side, checked_at: datetime, use_labels
         **{name: verdict[name] for name in ("ks_statistic", "ks_pvalue")},
     }
     if use_labels:
-        quality = quality_drift(current.rows).first()
+        quality = quality_drift(current.derived).first()
         concept_drift |= {name: quality[f"{name}_score"] for name in ("precision", "recall", "f1")}
         concept_drift["concept_drift_detected"] = quality.concept_drift
     return {
@@ -196,24 +221,39 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
 def drift_by_day(reference: Side, staged: DataFrame) -> DataFrame:
     """The data drift verdict as it stood at the end of each day on which something was staged.
 
-    A row's features depend on what else had arrived, so it takes part once for its own and each later day.
-    All days go through the same few stages together rather than through one job each.
+    Up to MAX_GROUPS days share the same few passes over the data.
     """
     staged = staged.withColumn("staged_on", F.to_date("staged_at"))
     arrivals = sorted(staged.groupBy("staged_on").count().collect())
-    days = literal_array([day.isoformat() for day, _ in arrivals], "date")
-    rows = sum(count * (len(arrivals) - index) for index, (_, count) in enumerate(arrivals))
-    so_far = staged.withColumn("check_day", F.explode(days)).where("check_day >= staged_on")
-
-    def test_features() -> DataFrame:
-        featured = with_group_features(so_far, "staging_id", ["check_day"], rows)
-        current = materialize(featured.selectExpr("check_day", *FEATURES))
-        daily_reference = reference.rows.withColumn("check_day", F.explode(days))
-        return ks_by_column(daily_reference, current, FEATURES, ["check_day"], rows + reference.count * len(arrivals))
-
-    def index_key_columns() -> DataFrame:
-        return materialize(psi_by_group(reference.rows, so_far, KEY_COLUMNS, ["check_day"], ["staging_id"]))
-
-    ks, psi = run_together(staged.sparkSession, test_features, index_key_columns)
-    sizes = aggregate(so_far, ["check_day"], "count(*) AS current_rows")
-    return sizes.join(drift_verdict(ks, psi, ["check_day"]), "check_day")
+    rows_by_day = list(zip((day for day, _ in arrivals), accumulate(count for _, count in arrivals)))
+    spans = [dict(span) for span in batched(rows_by_day, MAX_GROUPS)] or [{}]
+    return stack(_drift_on_days(reference, staged, span) for span in spans)
+
+
+def _drift_on_days(reference: Side, staged: DataFrame, rows_by_day: Mapping[date, int]) -> DataFrame:
+    """A row's components are the same on every day, so their counts just add up from day to day.
+
+    The engineered features depend on what else had arrived. For those, a row takes part once for its own
+    and each later day.
+    """
+    day_count, days = len(rows_by_day), literal_array(rows_by_day, "date")
+    rows, copies = max(rows_by_day.values(), default=0), sum(rows_by_day.values())
+    arrived = with_count_below(staged, "days_missed", F.col("staged_on"), days, day_count)
+    arrived = arrived.where(F.col("staged_on") <= max(rows_by_day, default=date.min))
+    daily = arrived.withColumn("group_no", F.expr(f"explode(sequence(days_missed + 1, {day_count}))"))
+    changing = (*AMOUNT_FEATURES, *TIME_FEATURES)
+
+    def test_changing_features() -> DataFrame:
+        featured = with_group_features(daily, "staging_id", ["group_no"], copies).select("group_no", *changing)
+        before = stack([reference.inputs.select(*AMOUNT_FEATURES), reference.derived])
+        return ks_by_group(before, materialize(featured), changing, "group_no", day_count, rows=copies + reference.count)
+
+    *tests, psi = run_together(
+        staged.sparkSession,
+        test_changing_features,
+        lambda: ks_by_group(reference.inputs, arrived, COMPONENTS, "days_missed + 1", day_count, True, rows + reference.count),
+        lambda: materialize(psi_by_group(reference.inputs, daily, KEY_COLUMNS, ["group_no"], ["staging_id"])),
+    )
+    index = F.col("group_no") - 1
+    labels = {"check_day": days[index], "current_rows": literal_array(rows_by_day.values(), "bigint")[index]}
+    return drift_verdict(stack(tests), psi, ["group_no"]).withColumns(labels).drop("group_no")

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import NEUTRAL_THRESHOLD, SCORES, confusion_counts, flagged, quality_scores
 from tillwatch.functions.numbers import is_finite, literal, literal_array, share
-from tillwatch.functions.search import count_leading
 from tillwatch.operators.features import with_amount_features
 from tillwatch.operators.frames import aggregate, with_every
 from tillwatch.operators.ordering import running_counts
 from tillwatch.operators.quantiles import for_sketching, sketched_quantiles
 from tillwatch.operators.scoring import ModelBundle, with_probability
+from tillwatch.operators.search import with_count_below
 from tillwatch.session import materialize
 
 # Keeps the F1 of a curve point defined when precision and recall are both 0.
@@ -80,7 +80,7 @@ def sketch_best_threshold(scored: DataFrame, tolerance: float = 0.005) -> DataFr
     grid = literal_array(points, "double")
 
     # Odd cells are the grid points and even cells the gaps, so a tied score never blends with its neighbors.
-    placed = usable.withColumn("_below", count_leading(len(points), lambda index: grid[index] < F.col("probability")))
+    placed = with_count_below(usable, "_below", F.col("probability"), grid, len(points))
     on_point = F.get(grid, "_below").eqNullSafe(F.col("probability")).cast("int")
     curve = precision_recall_curve(placed.withColumn("probability", (2 * F.col("_below") + on_point).cast("double")))
     f1 = share("2 * tp", "tp + fp + frauds")

@@ -12,12 +12,13 @@ alone and a retried task puts it in the same place.
 from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillwatch.functions.search import count_leading
+from tillwatch.functions.numbers import literal_array
 from tillwatch.operators.frames import aggregate
+from tillwatch.operators.search import with_count_below
 from tillwatch.session import parallelism
 
 SLICE = "_slice"
@@ -27,8 +28,6 @@ MAX_SLICE_ROWS = 2_000_000
 MIN_SLICE_ROWS = 256
 SAMPLES_PER_SLICE = 24
 
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 class SlicedOrder:
     """The rows of ``df`` in ascending ``order`` (SQL expressions, nulls first) within the groups ``by``.
@@ -51,10 +50,11 @@ class SlicedOrder:
         wanted = max(parallelism(df.sparkSession), ceil(rows / MAX_SLICE_ROWS), min_slices)
         wanted = max(2, min(wanted, rows // MIN_SLICE_ROWS, MAX_SLICES))
         self.by = list(by)
-        self._key = [*by, *order]
-        border_count, self._borders = _sample_borders(df, [*self._key, *carry], rows, wanted)
+        self._fields = {field: f"f{number}" for number, field in enumerate(dict.fromkeys([*by, *order, *carry]))}
+        key = [f"{field} AS {name}" for field, name in self._fields.items()]
+        border_count, self._borders = _sample_borders(df.selectExpr(*key), rows, wanted)
         self.slices = border_count + 1
-        self.tagged = df.withColumn(SLICE, count_leading(border_count, self._follows_border))
+        self.tagged = with_count_below(df, SLICE, F.expr(f"struct({', '.join(key)})"), self._borders, border_count)
         self.window = Window.partitionBy(SLICE, *by).orderBy(*map(F.expr, order))
 
     def distribute(self) -> DataFrame:
@@ -66,10 +66,10 @@ class SlicedOrder:
 
         Every border is a real row and the last of its slice, so it is what precedes the next slice.
         """
-        border = F.col(SLICE) - 1
-        from_border = F.get(self._borders[column], border)
+        border = F.get(self._borders, F.col(SLICE) - 1)
+        from_border = border[self._fields[column]]
         for name in self.by:
-            from_border = F.when(F.col(name).eqNullSafe(F.get(self._borders[name], border)), from_border)
+            from_border = F.when(F.col(name).eqNullSafe(border[self._fields[name]]), from_border)
         return F.when(F.row_number().over(self.window) > 1, F.lag(column).over(self.window)).otherwise(from_border)
 
     def across_slices(self) -> WindowSpec:
@@ -107,28 +107,14 @@ class SlicedOrder:
         inside = F.max(column).over(self.window.rowsBetween(Window.unboundedPreceding, -1))
         return df.withColumn(name, F.greatest("_peak", inside)).drop("_peak")
 
-    def _follows_border(self, index: Column) -> Column:
-        follows = F.lit(False)
-        for expression in reversed(self._key):
-            value, border = F.expr(expression), self._borders[expression][index]
-            greater = F.coalesce(value > border, value.isNotNull())
-            follows = F.when(value.eqNullSafe(border), follows).otherwise(greater)
-        return follows
-
-
-def _sample_borders(df: DataFrame, fields: Sequence[str], rows: int, slices: int) -> tuple[int, dict[str, Column]]:
-    """Evenly spaced rows of a bounded sample: how many, and one constant array per field."""
-    keys = df.selectExpr(*[f"{field} AS f{number}" for number, field in enumerate(fields)])
-    sample = keys.sample(min(1.0, SAMPLES_PER_SLICE * slices / max(rows, 1)), seed=0)
-    spaced = f"transform(sequence(1L, {slices - 1}L), i -> get(sorted, int(i * size(sorted) DIV {slices})))"
-    count, *texts = (
-        sample.selectExpr("sort_array(collect_list(struct(*))) AS sorted")
-        .selectExpr(f"array_compact({spaced}) AS borders")
-        .select(F.size("borders"), *[F.to_json(f"borders.{name}", _EXACT_JSON) for name in keys.columns])
-        .first()
-    )
-    arrays = [F.from_json(F.lit(text), ArrayType(key.dataType), _EXACT_JSON) for text, key in zip(texts, keys.schema)]
-    return count, dict(zip(fields, arrays))
+
+def _sample_borders(keys: DataFrame, rows: int, slices: int) -> tuple[int, Column]:
+    """Evenly spaced rows of a bounded sample: how many, and the rows as one constant array of structs."""
+    sample = keys.sample(min(1.0, SAMPLES_PER_SLICE * slices / max(rows, 1)), seed=0).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in keys.columns], null_placement="at_start")
+    places = np.unique(np.arange(1, slices) * len(sample) // slices)
+    borders = sample.take(places[places < len(sample)]).to_pylist()
+    return len(borders), F.sort_array(literal_array(borders, keys.schema.simpleString()))
 
 
 def with_rank(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.drift import PSI_BINS, bin_counts, bin_number, bin_share, bin_start, psi_contribution, psi_status
 from tillwatch.functions.numbers import finite, literal, literal_array
+from tillwatch.operators.distributions import SIDES, stack_sides
 from tillwatch.operators.frames import aggregate, name_columns, stack, to_long, with_every
 from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.ks import SIDES, stack_sides
 from tillwatch.operators.ordering import running_counts
 from tillwatch.session import materialize, run_together
 

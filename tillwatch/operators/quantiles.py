@@ -7,6 +7,7 @@ count first and then look only at the few values near the wanted ranks.
 from collections.abc import Mapping, Sequence
 from math import ceil, floor, sqrt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ def values_at_ranks(df: DataFrame, value: str, count: int, ranks: Sequence[int])
     values = df.selectExpr(f"{value} AS x").where("x IS NOT NULL")
     sample_size = min(max(_MIN_SAMPLE, count ** (2 / 3)), MAX_GATHERED_VALUES)
     margin = 2 / sqrt(sample_size)
-    brackets = _bracket_ranks(values.sample(min(1.0, sample_size / count), seed=count), count, ranks, margin)
+    sample = np.sort(values.sample(min(1.0, sample_size / count), seed=count).toArrow()["x"].to_numpy())
+    levels = {rank: rank / count + np.array([-margin, margin]) for rank in ranks}
+    brackets = {rank: sample.take((ends * len(sample)).astype(int), mode="clip").tolist() for rank, ends in levels.items()}
     gather = 2 * margin * count <= MAX_GATHERED_VALUES
 
     probes = []
@@ -66,16 +69,6 @@ def values_at_ranks(df: DataFrame, value: str, count: int, ranks: Sequence[int])
     return found
 
 
-def _bracket_ranks(sample: DataFrame, count: int, ranks: Sequence[int], margin: float) -> dict[int, list[float]]:
-    """For each rank, the sample's values at ``margin`` below and above the rank's share of ``count``."""
-
-    def at_level(level: float) -> str:
-        return f"sorted[least(int({literal(max(level, 0.0))} * size(sorted)), size(sorted) - 1)]"
-
-    ends = [f"array({at_level(rank / count - margin)}, {at_level(rank / count + margin)})" for rank in ranks]
-    return dict(zip(ranks, sample.selectExpr("sort_array(collect_list(x)) AS sorted").selectExpr(*ends).first()))
-
-
 def exact_quantiles(df: DataFrame, value: str, count: int, levels: Sequence[float]) -> list[float | None]:
     """Linearly interpolated quantiles of the ``count`` non-null values of an expression."""
     if count == 0:

@@ -1,0 +1,18 @@
+"""Binary search in a constant array, for every row."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_count_below(df: DataFrame, name: str, key: Column, ascending: Column, size: int) -> DataFrame:
+    """Add how many of the ``size`` elements of the sorted array ``ascending`` are less than ``key``.
+
+    Each halving is a projection of its own. That stays inside generated code, which a fold over the steps
+    would not, and is many times faster.
+    """
+    df = df.withColumns({"_key": key, name: F.lit(0)})
+    key, found = F.col("_key"), F.col(name)
+    for step in (1 << bit for bit in reversed(range(size.bit_length()))):
+        probed = F.get(ascending, F.expr(f"{name} + {step - 1}"))
+        df = df.withColumn(name, F.when(probed < key, F.expr(f"{name} + {step}")).otherwise(found))
+    return df.drop("_key")

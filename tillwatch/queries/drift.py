@@ -2,16 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.drift import Side, compare_sides, drift_by_day, prepare_side, quality_drift, score_drift
+from tillwatch.operators.distributions import ecdf, sketch_ks
+from tillwatch.operators.drift import (
+    Side,
+    compare_sides,
+    drift_by_day,
+    feature_tests,
+    prepare_side,
+    quality_drift,
+    score_drift,
+)
 from tillwatch.operators.features import with_features
-from tillwatch.operators.ks import ecdf, ks_by_column, sketch_ks
 from tillwatch.operators.psi import psi_bins, psi_by_column, psi_by_group
 from tillwatch.operators.scoring import PROBABILITY, ModelBundle, with_probability
 from tillwatch.plans.drift import both_sides, drift_gauge_table, export_gauges, last_report, report_drift
 from tillwatch.queries.features import clean_history
 from tillwatch.queries.labels import with_settled_labels
 from tillwatch.queries.versions import version_rows
-from tillwatch.schemas import FEATURES, INPUT_COLUMNS, KEY_COLUMNS
+from tillwatch.schemas import INPUT_COLUMNS, KEY_COLUMNS
 from tillwatch.session import materialize, work_folder
 from tillwatch.sources.models import load_bundle
 from tillwatch.sources.tables import read_table, table_path
@@ -42,9 +50,7 @@ def psi_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ks_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov test of each of the 34 model features."""
-    reference, current = _sides(spark, data_dir)
-    tests = ks_by_column(reference.rows, current.rows, FEATURES, rows=reference.count + current.count)
-    return tests.withColumnRenamed("column_name", "feature")
+    return feature_tests(*_sides(spark, data_dir)).withColumnRenamed("column_name", "feature")
 
 
 def ks_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
