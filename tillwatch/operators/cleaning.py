@@ -1,21 +1,25 @@
 """Which transactions are usable, and in which order they happened."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillwatch.functions.numbers import finite, is_finite, nulls_last
 
 
-def null_non_finite(df: DataFrame) -> DataFrame:
-    """Replace NaN and the infinities by null in every double column, so that 'missing' has one spelling."""
-    quoted = {field.name: "`" + field.name.replace("`", "``") + "`" for field in df.schema}
-    doubles = {field.name for field in df.schema if isinstance(field.dataType, DoubleType)}
-    return df.selectExpr(*[f"{finite(text)} AS {text}" if name in doubles else text for name, text in quoted.items()])
+def null_non_finite(df: DataFrame, *columns: str) -> DataFrame:
+    """Replace NaN and the infinities by null in the named columns, or else in every double column.
 
+    Operators do this themselves for the few columns that they compute on. Doing it for a whole wide row is
+    only worth its cost where the row is written out.
+    """
+    columns = columns or [field.name for field in df.schema if isinstance(field.dataType, DoubleType)]
+    return df.withColumns({name: F.expr(finite(f"`{name}`")) for name in columns})
 
-def clean_transactions(transactions: DataFrame) -> DataFrame:
+
+def clean_rows(transactions: DataFrame) -> DataFrame:
     """The rows that have a finite amount and a label. Repeats and other missing values stay."""
-    return null_non_finite(transactions.where(f"{is_finite('amount')} AND {is_finite('double(is_fraud)')}"))
+    return transactions.where(f"{is_finite('amount')} AND {is_finite('double(is_fraud)')}")
 
 
 def binary_labeled(transactions: DataFrame) -> DataFrame:

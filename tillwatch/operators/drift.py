@@ -239,7 +239,7 @@ def _drift_on_days(reference: Side, staged: DataFrame, rows_by_day: Mapping[date
     day_count, days = len(rows_by_day), literal_array(rows_by_day, "date")
     rows, copies = max(rows_by_day.values(), default=0), sum(rows_by_day.values())
     arrived = with_count_below(staged, "days_missed", F.col("staged_on"), days, day_count)
-    arrived = arrived.where(F.col("staged_on") <= max(rows_by_day, default=date.min))
+    arrived = arrived.where(F.col("staged_on") <= F.array_max(days))
     daily = arrived.withColumn("group_no", F.expr(f"explode(sequence(days_missed + 1, {day_count}))"))
     changing = (*AMOUNT_FEATURES, *TIME_FEATURES)
 

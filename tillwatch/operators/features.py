@@ -1,6 +1,6 @@
 """The six engineered model inputs: four from the amount and two from the gap to the previous transaction.
 
-All inputs must have their non-finite numbers replaced by null (see ``cleaning.null_non_finite``).
+A time or an amount that is not finite counts as missing.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, literal
+from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import with_previous
 from tillwatch.operators.quantiles import exact_quantiles, for_sketching, grouped_quantiles, sketched_quantiles
-from tillwatch.schemas import FEATURES, TIME_FEATURES, require_columns
+from tillwatch.schemas import COMPONENTS, FEATURES, TIME_FEATURES, require_columns
 from tillwatch.session import materialize
 
 AMOUNT_LEVELS = {"median_amt": 0.5, "threshold_95": 0.95}
@@ -40,6 +41,7 @@ class AmountSummary(NamedTuple):
 def summarize_amounts(df: DataFrame) -> AmountSummary:
     """Count the rows and compute the exact statistics of their amounts."""
     require_columns(df, ["amount"])
+    df = null_non_finite(df.select("amount"))
     rows, amounts, mean = df.selectExpr("count(*)", "count(amount)", "avg(amount)").first()
     quantiles = exact_quantiles(df, "amount", amounts, list(AMOUNT_LEVELS.values()))
     return AmountSummary(rows, amounts, AmountStats(mean, *quantiles))
@@ -49,7 +51,8 @@ def sketch_amounts(df: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The amount statistics from a single pass: exact n and mean, quantiles within ``rank_error`` of their rank."""
     quantiles = sketched_quantiles("amount", list(AMOUNT_LEVELS.values()), rank_error)
     named = [f"{quantiles}[{index}] AS {name}" for index, name in enumerate(AMOUNT_LEVELS)]
-    return for_sketching(df).selectExpr("count(amount) AS n", "avg(amount) AS mean_amt", *named)
+    amounts = for_sketching(null_non_finite(df.select("amount")))
+    return amounts.selectExpr("count(amount) AS n", "avg(amount) AS mean_amt", *named)
 
 
 def with_amount_features(df: DataFrame, stats: AmountStats | Sequence[str]) -> DataFrame:
@@ -62,7 +65,7 @@ def with_amount_features(df: DataFrame, stats: AmountStats | Sequence[str]) -> D
         "amt_to_median_ratio": finite(f"try_divide(amount, {median})"),
         "is_high_amount": f"IF(amount > {high}, 1, 0)",
     }
-    return df.withColumns({name: F.expr(feature) for name, feature in features.items()})
+    return null_non_finite(df, "amount").withColumns({name: F.expr(feature) for name, feature in features.items()})
 
 
 def with_time_gaps(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), rows: int | None = None) -> DataFrame:
@@ -72,7 +75,7 @@ def with_time_gaps(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
     """
     require_columns(df, ["time_s"])
     gap = F.expr(f"least(greatest(coalesce(time_s - _previous_time, 0D), 0D), {MAX_GAP_SECONDS}D)")
-    paired = with_previous(df, "time_s", order, "_previous_time", by, rows)
+    paired = with_previous(null_non_finite(df, "time_s"), "time_s", order, "_previous_time", by, rows)
     return paired.withColumns({"time_diff": gap, "time_diff_log": F.log1p(gap)}).drop("_previous_time")
 
 
@@ -92,6 +95,7 @@ def with_features(df: DataFrame, order: Sequence[str], stats: AmountStats | None
 
 def with_group_features(df: DataFrame, row_id: str, by: Sequence[str], rows: int | None = None) -> DataFrame:
     """Add all six features as if each group were a table of its own, in the order of ``row_id``."""
+    df = null_non_finite(df, "amount")
     quantiles = grouped_quantiles(df, "amount", by, AMOUNT_LEVELS, rows)
     stats = materialize(aggregate(df, by, "avg(amount) AS mean_amt").join(quantiles, list(by), "left"))
     measured = with_amount_features(lookup_join(df, stats, by, [row_id]), AmountStats._fields)
@@ -101,4 +105,4 @@ def with_group_features(df: DataFrame, row_id: str, by: Sequence[str], rows: int
 def model_inputs(df: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` followed by the 34 features in model order. Missing ones are reported by name."""
     require_columns(df, [*keep, *FEATURES])
-    return df.selectExpr(*keep, *FEATURES)
+    return null_non_finite(df.selectExpr(*keep, *FEATURES), *COMPONENTS)

@@ -35,7 +35,8 @@ def label_lookup(export: DataFrame) -> DataFrame:
 def with_export_label(df: DataFrame, lookup: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Add export_label, and matched: whether the export has the row's key at all. Rows are never multiplied."""
     table = lookup.selectExpr(*LABEL_KEY, "is_fraud AS export_label", "true AS matched")
-    return lookup_join(df, table, LABEL_KEY, row_id).withColumn("matched", F.expr("matched IS NOT NULL"))
+    keyed = null_non_finite(df, *LABEL_KEY)
+    return lookup_join(keyed, table, LABEL_KEY, row_id).withColumn("matched", F.expr("matched IS NOT NULL"))
 
 
 def label_live(live: DataFrame, lookup: DataFrame) -> DataFrame:

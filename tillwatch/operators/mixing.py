@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import DEFAULT_SEED, draw
-from tillwatch.operators.cleaning import time_order
+from tillwatch.operators.cleaning import null_non_finite, time_order
 from tillwatch.operators.features import with_features
 from tillwatch.operators.frames import stack
 from tillwatch.operators.ordering import with_rank
@@ -54,7 +54,7 @@ def mix_training_set(
     drawn = sample_rows(live, "live_id", quota, seed, live_rows)
     mixed = stack([from_origin(reference, "reference", "labeled_id"), from_origin(drawn, "live", "live_id")])
     mixed = mixed.withColumn("is_fraud", F.col("is_fraud").cast("double"))
-    mixed = materialize(with_features(mixed, time_order("origin", "source_id")))
+    mixed = materialize(null_non_finite(with_features(mixed, time_order("origin", "source_id"))))
     missing = sorted(set(FEATURES) - set(mixed.columns), key=FEATURES.index)
     if missing:
         log.warning("The mixed training set lacks model features: %s", ", ".join(missing))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import class_counts
-from tillwatch.functions.numbers import DEFAULT_SEED, draw, unit_draw
+from tillwatch.functions.numbers import DEFAULT_SEED, draw, is_finite, unit_draw
 from tillwatch.functions.vectors import vector_of
 from tillwatch.operators.neighbors import NEIGHBORS, exact_neighbors
 from tillwatch.operators.ordering import with_rank
@@ -29,9 +29,9 @@ class Minority:
 
 
 def complete_points(featured: DataFrame, row_id: str) -> DataFrame:
-    """The rows without a null feature, in the form that the neighbor search takes."""
-    complete = featured.dropna(subset=list(FEATURES))
-    return materialize(complete.selectExpr(f"{row_id} AS id", f"{vector_of(FEATURES)} AS vector"))
+    """The rows without a missing feature, in the form that the neighbor search takes."""
+    points = featured.selectExpr(f"{row_id} AS id", f"{vector_of(FEATURES)} AS vector")
+    return materialize(points.where(f"forall(vector, x -> coalesce({is_finite('x')}, false))"))
 
 
 def find_minority(featured: DataFrame, row_id: str) -> Minority:

@@ -17,7 +17,7 @@ from tillwatch.functions.classification import (
 from tillwatch.functions.numbers import literal
 from tillwatch.functions.times import window_start
 from tillwatch.operators.cleaning import null_non_finite
-from tillwatch.operators.frames import aggregate
+from tillwatch.operators.frames import aggregate, last_rows
 from tillwatch.operators.quantiles import QUARTILES, exact_quantiles, grouped_quantiles
 
 RECENT_PREDICTIONS = 1000
@@ -75,6 +75,13 @@ def recent_summary(log: DataFrame, size: int = RECENT_PREDICTIONS) -> DataFrame:
     return summarize_predictions(log.orderBy(F.desc("log_id")).limit(size)).drop("last_log_id")
 
 
+def quality_gauges(log: DataFrame, size: int = RECENT_PREDICTIONS) -> DataFrame:
+    """The three model gauges of each service that has labels among its last ``size`` predictions."""
+    recent = summarize_predictions(last_rows(log, ["service"], "log_id", size), ["service"])
+    gauges = "map('model_f1_score', f1_score, 'model_precision', precision_score, 'model_recall', recall_score)"
+    return recent.where("f1_score IS NOT NULL").selectExpr("service", f"explode({gauges}) AS (metric, metric_value)")
+
+
 def daily_quality(log: DataFrame) -> DataFrame:
     """The summary per service and day, and whether the model was degraded; null for a day without labels."""
     days = summarize_predictions(log.withColumn("log_day", F.to_date("logged_at")), ["service", "log_day"])

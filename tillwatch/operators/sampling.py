@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import class_counts
 from tillwatch.functions.numbers import DEFAULT_SEED, draw, literal
-from tillwatch.operators.cleaning import binary_labeled, time_order
+from tillwatch.operators.cleaning import binary_labeled, null_non_finite, time_order
 from tillwatch.operators.ordering import with_rank
 from tillwatch.operators.quantiles import values_at_ranks
 from tillwatch.session import run_together
@@ -75,7 +75,7 @@ def time_split(df: DataFrame, row_id: str, train_ratio: float = 0.8) -> DataFram
     """Add row_rank in time order, and side: 'train' for the first ``train_ratio`` of the rows, then 'stream'."""
     rows = df.count()
     last_train_rank = floor(rows * exact_share(train_ratio))
-    ranked = with_rank(df, time_order(row_id), "row_rank", rows=rows)
+    ranked = with_rank(null_non_finite(df, "time_s"), time_order(row_id), "row_rank", rows=rows)
     return ranked.withColumn("side", F.expr(f"IF(row_rank <= {last_train_rank}, 'train', 'stream')"))
 
 

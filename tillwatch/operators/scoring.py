@@ -51,13 +51,14 @@ class ModelBundle:
 
 
 def with_probability(df: DataFrame, bundle: ModelBundle, name: str = PROBABILITY) -> DataFrame:
-    """Add the model's fraud probability. Every feature that it lists must be a column; values may be null."""
+    """Add the model's fraud probability. Every feature that it lists must be a column; values may be missing."""
     require_columns(df, bundle.features)
     trees, width = _index_trees(bundle.nodes, bundle.features), len(bundle.features)
 
     @F.arrow_udf("double")
     def fraud_probability(vectors: pa.Array) -> pa.Array:
         columns = np.ascontiguousarray(as_matrix(vectors, width).T)
+        columns = np.where(np.isinf(columns), np.nan, columns)
         margin = np.zeros(len(vectors))
         for splits, leaves in trees:
             margin += leaves.take(_reached_leaves(splits, 0, columns, np.min_scalar_type(len(leaves)).type))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import DEFAULT_SEED
 from tillwatch.functions.times import timestamp_literal, utc_now
-from tillwatch.operators.cleaning import clean_transactions, null_non_finite
+from tillwatch.operators.cleaning import clean_rows, null_non_finite
 from tillwatch.operators.messages import encode_messages
 from tillwatch.operators.sampling import sample_fraction, time_split
 from tillwatch.schemas import COMPONENTS, PAYLOAD
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def write_cleaned(export: DataFrame, cleaned_path: str) -> DataFrame:
     """Replace the cleaned table by the export's clean rows in time order, and return it as stored."""
-    cleaned = clean_transactions(export).selectExpr("row_id", "time_s", "amount", "is_fraud", *COMPONENTS)
+    cleaned = null_non_finite(clean_rows(export).selectExpr("row_id", "time_s", "amount", "is_fraud", *COMPONENTS))
     cleaned.orderBy(F.asc_nulls_last("time_s"), "row_id").write.mode("overwrite").parquet(cleaned_path)
     return export.sparkSession.read.schema(cleaned.schema).parquet(cleaned_path)
 
@@ -40,7 +40,7 @@ def split_history(
 
     Returns the training table's total, fraud and normal counts.
     """
-    sides = materialize(time_split(null_non_finite(read_export(spark, export_path)), "row_id", train_ratio))
+    sides = materialize(null_non_finite(time_split(read_export(spark, export_path), "row_id", train_ratio)))
     train = sides.where("side = 'train'").drop("side")
     replay = sides.where("side = 'stream'").drop("side", "is_fraud")
     counts, *_ = run_together(

@@ -1,13 +1,13 @@
 """Labeling staged batches and filing the result in the version store."""
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import time_name
+from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.labels import label_lookup, label_staged, labeling_outcomes
 from tillwatch.session import materialize
 from tillwatch.sources.staging import read_staging
@@ -51,7 +51,7 @@ def label_batches(
         return LabelingResult(None, failure, outcomes)
 
     store = VersionStore(spark, store_dir)
-    labeled = settled.where("is_fraud IS NOT NULL").withColumn("labeled_id", F.col("staging_id"))
+    labeled = null_non_finite(settled.where("is_fraud IS NOT NULL")).withColumn("labeled_id", F.col("staging_id"))
     if as_next_version:
         version = store.save(labeled, notes={"origin": staging_path, "staged_rows": staged_rows, "records": records})
     else:
@@ -59,16 +59,3 @@ def label_batches(
         store.write(labeled, version)
     log.info("Labeled %d of %d staged rows as version %s", records, staged_rows, version)
     return LabelingResult(version, None, outcomes)
-
-
-def apply_requests(store: VersionStore, requests: Iterable[Row], labeled: DataFrame) -> None:
-    """Serve version requests in the given order. A save takes the rows of ``labeled`` that carry its target's name."""
-    for request in requests:
-        kind, version = request.request_kind, request.data_version
-        if kind == "save":
-            rows = labeled.where(F.col("data_version") == (store.next_version if version is None else version))
-            store.save(rows, version, request.notes, request.request_id)
-        elif kind == "rollback":
-            store.rollback(version, request.request_id)
-        else:
-            store.refuse(kind, version, request.request_id)

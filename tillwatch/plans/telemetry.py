@@ -5,10 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.alerts import STANDARD_RULES, AlertRule, alert_states, firing_periods
-from tillwatch.operators.predictions import LATENCY_BOUNDS, PROBABILITY_BOUNDS, exported_metrics
+from tillwatch.operators.predictions import (
+    LATENCY_BOUNDS,
+    PROBABILITY_BOUNDS,
+    RECENT_PREDICTIONS,
+    exported_metrics,
+    quality_gauges,
+)
 from tillwatch.operators.routing import REPEAT_SECONDS, notifications
 from tillwatch.schemas import ALERT_EVENTS, METRIC_SAMPLES, PREDICTION_LOG
 from tillwatch.sources.files import read_json
+from tillwatch.sources.keyed_table import KeyedTable
 
 
 def export_metrics(
@@ -23,6 +30,15 @@ def export_metrics(
     return _replace_table(exported_metrics(log, probability_bounds, latency_bounds), output_path)
 
 
+def export_quality_gauges(
+    spark: SparkSession, log_path: str, gauge_dir: str, size: int = RECENT_PREDICTIONS
+) -> DataFrame:
+    """Set each service's F1, precision and recall gauges from its last predictions. Without labels they stay."""
+    table = KeyedTable(spark, gauge_dir, "service string, metric string, metric_value double", ["service", "metric"])
+    table.upsert(quality_gauges(spark.read.schema(PREDICTION_LOG).parquet(log_path), size))
+    return table.read()
+
+
 def load_rules(spark: SparkSession, path: str) -> list[AlertRule]:
     """Read a JSON list of objects that have the fields of AlertRule."""
     return [AlertRule(**fields) for fields in read_json(spark, path)]

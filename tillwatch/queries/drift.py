@@ -69,6 +69,13 @@ def data_drift_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict.select("features_compared", "drift_score", "max_psi", "max_psi_column", "data_drift")
 
 
+def ks_against_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test of each feature when staged amounts are measured against the history's statistics, as in serving."""
+    reference, _, staging = check_inputs(data_dir)
+    sides = both_sides(spark, reference, staging, shared_stats=True)
+    return feature_tests(*sides).withColumnRenamed("column_name", "feature")
+
+
 def concept_drift_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the deployed model scores the staged data differently from the history."""
     return score_drift(*_sides(spark, data_dir, load_bundle(spark, table_path(data_dir, "model_bundles"))))

@@ -72,6 +72,12 @@ SELECT column_name AS feature, reference_n, current_n, ks_statistic, p_value
 FROM {ks_tests(paired_cells(HISTORY_FEATURES, STAGED_FEATURES, FEATURES))}
 """
 
+_STAGED_LIKE_HISTORY = featured(STAGED, "staging_id", f"(SELECT {AMOUNT_STATS} FROM {HISTORY})")
+KS_AGAINST_HISTORY_STATS = f"""
+SELECT column_name AS feature, reference_n, current_n, ks_statistic, p_value
+FROM {ks_tests(paired_cells(HISTORY_FEATURES, _STAGED_LIKE_HISTORY, FEATURES))}
+"""
+
 KEY_COLUMN_ECDF = f"""
 SELECT * EXCLUDE (grp) FROM {distributions(paired_cells(HISTORY, STAGED, KEY_COLUMNS))} WHERE x IS NOT NULL
 """

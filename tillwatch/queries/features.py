@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.numbers import literal
 from tillwatch.operators import profiles
-from tillwatch.operators.cleaning import clean_transactions, time_order
+from tillwatch.operators.cleaning import clean_rows, time_order
 from tillwatch.operators.features import (
     AmountStats,
     model_inputs,
@@ -17,12 +17,12 @@ from tillwatch.operators.features import (
 from tillwatch.operators.rolling import scorable_amounts, with_adaptive_features, with_rolling_stats
 from tillwatch.schemas import AMOUNT_FEATURES, PAYLOAD, TIME_FEATURES
 from tillwatch.session import run_together
-from tillwatch.sources.tables import read_stored, read_table
+from tillwatch.sources.tables import read_table
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's rows that have an amount and a label."""
-    return clean_transactions(read_stored(spark, data_dir, "raw_transactions"))
+    return clean_rows(read_table(spark, data_dir, "raw_transactions"))
 
 
 def amount_reference_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def rolling_amount_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def serving_features_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each served request, the features that the scorer derives from its running statistics."""
-    served = scorable_amounts(read_stored(spark, data_dir, "live_predictions").select("live_id", "amount"))
+    served = scorable_amounts(read_table(spark, data_dir, "live_predictions").select("live_id", "amount"))
     featured = with_adaptive_features(with_rolling_stats(served, "live_id"))
     return featured.select("live_id", "ref_mean", "ref_median", "ref_q95", *AMOUNT_FEATURES, *TIME_FEATURES)
 
@@ -73,21 +73,21 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class counts at each stage of the data, and the fraud weight that would balance them."""
     return profiles.class_balance(
         {
-            "raw": read_stored(spark, data_dir, "raw_transactions"),
+            "raw": read_table(spark, data_dir, "raw_transactions"),
             "clean": clean_history(spark, data_dir),
-            "staging": read_stored(spark, data_dir, "staging_batches"),
-            "labeled": read_stored(spark, data_dir, "labeled_batches"),
-            "live": read_stored(spark, data_dir, "live_predictions"),
+            "staging": read_table(spark, data_dir, "staging_batches"),
+            "labeled": read_table(spark, data_dir, "labeled_batches"),
+            "live": read_table(spark, data_dir, "live_predictions"),
         }
     )
 
 
 def column_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of the export's payload: exact moments, and quartiles within 0.1% of their rank."""
-    return profiles.sketch_columns(read_stored(spark, data_dir, "raw_transactions"), PAYLOAD)
+    return profiles.sketch_columns(read_table(spark, data_dir, "raw_transactions"), PAYLOAD)
 
 
 def _rolling_history(spark: SparkSession, data_dir: str, rank_error: float) -> DataFrame:
-    amounts = scorable_amounts(read_stored(spark, data_dir, "raw_transactions").select("row_id", "amount"))
+    amounts = scorable_amounts(read_table(spark, data_dir, "raw_transactions").select("row_id", "amount"))
     measured = with_rolling_stats(amounts, "row_id", rank_error=rank_error)
     return measured.select("row_id", "window_rows", *AmountStats._fields)

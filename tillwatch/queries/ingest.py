@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import stack
 from tillwatch.operators.messages import decode_messages, distinct_messages, result_lines
 from tillwatch.operators.scoring import score_messages
@@ -13,13 +14,13 @@ from tillwatch.sources.csv_export import write_csv_export
 from tillwatch.sources.files import read_folder
 from tillwatch.sources.models import load_bundle
 from tillwatch.sources.staging import read_staging, with_source_columns, write_compact_batches
-from tillwatch.sources.tables import read_stored, table_path
+from tillwatch.sources.tables import read_table, table_path
 
 
 def ingest_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table that results when the export is delivered as CSV files and ingested."""
     work = work_folder(spark, "ingest")
-    write_csv_export(read_stored(spark, data_dir, "raw_transactions"), f"{work}/csv")
+    write_csv_export(read_table(spark, data_dir, "raw_transactions"), f"{work}/csv")
     return ingest_csv(spark, f"{work}/csv", f"{work}/cleaned")
 
 
@@ -50,8 +51,8 @@ def publish_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_staging_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows as one table, read from a folder of batch files whose columns differ."""
     staging = work_folder(spark, "staging")
-    write_compact_batches(read_stored(spark, data_dir, "staging_batches"), staging)
-    return with_source_columns(read_staging(spark, staging)).select(
+    write_compact_batches(read_table(spark, data_dir, "staging_batches"), staging)
+    return with_source_columns(null_non_finite(read_staging(spark, staging), "time_s", "amount")).select(
         "staging_id", "batch_name", "time_s", "amount", "is_fraud", *MESSAGE_ID, "sent_at", "received_at"
     )
 
@@ -69,4 +70,4 @@ def event_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(distinct_messages(read_stored(spark, data_dir, "transaction_events")))
+    return decode_messages(distinct_messages(read_table(spark, data_dir, "transaction_events")))

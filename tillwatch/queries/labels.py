@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import stack
 from tillwatch.operators.labels import label_coverage, label_live, label_lookup, label_staged, unmatched_rows
 from tillwatch.operators.mixing import from_origin
@@ -11,12 +12,12 @@ from tillwatch.queries.versions import filled_store
 from tillwatch.schemas import AMOUNT_FEATURES, PAYLOAD, TIME_FEATURES
 from tillwatch.session import work_folder
 from tillwatch.sources.files import read_folder
-from tillwatch.sources.tables import read_stored, read_table, table_path
+from tillwatch.sources.tables import read_table, table_path
 
 
 def label_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per time and amount, the export's last row winning, and whether the key's labels disagree."""
-    return label_lookup(read_stored(spark, data_dir, "raw_transactions"))
+    return label_lookup(read_table(spark, data_dir, "raw_transactions"))
 
 
 def with_settled_labels(staged: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def union_labeled_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
     live = from_origin(read_table(spark, data_dir, "live_predictions"), "live", "live_id")
     labeled_only = ("data_version", "is_fraud", "source_meta.msg_offset")
     live_only = ("prediction", "fraud_probability", "prediction_time")
-    return stack([labeled, live]).selectExpr("origin", "source_id", *PAYLOAD, *labeled_only, *live_only)
+    stacked = null_non_finite(stack([labeled, live]))
+    return stacked.selectExpr("origin", "source_id", *PAYLOAD, *labeled_only, *live_only)
 
 
 def prepare_mixed_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tillwatch.queries.labels import with_settled_labels
 from tillwatch.queries.versions import filled_store
 from tillwatch.session import materialize, work_folder
 from tillwatch.sources.models import CANDIDATE, DEPLOYED, ModelRegistry, load_bundle
-from tillwatch.sources.tables import read_stored, read_table, table_path
+from tillwatch.sources.tables import read_table, table_path
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,18 +86,18 @@ def score_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployed_threshold(spark: SparkSession, data_dir: str) -> float:
     """The deployed bundle's threshold, without reading its trees."""
-    return read_stored(spark, data_dir, "model_bundles").where(F.col("bundle") == DEPLOYED).select("threshold").first()[0]
+    return read_table(spark, data_dir, "model_bundles").where(F.col("bundle") == DEPLOYED).select("threshold").first()[0]
 
 
 def select_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's best finished run, or the locally stored bundle where there is none to use."""
-    runs = read_stored(spark, data_dir, "model_runs")
+    runs = read_table(spark, data_dir, "model_runs")
     return select_serving_models(runs, deployed_threshold(spark, data_dir)).drop("artifact_uri")
 
 
 def compare_runs_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each finished retraining run beats its service's baseline."""
-    return compare_to_baseline(read_stored(spark, data_dir, "model_runs"))
+    return compare_to_baseline(read_table(spark, data_dir, "model_runs"))
 
 
 def compare_candidate_to_deployed(spark: SparkSession, data_dir: str) -> DataFrame:

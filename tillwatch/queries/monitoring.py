@@ -8,7 +8,7 @@ from tillwatch.operators.routing import with_inhibition
 from tillwatch.operators.series import bucket_rates, latest_gauges, prediction_totals, with_color
 from tillwatch.plans.telemetry import write_alert_history, write_outbox
 from tillwatch.session import work_folder
-from tillwatch.sources.tables import read_stored, table_path
+from tillwatch.sources.tables import read_table, table_path
 
 _STATE = ("alert_state", "active_since")
 
@@ -52,7 +52,7 @@ def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inhibit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct incoming alert, and whether a critical one mutes it."""
-    return with_inhibition(read_stored(spark, data_dir, "alert_events"))
+    return with_inhibition(read_table(spark, data_dir, "alert_events"))
 
 
 def route_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def route_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each drift check leads to under the data gate and the 24-hour cooldown."""
-    return decide_in_time_order(read_stored(spark, data_dir, "drift_checks"))
+    return decide_in_time_order(read_table(spark, data_dir, "drift_checks"))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stored(spark, data_dir, "metric_samples")
+    return read_table(spark, data_dir, "metric_samples")

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.classification import SCORES
 from tillwatch.operators import evaluation
 from tillwatch.operators.predictions import daily_quality, probability_distribution, recent_summary
-from tillwatch.plans.telemetry import export_metrics
+from tillwatch.plans.telemetry import export_metrics, export_quality_gauges
 from tillwatch.queries.models import deployed_threshold
 from tillwatch.session import work_folder
-from tillwatch.sources.tables import read_stored, table_path
+from tillwatch.sources.tables import read_table, table_path
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,13 @@ def export_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.selectExpr("service", "metric", tag, "metric_value")
 
 
+def export_model_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The F1, precision and recall gauges that each service's last 1,000 predictions give."""
+    return export_quality_gauges(spark, table_path(data_dir, "prediction_log"), work_folder(spark, "gauges"))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stored(spark, data_dir, "prediction_log")
+    return read_table(spark, data_dir, "prediction_log")
 
 
 def _service_curves(spark: SparkSession, data_dir: str) -> DataFrame:

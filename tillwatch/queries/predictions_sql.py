@@ -57,6 +57,14 @@ GROUP BY rule_name, threshold
 
 RECENT_PREDICTION_METRICS = summaries(f"(SELECT * FROM {LOG} ORDER BY log_id DESC LIMIT 1000)")
 
+RECENT_BY_SERVICE = f"(SELECT * FROM {LOG} QUALIFY row_number() OVER (PARTITION BY service ORDER BY log_id DESC) <= 1000)"
+
+EXPORT_MODEL_GAUGES = f"""
+SELECT service, unnest(['model_f1_score', 'model_precision', 'model_recall']) AS metric,
+    unnest([f1_score, precision_score, recall_score]) AS metric_value
+FROM ({summaries(RECENT_BY_SERVICE, "service,")}) WHERE f1_score IS NOT NULL
+"""
+
 DAILY_MODEL_QUALITY = f"""
 SELECT *, f1_score < 0.5 AS degraded FROM ({summaries(LOG, "service, logged_at::date AS log_day,")})
 """

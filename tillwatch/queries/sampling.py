@@ -10,7 +10,7 @@ from tillwatch.operators.oversampling import Minority, complete_points, find_min
 from tillwatch.queries.features import clean_history, engineer_features
 from tillwatch.queries.versions import requested_pointer, version_rows
 from tillwatch.session import work_folder
-from tillwatch.sources.tables import read_stored
+from tillwatch.sources.tables import read_table
 from tillwatch.sources.versions import version_name
 
 SPOT_CHECK_ROWS = 1000
@@ -30,7 +30,7 @@ def sample_reference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffle_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of each labeled row after all are written in a repeatable random order."""
     path = work_folder(spark, "shuffled")
-    sampling.shuffle_rows(read_stored(spark, data_dir, "labeled_batches"), "labeled_id").write.parquet(path)
+    sampling.shuffle_rows(read_table(spark, data_dir, "labeled_batches"), "labeled_id").write.parquet(path)
     return spark.read.schema("labeled_id bigint, data_version string, shuffle_rank bigint").parquet(path)
 
 

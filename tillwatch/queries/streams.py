@@ -21,7 +21,7 @@ from tillwatch.sources.files import append_once, read_folder
 from tillwatch.sources.live import read_live
 from tillwatch.sources.models import DEPLOYED, ModelRegistry, load_bundle
 from tillwatch.sources.staging import read_staging, with_source_columns, write_batches
-from tillwatch.sources.tables import read_stored, table_path
+from tillwatch.sources.tables import read_table, table_path
 from tillwatch.sources.versions import VersionStore
 from tillwatch.streaming import decisions, drift, learning, metrics, scoring, staging
 from tillwatch.streaming.replay import replay
@@ -34,7 +34,7 @@ def stage_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging folder after all messages have landed in it."""
     inbox, staged, malformed, progress = _folders(spark, "inbox", "staging", "malformed", "progress")
     job = partial(staging.stage_messages, spark, inbox, staged, malformed, progress)
-    replay(read_stored(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
+    replay(read_table(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
     return with_source_columns(read_staging(spark, staged)).selectExpr(
         *MESSAGE_ID, "source_meta.topic", "source_meta.sent_ms", "received_at", *PAYLOAD
     )
@@ -45,7 +45,7 @@ def score_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, live, errors, progress = _folders(spark, "inbox", "live", "errors", "progress")
     bundles = table_path(data_dir, "model_bundles")
     job = partial(scoring.score_message_stream, spark, inbox, bundles, live, errors, progress)
-    replay(read_stored(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
+    replay(read_table(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
     served = read_live(spark, live, scoring.MESSAGE_FIELDS).selectExpr(
         *MESSAGE_ID,
         "msg_key",
@@ -63,7 +63,7 @@ def rolling_amount_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """For each valid message, the statistics of the last 10,000 valid amounts of its topic partition."""
     inbox, output, progress = _folders(spark, "inbox", "stats", "progress")
     job = partial(scoring.track_running_stats, spark, inbox, output, progress)
-    replay(read_stored(spark, data_dir, "transaction_events"), "msg_offset", inbox, job)
+    replay(read_table(spark, data_dir, "transaction_events"), "msg_offset", inbox, job)
     return read_folder(spark, output, scoring.RUNNING_STATS_SCHEMA)
 
 
@@ -72,7 +72,7 @@ def score_events_rolling_stream(spark: SparkSession, data_dir: str) -> DataFrame
     inbox, live, errors, progress = _folders(spark, "inbox", "live", "errors", "progress")
     bundles = table_path(data_dir, "model_bundles")
     job = partial(scoring.score_with_running_stats, spark, inbox, bundles, live, errors, progress)
-    replay(read_stored(spark, data_dir, "transaction_events"), "msg_offset", inbox, job)
+    replay(read_table(spark, data_dir, "transaction_events"), "msg_offset", inbox, job)
     return read_live(spark, live, scoring.MESSAGE_FIELDS).select(
         *MESSAGE_ID, "amt_to_mean_ratio", "amt_to_median_ratio", "is_high_amount", "fraud_probability", "prediction"
     )
@@ -83,7 +83,7 @@ def label_arriving_batches_stream(spark: SparkSession, data_dir: str) -> DataFra
     inbox, labeled, outcomes, progress = _folders(spark, "staging", "labeled", "outcomes", "progress")
     export = table_path(data_dir, "raw_transactions")
     job = partial(staging.label_arriving_batches, spark, inbox, export, labeled, outcomes, progress)
-    replay(read_stored(spark, data_dir, "staging_batches"), _BY_WHOLE_BATCHES, inbox, job, deliver=write_batches)
+    replay(read_table(spark, data_dir, "staging_batches"), _BY_WHOLE_BATCHES, inbox, job, deliver=write_batches)
     return read_folder(spark, outcomes, staging.OUTCOME_SCHEMA)
 
 
@@ -93,7 +93,7 @@ def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store, bundles = filled_store(spark, data_dir, follow_requests=False), table_path(data_dir, "model_bundles")
     folders = (inbox, store.root, bundles, reports, alerts, progress)
     job = partial(drift.monitor_drift, spark, *folders, reference_version=PINNED_VERSION, every_seconds=None)
-    replay(read_stored(spark, data_dir, "staging_batches"), _BY_WHOLE_BATCHES, inbox, job, deliver=write_batches)
+    replay(read_table(spark, data_dir, "staging_batches"), _BY_WHOLE_BATCHES, inbox, job, deliver=write_batches)
     return last_report(spark, reports)
 
 
@@ -101,7 +101,7 @@ def psi_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability index of the key columns for each day of messages."""
     inbox, output, progress = _folders(spark, "inbox", "psi", "progress")
     job = partial(drift.track_daily_psi, spark, inbox, table_path(data_dir, "raw_transactions"), output, progress)
-    replay(read_stored(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
+    replay(read_table(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
     return drift.daily_psi_table(spark, output).read()
 
 
@@ -110,7 +110,7 @@ def live_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, output, progress = _folders(spark, "inbox", "quality", "progress")
     bundles, export = table_path(data_dir, "model_bundles"), table_path(data_dir, "raw_transactions")
     job = partial(metrics.track_live_quality, spark, inbox, bundles, export, output, progress)
-    replay(read_stored(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
+    replay(read_table(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
     return metrics.quality_table(spark, output).read()
 
 
@@ -118,7 +118,7 @@ def prediction_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction counts, probability buckets and latency per service, five-minute window and class."""
     inbox, output, progress = _folders(spark, "inbox", "windows", "progress")
     job = partial(metrics.track_prediction_windows, spark, inbox, output, progress)
-    replay(read_stored(spark, data_dir, "prediction_log"), "log_id", inbox, job)
+    replay(read_table(spark, data_dir, "prediction_log"), "log_id", inbox, job)
     return metrics.window_table(spark, output).read()
 
 
@@ -126,7 +126,7 @@ def recent_prediction_metrics_stream(spark: SparkSession, data_dir: str) -> Data
     """Each service's summary of its last 1,000 predictions."""
     inbox, output, progress = _folders(spark, "inbox", "recent", "progress")
     job = partial(metrics.track_recent_predictions, spark, inbox, output, progress)
-    replay(read_stored(spark, data_dir, "prediction_log"), to_micros("logged_at"), inbox, job)
+    replay(read_table(spark, data_dir, "prediction_log"), to_micros("logged_at"), inbox, job)
     return metrics.recent_table(spark, output).read()
 
 
@@ -134,7 +134,7 @@ def latest_gauges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of each service's gauges, with the samples arriving in no particular order."""
     inbox, output, progress = _folders(spark, "inbox", "gauges", "progress")
     job = partial(metrics.track_latest_gauges, spark, inbox, output, progress)
-    replay(read_stored(spark, data_dir, "metric_samples"), "xxhash64(instance, sampled_at)", inbox, job)
+    replay(read_table(spark, data_dir, "metric_samples"), "xxhash64(instance, sampled_at)", inbox, job)
     return metrics.gauge_table(spark, output).read()
 
 
@@ -142,7 +142,7 @@ def gauge_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of gauge alerts that started firing or resolved."""
     inbox, output, progress = _folders(spark, "inbox", "alerts", "progress")
     job = partial(decisions.watch_gauge_alerts, spark, inbox, output, progress)
-    replay(read_stored(spark, data_dir, "metric_samples"), to_micros("sampled_at"), inbox, job)
+    replay(read_table(spark, data_dir, "metric_samples"), to_micros("sampled_at"), inbox, job)
     return read_folder(spark, output, decisions.ALERT_LOG_SCHEMA)
 
 
@@ -150,7 +150,7 @@ def retrain_decisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on each drift check, taken as it arrived and never revised."""
     inbox, output, progress = _folders(spark, "inbox", "decisions", "progress")
     job = partial(decisions.decide_retrains, spark, inbox, output, progress)
-    replay(read_stored(spark, data_dir, "drift_checks"), "check_id", inbox, job)
+    replay(read_table(spark, data_dir, "drift_checks"), "check_id", inbox, job)
     return read_folder(spark, output, decisions.DECISION_LOG_SCHEMA)
 
 
@@ -161,14 +161,14 @@ def continuous_learning_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     store, registry = VersionStore(spark, workspace.store), ModelRegistry(spark, workspace.models)
     run_together(
         spark,
-        lambda: write_batches(read_stored(spark, data_dir, "staging_batches"), workspace.staging),
-        lambda: append_once(read_stored(spark, data_dir, "live_predictions"), workspace.live, "earlier"),
-        lambda: store.adopt(read_stored(spark, data_dir, "labeled_batches"), requested_pointer(spark, data_dir)),
+        lambda: write_batches(read_table(spark, data_dir, "staging_batches"), workspace.staging),
+        lambda: append_once(read_table(spark, data_dir, "live_predictions"), workspace.live, "earlier"),
+        lambda: store.adopt(read_table(spark, data_dir, "labeled_batches"), requested_pointer(spark, data_dir)),
         lambda: registry.save(load_bundle(spark, table_path(data_dir, "model_bundles")), DEPLOYED),
-        lambda: read_stored(spark, data_dir, "model_runs").write.parquet(registry.runs_path),
+        lambda: read_table(spark, data_dir, "model_runs").write.parquet(registry.runs_path),
     )
     job = partial(learning.run_learning_loop, spark, inbox, table_path(data_dir, "raw_transactions"), root)
-    replay(read_stored(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
+    replay(read_table(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job)
     return learning.read_cycles(spark, root)
 
 

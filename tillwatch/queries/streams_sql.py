@@ -18,7 +18,7 @@ from tillwatch.queries.common_sql import (
 )
 from tillwatch.queries.drift_sql import full_report
 from tillwatch.queries.monitoring_sql import GAUGE_SAMPLES, GAUGE_STATES, decisions
-from tillwatch.queries.predictions_sql import summaries
+from tillwatch.queries.predictions_sql import RECENT_BY_SERVICE, summaries
 from tillwatch.schemas import KEY_COLUMNS
 
 _ROLLED_MESSAGES = rolling(VALID_MESSAGES, "PARTITION BY msg_partition ORDER BY msg_offset")
@@ -64,10 +64,7 @@ SELECT service, time_bucket(INTERVAL 5 MINUTE, logged_at) AS window_start, predi
 FROM {LOG} GROUP BY ALL
 """
 
-RECENT_PREDICTION_METRICS_STREAM = summaries(
-    f"(SELECT * FROM {LOG} QUALIFY row_number() OVER (PARTITION BY service ORDER BY log_id DESC) <= 1000)",
-    "service, max(log_id) AS last_log_id,",
-)
+RECENT_PREDICTION_METRICS_STREAM = summaries(RECENT_BY_SERVICE, "service, max(log_id) AS last_log_id,")
 
 LATEST_GAUGES_STREAM = f"""
 SELECT service, metric, sampled_at, gauge_value, instance FROM {GAUGE_SAMPLES}

@@ -5,19 +5,21 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import stack
 from tillwatch.operators.profiles import profile_columns
 from tillwatch.operators.retraining import data_gate
-from tillwatch.plans.labeling import apply_requests, label_batches
+from tillwatch.plans.labeling import label_batches
+from tillwatch.plans.versions import apply_requests
 from tillwatch.schemas import PAYLOAD
 from tillwatch.session import work_folder
-from tillwatch.sources.tables import read_stored, read_table, table_path
+from tillwatch.sources.tables import read_table, table_path
 from tillwatch.sources.versions import VersionStore, pointer_after, version_name
 
 
 def requests_in_order(spark: SparkSession, data_dir: str) -> Iterator[Row]:
     """The store's requests one at a time. They are commands, each of which builds on the one before."""
-    return read_stored(spark, data_dir, "version_requests").orderBy("request_id").toLocalIterator()
+    return read_table(spark, data_dir, "version_requests").orderBy("request_id").toLocalIterator()
 
 
 def requested_pointer(spark: SparkSession, data_dir: str) -> int:
@@ -34,13 +36,13 @@ def filled_store(spark: SparkSession, data_dir: str, follow_requests: bool = Tru
     """A new store that holds every labeled batch, with its pointer where the requests leave it."""
     store = VersionStore(spark, work_folder(spark, "store"))
     pointer = requested_pointer(spark, data_dir) if follow_requests else None
-    store.adopt(read_stored(spark, data_dir, "labeled_batches"), pointer)
+    store.adopt(read_table(spark, data_dir, "labeled_batches"), pointer)
     return store
 
 
 def replay_version_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every save and rollback on a store that starts empty and is opened anew for each request."""
-    root, labeled = work_folder(spark, "store"), read_stored(spark, data_dir, "labeled_batches")
+    root, labeled = work_folder(spark, "store"), read_table(spark, data_dir, "labeled_batches")
     for request in requests_in_order(spark, data_dir):
         apply_requests(VersionStore(spark, root), [request], labeled)
     history = VersionStore(spark, root).history()
@@ -56,7 +58,8 @@ def version_store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version that the pointer names, which after a rollback is not the newest."""
-    return filled_store(spark, data_dir).load().selectExpr("labeled_id", "data_version", *PAYLOAD, "is_fraud")
+    current = null_non_finite(filled_store(spark, data_dir).load())
+    return current.selectExpr("labeled_id", "data_version", *PAYLOAD, "is_fraud")
 
 
 def load_pinned_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,8 @@ def load_pinned_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = filled_store(spark, data_dir, follow_requests=False)
     requests = {"v0001": "v0001", "v0099": "v0099", "latest": store.latest_version}
     columns = ("labeled_id", "data_version", "time_s", "amount", "is_fraud")
-    return stack(store.load(name).select(F.lit(text).alias("requested"), *columns) for text, name in requests.items())
+    served = (store.load(name).select(F.lit(text).alias("requested"), *columns) for text, name in requests.items())
+    return null_non_finite(stack(served))
 
 
 def save_labeled_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +83,16 @@ def save_labeled_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric column of every version."""
-    return profile_columns(read_stored(spark, data_dir, "labeled_batches"), [*PAYLOAD, "is_fraud"], ["data_version"])
+    return profile_columns(read_table(spark, data_dir, "labeled_batches"), [*PAYLOAD, "is_fraud"], ["data_version"])
+
+
+def current_version_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same profile for the current version alone, as the store reports it from that version's files."""
+    return filled_store(spark, data_dir).statistics()
 
 
 def retrain_data_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether staging and the current version together hold enough rows to retrain."""
     version = version_name(requested_pointer(spark, data_dir))
-    gate = data_gate(read_stored(spark, data_dir, "staging_batches"), version_rows(spark, data_dir, version))
+    gate = data_gate(read_table(spark, data_dir, "staging_batches"), version_rows(spark, data_dir, version))
     return gate.select(F.lit(version).alias("data_version"), "*")

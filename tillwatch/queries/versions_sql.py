@@ -43,6 +43,12 @@ SELECT data_version, column_name, count(x) AS n, avg(x) AS mean_value, stddev_sa
 FROM {long_form(LABELED, [*PAYLOAD, "is_fraud"], "data_version,")} GROUP BY ALL
 """
 
+CURRENT_VERSION_STATISTICS = f"""
+SELECT * EXCLUDE (data_version) REPLACE (coalesce(n, 0) AS n)
+FROM (SELECT unnest({[*PAYLOAD, "is_fraud"]}) AS column_name)
+LEFT JOIN (SELECT * FROM ({VERSION_COLUMN_STATISTICS}) WHERE data_version = {CURRENT_VERSION}) USING (column_name)
+"""
+
 RETRAIN_DATA_GATE = f"""
 SELECT *, staging_rows + labeled_rows AS total_records, staging_rows + labeled_rows >= 1000 AS enough_data
 FROM (SELECT {CURRENT_VERSION} AS data_version, (SELECT count(*) FROM staging_batches) AS staging_rows,

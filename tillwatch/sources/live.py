@@ -24,9 +24,9 @@ def append_live(scored: DataFrame, live_dir: str, load: str, order: Sequence[str
         f"'{utc_now().isoformat()}' AS prediction_time",
         *extra,
     )
-    append_once(served, live_dir, load)
+    append_once(null_non_finite(served), live_dir, load)
 
 
 def read_live(spark: SparkSession, path: str, extra_fields: str = "") -> DataFrame:
     """All live rows. ``extra_fields`` declares further columns to read, which are null in loads without them."""
-    return null_non_finite(read_folder(spark, path, ", ".join(filter(None, [LIVE_PREDICTIONS, extra_fields]))))
+    return read_folder(spark, path, ", ".join(filter(None, [LIVE_PREDICTIONS, extra_fields])))

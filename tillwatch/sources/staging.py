@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import from_micros
-from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
 from tillwatch.schemas import STAGING_BATCHES
@@ -41,7 +40,7 @@ def write_compact_batches(staged: DataFrame, folder: str) -> None:
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """All staged rows at a path, which is a folder of batches or one table with a batch_name column.
 
-    Other files are ignored, absent columns and non-finite numbers are null, and a missing folder has no rows.
+    Other files are ignored, absent columns are null, and a missing folder has no rows.
     """
     return _as_staged_rows(read_folder(spark, path, STAGING_BATCHES))
 
@@ -75,7 +74,7 @@ def with_source_columns(staged: DataFrame) -> DataFrame:
 
 
 def _as_staged_rows(files: DataFrame) -> DataFrame:
-    return null_non_finite(files.withColumn("batch_name", F.coalesce("batch_name", _batch_name_from_path())))
+    return files.withColumn("batch_name", F.coalesce("batch_name", _batch_name_from_path()))
 
 
 def _batch_name_from_path() -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.cleaning import clean_transactions, null_non_finite
+from tillwatch.operators.cleaning import clean_rows
 from tillwatch.schemas import RAW_TRANSACTIONS, TABLES
 
 
@@ -11,14 +11,9 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A standard table exactly as it is stored."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A standard table with null in place of non-finite numbers."""
-    return null_non_finite(read_stored(spark, data_dir, table))
+    """A standard table as it is stored."""
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -28,4 +23,4 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The clean rows of the export. The path may also hold a table that is cleaned already."""
-    return clean_transactions(read_export(spark, path))
+    return clean_rows(read_export(spark, path))

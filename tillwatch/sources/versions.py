@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillwatch.functions.times import from_micros, utc_now
-from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.profiles import profile_columns
 from tillwatch.schemas import LABELED_BATCHES
@@ -155,7 +154,7 @@ class VersionStore:
         if folder is None:
             log.warning("Version %s was not found in %s", version, self.root)
             return self._no_rows()
-        return null_non_finite(self.spark.read.parquet(folder)).withColumn("data_version", F.lit(version))
+        return self.spark.read.parquet(folder).withColumn("data_version", F.lit(version))
 
     def metadata(self, version: str) -> Document:
         """The notes that a version was last saved with."""

@@ -4,11 +4,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.numbers import literal
 from tillwatch.functions.times import floor_div, timestamp_literal, to_micros, utc_now
+from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import aggregate, stack
 from tillwatch.operators.labels import label_lookup, label_staged, labeling_outcomes
 from tillwatch.operators.messages import ARRIVAL_ORDER, decode_messages, distinct_messages, rejected_messages
@@ -89,7 +89,7 @@ def label_arriving_batches(
         outcomes = batches.select("batch_name").join(labeling_outcomes(settled), "batch_name", "left")
         run_together(
             spark,
-            lambda: append_once(settled.where(F.col("is_fraud").isNotNull()), labeled_dir, load),
+            lambda: append_once(null_non_finite(settled.where("is_fraud IS NOT NULL")), labeled_dir, load),
             lambda: append_once(outcomes.fillna(0).fillna(False), outcome_dir, load),
         )
 
