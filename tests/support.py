@@ -1,12 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +39,28 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def write_rows(path: Path, schema: str, rows: Iterable[dict | tuple]) -> str:
+    """The same as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+    return str(path)
+
+
+def at(seconds: float) -> datetime:
+    """A time that many seconds after a fixed midnight."""
+    return datetime(2025, 6, 2) + timedelta(seconds=seconds)
+
+
+def payload(**members: object) -> str:
+    """A made-up message value that is valid unless ``members`` spoil it."""
+    return json.dumps({f"V{number}": number / 10 for number in range(1, 29)} | {"Amount": 5.0, "Time": 7.0} | members)
+
+
+def message(offset: int, value: str | None, partition: int = 0, seconds: float = 0) -> tuple:
+    """A row of the message table."""
+    return offset, partition, "payments", at(seconds), f"txn_{offset}", value
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)

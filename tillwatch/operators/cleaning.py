@@ -6,6 +6,8 @@ from pyspark.sql.types import DoubleType
 
 from tillwatch.functions.numbers import finite, is_finite, nulls_last
 
+HAS_LABEL = is_finite("double(is_fraud)")
+
 
 def null_non_finite(df: DataFrame, *columns: str) -> DataFrame:
     """Replace NaN and the infinities by null in the named columns, or else in every double column.
@@ -19,7 +21,7 @@ def null_non_finite(df: DataFrame, *columns: str) -> DataFrame:
 
 def clean_rows(transactions: DataFrame) -> DataFrame:
     """The rows that have a finite amount and a label. Repeats and other missing values stay."""
-    return transactions.where(f"{is_finite('amount')} AND {is_finite('double(is_fraud)')}")
+    return transactions.where(f"{is_finite('amount')} AND {HAS_LABEL}")
 
 
 def binary_labeled(transactions: DataFrame) -> DataFrame:

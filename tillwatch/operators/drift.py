@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import MIN_F1, NEUTRAL_THRESHOLD, confusion_counts, flagged, quality_scores
 from tillwatch.functions.numbers import literal, literal_array
+from tillwatch.functions.search import count_below
 from tillwatch.operators.features import (
     AmountStats,
     summarize_amounts,
@@ -23,7 +24,6 @@ from tillwatch.operators.ks import MAX_GROUPS, ks_by_column, ks_by_group
 from tillwatch.operators.predictions import describe_probabilities
 from tillwatch.operators.psi import psi_by_column, psi_by_group
 from tillwatch.operators.scoring import PROBABILITY, ModelBundle, with_probability
-from tillwatch.operators.search import with_count_below
 from tillwatch.schemas import AMOUNT_FEATURES, COMPONENTS, KEY_COLUMNS, TIME_FEATURES
 from tillwatch.session import materialize, run_together
 
@@ -238,7 +238,7 @@ def _drift_on_days(reference: Side, staged: DataFrame, rows_by_day: Mapping[date
     """
     day_count, days = len(rows_by_day), literal_array(rows_by_day, "date")
     rows, copies = max(rows_by_day.values(), default=0), sum(rows_by_day.values())
-    arrived = with_count_below(staged, "days_missed", F.col("staged_on"), days, day_count)
+    arrived = staged.withColumn("days_missed", count_below(F.col("staged_on"), days, day_count))
     arrived = arrived.where(F.col("staged_on") <= F.array_max(days))
     daily = arrived.withColumn("group_no", F.expr(f"explode(sequence(days_missed + 1, {day_count}))"))
     changing = (*AMOUNT_FEATURES, *TIME_FEATURES)

@@ -5,24 +5,23 @@ label is 0 or 1.
 """
 
 from collections.abc import Mapping, Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import NEUTRAL_THRESHOLD, SCORES, confusion_counts, flagged, quality_scores
 from tillwatch.functions.numbers import is_finite, literal, literal_array, share
+from tillwatch.functions.search import count_below
 from tillwatch.operators.features import with_amount_features
-from tillwatch.operators.frames import aggregate, with_every
+from tillwatch.operators.frames import aggregate, bounded_window, with_every
 from tillwatch.operators.ordering import running_counts
-from tillwatch.operators.quantiles import for_sketching, sketched_quantiles
 from tillwatch.operators.scoring import ModelBundle, with_probability
-from tillwatch.operators.search import with_count_below
 from tillwatch.session import materialize
 
 # Keeps the F1 of a curve point defined when precision and recall are both 0.
 F1_SMOOTHING = 1e-8
 
+_CANDIDATES_PER_TOLERANCE = 80
 _AVERAGE_PRECISION = f"least({share('sum(frauds_at * precision_score)', 'max(frauds)')}, 1D)"
 
 
@@ -69,31 +68,35 @@ def summarize_curve(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def sketch_best_threshold(scored: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """A threshold whose F1 is within ``tolerance`` of the best, its true F1, and average precision as close.
 
-    The scores are lowered to a grid of quantiles of the frauds' scores, so that the shuffle carries at most
-    one row per grid point and task. Counts at the grid points stay exact. With a share d of the frauds
-    between neighboring points, F1 is off by at most 2d and average precision by d(1 + 2 ln(1/d)).
+    The candidates are the scores of a bounded sample of the frauds. Rows are only counted between them, so
+    nothing is sorted and the counts at the candidates stay exact. With a share d of the frauds between two
+    candidates, F1 is off by at most 2d; the chance that some d exceeds half the tolerance is below 1e-12.
     """
     usable = _usable(scored).select("probability", "actual_label")
-    steps = ceil(32 / tolerance)
-    grid = sketched_quantiles("probability", [step / steps for step in range(steps + 1)], rank_error=0.25 / steps)
-    points = sorted(set(for_sketching(usable.where("actual_label = 1")).selectExpr(grid).first()[0] or []))
+    frauds = usable.where("actual_label = 1").select("probability")
+    sample = frauds.sample(min(1.0, _CANDIDATES_PER_TOLERANCE / tolerance / max(frauds.count(), 1)), seed=0)
+    points = sorted(set(sample.toArrow()["probability"].to_pylist()))
     grid = literal_array(points, "double")
 
-    # Odd cells are the grid points and even cells the gaps, so a tied score never blends with its neighbors.
-    placed = with_count_below(usable, "_below", F.col("probability"), grid, len(points))
-    on_point = F.get(grid, "_below").eqNullSafe(F.col("probability")).cast("int")
-    curve = precision_recall_curve(placed.withColumn("probability", (2 * F.col("_below") + on_point).cast("double")))
-    f1 = share("2 * tp", "tp + fp + frauds")
-    summary = curve.selectExpr(
-        "coalesce(max(labeled_rows), 0) AS labeled_rows",
-        "coalesce(max(frauds), 0) AS frauds",
-        f"min(struct(-{f1} AS loss, int(threshold / 2) AS point)) FILTER (WHERE threshold % 2 = 1) AS best",
+    # Odd cells are the candidates and even cells the gaps, so a tied score never blends with its neighbors.
+    placed = usable.withColumn("_below", count_below(F.col("probability"), grid, len(points)))
+    cell = 2 * F.col("_below") + F.get(grid, "_below").eqNullSafe(F.col("probability")).cast("int")
+    counts = ("min(probability) AS threshold", "sum(actual_label) AS frauds_at", "count(*) AS n")
+    cells = aggregate(placed.withColumn("cell", cell), ["cell"], *counts)
+    downward = bounded_window("cell").orderBy(F.desc("cell"))
+    curve = cells.select(
+        "*",
+        F.sum("frauds_at").over(downward).alias("tp"),
+        F.sum("n").over(downward).alias("called"),
+        F.sum("frauds_at").over(bounded_window("cell")).alias("frauds"),
+    ).selectExpr("*", "tp / called AS precision_score", "2 * tp / (called + frauds) AS f1")
+    return curve.selectExpr(
+        "coalesce(sum(n), 0) AS labeled_rows",
+        "coalesce(sum(frauds_at), 0) AS frauds",
+        "max_by(threshold, struct(f1, -threshold)) FILTER (WHERE tp > 0) AS threshold",
+        "coalesce(max(f1), 0D) AS f1_score",
         f"{_AVERAGE_PRECISION} AS auprc_estimate",
     )
-    threshold, f1_score = F.get(grid, "best.point"), F.expr("coalesce(-best.loss, 0D)")
-    return summary.select(
-        "labeled_rows", "frauds", threshold.alias("threshold"), f1_score.alias("f1_score"), "auprc_estimate"
-    )
 
 
 def classification_report(predictions: DataFrame) -> DataFrame:

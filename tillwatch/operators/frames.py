@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, literal_array
@@ -18,6 +18,14 @@ def aggregate(df: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     return df.groupBy(*by).agg(*map(F.expr, aggregates))
 
 
+def bounded_window(number: str, by: Sequence[str] = ()) -> WindowSpec:
+    """A window over a summary that has one row per group and value of ``number``, which counts from 0 to a fixed limit.
+
+    The comparison is always true. It only spares ungrouped summaries Spark's warning about large unpartitioned windows.
+    """
+    return Window.partitionBy(*by, F.col(number) >= 0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, columns aligned by name and null where a frame lacks one."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import DEFAULT_SEED, draw
-from tillwatch.operators.cleaning import null_non_finite, time_order
+from tillwatch.operators.cleaning import HAS_LABEL, null_non_finite, time_order
 from tillwatch.operators.features import with_features
 from tillwatch.operators.frames import stack
 from tillwatch.operators.ordering import with_rank
@@ -47,8 +47,8 @@ def mix_training_set(
     The result has the columns of both sides and numbers its rows in mixed_id. Amount statistics and time
     gaps are those of the mix itself.
     """
-    reference = reference.where("is_fraud IS NOT NULL")
-    live = materialize(live.where("is_fraud IS NOT NULL"))
+    reference = reference.where(HAS_LABEL)
+    live = materialize(live.where(HAS_LABEL))
     reference_rows, live_rows = reference.count(), live.count()
     quota = live_quota(reference_rows, live_rows, reference_ratio)
     drawn = sample_rows(live, "live_id", quota, seed, live_rows)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import literal_array
-from tillwatch.operators.frames import aggregate
-from tillwatch.operators.search import with_count_below
+from tillwatch.functions.search import count_below
+from tillwatch.operators.frames import aggregate, bounded_window
 from tillwatch.session import parallelism
 
 SLICE = "_slice"
@@ -54,7 +54,8 @@ class SlicedOrder:
         key = [f"{field} AS {name}" for field, name in self._fields.items()]
         border_count, self._borders = _sample_borders(df.selectExpr(*key), rows, wanted)
         self.slices = border_count + 1
-        self.tagged = with_count_below(df, SLICE, F.expr(f"struct({', '.join(key)})"), self._borders, border_count)
+        position = count_below(F.expr(f"struct({', '.join(key)})"), self._borders, border_count)
+        self.tagged = df.withColumn(SLICE, position)
         self.window = Window.partitionBy(SLICE, *by).orderBy(*map(F.expr, order))
 
     def distribute(self) -> DataFrame:
@@ -73,12 +74,8 @@ class SlicedOrder:
         return F.when(F.row_number().over(self.window) > 1, F.lag(column).over(self.window)).otherwise(from_border)
 
     def across_slices(self) -> WindowSpec:
-        """A window over one group's rows of a per-slice summary, of which there are at most MAX_SLICES.
-
-        The comparison is always true. It only spares ungrouped summaries Spark's warning about large
-        unpartitioned windows.
-        """
-        return Window.partitionBy(*self.by, F.col(SLICE) >= 0)
+        """A window over one group's rows of a per-slice summary, of which there are at most MAX_SLICES."""
+        return bounded_window(SLICE, self.by)
 
     def earlier_slices(self) -> WindowSpec:
         """Like ``across_slices``, but only over the slices before the current one."""

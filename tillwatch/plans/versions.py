@@ -5,13 +5,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.schemas import require_columns
 from tillwatch.sources.versions import VersionStore
 
 
 def save_version(spark: SparkSession, rows_path: str, store_dir: str, version: str | None = None) -> bool:
-    """Store a Parquet table as a version, by default the next one. False if the name is ill-formed."""
-    saved = VersionStore(spark, store_dir).save(spark.read.parquet(rows_path), version, {"origin": rows_path})
-    return saved is not None
+    """Store a Parquet table as a version, by default the next one. False if the name is ill-formed.
+
+    Training needs a unique labeled_id. Rows of the export, which have none, are identified by their row_id.
+    """
+    rows = spark.read.parquet(rows_path)
+    if "labeled_id" not in rows.columns:
+        rows = rows.withColumnRenamed("row_id", "labeled_id")
+    require_columns(rows, ["labeled_id", "is_fraud"])
+    return VersionStore(spark, store_dir).save(rows, version, {"origin": rows_path}) is not None
 
 
 def load_version(spark: SparkSession, store_dir: str, version: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ A batch is a Parquet file ``<name>.parquet``, or a folder of Parquet files with
 many batches at once, it calls those folders ``staging_batch=<name>.parquet``.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,8 +47,9 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_batch_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The staged rows of the given files."""
-    return _as_staged_rows(spark.read.schema(STAGING_BATCHES).option("recursiveFileLookup", True).parquet(*paths))
+    """The staged rows of exactly the given files; no character in a path acts as a wildcard."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return _as_staged_rows(spark.read.schema(STAGING_BATCHES).parquet(*literal_paths, recursiveFileLookup=True))
 
 
 def watch_staging(spark: SparkSession, folder: str) -> DataFrame:

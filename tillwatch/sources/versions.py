@@ -95,8 +95,8 @@ class VersionStore:
 
     @property
     def latest_version(self) -> str | None:
-        """The greatest stored name, whatever the pointer says."""
-        return max(self._folders(), default=None)
+        """The greatest name that has rows, whatever the pointer says."""
+        return next(filter(self._folder_with_rows, sorted(self._folders(), reverse=True)), None)
 
     def save(
         self,
@@ -133,7 +133,8 @@ class VersionStore:
         """
         if rows.isEmpty():
             if folder := self._folders().get(version):
-                self._no_rows().drop("data_version").write.mode("overwrite").parquet(folder)
+                # A partitioned write of no rows leaves no data file, not even an empty one.
+                self._no_rows().write.mode("overwrite").partitionBy("data_version").parquet(folder)
             return 0
         self._write_versions(rows.withColumn("data_version", F.lit(version)))
         return self.spark.read.schema("labeled_id bigint").parquet(self._folders()[version]).count()
@@ -150,7 +151,7 @@ class VersionStore:
         A version that does not exist gives a warning and no rows.
         """
         version = self.current_version if version is None else version
-        folder = self._folders().get(version)
+        folder = self._folder_with_rows(version)
         if folder is None:
             log.warning("Version %s was not found in %s", version, self.root)
             return self._no_rows()
@@ -206,6 +207,10 @@ class VersionStore:
         names = (name for name in list_names(self.spark, self._data) if name.startswith(_FOLDER_PREFIX))
         return {unquote(name.removeprefix(_FOLDER_PREFIX)): f"{self._data}/{name}" for name in names}
 
+    def _folder_with_rows(self, version: str) -> str | None:
+        folder = self._folders().get(version)
+        return folder if folder and list_names(self.spark, folder) else None
+
     def _no_rows(self) -> DataFrame:
         return self.spark.read.schema(LABELED_BATCHES).parquet()
 
