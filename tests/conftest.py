@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tillwatch.operators import ordering
 from tillwatch.schemas import TABLES
 from tillwatch.session import get_session
 
@@ -33,6 +34,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def fine_slices(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Cut even the small test tables into many slices, so that every test crosses slice borders."""
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 256)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, at, distribution_gap, frame, rows_of, run_sql
+from tillwatch.operators import cells, ks
 from tillwatch.operators import drift as drift_operators
-from tillwatch.operators import ks
 from tillwatch.operators.drift import compare_sides, prepare_side
 from tillwatch.operators.psi import psi_by_column, psi_by_group
 from tillwatch.plans.drift import drift_gauge_table, export_gauges, report_drift
@@ -61,7 +61,7 @@ def test_known_ks_test(spark):
 
 @pytest.mark.parametrize("cumulative", [False, True])
 def test_ks_matches_brute_force_when_columns_are_split_into_parts(spark, monkeypatch, cumulative):
-    monkeypatch.setattr(ks, "PART_VALUES", 300)
+    monkeypatch.setattr(cells, "PART_VALUES", 300)
     random = np.random.default_rng(5)
 
     def sample(size: int, shift: float) -> pd.DataFrame:

@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 from tests.support import frame, is_within_rank_error, rows_of
+from tillwatch.operators.cells import MAX_GROUPS
 from tillwatch.operators.features import AmountStats, model_inputs, with_amount_features, with_features, with_time_gaps
+from tillwatch.operators.profiles import profile_columns
 from tillwatch.operators.rolling import with_adaptive_features, with_rolling_stats
 from tillwatch.queries import features
 from tillwatch.schemas import AMOUNT_FEATURES, PAYLOAD
@@ -72,6 +74,17 @@ def test_approximate_rolling_quantiles_keep_their_rank_error(spark, medium_table
         assert is_within_rank_error(row.threshold_95, window, 0.95, 0.01)
 
 
+@pytest.mark.parametrize("groups", [3, MAX_GROUPS + 1])
+def test_profiles_match_pandas_for_few_and_for_many_groups(spark, groups):
+    random = np.random.default_rng(11)
+    names = np.append(random.integers(1, groups, 2999), 0).astype(str)
+    table = pd.DataFrame({"grp": names, "smooth": random.normal(size=3000), "tied": random.integers(0, 4, 3000), "none": nan})
+    columns = list(table.columns[1:])
+    found = profile_columns(spark.createDataFrame(table), columns, "grp").toPandas().sort_values(["grp", "column_name"])
+    expected = table.melt("grp").groupby(["grp", "variable"]).value.describe()
+    np.testing.assert_allclose(found.iloc[:, 2:], expected, rtol=1e-12)
+
+
 def test_sketched_statistics_keep_their_rank_error(spark, medium_tables):
     export = pd.read_parquet(f"{medium_tables}/raw_transactions.parquet").replace([inf, -inf], nan)
     amounts = export.dropna(subset=["amount", "is_fraud"]).amount

@@ -25,7 +25,7 @@ CASES = [
     (f" \n{payload()}\t", VALID),
     (payload(V1="1.5", V2=" -2e3 ", V3="+.5", V4="7.", Amount=0), VALID),
     (payload(Amount=-0.0), VALID),
-    (payload(memo='"}] +INF \\ -INF' * 20_000, nested={"Amount": -1}), VALID),
+    (payload(memo='"}] +INF \\ -INF' * 20_000, nested={"Amount": -1}, seal="wax"), VALID),
     (with_member('"extra": NaN, "more": [-Infinity, Infinity, 1e+5]'), VALID),
     (with_member(f'"V5": 0.{"3" * 2000}'), VALID),
     (payload(V1=None)[:-1] + ', "V\\u0031": 4}', VALID),
@@ -59,8 +59,10 @@ def test_numeric_strings_are_converted(spark):
 
 
 def test_a_filter_does_not_parse_messages_again(spark, tiny_tables):
-    valid = ingest.validate_events(spark, tiny_tables).where("status = 'valid' AND amount > 1")
-    assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    checked = ingest.validate_events(spark, tiny_tables)
+    for rows in (checked, checked.where("status = 'valid' AND amount > 1")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert [plan.count(f"StructField(seal,{member_type}") for member_type in ("Double", "String")] == [1, 1]
 
 
 def test_result_lines_spell_numbers_out(spark):

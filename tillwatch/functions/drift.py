@@ -27,9 +27,9 @@ def bin_start(bin_no: str) -> str:
         span -> span[1])"""
 
 
-def bin_counts(condition: str = "true") -> str:
-    """An aggregate: the array of row counts for each value of the column bin_no."""
-    return f"array({', '.join(f'count_if(bin_no = {number} AND {condition})' for number in range(PSI_BINS))})"
+def bin_counts(weight: str = "1") -> str:
+    """An aggregate: the array of the rows' total weight for each value of the column bin_no."""
+    return f"array({', '.join(f'sum(IF(bin_no = {number}, {weight}, 0))' for number in range(PSI_BINS))})"
 
 
 def bin_share(count: str, total: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.classification import MIN_F1, NEUTRAL_THRESHOLD, confusion_counts, flagged, quality_scores
 from tillwatch.functions.numbers import literal, literal_array
 from tillwatch.functions.search import count_below
+from tillwatch.operators.cells import MAX_GROUPS
 from tillwatch.operators.features import (
     AmountStats,
     summarize_amounts,
@@ -20,7 +21,7 @@ from tillwatch.operators.features import (
     with_time_gaps,
 )
 from tillwatch.operators.frames import aggregate, stack
-from tillwatch.operators.ks import MAX_GROUPS, ks_by_column, ks_by_group
+from tillwatch.operators.ks import ks_by_column, ks_by_group
 from tillwatch.operators.predictions import describe_probabilities
 from tillwatch.operators.psi import psi_by_column, psi_by_group
 from tillwatch.operators.scoring import PROBABILITY, ModelBundle, with_probability
@@ -98,8 +99,13 @@ def feature_tests(reference: Side, current: Side) -> DataFrame:
 
 def compare_sides(reference: Side, current: Side) -> DataFrame:
     """One row with the verdict of ``drift_verdict`` over the columns that both sides have."""
-    psi = psi_by_column(reference.inputs, current.inputs, _shared(KEY_COLUMNS, reference.inputs, current.inputs))
-    return drift_verdict(*run_together(psi.sparkSession, lambda: feature_tests(reference, current), lambda: materialize(psi)))
+    key_columns = _shared(KEY_COLUMNS, reference.inputs, current.inputs)
+    ks, psi = run_together(
+        current.inputs.sparkSession,
+        lambda: feature_tests(reference, current),
+        lambda: materialize(psi_by_column(reference.inputs, current.inputs, key_columns)),
+    )
+    return drift_verdict(ks, psi)
 
 
 def _shared(columns: Sequence[str], left: DataFrame, right: DataFrame) -> list[str]:
@@ -221,12 +227,12 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
 def drift_by_day(reference: Side, staged: DataFrame) -> DataFrame:
     """The data drift verdict as it stood at the end of each day on which something was staged.
 
-    Up to MAX_GROUPS days share the same few passes over the data.
+    About two weeks of days share the same few passes over the data.
     """
     staged = staged.withColumn("staged_on", F.to_date("staged_at"))
     arrivals = sorted(staged.groupBy("staged_on").count().collect())
     rows_by_day = list(zip((day for day, _ in arrivals), accumulate(count for _, count in arrivals)))
-    spans = [dict(span) for span in batched(rows_by_day, MAX_GROUPS)] or [{}]
+    spans = [dict(span) for span in batched(rows_by_day, MAX_GROUPS - 1)] or [{}]
     return stack(_drift_on_days(reference, staged, span) for span in spans)
 
 

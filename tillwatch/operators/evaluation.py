@@ -131,24 +131,27 @@ def threshold_rule_outcomes(scored: DataFrame, threshold: float) -> DataFrame:
     return counted.selectExpr("inline(outcomes)").selectExpr("*", *quality_scores())
 
 
-def compare_models(labeled: DataFrame, bundles: Mapping[str, ModelBundle], baseline: str) -> DataFrame:
-    """Measure each named bundle on the same rows, and say whether its F1 beats that of ``baseline``.
+def with_verdicts(df: DataFrame, bundles: Mapping[str, ModelBundle]) -> DataFrame:
+    """Add the array verdicts: each named bundle's probability and its prediction by the evaluation rule.
 
-    ``labeled`` has the payload, the time features and is_fraud. Each model uses its own amount statistics.
+    ``df`` has the payload and the time features. Each model uses its own amount statistics.
     """
-    verdicts = []
+    scored, verdicts = df, []
     for number, (name, bundle) in enumerate(bundles.items()):
-        labeled = with_probability(with_amount_features(labeled, bundle.reference_stats), bundle, f"_p{number}")
-        call = F.expr(flagged(f"_p{number}", bundle.threshold, inclusive=False))
+        scored = with_probability(with_amount_features(scored, bundle.reference_stats), bundle, f"_p{number}")
+        call = F.expr(flagged(f"_p{number}", bundle.threshold, inclusive=False)).alias("prediction")
         verdicts.append(F.struct(F.lit(name).alias("bundle"), F.col(f"_p{number}").alias("probability"), call))
-    stacked = F.inline(F.array(*verdicts)).alias("bundle", "probability", "prediction")
-    scored = materialize(labeled.where("is_fraud IN (0, 1)").select(F.col("is_fraud").alias("actual_label"), stacked))
+    return scored.select(*df.columns, F.array(*verdicts).alias("verdicts"))
 
+
+def compare_models(judged: DataFrame, bundles: Sequence[str], baseline: str) -> DataFrame:
+    """Measure the bundles of ``with_verdicts`` against is_fraud, and say whose F1 beats that of ``baseline``."""
+    scored = materialize(judged.where("is_fraud IN (0, 1)").selectExpr("is_fraud AS actual_label", "inline(verdicts)"))
     ranking = summarize_curve(precision_recall_curve(scored, ["bundle"]), ["bundle"])
     calls = aggregate(scored, ["bundle"], *confusion_counts("prediction", "actual_label"))
     measures = ["labeled_rows", "auprc", "f1_score"]
     measured = ranking.drop(*SCORES).join(calls.selectExpr("bundle", *quality_scores()), "bundle")
-    measured = with_every(measured.select("bundle", *measures), "bundle", list(bundles), zero=measures)
+    measured = with_every(measured.select("bundle", *measures), "bundle", bundles, zero=measures)
     base = F.max(F.when(F.col("bundle") == baseline, F.struct(*measures))).alias("base")
     paired = measured.agg(F.collect_list(F.struct("*")).alias("models"), base).selectExpr("inline(models)", "base")
     return paired.selectExpr(

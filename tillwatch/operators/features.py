@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, literal
-from tillwatch.operators.cleaning import null_non_finite
+from tillwatch.operators.cleaning import null_non_finite, time_order
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import with_previous
@@ -93,6 +93,15 @@ def with_features(df: DataFrame, order: Sequence[str], stats: AmountStats | None
     return with_amount_features(with_time_gaps(df, order, rows=rows), stats)
 
 
+def with_features_where(df: DataFrame, condition: str, row_id: str) -> DataFrame:
+    """The rows that meet a rare condition, with the features that they have within all of ``df`` in time order.
+
+    Of the other rows, only the id, time and amount are shuffled.
+    """
+    narrow = with_features(df.selectExpr(row_id, "time_s", "amount", f"{condition} AS _wanted"), time_order(row_id))
+    return df.where(condition).drop("time_s", "amount").join(narrow.where("_wanted").drop("_wanted"), row_id)
+
+
 def with_group_features(df: DataFrame, row_id: str, by: Sequence[str], rows: int | None = None) -> DataFrame:
     """Add all six features as if each group were a table of its own, in the order of ``row_id``."""
     df = null_non_finite(df, "amount")

@@ -1,40 +1,25 @@
-"""The exact two-sample Kolmogorov-Smirnov test, for many columns at once and without sorting the tables.
+"""The exact two-sample Kolmogorov-Smirnov test for many columns at once.
 
-1. A sample cuts each column's range into *cells*: the sampled border values themselves, and the gaps between them.
-2. One pass counts each table's values per cell. That gives the distance between the distributions at every
-   border, and a limit on it inside every gap. A value that is frequent becomes a border and needs nothing more.
-3. Only gaps whose limit exceeds the widest distance seen are still open. A second pass shuffles their values,
-   packed into arrays, and they are sorted in parts of bounded size.
-
-So the more a column has drifted, the less of it is shuffled. Tasks count with NumPy on the table's own columns,
-which is far cheaper than making a Spark row of every value.
+Counts per cell (see ``cells``) give the distance between the distributions at every border, and a limit on it
+inside every gap. Only gaps whose limit exceeds the widest distance seen are looked into, so the more a column
+has drifted, the less of it is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
-from math import isqrt
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.drift import ks_p_value
+from tillwatch.operators.cells import CellCounts, Part
 from tillwatch.operators.frames import aggregate, name_columns
-from tillwatch.operators.quantiles import for_sketching
-from tillwatch.session import parallelism
-
-# Together these bound what is collected and broadcast: about 18 MB per table for 34 columns.
-MAX_BORDERS = 32_768
-MAX_GROUPS = 16
-
-PART_VALUES = 500_000
-_SAMPLES_PER_BORDER = 6
-_BATCHES_PER_CHUNK = 16
 
 
-def ks_by_column(reference: DataFrame, current: DataFrame, columns: Sequence[str], rows: int | None = None) -> DataFrame:
+def ks_by_column(
+    reference: DataFrame, current: DataFrame, columns: Sequence[str], rows: int | None = None
+) -> DataFrame:
     """Per column: both sides' counts of finite values, the statistic and its p-value; null if a side has none.
 
     ``rows`` is the row count of both tables together, if known.
@@ -51,21 +36,13 @@ def ks_by_group(
     cumulative: bool = False,
     rows: int | None = None,
 ) -> DataFrame:
-    """Test several groups of ``current``, numbered from 1 by the expression ``group_no``, against one reference.
+    """Test a few groups of ``current``, numbered from 1 by the expression ``group_no``, against one reference.
 
     With ``cumulative``, each group also includes all groups with smaller numbers.
     """
-    if groups > MAX_GROUPS:
-        raise ValueError(f"Test at most {MAX_GROUPS} groups at a time, not {groups}")
-    spark = reference.sparkSession
-    values = [f"double({name}) AS {name}" for name in columns]
-    both = reference.selectExpr("0 AS group_no", *values).union(current.selectExpr(f"int({group_no})", *values))
-    rows = both.count() if rows is None else rows
-    wanted = min(isqrt(rows) + 1, MAX_BORDERS)
-    borders = spark.sparkContext.broadcast(_sample_borders(both, rows, wanted))
-    counts = _count_cells(both, borders, (groups + 1, len(columns), 2 * wanted + 1))
-
-    upto = _merge_groups(counts, cumulative).cumsum(axis=2)
+    both = reference.selectExpr("0 AS group_no", *columns).union(current.selectExpr(group_no, *columns))
+    cells = CellCounts(both, columns, groups + 1, rows)
+    upto = _merge_groups(cells.counts, cumulative).cumsum(axis=2)
     totals = upto[:, :, -1]
     at_end = upto / np.maximum(totals, 1)[:, :, None]
     at_start = np.pad(at_end, [(0, 0), (0, 0), (1, 0)])[:, :, :-1]
@@ -77,97 +54,26 @@ def ks_by_group(
     group, column = np.indices(at_borders.shape, dtype=np.int32).reshape(2, -1)
     known = {"group_no": group + 1, "column_no": column, "distance": at_borders.ravel()}
     sizes = {"reference_n": totals[0, column], "current_n": totals[group + 1, column]}
-    distances = spark.createDataFrame(pa.table(known | sizes)).coalesce(1)
+    distances = reference.sparkSession.createDataFrame(pa.table(known | sizes)).coalesce(1)
     if is_open.any():
-        inside = _distances_in_open_cells(both, borders, counts, is_open, cumulative)
+        schema = "group_no int, column_no int, distance double"
+        inside = cells.inspect(is_open, lambda part: _widest_distances(part, cumulative), schema)
         distances = distances.unionByName(inside, allowMissingColumns=True)
     widest = "IF(least(max(reference_n), max(current_n)) > 0, max(distance), NULL) AS ks_statistic"
     tests = aggregate(distances, ["group_no", "column_no"], *[f"max({name}) AS {name}" for name in sizes], widest)
     return name_columns(tests, columns).withColumn("p_value", F.expr(ks_p_value("ks_statistic", *sizes)))
 
 
-def _sample_borders(both: DataFrame, rows: int, wanted: int) -> list[np.ndarray]:
-    sample = both.drop("group_no").sample(min(1.0, _SAMPLES_PER_BORDER * wanted / max(rows, 1)), seed=0).toArrow()
-    ordered = [_sorted_finite(column.to_numpy()) for column in sample.columns]
-    return [np.unique(values[:: len(values) // wanted + 1]) for values in ordered]
-
-
-def _count_cells(both: DataFrame, borders: Broadcast, shape: tuple[int, int, int]) -> np.ndarray:
-    """The number of values per group (0 is the reference), column and cell."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, dtype=np.int64)
-        for group, column, _, cells in _placed_values(batches, borders.value):
-            counts[group, column] += np.bincount(cells, minlength=shape[2])
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": slots, "n": counts.ravel()[slots]})
-
-    summed = aggregate(for_sketching(both).mapInArrow(count, "slot bigint, n bigint"), ["slot"], "sum(n) AS n").toArrow()
-    counts = np.zeros(shape, dtype=np.int64)
-    counts.flat[summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    return counts
-
-
-def _distances_in_open_cells(
-    both: DataFrame, borders: Broadcast, counts: np.ndarray, is_open: np.ndarray, cumulative: bool
-) -> DataFrame:
-    """The widest distance per group within each part, a part being neighboring open cells of one column."""
-    open_values = counts.sum(axis=0) * is_open
-    parts = np.where(is_open, open_values.cumsum(axis=1) // PART_VALUES, -1).astype(np.int32)
-    shared = both.sparkSession.sparkContext.broadcast((parts, counts.cumsum(axis=2)))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, column, values, cells in _placed_values(batches, borders.value):
-            part = shared.value[0][column, cells]
-            values, part = values[part >= 0], part[part >= 0]
-            present, starts = np.unique(part, return_index=True)
-            packed = pa.ListArray.from_arrays(np.append(starts, len(part)).astype(np.int32), values)
-            labels = {"column_no": np.full_like(present, column), "group_no": np.full_like(present, group)}
-            yield pa.record_batch(labels | {"part": present, "values": packed})
-
-    def measure(part: pa.Table) -> pa.Table:
-        column, packed = part["column_no"][0].as_py(), part["values"].combine_chunks()
-        values = packed.flatten().to_numpy()
-        owners = np.repeat(part["group_no"].to_numpy(), packed.value_lengths().to_numpy())
-        order = np.argsort(values)
-        values, owners = values[order], owners[order]
-        # Up to a value lies everything up to the end of its cell, less what follows it within the cell.
-        cells = _cells_of(values, borders.value[column])
-        points = np.flatnonzero(np.append(values[1:] != values[:-1], True))
-        cell_ends = np.searchsorted(cells, cells[points], side="right") - 1
-        upto_cell = shared.value[1][:, column]
-        seen = (np.cumsum(owners == group) for group in range(len(upto_cell)))
-        upto = upto_cell[:, cells[points]] - np.array([running[cell_ends] - running[points] for running in seen])
-        shares = _merge_groups(upto, cumulative) / np.maximum(_merge_groups(upto_cell[:, -1:], cumulative), 1)
-        group_no = np.arange(1, len(shares), dtype=np.int32)
-        distance = np.abs(shares[1:] - shares[0]).max(axis=1)
-        return pa.table({"group_no": group_no, "column_no": np.full_like(group_no, column), "distance": distance})
-
-    packets = both.mapInArrow(pack, "column_no int, group_no int, part int, values array<double>")
-    tasks = max(parallelism(both.sparkSession), int(open_values.sum()) // (100 * PART_VALUES))
-    by_part = packets.repartition(tasks, "column_no", "part").groupBy("column_no", "part")
-    return by_part.applyInArrow(measure, "group_no int, column_no int, distance double")
-
-
-def _placed_values(batches: Iterator[pa.RecordBatch], borders: Sequence[np.ndarray]) -> Iterator[tuple]:
-    """For each chunk of rows, group and column: the group, the column, its sorted finite values and their cells."""
-    for chunk in batched(batches, _BATCHES_PER_CHUNK):
-        owners, *columns = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
-        for group in np.unique(owners):
-            members = owners == group
-            for number, column in enumerate(columns):
-                values = _sorted_finite(column[members])
-                yield group, number, values, _cells_of(values, borders[number])
-
-
-def _sorted_finite(values: np.ndarray) -> np.ndarray:
-    return np.sort(values[np.isfinite(values)])
-
-
-def _cells_of(ascending: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """Odd cells are the borders, and even cells the gaps around them."""
-    starts = np.column_stack([np.searchsorted(ascending, borders, side) for side in ("left", "right")]).ravel()
-    return np.repeat(np.arange(len(starts) + 1), np.diff(starts, prepend=0, append=len(ascending)))
+def _widest_distances(part: Part, cumulative: bool) -> pa.Table:
+    """Up to a value lies everything up to the end of its cell, less what follows it within the cell."""
+    points = np.flatnonzero(np.append(part.values[1:] != part.values[:-1], True))
+    cell_ends = np.searchsorted(part.cells, part.cells[points], side="right") - 1
+    seen = (np.cumsum(part.groups == group) for group in range(len(part.upto)))
+    upto = part.upto[:, part.cells[points]] - np.array([running[cell_ends] - running[points] for running in seen])
+    shares = _merge_groups(upto, cumulative) / np.maximum(_merge_groups(part.upto[:, -1:], cumulative), 1)
+    group_no = np.arange(1, len(shares), dtype=np.int32)
+    distance = np.abs(shares[1:] - shares[0]).max(axis=1)
+    return pa.table({"group_no": group_no, "column_no": np.full_like(group_no, part.column), "distance": distance})
 
 
 def _merge_groups(counts: np.ndarray, cumulative: bool) -> np.ndarray:

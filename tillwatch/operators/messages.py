@@ -1,6 +1,6 @@
 """Transactions as JSON messages: encoding, strict decoding, validation and the scoring log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import decimal_number, finite
@@ -17,7 +17,7 @@ REJECTED_MESSAGES = (
     "msg_value string, status string, bad_field string"
 )
 
-_ENVELOPE = f"items array<struct<{', '.join(f'{member}: string' for member in MEMBERS)}>>, broken string"
+_SEAL = "xxhash64(msg_value)"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
@@ -50,20 +50,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     status is the first that applies of 'malformed' (not exactly one strict JSON object), 'bad_field' (which
     then names the first unusable member), 'negative_amount' and 'valid'.
     """
-    # Spark's parser stops after the first value and would overlook trailing text. So the message is parsed
-    # between two markers that carry its hash: both come out in place only if it is exactly one value.
-    seal = "string(xxhash64(msg_value))"
-    marker = f"""'{{"Time":"', {seal}, '"}}'"""
-    envelope = F.expr(f"""concat('{{"items":[', {marker}, ',', msg_value, ',', {marker}, ']}}')""")
-    well_formed = f"""_parsed.broken IS NULL AND size(_parsed.items) = 3 AND get(_parsed.items, 1) IS NOT NULL
-        AND get(_parsed.items, 0).Time = {seal} AND get(_parsed.items, 2).Time = {seal}
-        AND NOT (contains(msg_value, 'I') AND msg_value RLIKE r'{_LENIENT_INFINITY}')"""
-    texts = ", ".join(f"_parsed.items[1].{member}" for member in MEMBERS)
-    numbers = f"IF({well_formed}, transform(array({texts}), text -> {decimal_number('text')}), NULL)"
+    # Nearly all messages hold plain numbers. Only the others are parsed again, with their members as text.
+    parsed = messages.withColumn("_plain", _parse("msg_value", "double"))
+    parsed = parsed.withColumn("_textual", _parse("IF(_plain.broken IS NULL, NULL, msg_value)", "string"))
+    numbers = f"""CASE WHEN contains(msg_value, 'I') AND msg_value RLIKE r'{_LENIENT_INFINITY}' THEN NULL
+        WHEN {_is_one_object("_plain")} THEN transform({_members("_plain")}, number -> {finite("number")})
+        WHEN {_is_one_object("_textual")} THEN transform({_members("_textual")}, text -> {decimal_number("text")}) END"""
 
     # Filters cannot be pushed through the one-element explode, so later ones never parse a message again.
-    parsed = messages.withColumn("_parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    parsed = parsed.withColumn("_numbers", F.expr(f"explode(array({numbers}))"))
+    parsed = parsed.withColumn("_numbers", F.expr(f"explode(array({numbers}))")).drop("_plain", "_textual")
     names = ", ".join(f"'{member}'" for member in MEMBERS)
     first_unusable = "int(array_position(transform(_numbers, number -> number IS NULL), true)) - 1"
     decoded = parsed.selectExpr(
@@ -73,7 +68,28 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     status = """CASE WHEN _numbers IS NULL THEN 'malformed' WHEN bad_field IS NOT NULL THEN 'bad_field'
         WHEN amount < 0 THEN 'negative_amount' ELSE 'valid' END"""
-    return decoded.withColumn("status", F.expr(status)).drop("_parsed", "_numbers")
+    return decoded.withColumn("status", F.expr(status)).drop("_numbers")
+
+
+def _parse(text: str, member_type: str) -> Column:
+    """Parse a message between two markers that carry its hash.
+
+    Spark's parser stops after the first value and would overlook trailing text. The markers both come out
+    in place only if the message is exactly one value.
+    """
+    marker = f"""'{{"seal":', {_SEAL}, '}}'"""
+    envelope = F.expr(f"""concat('{{"items":[', {marker}, ',', {text}, ',', {marker}, ']}}')""")
+    fields = ", ".join(f"{member}: {member_type}" for member in ("seal", *MEMBERS))
+    return F.from_json(envelope, f"items array<struct<{fields}>>, broken string", _STRICT_JSON)
+
+
+def _is_one_object(parsed: str) -> str:
+    seals = " AND ".join(f"try_cast({parsed}.items[{place}].seal AS double) = {_SEAL}" for place in (0, 2))
+    return f"IF({parsed}.broken IS NULL AND size({parsed}.items) = 3, {parsed}.items[1] IS NOT NULL AND {seals}, false)"
+
+
+def _members(parsed: str) -> str:
+    return f"array({', '.join(f'{parsed}.items[1].{member}' for member in MEMBERS)})"
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:

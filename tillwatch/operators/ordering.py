@@ -25,7 +25,7 @@ SLICE = "_slice"
 
 MAX_SLICES = 32_768
 MAX_SLICE_ROWS = 2_000_000
-MIN_SLICE_ROWS = 256
+MIN_SLICE_ROWS = 2048
 SAMPLES_PER_SLICE = 24
 
 
@@ -47,20 +47,23 @@ class SlicedOrder:
         min_slices: int = 0,
     ):
         rows = df.count() if rows is None else rows
-        wanted = max(parallelism(df.sparkSession), ceil(rows / MAX_SLICE_ROWS), min_slices)
-        wanted = max(2, min(wanted, rows // MIN_SLICE_ROWS, MAX_SLICES))
+        tasks = max(parallelism(df.sparkSession), ceil(rows / MAX_SLICE_ROWS))
+        wanted = max(2, min(max(tasks, min_slices), rows // MIN_SLICE_ROWS, MAX_SLICES))
         self.by = list(by)
         self._fields = {field: f"f{number}" for number, field in enumerate(dict.fromkeys([*by, *order, *carry]))}
         key = [f"{field} AS {name}" for field, name in self._fields.items()]
         border_count, self._borders = _sample_borders(df.selectExpr(*key), rows, wanted)
-        self.slices = border_count + 1
+        self._tasks = min(tasks, border_count + 1)
         position = count_below(F.expr(f"struct({', '.join(key)})"), self._borders, border_count)
         self.tagged = df.withColumn(SLICE, position)
         self.window = Window.partitionBy(SLICE, *by).orderBy(*map(F.expr, order))
 
-    def distribute(self) -> DataFrame:
-        """The tagged rows with slice ``i`` in partition ``i``, so that the partitions are in order too."""
-        return self.tagged.repartitionById(self.slices, SLICE)
+    def distribute(self, df: DataFrame | None = None) -> DataFrame:
+        """Deal the tagged rows, or rows derived from them, out to the tasks slice by slice.
+
+        Without ``min_slices`` every task gets one slice, so the partitions are in order too.
+        """
+        return (df or self.tagged).repartitionById(self._tasks, SLICE)
 
     def previous(self, column: str) -> Column:
         """The value in the group's preceding row. The order must have no ties.
@@ -159,7 +162,7 @@ def running_counts(
     carried |= {f"_{name}_total": F.col(f"{name}_total") for name in counts}
     kept = sliced.attach(sliced.tagged, summary, carried | {"_keep": keep(group) if keep else F.lit(True)})
     distinct = aggregate(kept.where("_keep IS NOT false"), [SLICE, *by, value, *carried], *counting)
-    return _with_sums(distinct, counts, sliced.window).selectExpr(
+    return _with_sums(sliced.distribute(distinct), counts, sliced.window).selectExpr(
         *by,
         value,
         *counts,

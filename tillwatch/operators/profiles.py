@@ -2,12 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import class_counts
+from tillwatch.functions.numbers import literal_array
+from tillwatch.operators.cells import MAX_GROUPS, CellCounts
 from tillwatch.operators.frames import aggregate, name_columns, stack, to_long, with_every
 from tillwatch.operators.quantiles import QUARTILES, for_sketching, grouped_quantiles, sketched_quantiles
+from tillwatch.session import materialize, run_together
 
 _MOMENTS = (
     "count(x) AS n",
@@ -19,11 +24,32 @@ _MOMENTS = (
 _PROFILE = ("column_name", "n", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
-def profile_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values, per group."""
-    cells, keys = to_long(df, columns, by), [*by, "column_no"]
-    quartiles = grouped_quantiles(cells, "x", keys, QUARTILES, rows=df.count() * len(columns))
-    return name_columns(aggregate(cells, keys, *_MOMENTS).join(quartiles, keys, "left"), columns).select(*by, *_PROFILE)
+def profile_columns(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values, per group.
+
+    ``by`` is a text column without nulls.
+    """
+    values, keys = to_long(df, columns, [by]), [by, "column_no"]
+
+    def find_quartiles() -> DataFrame:
+        sizes = dict(df.groupBy(by).count().take(MAX_GROUPS + 1))
+        if 0 < len(sizes) <= MAX_GROUPS:
+            return _quartiles_of_few_groups(df, columns, by, sizes)
+        return grouped_quantiles(values, "x", keys, QUARTILES)
+
+    moments, quartiles = run_together(
+        df.sparkSession, lambda: materialize(aggregate(values, keys, *_MOMENTS)), find_quartiles
+    )
+    return name_columns(moments.join(quartiles, keys, "left"), columns).select(by, *_PROFILE)
+
+
+def _quartiles_of_few_groups(df: DataFrame, columns: Sequence[str], by: str, sizes: Mapping[str, int]) -> DataFrame:
+    numbered = df.withColumn("group_no", F.array_position(literal_array(sizes, "string"), F.col(by)) - 1)
+    found = CellCounts(numbered, columns, len(sizes), sum(sizes.values())).quantiles(list(QUARTILES.values()))
+    group, column = np.indices(found.shape[:2], dtype=np.int32).reshape(2, -1)
+    quartiles = {name: pa.array(found[:, :, level].ravel(), from_pandas=True) for level, name in enumerate(QUARTILES)}
+    keys = {by: pa.array(list(sizes)).take(group), "column_no": column}
+    return df.sparkSession.createDataFrame(pa.table(keys | quartiles))
 
 
 def sketch_columns(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.drift import PSI_BINS, bin_counts, bin_number, bin_share, bin_start, psi_contribution, psi_status
@@ -46,8 +46,7 @@ def psi_by_group(
     the edges are instead merged into the reference's sorted values once, and its bin counts are read off
     the running count at the edges. is_max marks the group's worst column, if any has moved.
     """
-    extremes = [f"struct(count({x}) AS n, min({x}) AS lo, max({x}) AS hi)" for x in map(finite, columns)]
-    spans = reference.selectExpr(*extremes).first()
+    spans = _extremes(reference, columns)
     joint = ", ".join(
         f"struct(least(min({x}), {literal(span.lo)}) AS lo, greatest(max({x}), {literal(span.hi)}) AS hi)"
         for x, span in zip(map(finite, columns), spans)
@@ -90,16 +89,22 @@ def _count_in_ranges(reference: DataFrame, columns: Sequence[str], ranges: DataF
     return below.selectExpr("column_no", "lo", "hi", f"{differences} AS reference_bins")
 
 
+def _extremes(df: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """For each column, the count n of its finite values and their extremes lo and hi."""
+    found = aggregate(to_long(df, columns), ["column_no"], "count(x) AS n", "min(x) AS lo", "max(x) AS hi").collect()
+    return sorted(found) or [Row(n=0, lo=None, hi=None)] * len(columns)
+
+
 def _histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = stack_sides(reference, current, columns)
-    one_row_per_column = aggregate(cells, ["column_no"], "min(x) AS lo", "max(x) AS hi")
-    binned = cells.join(F.broadcast(one_row_per_column), "column_no").withColumn("bin_no", F.expr(bin_number("x")))
+    spans = _extremes(stack(side.selectExpr(*columns) for side in (reference, current)), columns)
+    ends = {end: literal_array([span[end] for span in spans], "double")[F.col("column_no")] for end in ("lo", "hi")}
+    binned = stack_sides(reference, current, columns).withColumns(ends).withColumn("bin_no", F.expr(bin_number("x")))
     return aggregate(
-        binned,
-        ["column_no", "lo", "hi"],
-        *[f"count_if({condition}) AS {side}_n" for side, condition in SIDES.items()],
-        *[f"{bin_counts(condition)} AS {side}_bins" for side, condition in SIDES.items()],
-    )
+        aggregate(binned, ["column_no", "is_current", "bin_no"], "count(*) AS n"),
+        ["column_no"],
+        *[f"sum(IF({condition}, n, 0)) AS {side}_n" for side, condition in SIDES.items()],
+        *[f"{bin_counts(f'IF({condition}, n, 0)')} AS {side}_bins" for side, condition in SIDES.items()],
+    ).withColumns(ends)
 
 
 def _with_psi(histograms: DataFrame) -> DataFrame:

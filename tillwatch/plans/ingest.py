@@ -29,8 +29,11 @@ def write_cleaned(export: DataFrame, cleaned_path: str) -> DataFrame:
 
 
 def ingest_csv(spark: SparkSession, csv_path: str, cleaned_path: str, number_rows: bool = False) -> DataFrame:
-    """Load the CSV export and publish the rows that have an amount and a label, in time order."""
-    return write_cleaned(read_csv_export(spark, csv_path, number_rows), cleaned_path)
+    """Load the CSV export and publish the rows that have an amount and a label, in time order.
+
+    The files are parsed once, and completely, before the earlier table is touched.
+    """
+    return write_cleaned(materialize(read_csv_export(spark, csv_path, number_rows)), cleaned_path)
 
 
 def split_history(

@@ -20,7 +20,7 @@ from tillwatch.queries.features import clean_history
 from tillwatch.queries.labels import with_settled_labels
 from tillwatch.queries.versions import version_rows
 from tillwatch.schemas import INPUT_COLUMNS, KEY_COLUMNS
-from tillwatch.session import materialize, work_folder
+from tillwatch.session import work_folder
 from tillwatch.sources.models import load_bundle
 from tillwatch.sources.tables import read_table, table_path
 
@@ -85,8 +85,7 @@ def concept_drift_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the deployed model still performs on the staged rows whose labels have arrived."""
     bundle = load_bundle(spark, table_path(data_dir, "model_bundles"))
     scored = with_probability(with_features(_staged(spark, data_dir), ["staging_id"]), bundle)
-    scored = materialize(scored.select("staging_id", "batch_name", "time_s", "amount", "is_fraud", PROBABILITY))
-    return quality_drift(with_settled_labels(scored, data_dir))
+    return quality_drift(with_settled_labels(scored, data_dir, PROBABILITY))
 
 
 def drift_history_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

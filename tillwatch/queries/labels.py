@@ -10,7 +10,7 @@ from tillwatch.plans.labeling import label_batches
 from tillwatch.plans.mixing import prepare_training_set
 from tillwatch.queries.versions import filled_store
 from tillwatch.schemas import AMOUNT_FEATURES, PAYLOAD, TIME_FEATURES
-from tillwatch.session import work_folder
+from tillwatch.session import materialize, work_folder
 from tillwatch.sources.files import read_folder
 from tillwatch.sources.tables import read_table, table_path
 
@@ -20,9 +20,10 @@ def label_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_lookup(read_table(spark, data_dir, "raw_transactions"))
 
 
-def with_settled_labels(staged: DataFrame, data_dir: str) -> DataFrame:
-    """Staged rows with the labels that their batch or the export gives them."""
-    return label_staged(staged, label_lookup_table(staged.sparkSession, data_dir))
+def with_settled_labels(staged: DataFrame, data_dir: str, computed: str) -> DataFrame:
+    """A column that was computed for all staged rows, beside the labels that their batch or the export gives them."""
+    narrow = materialize(staged.select("staging_id", "batch_name", "time_s", "amount", "is_fraud", computed))
+    return label_staged(narrow, label_lookup_table(staged.sparkSession, data_dir))
 
 
 def label_staging_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import literal
 from tillwatch.functions.times import utc_now
-from tillwatch.operators.evaluation import compare_models
+from tillwatch.operators.evaluation import compare_models, with_verdicts
 from tillwatch.operators.features import with_amount_features, with_time_gaps
 from tillwatch.operators.frames import stack
 from tillwatch.operators.runs import compare_to_baseline, select_serving_models
@@ -103,8 +103,8 @@ def compare_runs_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_candidate_to_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored models measured on the same newly labeled rows, and whether to switch."""
     bundles = {name: load_bundle(spark, table_path(data_dir, "model_bundles"), name) for name in (DEPLOYED, CANDIDATE)}
-    labeled = materialize(with_settled_labels(read_table(spark, data_dir, "staging_batches").drop("source_meta"), data_dir))
-    return compare_models(with_time_gaps(labeled, ["staging_id"]), bundles, DEPLOYED)
+    judged = with_verdicts(with_time_gaps(read_table(spark, data_dir, "staging_batches"), ["staging_id"]), bundles)
+    return compare_models(with_settled_labels(judged, data_dir, "verdicts"), list(bundles), DEPLOYED)
 
 
 def _train_first_model(spark: SparkSession, data_dir: str, model_dir: str) -> TrainingResult:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import sampling
 from tillwatch.operators.cleaning import binary_labeled, time_order
-from tillwatch.operators.features import with_features
+from tillwatch.operators.features import with_features, with_features_where
 from tillwatch.operators.neighbors import approximate_neighbors, exact_neighbors
 from tillwatch.operators.oversampling import Minority, complete_points, find_minority, synthesize
-from tillwatch.queries.features import clean_history, engineer_features
+from tillwatch.queries.features import clean_history
 from tillwatch.queries.versions import requested_pointer, version_rows
 from tillwatch.session import work_folder
 from tillwatch.sources.tables import read_table
@@ -41,8 +41,8 @@ def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbors of each fraud in the history; well over 90% of them are among the true five."""
-    frauds = complete_points(engineer_features(spark, data_dir).where("is_fraud = 1"), "row_id")
-    return approximate_neighbors(frauds).withColumnRenamed("id", "row_id")
+    frauds = with_features_where(clean_history(spark, data_dir), "is_fraud = 1", "row_id")
+    return approximate_neighbors(complete_points(frauds, "row_id")).withColumnRenamed("id", "row_id")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def save_labeled_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric column of every version."""
-    return profile_columns(read_table(spark, data_dir, "labeled_batches"), [*PAYLOAD, "is_fraud"], ["data_version"])
+    return profile_columns(read_table(spark, data_dir, "labeled_batches"), [*PAYLOAD, "is_fraud"], "data_version")
 
 
 def current_version_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,7 @@ FROM {long_form(LABELED, [*PAYLOAD, "is_fraud"], "data_version,")} GROUP BY ALL
 """
 
 CURRENT_VERSION_STATISTICS = f"""
-SELECT * EXCLUDE (data_version) REPLACE (coalesce(n, 0) AS n)
-FROM (SELECT unnest({[*PAYLOAD, "is_fraud"]}) AS column_name)
-LEFT JOIN (SELECT * FROM ({VERSION_COLUMN_STATISTICS}) WHERE data_version = {CURRENT_VERSION}) USING (column_name)
+SELECT * EXCLUDE (data_version) FROM ({VERSION_COLUMN_STATISTICS}) WHERE data_version = {CURRENT_VERSION}
 """
 
 RETRAIN_DATA_GATE = f"""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tillwatch.functions.numbers import finite
-from tillwatch.operators.frames import stack
+from tillwatch.operators.frames import aggregate, stack
 from tillwatch.operators.ordering import with_rank
 from tillwatch.schemas import PAYLOAD
 from tillwatch.session import materialize
-from tillwatch.sources.files import unescape
+from tillwatch.sources.files import literal_path, unescape
 
 # Headers are matched without regard to case. Card datasets commonly use these names for two of the columns.
 HEADER_ALIASES = {"time": "time_s", "class": "is_fraud"}
@@ -45,11 +45,18 @@ def read_csv_export(spark: SparkSession, path: str, number_rows: bool = False) -
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files under each distinct header line. Like Spark's own file listing, this holds an entry per file."""
     opening_lines = spark.read.text(path).where("_metadata.file_block_start = 0").where("trim(value) != ''")
-    file = unescape(F.col("_metadata.file_path"))
-    numbered = opening_lines.select(file.alias("file"), "value", F.monotonically_increasing_id().alias("line"))
+    # Only a line that names the amount can be a usable header, so all others collapse into one group per file.
+    lines = opening_lines.selectExpr(
+        "_metadata.file_path AS file",
+        "IF(contains(lower(value), 'amount'), value, '') AS header",
+        "monotonically_increasing_id() AS line",
+    )
+    candidates = aggregate(lines, ["file", "header"], "min(line) AS line")
     layouts = defaultdict(list)
-    for name, header in numbered.groupBy("file").agg(F.min_by("value", "line")).collect():
-        layouts[header].append(name)
+    for name, header in candidates.groupBy(unescape(F.col("file"))).agg(F.min_by("header", "line")).collect():
+        if not header:
+            raise ValueError(f"Missing columns in {name}: amount")
+        layouts[header].append(literal_path(name))
     if not layouts:
         raise ValueError(f"No CSV file with a header at {path}")
     return layouts

@@ -5,6 +5,7 @@ which is atomic on HDFS and on local disks. Each folder is meant to have one wri
 """
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -22,6 +23,11 @@ def unescape(url: Column) -> Column:
     return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
 
 
+def literal_path(path: str) -> str:
+    """The path in a form in which Spark's readers take none of its characters for a wildcard."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

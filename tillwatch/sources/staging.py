@@ -4,7 +4,6 @@ A batch is a Parquet file ``<name>.parquet``, or a folder of Parquet files with
 many batches at once, it calls those folders ``staging_batch=<name>.parquet``.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
 from tillwatch.schemas import STAGING_BATCHES
 from tillwatch.session import materialize
-from tillwatch.sources.files import WATCH_OPTIONS, make_folder, read_folder, unescape
+from tillwatch.sources.files import WATCH_OPTIONS, literal_path, make_folder, read_folder, unescape
 
 WATCHED_PATTERN = "staging_batch*.parquet"
 OPTIONAL_COLUMNS = ("is_fraud", "source_meta")
@@ -47,9 +46,9 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_batch_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The staged rows of exactly the given files; no character in a path acts as a wildcard."""
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    return _as_staged_rows(spark.read.schema(STAGING_BATCHES).parquet(*literal_paths, recursiveFileLookup=True))
+    """The staged rows of exactly the given files."""
+    reader = spark.read.schema(STAGING_BATCHES).option("recursiveFileLookup", True)
+    return _as_staged_rows(reader.parquet(*map(literal_path, paths)))
 
 
 def watch_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,13 +131,13 @@ class VersionStore:
 
         The old rows go only once the new ones are complete, so ``rows`` may be derived from them.
         """
-        if rows.isEmpty():
-            if folder := self._folders().get(version):
-                # A partitioned write of no rows leaves no data file, not even an empty one.
-                self._no_rows().write.mode("overwrite").partitionBy("data_version").parquet(folder)
-            return 0
-        self._write_versions(rows.withColumn("data_version", F.lit(version)))
-        return self.spark.read.schema("labeled_id bigint").parquet(self._folders()[version]).count()
+        count = rows.count()
+        if count:
+            self._write_versions(rows.withColumn("data_version", F.lit(version)))
+        elif folder := self._folders().get(version):
+            # A partitioned write of no rows leaves no data file, not even an empty one.
+            self._no_rows().write.mode("overwrite").partitionBy("data_version").parquet(folder)
+        return count
 
     def adopt(self, labeled: DataFrame, pointer: int | None = None) -> None:
         """Take over many versions, told apart by data_version, in one write. Optionally set the pointer."""
@@ -165,7 +165,8 @@ class VersionStore:
     def statistics(self, version: str | None = None) -> DataFrame:
         """The profile of every numeric column of a version."""
         rows = self.load(version).drop("labeled_id")
-        return profile_columns(rows, [field.name for field in rows.schema if isinstance(field.dataType, NumericType)])
+        numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+        return profile_columns(rows, numeric, "data_version").drop("data_version")
 
     def history(self) -> DataFrame:
         """Every request so far with its outcome."""

@@ -37,7 +37,7 @@ def start_stream(
 
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     writer = source.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with _state_defaults(spark):
+    with _query_defaults(spark):
         return writer.start(checkpointLocation=f"{progress_dir}/spark")
 
 
@@ -50,15 +50,17 @@ def _stream_name(spark: SparkSession, progress_dir: str) -> str:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _query_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts.
 
     No row is ever too late for these jobs, so their state has no watermark and belongs on disk, not on the heap.
+    They add no artifacts, and isolating those would cost each query its own Python workers and compiled code.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
