@@ -17,7 +17,9 @@ from tillwatch.session import get_session
 
 # Names that are hard to keep intact in a path.
 AWKWARD_NAMES = ["a b+c", "50%/x=y", "Ünï*[1]", "_hidden", " V0001", "", "0007"]
-NEVER_MISSING = {("live_predictions", "amount"), ("live_predictions", "fraud_probability"), ("model_bundles", "threshold")}
+NEVER_MISSING = {
+    ("live_predictions", "amount"), ("live_predictions", "fraud_probability"), ("model_bundles", "threshold")
+}
 
 
 @pytest.fixture(scope="session")

@@ -44,7 +44,9 @@ def test_known_stability_indexes(spark, reference, current, psi, status):
     assert (found.psi, found.status) == (pytest.approx(psi, abs=1e-6), status)
 
 
-def test_grouped_index_bins_values_on_edges_like_the_formula(spark):
+@pytest.mark.parametrize("edges_that_are_few", [cells.MAX_BORDERS, 0])
+def test_grouped_index_bins_values_on_edges_like_the_formula(spark, monkeypatch, edges_that_are_few):
+    monkeypatch.setattr("tillwatch.operators.psi.MAX_BORDERS", edges_that_are_few)
     tenths = np.arange(-30, 31) / 10
     reference = np.concatenate([tenths, np.nextafter(tenths, -9), np.nextafter(tenths, 9), [-1e-17, 1e-17]])
     groups = {n: np.array([-3 - n / 10, 0.3, 3 + (n % 4) * n / 10]) for n in range(40)}
@@ -89,7 +91,9 @@ def test_ks_matches_brute_force_when_columns_are_split_into_parts(spark, monkeyp
 
 
 def test_sketched_ks_keeps_its_tolerance(spark, medium_tables):
-    export, staged = (pd.read_parquet(f"{medium_tables}/{name}.parquet") for name in ("raw_transactions", "staging_batches"))
+    export, staged = (
+        pd.read_parquet(f"{medium_tables}/{name}.parquet") for name in ("raw_transactions", "staging_batches")
+    )
     history = export[np.isfinite(export.amount) & export.is_fraud.notna()]
     screened = drift.ks_columns_approx(spark, medium_tables).collect()
     assert sorted(row.column_name for row in screened) == sorted(INPUT_COLUMNS)
@@ -103,7 +107,9 @@ def test_only_shared_columns_are_compared(spark):
     reference = spark.range(50).selectExpr("id", "double(id) AS v1", "double(id) AS v4", "double(id) AS time_s")
     current = spark.range(50).selectExpr("id", "double(id) AS v1", "double(id) AS v2")
     verdict = compare_sides(prepare_side(reference, ["id"]), prepare_side(current, ["id"])).first()
-    assert (verdict.features_compared, verdict.drift_score, verdict.max_psi_column, verdict.data_drift) == (1, 1, None, False)
+    assert (verdict.features_compared, verdict.drift_score, verdict.max_psi_column, verdict.data_drift) == (
+        1, 1, None, False
+    )
 
 
 def test_history_is_the_same_when_days_take_several_passes(spark, tiny_tables, monkeypatch):

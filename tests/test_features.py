@@ -16,7 +16,9 @@ from tillwatch.schemas import AMOUNT_FEATURES, PAYLOAD
 
 
 def test_time_gaps_are_clipped_and_missing_times_give_zero(spark):
-    rows = frame(spark, "id int, time_s double", enumerate([0.0, 5.0, 5.0, 100_000.0, 99_990.0, nan, 7.0, inf, 9.0, 12.0]))
+    rows = frame(
+        spark, "id int, time_s double", enumerate([0.0, 5.0, 5.0, 100_000.0, 99_990.0, nan, 7.0, inf, 9.0, 12.0])
+    )
     gaps = [gap for _, gap in rows_of(with_time_gaps(rows, ["id"]), "id", "time_diff")]
     assert gaps == [0, 5, 0, 86_400, 0, 0, 0, 0, 0, 3]
 
@@ -46,12 +48,16 @@ def test_rolling_statistics_match_brute_force_across_blocks_and_groups(spark):
     amounts = {"busy": random.exponential(40, 900).round(2), "zeros": np.zeros(30), "short": np.ones(3)}
     amounts["busy"][200] = 1e18
     rows = [(group, 3 * n, float(x)) for group, values in amounts.items() for n, x in enumerate(values)]
-    rolled = with_rolling_stats(frame(spark, "grp string, id bigint, amount double", rows), "id", ["grp"], 50, 10).collect()
+    rolled = with_rolling_stats(
+        frame(spark, "grp string, id bigint, amount double", rows), "id", ["grp"], 50, 10
+    ).collect()
     assert len(rolled) == len(rows)
     for row in rolled:
         window = amounts[row.grp][max(0, row.id // 3 - 49) : row.id // 3 + 1]
         exact = [window.mean(), *np.quantile(window, [0.5, 0.95])]
-        expected = [value if len(window) >= 10 and value > 0 else default for value, default in zip(exact, [1, 1, 1000])]
+        expected = [
+            value if len(window) >= 10 and value > 0 else default for value, default in zip(exact, [1, 1, 1000])
+        ]
         assert row[3:] == pytest.approx([*expected, len(window)], rel=1e-12)
 
 
@@ -78,7 +84,9 @@ def test_approximate_rolling_quantiles_keep_their_rank_error(spark, medium_table
 def test_profiles_match_pandas_for_few_and_for_many_groups(spark, groups):
     random = np.random.default_rng(11)
     names = np.append(random.integers(1, groups, 2999), 0).astype(str)
-    table = pd.DataFrame({"grp": names, "smooth": random.normal(size=3000), "tied": random.integers(0, 4, 3000), "none": nan})
+    table = pd.DataFrame(
+        {"grp": names, "smooth": random.normal(size=3000), "tied": random.integers(0, 4, 3000), "none": nan}
+    )
     columns = list(table.columns[1:])
     found = profile_columns(spark.createDataFrame(table), columns, "grp").toPandas().sort_values(["grp", "column_name"])
     expected = table.melt("grp").groupby(["grp", "variable"]).value.describe()

@@ -37,11 +37,14 @@ CASES = [
     ("{}", ("bad_field", "V1")),
     *[
         (with_member(f'"V7": {text}'), ("bad_field", "V7"))
-        for text in ["NaN", "-Infinity", "1e999", "true", "[1]", '{"x": 1}', '""', '"NaN"', '"1,5"', '"1.5f"', '"0x1p3"']
+        for text in [
+            "NaN", "-Infinity", "1e999", "true", "[1]", '{"x": 1}', '""', '"NaN"', '"1,5"', '"1.5f"', '"0x1p3"'
+        ]
     ],
     *[(text, MALFORMED) for text in [None, "", " ", "null", "7", '"text"', "[]", "{", f"[{payload()}]"]],
     *[(payload() + tail, MALFORMED) for tail in ["x", "}", ",", "]}", payload(), f",{payload()}", '],"items":[1,{}']],
-    *[(with_member(text), MALFORMED) for text in ['"a": 01', '"a": +INF', '"a": +Infinity', '"V1": "\\q', '"a": "\t"', ""]],
+    *[(with_member(text), MALFORMED) for text in ['"a": 01', '"a": +INF', '"a": +Infinity']],
+    *[(with_member(text), MALFORMED) for text in ['"V1": "\\q', '"a": "\t"', ""]],
     (payload().replace('"', "'"), MALFORMED),
     (payload()[:-9], MALFORMED),
 ]
@@ -68,7 +71,9 @@ def test_a_filter_does_not_parse_messages_again(spark, tiny_tables):
 def test_result_lines_spell_numbers_out(spark):
     schema = """msg_partition int, msg_offset bigint, msg_key string, status string, time_s double,
         prediction int, fraud_probability double, message string"""
-    scored = [(0, 1, "k", "valid", 1.25e10, 1, 0.03125, "Fraud detected"), (0, 2, "", "bad_field", -0.25, None, None, None)]
+    scored = [
+        (0, 1, "k", "valid", 1.25e10, 1, 0.03125, "Fraud detected"), (0, 2, "", "bad_field", -0.25, None, None, None)
+    ]
     assert rows_of(result_lines(frame(spark, schema, scored)), "is_error", "result_line") == [
         (False, "[k] Time: 12500000000.0 | Prediction: 1 | Probability: 0.0313 | Fraud detected"),
         (True, "[N/A] Time: -0.3 | Error: bad_field"),

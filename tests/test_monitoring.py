@@ -22,7 +22,9 @@ def sample(seconds: float, value: float, metric: str = "data_drift_score") -> tu
 
 
 def test_increase_spans_blocks_resets_and_both_window_ends(spark):
-    readings = [(HOUR - 200, 10.0), (HOUR - 50, 25.0), (HOUR + 40, 4.0), (HOUR + 100, 6.0), (HOUR + 100.000001, 7.0), (9e4, 1.0)]
+    readings = [
+        (HOUR - 200, 10.0), (HOUR - 50, 25.0), (HOUR + 40, 4.0), (HOUR + 100, 6.0), (HOUR + 100.000001, 7.0), (9e4, 1.0)
+    ]
     series = frame(spark, "sampled_at timestamp_ntz, total double", [(at(t), value) for t, value in readings])
     found = rows_of(trailing_increase(series, [], ["total"]), "sampled_at", "window_samples", "total_increase")
     assert [row[1:] for row in found] == [(1, 0), (2, 15), (3, 19), (4, 21), (4, 7), (1, 0)]
@@ -40,12 +42,16 @@ def test_a_long_breach_spans_many_slices(spark):
 
 def test_rules_can_come_from_a_file(spark, tmp_path):
     rule = {"signal": "model_recall", "direction": "below", "severity": "info", "component": "it's mine"}
-    rules = [rule | {"alertname": name, "limit": limit, "hold_seconds": 10} for name, limit in [("Low", 0.5), ("Lower", 0.2)]]
+    rules = [
+        rule | {"alertname": name, "limit": limit, "hold_seconds": 10} for name, limit in [("Low", 0.5), ("Lower", 0.2)]
+    ]
     (tmp_path / "rules.json").write_text(json.dumps(rules))
     readings = [sample(10 * n, value, "model_recall") for n, value in enumerate([0.4, 0.1, 0.1, 0.9])]
     samples = write_rows(tmp_path / "samples.parquet", METRIC_SAMPLES, readings)
     history = write_alert_history(spark, samples, f"{tmp_path}/history", f"{tmp_path}/rules.json")
-    assert rows_of(history, "alertname", "fired_at", "component") == [("Low", at(10), "it's mine"), ("Lower", at(20), "it's mine")]
+    assert rows_of(history, "alertname", "fired_at", "component") == [
+        ("Low", at(10), "it's mine"), ("Lower", at(20), "it's mine")
+    ]
     with pytest.raises(ValueError, match="direction"):
         AlertRule(**rules[0] | {"direction": "near"})
 
@@ -54,7 +60,9 @@ def test_a_critical_alert_mutes_for_just_under_five_minutes(spark):
     start = HOUR - 100
     alerts = [(start, None, "critical"), (start + 400, "", "Critical")]
     alerts += [(start + delay, "", "warning") for delay in (-1, 0, 299.999999, 300, 400)]
-    events = frame(spark, ALERT_EVENTS, [(at(t), "s", instance, "A", level, None, None) for t, instance, level in alerts])
+    events = frame(
+        spark, ALERT_EVENTS, [(at(t), "s", instance, "A", level, None, None) for t, instance, level in alerts]
+    )
     warnings = rows_of(with_inhibition(events).where("severity = 'warning'"), "fired_at", "muted")
     assert [muted for _, muted in warnings] == [False, True, True, False, False]
 
@@ -78,8 +86,9 @@ def test_spaced_picks_match_a_sequential_walk(spark):
 
 
 def test_late_checks_are_decided_differently_by_arrival_than_by_time(spark):
-    timeline = [(10, 500), (5, 500), (29, 500), (34, 0), (34, 499), (34, 500), (34, 500)]
-    rows = [(n, "s", at(hour * HOUR), "ok", 0.01, 0.0, 0.0, 500 if rows else 1000, rows) for n, (hour, rows) in enumerate(timeline)]
+    enough, unlabeled, short = (500, 500), (1000, 0), (500, 499)
+    timeline = [(10, enough), (5, enough), (29, enough), (34, unlabeled), (34, short), (34, enough), (34, enough)]
+    rows = [(n, "s", at(hour * HOUR), "ok", 0.01, 0.0, 0.0, *counts) for n, (hour, counts) in enumerate(timeline)]
     checks = frame(spark, DRIFT_CHECKS, rows)
 
     def decisions(decided):

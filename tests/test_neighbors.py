@@ -20,7 +20,7 @@ def all_distances(vectors: np.ndarray) -> np.ndarray:
 
 
 def awkward_vectors() -> np.ndarray:
-    """Clusters, a lattice full of ties, a third of all rows in one spot, and outliers that are far but close together."""
+    """Clusters, a lattice full of ties, a third of all rows in one spot, and a tight group of far outliers."""
     random = np.random.default_rng(2)
     clusters = random.normal(size=(400, 4)) + random.integers(0, 3, (400, 1)) * 20
     outliers = random.normal(size=(7, 4)) + 1e9

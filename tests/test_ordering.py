@@ -33,7 +33,9 @@ def table(spark, rows):
 @pytest.mark.parametrize("by", [[], ["grp"]])
 def test_rank_and_previous_match_a_plain_window(table, by):
     plain = Window.partitionBy(*by).orderBy("x", "id")
-    assert rows_of(with_rank(table, ["x", "id"], "n", by), "id", "n") == rows_of(table.select("id", F.rank().over(plain)))
+    assert rows_of(with_rank(table, ["x", "id"], "n", by), "id", "n") == rows_of(
+        table.select("id", F.rank().over(plain))
+    )
     previous = with_previous(table, "x", ["id"], "before", by)
     assert rows_of(previous, "id", "before") == rows_of(table.select("id", F.lag("x").over(plain.orderBy("id"))))
 
@@ -61,7 +63,9 @@ def test_earlier_max_crosses_slices(table):
 
 def test_running_counts_match_a_plain_window(table):
     whole = Window.partitionBy("grp")
-    plain = table.groupBy("grp", "x").count().select("*", *[F.sum("count").over(w) for w in (whole.orderBy("x"), whole)])
+    plain = table.groupBy("grp", "x").count().select(
+        "*", *[F.sum("count").over(w) for w in (whole.orderBy("x"), whole)]
+    )
     assert rows_of(running_counts(table, "x", {"n": "true"}, ["grp"], min_slices=20)) == rows_of(plain)
 
 

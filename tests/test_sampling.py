@@ -29,7 +29,9 @@ def test_staging_sample_is_a_faithful_fifth_without_labels(spark, rough_tables,
 
 
 def test_spot_check_has_exactly_a_thousand_clean_rows(spark, rough_tables, export):
-    clean, drawn = export.dropna(subset=["amount", "is_fraud"]), sampling.sample_reference_rows(spark, rough_tables).toPandas()
+    clean, drawn = export.dropna(subset=["amount", "is_fraud"]), sampling.sample_reference_rows(
+        spark, rough_tables
+    ).toPandas()
     assert len(drawn) == drawn.row_id.nunique() == clean.row_id.isin(drawn.row_id).sum() == 1000
     assert_representative(drawn, clean, 2.5)
 

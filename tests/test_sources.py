@@ -29,7 +29,9 @@ def write_csv(path: Path, **columns: list) -> None:
 
 
 def test_csv_files_may_order_their_columns_differently(spark, tmp_path):
-    write_csv(tmp_path / "in" / "a +1.csv", row_id=[1, 2, 3], time_s=["Inf", 9, 1], amount=[1, 2, "NaN"], is_fraud=[0, 1, 0])
+    write_csv(
+        tmp_path / "in" / "a +1.csv", row_id=[1, 2, 3], time_s=["Inf", 9, 1], amount=[1, 2, "NaN"], is_fraud=[0, 1, 0]
+    )
     write_csv(tmp_path / "in" / "b.csv", is_fraud=[1.0, None], note="x", amount=[-4, 5], time_s=[9, 2], row_id=[0, 5])
     for _ in range(2):
         ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/cleaned")
@@ -59,7 +61,9 @@ def test_bad_csv_fails_and_keeps_the_earlier_table(spark, tmp_path):
 def test_the_replay_table_has_no_label_column(spark, tmp_path):
     rows = [{"row_id": n, "time_s": 10.0 - n, "is_fraud": [0, 1, None][n % 3]} for n in range(10)]
     export = write_rows(tmp_path / "export.parquet", RAW_TRANSACTIONS, rows)
-    assert split_history(spark, export, f"{tmp_path}/train", f"{tmp_path}/replay", 0.5) == {"total": 5, "fraud": 1, "normal": 2}
+    assert split_history(spark, export, f"{tmp_path}/train", f"{tmp_path}/replay", 0.5) == {
+        "total": 5, "fraud": 1, "normal": 2
+    }
     assert "is_fraud" not in spark.read.parquet(f"{tmp_path}/replay").columns
 
 
@@ -86,9 +90,11 @@ def test_staging_files_are_aligned_by_name(spark, staging):
 def test_compact_batches_lack_their_empty_columns(spark, tmp_path):
     received = ["2025-06-02T10:00:00.5", "2025-06-02 10:00:00", "2025-02-30T10:00:00", "2025-06-02T10:00:00Z"]
     rows = [{"staging_id": 9, "batch_name": "labeled", "is_fraud": 1}]
-    rows += [{"staging_id": n, "batch_name": "landed", "source_meta": {"received_at": text}} for n, text in enumerate(received)]
+    for number, text in enumerate(received):
+        rows.append({"staging_id": number, "batch_name": "landed", "source_meta": {"received_at": text}})
     write_compact_batches(frame(spark, STAGING_BATCHES, rows), str(tmp_path))
-    stored = {file.parent.name: {"is_fraud", "source_meta"} & set(pq.read_schema(file).names) for file in tmp_path.glob("*/part-*")}
+    optional = {"is_fraud", "source_meta"}
+    stored = {file.parent.name: optional & set(pq.read_schema(file).names) for file in tmp_path.glob("*/part-*")}
     assert stored == {"staging_batch=labeled.parquet": {"is_fraud"}, "staging_batch=landed.parquet": {"source_meta"}}
     unpacked = with_source_columns(read_staging(spark, str(tmp_path)))
     assert rows_of(unpacked.where("received_at IS NOT NULL"), "staging_id") == [(0,)]
@@ -159,7 +165,9 @@ def test_listing_reports_the_stored_files(spark, rough_tables):
     stored = pd.read_parquet(f"{rough_tables}/labeled_batches.parquet")
     assert listing.total_records.to_dict() == stored.data_version.value_counts().to_dict()
     assert listing.fraud.to_dict() == (stored.is_fraud == 1).groupby(stored.data_version).sum().to_dict()
-    assert (list(listing.index[listing.is_latest]), list(listing.index[listing.is_current])) == ([stored.data_version.max()], ["v0005"])
+    assert (list(listing.index[listing.is_latest]), list(listing.index[listing.is_current])) == (
+        [stored.data_version.max()], ["v0005"]
+    )
     files = list(Path(listing.file_path["v0005"].removeprefix("file:")).glob("*.parquet"))
     assert listing.size_bytes["v0005"] == sum(file.stat().st_size for file in files)
     assert listing.modified_at["v0005"].timestamp() == pytest.approx(max(file.stat().st_mtime for file in files), abs=1)
@@ -184,7 +192,9 @@ def test_ids_continue_after_existing_rows_and_repeat_for_a_load(spark, staging):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))

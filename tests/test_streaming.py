@@ -63,7 +63,9 @@ def test_staging_lands_messages_once_in_small_files(spark, tmp_path, deliver, mo
     crash_once_written(monkeypatch, staging, start)
     start().awaitTermination()
 
-    assert rows_of(read_staging(spark, landed), "staging_id", "source_meta.msg_offset") == [(n + 1, n) for n in range(22)]
+    assert rows_of(read_staging(spark, landed), "staging_id", "source_meta.msg_offset") == [
+        (n + 1, n) for n in range(22)
+    ]
     assert rows_of(spark.read.parquet(malformed), "msg_offset", "msg_value") == [(50, "{")]
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("staging/*/part-*")) == 4
 
@@ -122,7 +124,9 @@ def test_broken_batches_are_recorded_and_others_still_labeled(spark, tmp_path):
         ("staging_batch_unknown", 1, False),
         ("staging_batch_z [1]%", 1, True),
     ]
-    assert rows_of(spark.read.parquet(labeled), "staging_id", "is_fraud", "label_source") == [(1, 1, "lookup"), (2, 0, "own")]
+    assert rows_of(spark.read.parquet(labeled), "staging_id", "is_fraud", "label_source") == [
+        (1, 1, "lookup"), (2, 0, "own")
+    ]
 
 
 def test_the_drift_monitor_records_a_failed_check_and_goes_on(spark, tiny_tables, tmp_path):

@@ -26,7 +26,9 @@ from tillwatch.sources.models import CANDIDATE, DEPLOYED, ModelNotFoundError, Mo
 FEW_TREES = BoostingParams(trees=12, depth=4, learning_rate=0.3)
 
 STUMP = ModelBundle(
-    nodes=(TreeNode(0, 9, leaf=0.0), TreeNode(0, 0, "x", 1.0, 4, 9, 7), TreeNode(0, 4, leaf=-2.0), TreeNode(0, 7, leaf=3.0)),
+    nodes=(
+        TreeNode(0, 9, leaf=0.0), TreeNode(0, 0, "x", 1.0, 4, 9, 7), TreeNode(0, 4, leaf=-2.0), TreeNode(0, 7, leaf=3.0)
+    ),
     threshold=0.5,
     features=("x",),
     reference_stats=AmountStats(1.0, 2.0, 3.0),
@@ -60,7 +62,9 @@ def test_rows_follow_cuts_and_missing_branches(spark):
 
 def test_exported_trees_give_the_probabilities_of_the_fitted_model(spark):
     rows = spark.range(600).selectExpr(
-        "IF(id % 9 = 0, NULL, id % 10 * 1D) AS x", "sin(id) AS y", "int(id % 9 = 0 OR id % 10 + sin(id) > 7) AS is_fraud"
+        "IF(id % 9 = 0, NULL, id % 10 * 1D) AS x",
+        "sin(id) AS y",
+        "int(id % 9 = 0 OR id % 10 + sin(id) > 7) AS is_fraud",
     )
     model = fit_trees(rows, ["x", "y"], 600, 3.0, replace(FEW_TREES, trees=4))
     bundle = replace(STUMP, nodes=export_trees(spark, model, ["x", "y"]), features=("x", "y"))
@@ -71,7 +75,9 @@ def test_exported_trees_give_the_probabilities_of_the_fitted_model(spark):
 
 
 def test_known_curve_summary(spark):
-    scored = frame(spark, "probability double, actual_label int", [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1), (0.9, None)])
+    scored = frame(
+        spark, "probability double, actual_label int", [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1), (0.9, None)]
+    )
     summary = summarize_curve(precision_recall_curve(scored)).first()
     assert (summary.auprc, summary.threshold, summary.f1_score) == pytest.approx((5 / 6, 0.35, 0.8))
 
@@ -120,7 +126,9 @@ def test_training_learns_only_from_train_rows_and_records_the_run(spark, rough_t
 def test_reloaded_models_score_identically(spark, medium_tables, monkeypatch):
     monkeypatch.setattr(models, "train_model", partial(train_model, params=FEW_TREES))
     scored = models.model_bundle_round_trip(spark, medium_tables).toPandas()
-    copies = {source: rows.set_index("staging_id").sort_index().iloc[:, 1:] for source, rows in scored.groupby("loaded_from")}
+    copies = {
+        source: rows.set_index("staging_id").sort_index().iloc[:, 1:] for source, rows in scored.groupby("loaded_from")
+    }
     assert copies["memory"].equals(copies["run"]) and copies["memory"].equals(copies["local"])
     labeled = run_sql(labels_sql.LABEL_STAGING_BATCHES, medium_tables).to_pandas()
     assert average_precision_of(copies["run"].fraud_probability[labeled.staging_id], labeled.is_fraud) >= 0.4
@@ -129,7 +137,9 @@ def test_reloaded_models_score_identically(spark, medium_tables, monkeypatch):
 def test_retraining_balances_the_train_rows(spark, rough_tables, monkeypatch):
     monkeypatch.setattr(models, "retrain_model", partial(retrain_model, params=FEW_TREES))
     scored = models.retrain_with_oversampling(spark, rough_tables).toPandas()
-    stored = pd.read_parquet(f"{rough_tables}/labeled_batches.parquet").query("data_version == 'v0005' and is_fraud in (0, 1)")
+    stored = pd.read_parquet(f"{rough_tables}/labeled_batches.parquet").query(
+        "data_version == 'v0005' and is_fraud in (0, 1)"
+    )
     assert sorted(scored.labeled_id) == sorted(stored.labeled_id)
     assert set(scored.synthetic_rows) == {np.ptp(scored[scored.split_name == "train"].is_fraud.value_counts())}
     assert_consistent(scored)
@@ -138,7 +148,9 @@ def test_retraining_balances_the_train_rows(spark, rough_tables, monkeypatch):
 def test_refresh_saves_a_candidate_named_after_the_mix(spark, tiny_tables, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
     registry.save(STUMP, DEPLOYED)
-    inputs = filled_store(spark, tiny_tables).root, *(f"{tiny_tables}/{n}.parquet" for n in ("live_predictions", "raw_transactions"))
+    inputs = filled_store(spark, tiny_tables).root, *(
+        f"{tiny_tables}/{n}.parquet" for n in ("live_predictions", "raw_transactions")
+    )
     result = refresh_model(spark, *inputs, str(tmp_path / "mixed"), registry.root, params=FEW_TREES)
     statistics = json.loads(next((tmp_path / "mixed").glob("stats_*.json")).read_text())
     assert registry.load(CANDIDATE).notes["version"] == statistics["version"]
@@ -154,7 +166,9 @@ def test_training_fails_clearly_without_the_data_for_it(spark, tiny_tables, tmp_
         retrain_model(spark, store, folder, "v0099")
     with pytest.raises(TrainingError, match="two complete minority rows"):
         retrain_model(spark, store, folder, "v0003")
-    spark.read.parquet(f"{tiny_tables}/raw_transactions.parquet").where("is_fraud = 0").write.parquet(f"{tmp_path}/normal")
+    spark.read.parquet(f"{tiny_tables}/raw_transactions.parquet").where("is_fraud = 0").write.parquet(
+        f"{tmp_path}/normal"
+    )
     with pytest.raises(TrainingError, match="both classes"):
         train_model(spark, f"{tmp_path}/normal", f"{tmp_path}/cleaned", folder)
 

@@ -81,12 +81,14 @@ def with_alert_state(evaluations: DataFrame) -> DataFrame:
     sliced = SlicedOrder(materialize(evaluations), ["sampled_at"], SERIES, carry=["breached"])
     before = {"_was_breached": sliced.previous("breached"), "_was_at": sliced.previous("sampled_at")}
     start = F.expr("IF(breached AND _was_breached IS NOT true, sampled_at, NULL)")
-    rows = sliced.with_earlier_max(sliced.distribute().withColumns(before).withColumn("_start", start), "_start", "_last")
+    rows = sliced.with_earlier_max(
+        sliced.distribute().withColumns(before).withColumn("_start", start), "_start", "_last"
+    )
     since = "coalesce(_start, _last)"
     due = f"{since} + INTERVAL '1' SECOND * hold_seconds"
     return rows.selectExpr(
         *evaluations.columns,
-        f"CASE WHEN NOT breached THEN 'inactive' WHEN sampled_at >= {due} THEN 'firing' ELSE 'pending' END AS alert_state",
+        f"IF(breached, IF(sampled_at >= {due}, 'firing', 'pending'), 'inactive') AS alert_state",
         f"IF(breached, {since}, NULL) AS active_since",
         f"IF(breached OR _was_breached, {since}, NULL) AS run_since",
         f"coalesce(_was_breached AND _was_at >= {due}, false) AS was_firing",

@@ -46,24 +46,28 @@ class Part(NamedTuple):
 class CellCounts:
     """``counts`` of the finite values per group, column and cell. Odd cells are the borders, even ones the gaps.
 
-    ``df`` has the ``columns`` and group_no, which counts from 0. ``rows`` is its row count, if known.
+    ``df`` has the ``columns`` and group_no, which counts from 0. ``rows`` is its row count, if known. The ascending,
+    distinct ``borders`` of each column are sampled unless they are given.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], groups: int, rows: int | None = None):
+    def __init__(
+        self,
+        df: DataFrame,
+        columns: Sequence[str],
+        groups: int,
+        rows: int | None = None,
+        borders: Sequence[np.ndarray] | None = None,
+    ):
         if groups > MAX_GROUPS:
             raise ValueError(f"Count at most {MAX_GROUPS} groups at a time, not {groups}")
         self._table = df.selectExpr("int(group_no)", *[f"double({name}) AS {name}" for name in columns])
-        rows = df.count() if rows is None else rows
-        wanted = min(isqrt(rows) + 1, MAX_BORDERS)
-        sample = self._table.sample(min(1.0, _SAMPLES_PER_BORDER * wanted / max(rows, 1)), seed=0).toArrow()
-        ordered = [_sorted_finite(column.to_numpy()) for column in sample.columns[1:]]
-        self.borders = [np.unique(values[:: len(values) // wanted + 1]) for values in ordered]
-        self._shared_borders = borders = df.sparkSession.sparkContext.broadcast(self.borders)
-        shape = (groups, len(columns), 2 * wanted + 1)
+        self.borders = borders or _sample_borders(self._table, df.count() if rows is None else rows)
+        self._shared_borders = shared_borders = df.sparkSession.sparkContext.broadcast(self.borders)
+        shape = (groups, len(columns), 2 * max(map(len, self.borders), default=0) + 1)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(shape, dtype=np.int64)
-            for group, column, _, cells in _placed_values(batches, borders.value):
+            for group, column, _, cells in _placed_values(batches, shared_borders.value):
                 counts[group, column] += np.bincount(cells, minlength=shape[2])
             slots = np.flatnonzero(counts)
             yield pa.record_batch({"slot": slots, "n": counts.ravel()[slots]})
@@ -132,6 +136,13 @@ class CellCounts:
         return low + (high - low) * (positions - np.floor(positions))
 
 
+def _sample_borders(table: DataFrame, rows: int) -> list[np.ndarray]:
+    wanted = min(isqrt(rows) + 1, MAX_BORDERS)
+    sample = table.sample(min(1.0, _SAMPLES_PER_BORDER * wanted / max(rows, 1)), seed=0).toArrow()
+    ordered = [_sorted_finite(column.to_numpy()) for column in sample.columns[1:]]
+    return [np.unique(values[:: len(values) // wanted + 1]) for values in ordered]
+
+
 def _placed_values(batches: Iterator[pa.RecordBatch], borders: Sequence[np.ndarray]) -> Iterator[tuple]:
     """For each chunk of rows, group and column: the group, the column, its sorted finite values and their cells."""
     for chunk in batched(batches, _BATCHES_PER_CHUNK):

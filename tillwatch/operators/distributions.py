@@ -15,7 +15,9 @@ SIDES = {"reference": "NOT is_current", "current": "is_current"}
 
 def stack_sides(reference: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The finite cells of both tables as rows of ``by``, is_current, column_no and x."""
-    both = stack(df.selectExpr(*by, *columns, f"{flag} AS is_current") for df, flag in [(reference, False), (current, True)])
+    both = stack(
+        df.selectExpr(*by, *columns, f"{flag} AS is_current") for df, flag in [(reference, False), (current, True)]
+    )
     return to_long(both, columns, [*by, "is_current"]).where("x IS NOT NULL")
 
 

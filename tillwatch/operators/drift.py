@@ -252,12 +252,16 @@ def _drift_on_days(reference: Side, staged: DataFrame, rows_by_day: Mapping[date
     def test_changing_features() -> DataFrame:
         featured = with_group_features(daily, "staging_id", ["group_no"], copies).select("group_no", *changing)
         before = stack([reference.inputs.select(*AMOUNT_FEATURES), reference.derived])
-        return ks_by_group(before, materialize(featured), changing, "group_no", day_count, rows=copies + reference.count)
+        return ks_by_group(
+            before, materialize(featured), changing, "group_no", day_count, rows=copies + reference.count
+        )
 
     *tests, psi = run_together(
         staged.sparkSession,
         test_changing_features,
-        lambda: ks_by_group(reference.inputs, arrived, COMPONENTS, "days_missed + 1", day_count, True, rows + reference.count),
+        lambda: ks_by_group(
+            reference.inputs, arrived, COMPONENTS, "days_missed + 1", day_count, True, rows + reference.count
+        ),
         lambda: materialize(psi_by_group(reference.inputs, daily, KEY_COLUMNS, ["group_no"], ["staging_id"])),
     )
     index = F.col("group_no") - 1

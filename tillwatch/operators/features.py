@@ -16,7 +16,7 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import with_previous
 from tillwatch.operators.quantiles import exact_quantiles, for_sketching, grouped_quantiles, sketched_quantiles
 from tillwatch.schemas import COMPONENTS, FEATURES, TIME_FEATURES, require_columns
-from tillwatch.session import materialize
+from tillwatch.session import stored
 
 AMOUNT_LEVELS = {"median_amt": 0.5, "threshold_95": 0.95}
 MAX_GAP_SECONDS = 86_400
@@ -68,14 +68,16 @@ def with_amount_features(df: DataFrame, stats: AmountStats | Sequence[str]) -> D
     return null_non_finite(df, "amount").withColumns({name: F.expr(feature) for name, feature in features.items()})
 
 
-def with_time_gaps(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), rows: int | None = None) -> DataFrame:
+def with_time_gaps(
+    df: DataFrame, order: Sequence[str], by: Sequence[str] = (), rows: int | None = None, rank: str | None = None
+) -> DataFrame:
     """Add the seconds since the group's previous row in ``order``, kept within 0 and one day, and their log.
 
-    The gap is 0 for a first row and when either time is missing.
+    The gap is 0 for a first row and when either time is missing. ``rows`` and ``rank`` are as for ``with_previous``.
     """
     require_columns(df, ["time_s"])
     gap = F.expr(f"least(greatest(coalesce(time_s - _previous_time, 0D), 0D), {MAX_GAP_SECONDS}D)")
-    paired = with_previous(null_non_finite(df, "time_s"), "time_s", order, "_previous_time", by, rows)
+    paired = with_previous(null_non_finite(df, "time_s"), "time_s", order, "_previous_time", by, rows, rank)
     return paired.withColumns({"time_diff": gap, "time_diff_log": F.log1p(gap)}).drop("_previous_time")
 
 
@@ -106,7 +108,7 @@ def with_group_features(df: DataFrame, row_id: str, by: Sequence[str], rows: int
     """Add all six features as if each group were a table of its own, in the order of ``row_id``."""
     df = null_non_finite(df, "amount")
     quantiles = grouped_quantiles(df, "amount", by, AMOUNT_LEVELS, rows)
-    stats = materialize(aggregate(df, by, "avg(amount) AS mean_amt").join(quantiles, list(by), "left"))
+    stats = stored(aggregate(df, by, "avg(amount) AS mean_amt").join(quantiles, list(by), "left"))
     measured = with_amount_features(lookup_join(df, stats, by, [row_id]), AmountStats._fields)
     return with_time_gaps(measured.drop(*AmountStats._fields), [row_id], by, rows)
 

@@ -1,6 +1,7 @@
 """A lookup join that stays balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import literal
 from tillwatch.session import parallelism
 
-MAX_SALTS = 1000
+MAX_SHARES = 4000
 HOT_KEY_SAMPLE = 0.02
 
 
@@ -23,21 +24,32 @@ def lookup_join(
 
     Keys that are frequent in a sample of ``rows`` are salted: their rows are spread over many tasks by
     the columns ``spread_by``, which should identify a row, and their table row is copied to each of those
-    tasks. The sample affects only the balance, never the result. Spark may still broadcast a table that
-    it measures to be small.
+    tasks. The sample affects only the balance, never the result.
 
+    A table that Spark knows to be small is broadcast instead; ``session.stored`` gives it the true size.
     If ``rows`` is costly to compute, ``keys_from`` names a cheaper frame with the same keys to sample.
     """
-    salts = min(4 * parallelism(rows.sparkSession), MAX_SALTS)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sample = (keys_from or rows).selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
-    frequent = sample.freqItems(["key"], support=1 / salts).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(map(literal, frequent))})" if frequent else "false"
-
+    salts = _salts_per_key(keys_from or rows, f"xxhash64({', '.join(keys)})")
     # Equal keys must hash equally on both sides, which takes equal types.
     typed = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copies = typed.withColumn("_copy", F.expr(f"explode(sequence(0L, IF({is_hot}, {salts - 1}L, 0L)))"))
+    copies = typed.withColumn("_copy", F.expr(f"explode(sequence(0L, {salts} - 1))"))
     copies = copies.withColumnsRenamed({key: f"_of_{key}" for key in keys})
-    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, pmod(xxhash64({', '.join(spread_by)}), {salts}), 0L)"))
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({', '.join(spread_by)}), {salts})"))
     same = " AND ".join([*(f"{key} <=> _of_{key}" for key in keys), "_salt = _copy"])
     return salted.join(copies, F.expr(same), "left").drop("_salt", "_copy", *(f"_of_{key}" for key in keys))
+
+
+def _salts_per_key(rows: DataFrame, key_hash: str) -> str:
+    """SQL for how many ways a key is split: once for each fair share of the rows that it holds.
+
+    So all keys together add at most MAX_SHARES copies to the table.
+    """
+    shares = min(4 * parallelism(rows.sparkSession), MAX_SHARES)
+    sample = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(shares + 1))
+    total = counts.pop(None, 0)
+    hot = {key: ceil(shares * count / total) for key, count in counts.items() if count > max(1, total / shares)}
+    if not hot:
+        return "1"
+    ways = ", ".join(f"{literal(key)}, {salts}" for key, salts in hot.items())
+    return f"IF({key_hash} IN ({', '.join(map(literal, hot))}), map({ways})[{key_hash}], 1)"

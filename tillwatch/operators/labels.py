@@ -13,6 +13,7 @@ from tillwatch.functions.classification import class_counts
 from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
+from tillwatch.session import run_together, stored
 
 LABEL_KEY = ("time_s", "amount")
 
@@ -50,8 +51,12 @@ def label_staged(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     A batch that brings a label for each of its rows keeps them ('own'). In any other batch all rows take
     the export's label ('lookup'), which is null where the export has none.
     """
-    complete = aggregate(staged, ["batch_name"], "bool_and(is_fraud IS NOT NULL) AS _own").where("_own")
-    looked_up = with_export_label(staged, lookup, ["staging_id"])
+    batches = aggregate(staged, ["batch_name"], "bool_and(is_fraud IS NOT NULL) AS _own")
+    complete, looked_up = run_together(
+        staged.sparkSession,
+        lambda: stored(batches.where("_own")),
+        lambda: with_export_label(staged, lookup, ["staging_id"]),
+    )
     settled = {
         "is_fraud": F.expr("IF(_own, is_fraud, export_label)"),
         "label_source": F.expr("IF(_own, 'own', 'lookup')"),
@@ -60,6 +65,11 @@ def label_staged(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     return flagged.withColumns(settled).drop("_own", "export_label", "matched")
 
 
+def as_version_rows(settled: DataFrame) -> DataFrame:
+    """The ``label_staged`` rows that got a label, ready to be stored as training data."""
+    return null_non_finite(settled.where("is_fraud IS NOT NULL")).withColumn("labeled_id", F.col("staging_id"))
+
+
 def labeling_outcomes(settled: DataFrame) -> DataFrame:
     """Per batch of ``label_staged`` rows: how many came, how many got which label, and whether any did."""
     return aggregate(

@@ -55,7 +55,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("_textual", _parse("IF(_plain.broken IS NULL, NULL, msg_value)", "string"))
     numbers = f"""CASE WHEN contains(msg_value, 'I') AND msg_value RLIKE r'{_LENIENT_INFINITY}' THEN NULL
         WHEN {_is_one_object("_plain")} THEN transform({_members("_plain")}, number -> {finite("number")})
-        WHEN {_is_one_object("_textual")} THEN transform({_members("_textual")}, text -> {decimal_number("text")}) END"""
+        WHEN {_is_one_object("_textual")} THEN transform({_members("_textual")}, text -> {decimal_number("text")})
+        END"""
 
     # Filters cannot be pushed through the one-element explode, so later ones never parse a message again.
     parsed = parsed.withColumn("_numbers", F.expr(f"explode(array({numbers}))")).drop("_plain", "_textual")

@@ -65,6 +65,12 @@ class SlicedOrder:
         """
         return (df or self.tagged).repartitionById(self._tasks, SLICE)
 
+    def ranked(self, name: str) -> DataFrame:
+        """The distributed rows, numbered from 1 within each group."""
+        sizes = self.tagged.groupBy(*self.by, SLICE).count()
+        rows = self.attach(self.distribute(), sizes, {"_before": F.sum("count").over(self.earlier_slices())})
+        return rows.withColumn(name, F.coalesce("_before", F.lit(0)) + F.row_number().over(self.window)).drop("_before")
+
     def previous(self, column: str) -> Column:
         """The value in the group's preceding row. The order must have no ties.
 
@@ -121,19 +127,25 @@ def with_rank(
     df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = (), rows: int | None = None
 ) -> DataFrame:
     """Number the rows of each group from 1. The result's partitions, and the rows in them, are in order."""
-    sliced = SlicedOrder(df, order, by, rows=rows)
-    sizes = sliced.tagged.groupBy(*by, SLICE).count()
-    ranked = sliced.attach(sliced.distribute(), sizes, {"_before": F.sum("count").over(sliced.earlier_slices())})
-    rank = F.coalesce("_before", F.lit(0)) + F.row_number().over(sliced.window)
-    return ranked.withColumn(name, rank).drop("_before", SLICE)
+    return SlicedOrder(df, order, by, rows=rows).ranked(name).drop(SLICE)
 
 
 def with_previous(
-    df: DataFrame, column: str, order: Sequence[str], name: str, by: Sequence[str] = (), rows: int | None = None
+    df: DataFrame,
+    column: str,
+    order: Sequence[str],
+    name: str,
+    by: Sequence[str] = (),
+    rows: int | None = None,
+    rank: str | None = None,
 ) -> DataFrame:
-    """Add the value of ``column`` in each group's preceding row. The order must have no ties."""
+    """Add the value of ``column`` in each group's preceding row. The order must have no ties.
+
+    If ``rank`` names a column, the same shuffle also numbers the rows in it.
+    """
     sliced = SlicedOrder(df, order, by, carry=[column], rows=rows)
-    return sliced.distribute().withColumn(name, sliced.previous(column)).drop(SLICE)
+    ordered = sliced.ranked(rank) if rank else sliced.distribute()
+    return ordered.withColumn(name, sliced.previous(column)).drop(SLICE)
 
 
 def running_counts(

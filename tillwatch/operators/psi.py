@@ -2,16 +2,27 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.drift import PSI_BINS, bin_counts, bin_number, bin_share, bin_start, psi_contribution, psi_status
+from tillwatch.functions.drift import (
+    PSI_BINS,
+    bin_counts,
+    bin_number,
+    bin_share,
+    bin_start,
+    psi_contribution,
+    psi_status,
+)
 from tillwatch.functions.numbers import finite, literal, literal_array
+from tillwatch.operators.cells import MAX_BORDERS, CellCounts
 from tillwatch.operators.distributions import SIDES, stack_sides
 from tillwatch.operators.frames import aggregate, name_columns, stack, to_long, with_every
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import running_counts
-from tillwatch.session import materialize, run_together
+from tillwatch.session import materialize, run_together, stored
 
 _COMPARABLE = "reference_n > 0 AND current_n > 0 AND lo < hi"
 
@@ -43,15 +54,15 @@ def psi_by_group(
     """The index of every group of ``current`` against the same reference, per column.
 
     Each group has its own bin edges. Pairing every group with the reference would multiply their sizes, so
-    the edges are instead merged into the reference's sorted values once, and its bin counts are read off
-    the running count at the edges. is_max marks the group's worst column, if any has moved.
+    the reference is instead counted once against the distinct edges of all groups together.
+    is_max marks the group's worst column, if any has moved.
     """
     spans = _extremes(reference, columns)
     joint = ", ".join(
         f"struct(least(min({x}), {literal(span.lo)}) AS lo, greatest(max({x}), {literal(span.hi)}) AS hi)"
         for x, span in zip(map(finite, columns), spans)
     )
-    ranges = materialize(aggregate(current, by, f"array({joint}) AS ranges"))
+    ranges = stored(aggregate(current, by, f"array({joint}) AS ranges"))
 
     def count_current() -> DataFrame:
         cells = to_long(lookup_join(current, ranges, by, row_id), columns, [*by, "ranges"])
@@ -76,19 +87,37 @@ def _count_in_ranges(reference: DataFrame, columns: Sequence[str], ranges: DataF
     grids = ranges.selectExpr("posexplode(ranges) AS (column_no, span)").select("column_no", "span.*")
     edges = grids.where("lo < hi").distinct().withColumn("bin_no", F.expr(f"explode(sequence(1, {PSI_BINS - 1}))"))
     edges = materialize(edges.withColumn("x", F.expr(bin_start("bin_no"))))
-    values = to_long(reference, columns).where("x IS NOT NULL")
-    merged = stack([values.selectExpr("*", "false AS is_edge"), edges.selectExpr("column_no", "x", "true AS is_edge")])
-    has_edge = F.expr("edges > 0")
-    counted = running_counts(merged, "x", {"n": "NOT is_edge", "edges": "is_edge"}, ["column_no"], lambda _: has_edge)
+    place = _place_few_edges if edges.count() <= MAX_BORDERS else _place_many_edges
     below = aggregate(
-        edges.join(counted.where(has_edge), ["column_no", "x"]),
+        place(reference, columns, edges),
         ["column_no", "lo", "hi"],
-        "concat(array(0L), sort_array(collect_list(n_upto - n)), array(max(n_total))) AS below",
+        "concat(array(0L), sort_array(collect_list(n_below)), array(max(n_total))) AS below",
     )
     differences = f"transform(sequence(0, {PSI_BINS - 1}), bin_no -> below[bin_no + 1] - below[bin_no])"
     return below.selectExpr("column_no", "lo", "hi", f"{differences} AS reference_bins")
 
 
+def _place_few_edges(reference: DataFrame, columns: Sequence[str], edges: DataFrame) -> DataFrame:
+    """Add n_below and n_total, counts of the column's reference values, by sending the edges to the reference."""
+    table = edges.toArrow()
+    column_no, x = table["column_no"].to_numpy(), table["x"].to_numpy()
+    borders = [np.unique(x[column_no == column]) for column in range(len(columns))]
+    upto = CellCounts(reference.withColumn("group_no", F.lit(0)), columns, 1, borders=borders).counts[0].cumsum(axis=1)
+    gap_before = 2 * np.array([borders[column].searchsorted(edge) for column, edge in zip(column_no, x)], dtype=int)
+    table = table.append_column("n_below", pa.array(upto[column_no, gap_before]))
+    table = table.append_column("n_total", pa.array(upto[column_no, -1]))
+    return reference.sparkSession.createDataFrame(table).coalesce(1)
+
+
+def _place_many_edges(reference: DataFrame, columns: Sequence[str], edges: DataFrame) -> DataFrame:
+    """The same by merging the edges into the reference's sorted values, for any number of edges."""
+    values = to_long(reference, columns).where("x IS NOT NULL")
+    merged = stack([values.selectExpr("*", "false AS is_edge"), edges.selectExpr("column_no", "x", "true AS is_edge")])
+    has_edge = F.expr("edges > 0")
+    counted = running_counts(merged, "x", {"n": "NOT is_edge", "edges": "is_edge"}, ["column_no"], lambda _: has_edge)
+    return edges.join(counted.where(has_edge), ["column_no", "x"]).withColumn("n_below", F.expr("n_upto - n"))
+
+
 def _extremes(df: DataFrame, columns: Sequence[str]) -> list[Row]:
     """For each column, the count n of its finite values and their extremes lo and hi."""
     found = aggregate(to_long(df, columns), ["column_no"], "count(x) AS n", "min(x) AS lo", "max(x) AS hi").collect()

@@ -38,7 +38,9 @@ def values_at_ranks(df: DataFrame, value: str, count: int, ranks: Sequence[int])
     margin = 2 / sqrt(sample_size)
     sample = np.sort(values.sample(min(1.0, sample_size / count), seed=count).toArrow()["x"].to_numpy())
     levels = {rank: rank / count + np.array([-margin, margin]) for rank in ranks}
-    brackets = {rank: sample.take((ends * len(sample)).astype(int), mode="clip").tolist() for rank, ends in levels.items()}
+    brackets = {
+        rank: sample.take((ends * len(sample)).astype(int), mode="clip").tolist() for rank, ends in levels.items()
+    }
     gather = 2 * margin * count <= MAX_GATHERED_VALUES
 
     probes = []

@@ -48,7 +48,8 @@ def with_rolling_stats(
     """
     rows = df.count()
     block_rows = max(window, min(ceil(rows / parallelism(df.sparkSession)), MAX_BLOCK_ROWS))
-    reached_blocks = f"sequence((_rank - 1) DIV {block_rows}, (least(_rank + {window - 1}, {rows}) - 1) DIV {block_rows})"
+    last_reader = f"least(_rank + {window - 1}, {rows})"
+    reached_blocks = f"sequence((_rank - 1) DIV {block_rows}, ({last_reader} - 1) DIV {block_rows})"
     copies = with_rank(df, [order], "_rank", by, rows).withColumn("_block", F.explode(F.expr(reached_blocks)))
 
     def slide(block: pa.Table) -> pa.Table:

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS_PER_SECOND, floor_div, to_micros
 from tillwatch.operators.frames import aggregate
-from tillwatch.session import materialize
+from tillwatch.session import materialize, stored
 
 
-def spaced_picks(events: DataFrame, by: Sequence[str], time: str, period_seconds: int, event_id: str = "0L") -> DataFrame:
+def spaced_picks(
+    events: DataFrame, by: Sequence[str], time: str, period_seconds: int, event_id: str = "0L"
+) -> DataFrame:
     """Per group, the array ``picks`` of structs (micros, id) in time order; there is at most one per period.
 
     Of events with the same time, the one with the smallest ``event_id`` is the pick.
@@ -27,13 +29,15 @@ def spaced_picks(events: DataFrame, by: Sequence[str], time: str, period_seconds
     timed = events.selectExpr(*by, f"{to_micros(time)} AS micros", f"{event_id} AS id")
     distinct = materialize(aggregate(timed, [*by, "micros"], "min(id) AS id"))
 
-    # With this many bands, neither a band nor a group's list of runs exceeds about sqrt(events * laps).
-    count, span = distinct.selectExpr("count(*)", "coalesce(max(micros) - min(micros), 0)").first()
-    bands = min(max(1, isqrt(count // (span // period + 1))), period)
+    # This many bands balance a band's events against a group's runs, at about sqrt(events * laps) each.
+    # A burst cannot flood a band either, since a band holds each of its microseconds at most once.
+    lap = floor_div("micros", period)
+    count, laps = distinct.selectExpr("count(*)", f"size(collect_set({lap}))").first()
+    bands = min(isqrt(count // max(laps, 1)) + 1, period)
     banded = distinct.selectExpr(
         *by,
         f"pmod(micros, {period}) DIV {period // bands} AS band",
-        f"struct(micros, id, {floor_div('micros', period)} AS lap) AS event",
+        f"struct(micros, id, {lap} AS lap) AS event",
     )
     lap_openers = "filter(events, (event, i) -> NOT event.lap <=> get(events, i - 1).lap)"
     continues = f"event.lap = element_at(run, -1).lap + 1 AND event.micros >= element_at(run, -1).micros + {period}"
@@ -48,4 +52,4 @@ def spaced_picks(events: DataFrame, by: Sequence[str], time: str, period_seconds
     chosen = spans.selectExpr(f"struct({', '.join(by)}) AS chosen_group", f"explode({chain}.opens) AS chosen_opens")
     taken = runs.join(chosen, F.expr(f"struct({', '.join(by)}) = chosen_group AND opens = chosen_opens"), "left_semi")
     picks = "transform(sort_array(flatten(collect_list(run))), pick -> struct(pick.micros, pick.id)) AS picks"
-    return aggregate(taken, by, picks)
+    return stored(aggregate(taken, by, picks))

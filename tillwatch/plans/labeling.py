@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import time_name
-from tillwatch.operators.cleaning import null_non_finite
-from tillwatch.operators.labels import label_lookup, label_staged, labeling_outcomes
+from tillwatch.operators.labels import as_version_rows, label_lookup, label_staged, labeling_outcomes
 from tillwatch.session import materialize
 from tillwatch.sources.staging import read_staging
 from tillwatch.sources.tables import read_export
@@ -37,12 +36,9 @@ def label_batches(
     """Label one staged batch, or all, and store the rows that got a label.
 
     They go under a name made from the time and leave the store's pointer alone, unless ``as_next_version``
-    makes them the current training data.
+    makes them the current training data. The outcome of each batch is written to the store's reports.
     """
-    staged = read_staging(spark, staging_path)
-    if batch_name is not None:
-        staged = staged.where(F.col("batch_name") == batch_name)
-    settled = materialize(label_staged(staged, label_lookup(read_export(spark, export_path))))
+    settled = settle_labels(spark, staging_path, export_path, batch_name)
     outcomes = labeling_outcomes(settled)
     staged_rows, records = settled.selectExpr("count(*)", "count(is_fraud)").first()
     if records == 0:
@@ -51,11 +47,19 @@ def label_batches(
         return LabelingResult(None, failure, outcomes)
 
     store = VersionStore(spark, store_dir)
-    labeled = null_non_finite(settled.where("is_fraud IS NOT NULL")).withColumn("labeled_id", F.col("staging_id"))
     if as_next_version:
-        version = store.save(labeled, notes={"origin": staging_path, "staged_rows": staged_rows, "records": records})
+        version = store.save(as_version_rows(settled), notes={"origin": staging_path})
     else:
         version = time_name()
-        store.write(labeled, version)
+        store.write(as_version_rows(settled), version)
+    outcomes.write.mode("overwrite").json(f"{store_dir}/reports/{version}")
     log.info("Labeled %d of %d staged rows as version %s", records, staged_rows, version)
     return LabelingResult(version, None, outcomes)
+
+
+def settle_labels(spark: SparkSession, staging_path: str, export_path: str, batch_name: str | None = None) -> DataFrame:
+    """The rows of one staged batch, or of all, with their labels settled. Those without one are still among them."""
+    staged = read_staging(spark, staging_path)
+    if batch_name is not None:
+        staged = staged.where(F.col("batch_name") == batch_name)
+    return materialize(label_staged(staged, label_lookup(read_export(spark, export_path))))

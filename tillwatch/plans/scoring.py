@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import time_name
-from tillwatch.operators.features import with_features
+from tillwatch.operators.cleaning import null_non_finite
+from tillwatch.operators.features import with_amount_features, with_time_gaps
 from tillwatch.operators.scoring import with_prediction
 from tillwatch.schemas import PAYLOAD
 from tillwatch.session import materialize
@@ -14,9 +15,11 @@ from tillwatch.sources.staging import read_staging
 
 def score_staging(spark: SparkSession, staging_path: str, bundle_path: str, live_dir: str) -> DataFrame:
     """Score all staged rows with the deployed model, add them to the live table and return the responses."""
-    bundle = load_bundle(spark, bundle_path)
-    featured = with_features(read_staging(spark, staging_path), ["staging_id"], bundle.reference_stats)
+    bundle, staged = load_bundle(spark, bundle_path), read_staging(spark, staging_path)
+    rows = staged.count()
+    timed = with_time_gaps(staged, ["staging_id"], rows=rows, rank="serving_no")
+    scored = with_prediction(with_amount_features(timed, bundle.reference_stats), bundle)
     response = ("fraud_probability", "prediction", "message")
-    scored = materialize(with_prediction(featured, bundle).selectExpr("staging_id", *PAYLOAD, *response))
-    append_live(scored, live_dir, time_name(), ["staging_id"])
+    scored = materialize(scored.selectExpr("staging_id", "serving_no", *PAYLOAD, *response))
+    append_live(null_non_finite(scored), rows, live_dir, time_name())
     return scored.selectExpr("staging_id", "time_s AS transaction_time", *response)

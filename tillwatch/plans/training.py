@@ -16,7 +16,13 @@ from tillwatch.functions.times import utc_now
 from tillwatch.operators.boosting import BoostingParams, export_trees, fit_trees
 from tillwatch.operators.cleaning import time_order
 from tillwatch.operators.evaluation import classification_report, precision_recall_curve, summarize_curve
-from tillwatch.operators.features import AmountStats, model_inputs, summarize_amounts, with_amount_features, with_time_gaps
+from tillwatch.operators.features import (
+    AmountStats,
+    model_inputs,
+    summarize_amounts,
+    with_amount_features,
+    with_time_gaps,
+)
 from tillwatch.operators.frames import stack
 from tillwatch.operators.mixing import REFERENCE_RATIO
 from tillwatch.operators.oversampling import as_training_rows, find_minority, synthesize
@@ -57,6 +63,8 @@ def train_model(
     spark: SparkSession, export_path: str, cleaned_path: str, model_dir: str, params: BoostingParams = STANDARD_BOOSTING
 ) -> TrainingResult:
     """Clean the export, train on it with frauds weighted up, and save the model as the deployed one."""
+    if cleaned_path.rstrip("/") == export_path.rstrip("/"):
+        raise ValueError("The cleaned table would replace the export that it is made from")
     cleaned = write_cleaned(read_export(spark, export_path), cleaned_path)
     registry = ModelRegistry(spark, model_dir)
     result = _train(cleaned, ["row_id"], registry, INITIAL_TRAINING, cleaned_path, params, oversample=False)
@@ -89,7 +97,9 @@ def refresh_model(
 ) -> TrainingResult:
     """Mix the current version with newly labeled live rows, retrain on the written mix, and save a candidate."""
     mixed = prepare_training_set(spark, store_dir, live_path, export_path, mixed_dir, reference_ratio=reference_ratio)
-    return _retrain(mixed.rows, ["mixed_id", "origin", "source_id"], ModelRegistry(spark, model_dir), mixed.name, params)
+    return _retrain(
+        mixed.rows, ["mixed_id", "origin", "source_id"], ModelRegistry(spark, model_dir), mixed.name, params
+    )
 
 
 def _retrain(
@@ -150,7 +160,9 @@ def _fraud_weight(train: DataFrame) -> float:
 def _oversampled(train: DataFrame, seed: int) -> tuple[DataFrame, int]:
     minority = find_minority(train, "row_key")
     if minority.eligible < 2:
-        raise TrainingError(f"Oversampling needs two complete minority rows in train, but there are {minority.eligible}")
+        raise TrainingError(
+            f"Oversampling needs two complete minority rows in train, but there are {minority.eligible}"
+        )
     return stack([train, as_training_rows(synthesize(minority, seed=seed))]), minority.shortfall
 
 

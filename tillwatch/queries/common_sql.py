@@ -80,7 +80,8 @@ def featured(rows: str, order: str, stats: str | None = None, partition: str = "
     stats = stats or f"(SELECT {AMOUNT_STATS} FROM {rows})"
     return f"""(SELECT *, {AMOUNT_FEATURES}, ln(1 + time_diff) AS time_diff_log FROM (
         SELECT *, true AS every_row,
-            least(greatest(coalesce(time_s - lag(time_s) OVER ({partition} ORDER BY {order}), 0), 0), 86400) AS time_diff
+            least(greatest(coalesce(time_s - lag(time_s) OVER ({partition} ORDER BY {order}), 0), 0), 86400)
+            AS time_diff
         FROM {rows}) NATURAL JOIN (SELECT *, true AS every_row FROM {stats}))"""
 
 
@@ -206,7 +207,8 @@ def rolling(rows: str, over: str) -> str:
     )
     return f"""(SELECT * REPLACE ({settled}) FROM (
         SELECT *, (count(*) OVER recent)::int AS window_rows, avg(amount) OVER recent AS mean_amt,
-            quantile_cont(amount, 0.5) OVER recent AS median_amt, quantile_cont(amount, 0.95) OVER recent AS threshold_95
+            quantile_cont(amount, 0.5) OVER recent AS median_amt,
+            quantile_cont(amount, 0.95) OVER recent AS threshold_95
         FROM {rows} WHERE amount >= 0 WINDOW recent AS ({over} ROWS 9999 PRECEDING)))"""
 
 

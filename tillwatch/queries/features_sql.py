@@ -33,7 +33,9 @@ SELECT live_id, mean_amt AS ref_mean, median_amt AS ref_median, threshold_95 AS
 FROM {adaptive_features(rolling(LIVE, "ORDER BY live_id"))}
 """
 
-_LABELED_DATASETS = {"raw": "raw_transactions", "clean": HISTORY, "staging": "staging_batches", "labeled": "labeled_batches"}
+_LABELED_DATASETS = {
+    "raw": "raw_transactions", "clean": HISTORY, "staging": "staging_batches", "labeled": "labeled_batches"
+}
 CLASS_BALANCE = " UNION ALL BY NAME ".join(
     [
         *(

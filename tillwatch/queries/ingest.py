@@ -29,7 +29,9 @@ def split_history_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "split")
     split_history(spark, table_path(data_dir, "raw_transactions"), f"{work}/train", f"{work}/stream")
     schema = "row_id bigint, row_rank bigint, time_s double, amount double, is_fraud int"
-    sides = (read_folder(spark, f"{work}/{side}", schema).withColumn("side", F.lit(side)) for side in ("train", "stream"))
+    sides = (
+        read_folder(spark, f"{work}/{side}", schema).withColumn("side", F.lit(side)) for side in ("train", "stream")
+    )
     return stack(sides).select("row_id", "row_rank", "side", "time_s", "amount", "is_fraud")
 
 

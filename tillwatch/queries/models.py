@@ -86,7 +86,8 @@ def score_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployed_threshold(spark: SparkSession, data_dir: str) -> float:
     """The deployed bundle's threshold, without reading its trees."""
-    return read_table(spark, data_dir, "model_bundles").where(F.col("bundle") == DEPLOYED).select("threshold").first()[0]
+    bundles = read_table(spark, data_dir, "model_bundles")
+    return bundles.where(F.col("bundle") == DEPLOYED).select("threshold").first()[0]
 
 
 def select_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:

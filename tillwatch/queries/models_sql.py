@@ -14,7 +14,8 @@ SELECT staging_id, time_s AS transaction_time, fraud_probability, prediction, me
 _RUNS = f"""(SELECT *, {finite("metrics['AUPRC']")} AS auprc, {finite("metrics['F1']")} AS f1 FROM model_runs)"""
 _BEST_RUNS = f"""(SELECT * FROM {_RUNS}
     WHERE run_status = 'FINISHED' AND experiment = IF(
-        service IN (SELECT service FROM model_runs WHERE experiment = 'initial_training'), 'initial_training', 'Default')
+        service IN (SELECT service FROM model_runs WHERE experiment = 'initial_training'),
+        'initial_training', 'Default')
     QUALIFY row_number() OVER (PARTITION BY service ORDER BY auprc DESC NULLS LAST, run_id) = 1)"""
 
 SELECT_SERVING_MODEL = f"""
@@ -26,7 +27,8 @@ LEFT JOIN (SELECT * FROM {_BEST_RUNS} WHERE artifact_uri IS NOT NULL) USING (ser
 """
 
 COMPARE_RUNS_TO_BASELINE = f"""
-SELECT run.run_id, service, base.run_id AS baseline_run_id, coalesce(run.f1, 0) - coalesce(base.f1, 0) AS f1_improvement,
+SELECT run.run_id, service, base.run_id AS baseline_run_id,
+    coalesce(run.f1, 0) - coalesce(base.f1, 0) AS f1_improvement,
     coalesce(run.auprc, 0) - coalesce(base.auprc, 0) AS auprc_improvement, f1_improvement > 0 AS should_deploy
 FROM {_RUNS} run LEFT JOIN {_BEST_RUNS} base USING (service)
 WHERE run.experiment = 'retraining' AND run.run_status = 'FINISHED'

@@ -16,7 +16,9 @@ def _series(condition: str, name: str, keys: str = "instance") -> str:
 
 def _increases(series: str, keys: str, *counters: str) -> str:
     """Each sample is joined to all samples of its window, and their steps are added up."""
-    steps = ", ".join(f"IF(lead({c}) OVER w < {c}, lead({c}) OVER w, lead({c}) OVER w - {c}) AS {c}_step" for c in counters)
+    steps = ", ".join(
+        f"IF(lead({c}) OVER w < {c}, lead({c}) OVER w, lead({c}) OVER w - {c}) AS {c}_step" for c in counters
+    )
     sums = ", ".join(f"coalesce(sum({c}_step) FILTER (earlier < sampled_at), 0) AS {c}_increase" for c in counters)
     return f"""(SELECT {keys}, sampled_at, count(*) AS window_samples, {sums},
             (epoch_us(sampled_at) - epoch_us(min(earlier))) / 1e6 AS seconds
@@ -81,7 +83,9 @@ SELECT instance, le, sampled_at, window_samples, total_increase AS increase, tot
 FROM {_increases(_BUCKET_SERIES, "instance, le", "total")}
 """
 
-GAUGE_ALERT_STATES = f"SELECT alertname, instance, sampled_at, gauge_value, alert_state, active_since FROM {GAUGE_STATES}"
+GAUGE_ALERT_STATES = f"""
+SELECT alertname, instance, sampled_at, gauge_value, alert_state, active_since FROM {GAUGE_STATES}
+"""
 
 FRAUD_RATIO_ALERT_STATES = f"""
 SELECT instance, sampled_at, normal_total, fraud_total, alert_state, active_since FROM {_RATIO_STATES}
@@ -98,7 +102,8 @@ WHERE alert_state = 'firing' GROUP BY ALL
 
 INHIBIT_ALERTS = """
 WITH alerts AS (
-    SELECT alertname, coalesce(instance, '') AS instance, coalesce(severity, '') AS severity, fired_at, count(*) AS copies
+    SELECT alertname, coalesce(instance, '') AS instance, coalesce(severity, '') AS severity, fired_at,
+        count(*) AS copies
     FROM alert_events GROUP BY ALL)
 SELECT *, severity = 'warning' AND EXISTS (
     SELECT * FROM alerts other WHERE other.severity = 'critical' AND other.alertname = alerts.alertname
@@ -125,7 +130,8 @@ def decisions(order: str) -> str:
     """Each service's checks decided in the given order, walking from one retrain to the next."""
     return f"""WITH RECURSIVE checks AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY service ORDER BY {order}) AS step,
-            coalesce(check_status = 'ok' AND (drift_score < 0.05 OR max_psi > 0.1 OR ks_statistic > 0.1), false) AS alert,
+            coalesce(check_status = 'ok' AND (drift_score < 0.05 OR max_psi > 0.1 OR ks_statistic > 0.1), false)
+                AS alert,
             coalesce(staging_rows, 0) + coalesce(labeled_rows, 0) >= 1000 AS enough
         FROM {with_nulls("drift_checks", ["drift_score", "max_psi", "ks_statistic"])}),
     retrains(service, retrain_step, last_retrain_at) AS (

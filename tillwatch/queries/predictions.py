@@ -73,4 +73,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _service_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.summarize_curve(evaluation.precision_recall_curve(_log(spark, data_dir), ["service"]), ["service"])
+    return evaluation.summarize_curve(
+        evaluation.precision_recall_curve(_log(spark, data_dir), ["service"]), ["service"]
+    )

@@ -49,7 +49,8 @@ UNION ALL SELECT 'weighted avg', sum(precision_score * weight), sum(recall_score
 THRESHOLD_RULE_OUTCOMES = f"""
 SELECT rule_name, threshold, count(*) FILTER (called) AS flagged, {confusion("called", "actual_label")}
 FROM (SELECT *, IF(rule_name = 'serving', probability >= threshold, probability > threshold) AS called
-    FROM (SELECT unnest(['serving', 'evaluation', 'drift']) AS rule_name, unnest([threshold, threshold, 0.5]) AS threshold
+    FROM (SELECT unnest(['serving', 'evaluation', 'drift']) AS rule_name,
+            unnest([threshold, threshold, 0.5]) AS threshold
         FROM model_bundles WHERE bundle = 'deployed')
     LEFT JOIN {LOG} ON true)
 GROUP BY rule_name, threshold
@@ -57,7 +58,8 @@ GROUP BY rule_name, threshold
 
 RECENT_PREDICTION_METRICS = summaries(f"(SELECT * FROM {LOG} ORDER BY log_id DESC LIMIT 1000)")
 
-RECENT_BY_SERVICE = f"(SELECT * FROM {LOG} QUALIFY row_number() OVER (PARTITION BY service ORDER BY log_id DESC) <= 1000)"
+RECENT_BY_SERVICE = f"""(SELECT * FROM {LOG}
+    QUALIFY row_number() OVER (PARTITION BY service ORDER BY log_id DESC) <= 1000)"""
 
 EXPORT_MODEL_GAUGES = f"""
 SELECT service, unnest(['model_f1_score', 'model_precision', 'model_recall']) AS metric,

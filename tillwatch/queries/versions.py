@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import stack
+from tillwatch.operators.labels import as_version_rows
 from tillwatch.operators.profiles import profile_columns
 from tillwatch.operators.retraining import data_gate
-from tillwatch.plans.labeling import label_batches
+from tillwatch.plans.labeling import settle_labels
 from tillwatch.plans.versions import apply_requests
 from tillwatch.schemas import PAYLOAD
 from tillwatch.session import work_folder
@@ -75,7 +76,7 @@ def save_labeled_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's versions after the newly labeled staging rows are saved as the next one."""
     store = filled_store(spark, data_dir)
     staging, export = table_path(data_dir, "staging_batches"), table_path(data_dir, "raw_transactions")
-    label_batches(spark, staging, export, store.root, as_next_version=True)
+    store.save(as_version_rows(settle_labels(spark, staging, export)), notes={"origin": staging})
     return store.listing().selectExpr(
         "data_version", "total_records AS records", "normal AS class_0", "fraud AS class_1", "is_current"
     )

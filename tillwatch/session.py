@@ -59,6 +59,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark knows when it plans a join.
+
+    Spark then broadcasts the table if it is small enough, before it has shuffled the other side for nothing.
+    """
+    path = work_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)

@@ -12,7 +12,7 @@ from tillwatch.operators.frames import aggregate, stack
 from tillwatch.operators.ordering import with_rank
 from tillwatch.schemas import PAYLOAD
 from tillwatch.session import materialize
-from tillwatch.sources.files import literal_path, unescape
+from tillwatch.sources.files import literal_path, unescaped
 
 # Headers are matched without regard to case. Card datasets commonly use these names for two of the columns.
 HEADER_ALIASES = {"time": "time_s", "class": "is_fraud"}
@@ -21,8 +21,8 @@ _TYPES = {"row_id": LongType(), **dict.fromkeys((*PAYLOAD, "is_fraud"), DoubleTy
 
 
 def write_csv_export(transactions: DataFrame, folder: str) -> None:
-    """Deliver transactions as CSV. Null is an empty field, and every number reads back unchanged."""
-    transactions.write.mode("overwrite").csv(folder, header=True)
+    """Deliver transactions as CSV in a new folder. Null is an empty field, and every number reads back unchanged."""
+    transactions.write.csv(folder, header=True)
 
 
 def read_csv_export(spark: SparkSession, path: str, number_rows: bool = False) -> DataFrame:
@@ -53,7 +53,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     )
     candidates = aggregate(lines, ["file", "header"], "min(line) AS line")
     layouts = defaultdict(list)
-    for name, header in candidates.groupBy(unescape(F.col("file"))).agg(F.min_by("header", "line")).collect():
+    for name, header in candidates.groupBy(F.expr(unescaped("file"))).agg(F.min_by("header", "line")).collect():
         if not header:
             raise ValueError(f"Missing columns in {name}: amount")
         layouts[header].append(literal_path(name))

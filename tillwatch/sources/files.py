@@ -9,8 +9,7 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Document = dict[str, Any]
 
@@ -18,9 +17,9 @@ Document = dict[str, Any]
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def unescape(url: Column) -> Column:
-    """Undo the percent escapes of a file URL, in which a plus sign is not a space."""
-    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+def unescaped(url: str) -> str:
+    """SQL that undoes the percent escapes of a file URL, in which a plus sign is not a space."""
+    return f"url_decode(replace({url}, '+', '%2B'))"
 
 
 def literal_path(path: str) -> str:

@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.numbers import literal
 from tillwatch.functions.times import utc_now
-from tillwatch.operators.cleaning import null_non_finite
-from tillwatch.operators.ordering import with_rank
 from tillwatch.schemas import LIVE_PREDICTIONS, PAYLOAD
 from tillwatch.sources.files import append_once, read_folder, reserve_ids
 
 
-def append_live(scored: DataFrame, live_dir: str, load: str, order: Sequence[str], extra: Sequence[str] = ()) -> None:
-    """Add scored rows as one load, leaving earlier rows untouched. Their live_id continues in ``order``."""
-    rows = scored.count()
+def append_live(scored: DataFrame, rows: int, live_dir: str, load: str, extra: Sequence[str] = ()) -> None:
+    """Add scored rows as one load, leaving earlier rows untouched.
+
+    Their column serving_no counts from 1 to ``rows``, and their live_id continues the table's in that order.
+    """
     after = reserve_ids(scored.sparkSession, live_dir, "live_id", rows, load)
-    served = with_rank(scored, order, "_place", rows=rows).selectExpr(
-        f"{literal(after)} + _place AS live_id",
+    served = scored.selectExpr(
+        f"{literal(after)} + serving_no AS live_id",
         *PAYLOAD,
         "prediction",
         "fraud_probability",
         f"'{utc_now().isoformat()}' AS prediction_time",
         *extra,
     )
-    append_once(null_non_finite(served), live_dir, load)
+    append_once(served, live_dir, load)
 
 
 def read_live(spark: SparkSession, path: str, extra_fields: str = "") -> DataFrame:

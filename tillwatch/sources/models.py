@@ -25,7 +25,7 @@ from tillwatch.operators.features import AmountStats
 from tillwatch.operators.runs import FINISHED, select_serving_models
 from tillwatch.operators.scoring import ModelBundle, TreeNode
 from tillwatch.schemas import MODEL_BUNDLES, MODEL_RUNS
-from tillwatch.sources.files import Document, exists, read_folder
+from tillwatch.sources.files import Document, read_folder
 
 log = logging.getLogger(__name__)
 

@@ -13,8 +13,8 @@ from tillwatch.functions.times import from_micros
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
 from tillwatch.schemas import STAGING_BATCHES
-from tillwatch.session import materialize
-from tillwatch.sources.files import WATCH_OPTIONS, literal_path, make_folder, read_folder, unescape
+from tillwatch.session import stored
+from tillwatch.sources.files import WATCH_OPTIONS, literal_path, make_folder, read_folder, unescaped
 
 WATCHED_PATTERN = "staging_batch*.parquet"
 OPTIONAL_COLUMNS = ("is_fraud", "source_meta")
@@ -31,7 +31,7 @@ def write_batches(staged: DataFrame, folder: str) -> None:
 def write_compact_batches(staged: DataFrame, folder: str) -> None:
     """Like ``write_batches``, but each batch leaves out the optional columns that are null throughout it."""
     empty = ", ".join(f"IF(count({name}) = 0, '{name}', NULL)" for name in OPTIONAL_COLUMNS)
-    layouts = materialize(aggregate(staged, ["batch_name"], f"concat_ws(' ', {empty}) AS _empty"))
+    layouts = stored(aggregate(staged, ["batch_name"], f"concat_ws(' ', {empty}) AS _empty"))
     tagged = lookup_join(staged, layouts, ["batch_name"], ["staging_id"])
     for (layout,) in layouts.select("_empty").distinct().collect():
         write_batches(tagged.where(F.col("_empty") == layout).drop("_empty", *layout.split()), folder)
@@ -79,9 +79,8 @@ def _as_staged_rows(files: DataFrame) -> DataFrame:
 
 
 def _batch_name_from_path() -> Column:
-    url = F.col("_metadata.file_path")
-    partition = F.regexp_extract(url, r"/staging_batch=([^/]*\.parquet)/[^/]+$", 1)
-    plain = F.regexp_extract(url, r"/([^/]*\.parquet)(/part-[^/]+)?$", 1)
+    file, folder = "_metadata.file_name", "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
     # Spark escapes a partition's value once more than the URL does.
-    file_name = F.when(partition != "", unescape(unescape(partition))).otherwise(unescape(plain))
-    return F.regexp_replace(file_name, r"\.parquet\z", "")
+    name = f"""CASE WHEN startswith({folder}, 'staging_batch=') THEN {unescaped(f"substring_index({folder}, '=', -1)")}
+        WHEN endswith({folder}, '.parquet') AND startswith({file}, 'part-') THEN {folder} ELSE {file} END"""
+    return F.expr(unescaped(f"replace({name} || '/', '.parquet/', '')"))

@@ -219,7 +219,12 @@ class VersionStore:
         return f"{self.root}/metadata/{version}.json"
 
     def _record(
-        self, kind: str, version: str | None, ruling: Ruling, request_id: int | None = None, saved_rows: int | None = None
+        self,
+        kind: str,
+        version: str | None,
+        ruling: Ruling,
+        request_id: int | None = None,
+        saved_rows: int | None = None,
     ) -> None:
         if ruling.target is None:
             log.warning("Refused to %s %s; the current version stays %s", kind, version, version_name(ruling.pointer))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.alerts import (
+    FRAUD_EXCESS,
     GAUGE_RULES,
     MEAN_LATENCY,
     SERIES,
@@ -19,6 +20,7 @@ from tillwatch.operators.alerts import (
 )
 from tillwatch.operators.frames import stack
 from tillwatch.operators.retraining import decide_in_arrival_order, latest_retrains
+from tillwatch.operators.series import usable_samples
 from tillwatch.plans.telemetry import load_rules
 from tillwatch.schemas import DRIFT_CHECKS, METRIC_SAMPLES
 from tillwatch.session import materialize, run_together
@@ -49,8 +51,9 @@ def watch_gauge_alerts(
 ) -> StreamingQuery:
     """Log once whenever a gauge alert starts firing or resolves. Samples must arrive in the order of their time."""
     rules = load_rules(spark, rules_path) if rules_path else GAUGE_RULES
-    if any(rule.signal == MEAN_LATENCY for rule in rules):
-        raise ValueError(f"Rules on {MEAN_LATENCY} look back across micro-batches; evaluate them with the batch job")
+    gauges = [rule.signal for rule in rules]
+    if {FRAUD_EXCESS, MEAN_LATENCY} & set(gauges):
+        raise ValueError("This job takes only rules on gauges; evaluate rules on counters with the batch job")
     memory = KeyedTable(spark, f"{progress_dir}/breaches", _BREACH_SCHEMA, [*SERIES, "sampled_at"])
 
     def handle(samples: DataFrame, load: str) -> None:
@@ -62,7 +65,8 @@ def watch_gauge_alerts(
             lambda: memory.replace(open_breaches(states), load),
         )
 
-    return start_stream(watch_folder(spark, samples_dir, METRIC_SAMPLES), handle, progress_dir, every_seconds)
+    readings = usable_samples(watch_folder(spark, samples_dir, METRIC_SAMPLES), gauges).drop("service", "metric_labels")
+    return start_stream(readings, handle, progress_dir, every_seconds)
 
 
 def decide_retrains(

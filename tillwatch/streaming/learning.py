@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.classification import confusion_counts, quality_scores
+from tillwatch.functions.times import utc_now
 from tillwatch.operators.boosting import BoostingParams
 from tillwatch.operators.drift import Side
-from tillwatch.operators.labels import label_lookup, label_staged, with_export_label
+from tillwatch.operators.labels import as_version_rows, label_lookup, label_staged, with_export_label
 from tillwatch.operators.messages import decode_messages, distinct_messages, valid_messages
 from tillwatch.operators.retraining import data_gate
 from tillwatch.operators.runs import compare_to_baseline
@@ -68,8 +69,7 @@ def run_learning_loop(
 ) -> StreamingQuery:
     """Stage, score, label and monitor a topic's messages, retrain on drift, and deploy models with a better F1.
 
-    The workspace needs a deployed model. Time is the messages' own, so a backlog gets the cooldowns that it
-    would have had live. Scoring waits while a model is trained; the single-purpose jobs avoid that.
+    The workspace needs a deployed model. Scoring waits while a model is trained; the single-purpose jobs avoid that.
     """
     loop = _LearningLoop(spark, export_path, Workspace.at(workspace_dir), params)
     messages = decode_messages(distinct_messages(watch_topic(spark, topic)))
@@ -98,15 +98,16 @@ class _LearningLoop:
             "count_if(status != 'malformed') AS staged_rows",
             "count_if(status = 'valid') AS scored_rows",
             "count_if(status != 'valid') AS rejected_rows",
-            "max(sent_at) AS checked_at",
         ).first()
         if intake.messages == 0 or self.cycles.get(load):
             return
         labeling, serving, _ = run_together(
             self.spark, lambda: self._stage_and_label(decoded, load), lambda: self._serve(decoded, load), self._prepare
         )
-        report = check_staging(self.spark, self.folders.staging, self.reference, self.bundle, intake.checked_at)
-        gate = data_gate(read_staging(self.spark, self.folders.staging), VersionStore(self.spark, self.folders.store).load())
+        report = check_staging(self.spark, self.folders.staging, self.reference, self.bundle, utc_now())
+        gate = data_gate(
+            read_staging(self.spark, self.folders.staging), VersionStore(self.spark, self.folders.store).load()
+        )
         decision = self.monitor.respond(report, self.bundle, gate.first().total_records, self._retrain, load)
         if decision["should_deploy"]:
             self.bundle, self.reference = self.registry.load(DEPLOYED), None
@@ -119,7 +120,7 @@ class _LearningLoop:
 
     def _stage_and_label(self, decoded: DataFrame, load: str) -> Document:
         batch = read_staging(self.spark, land_batch(decoded, load, self.folders.staging))
-        labeled = materialize(label_staged(batch, self.lookup).where("is_fraud IS NOT NULL"))
+        labeled = materialize(as_version_rows(label_staged(batch, self.lookup)))
         append_once(labeled, self.folders.labeled, load)
         return {"labeled_rows": labeled.count()}
 

@@ -38,7 +38,9 @@ def track_live_quality(
 ) -> StreamingQuery:
     """Score and label each valid message once, and keep the model's precision, recall and F1 per hour sent."""
     bundle, lookup = run_together(
-        spark, lambda: load_bundle(spark, bundle_path), lambda: materialize(label_lookup(read_export(spark, export_path)))
+        spark,
+        lambda: load_bundle(spark, bundle_path),
+        lambda: materialize(label_lookup(read_export(spark, export_path))),
     )
     table, counts = quality_table(spark, output_dir), ("scored", *CONFUSION)
 

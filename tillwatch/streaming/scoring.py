@@ -15,6 +15,7 @@ from tillwatch.operators.messages import (
     rejected_messages,
     valid_messages,
 )
+from tillwatch.operators.ordering import with_rank
 from tillwatch.operators.rolling import WINDOW_ROWS, with_adaptive_features, with_rolling_stats
 from tillwatch.operators.scoring import score_messages, with_prediction
 from tillwatch.schemas import AMOUNT_FEATURES, MESSAGE_ID
@@ -98,11 +99,13 @@ def track_running_stats(
 
 def deliver_scores(scored: DataFrame, decoded: DataFrame, load: str, live_dir: str, error_dir: str) -> None:
     """Append one load's scored messages to the live table, and the rejected ones of ``decoded`` to the errors."""
-    run_together(
-        scored.sparkSession,
-        lambda: append_live(scored, live_dir, load, ARRIVAL_ORDER, [*MESSAGE_ID, "msg_key", *AMOUNT_FEATURES]),
-        lambda: append_once(rejected_messages(decoded), error_dir, load),
-    )
+
+    def append_scored() -> None:
+        rows = scored.count()
+        numbered = with_rank(scored, ARRIVAL_ORDER, "serving_no", rows=rows)
+        append_live(numbered, rows, live_dir, load, [*MESSAGE_ID, "msg_key", *AMOUNT_FEATURES])
+
+    run_together(scored.sparkSession, append_scored, lambda: append_once(rejected_messages(decoded), error_dir, load))
 
 
 class AmountWindows:
@@ -120,7 +123,9 @@ class AmountWindows:
         """Take in one load. Returns its new messages, decoded, and the valid ones with their running statistics."""
         remembered = self.table.read(before=load)
         marks = aggregate(remembered, ["msg_partition"], "max(msg_offset) AS _seen")
-        unseen = lookup_join(messages, marks, ["msg_partition"], ["msg_offset"]).where("(msg_offset <= _seen) IS NOT true")
+        unseen = lookup_join(messages, marks, ["msg_partition"], ["msg_offset"]).where(
+            "(msg_offset <= _seen) IS NOT true"
+        )
         decoded = materialize(decode_messages(distinct_messages(unseen.drop("_seen"))))
 
         arrived = valid_messages(decoded).selectExpr(*keep, "true AS _new")

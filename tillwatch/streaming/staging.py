@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.numbers import literal
 from tillwatch.functions.times import floor_div, timestamp_literal, to_micros, utc_now
-from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import aggregate, stack
-from tillwatch.operators.labels import label_lookup, label_staged, labeling_outcomes
+from tillwatch.operators.labels import as_version_rows, label_lookup, label_staged, labeling_outcomes
 from tillwatch.operators.messages import ARRIVAL_ORDER, decode_messages, distinct_messages, rejected_messages
 from tillwatch.operators.ordering import with_rank
 from tillwatch.schemas import PAYLOAD
@@ -24,7 +23,9 @@ from tillwatch.streaming.runner import start_stream
 log = logging.getLogger(__name__)
 
 FILE_ROWS = 1000
-OUTCOME_SCHEMA = "batch_name string, staged_rows bigint, records bigint, class_0 bigint, class_1 bigint, success boolean"
+OUTCOME_SCHEMA = (
+    "batch_name string, staged_rows bigint, records bigint, class_0 bigint, class_1 bigint, success boolean"
+)
 
 
 def stage_messages(
@@ -45,7 +46,9 @@ def stage_messages(
             lambda: append_once(rejected_messages(decoded.where("status = 'malformed'")), malformed_dir, load),
         )
 
-    return start_stream(decode_messages(distinct_messages(watch_topic(spark, topic))), handle, progress_dir, every_seconds)
+    return start_stream(
+        decode_messages(distinct_messages(watch_topic(spark, topic))), handle, progress_dir, every_seconds
+    )
 
 
 def land_batch(decoded: DataFrame, load: str, staging_dir: str, file_rows: int = FILE_ROWS) -> str:
@@ -85,29 +88,30 @@ def label_arriving_batches(
     def handle(files: DataFrame, load: str) -> None:
         # Spark holds the paths of a micro-batch in one list itself, so collecting them adds no new limit.
         batches = aggregate(files, ["batch_name"], "collect_list(path) AS paths")
-        settled = materialize(label_staged(_readable_rows(spark, batches.collect()), lookup))
+        settled = _label_readable(batches.collect(), lookup)
         outcomes = batches.select("batch_name").join(labeling_outcomes(settled), "batch_name", "left")
         run_together(
             spark,
-            lambda: append_once(null_non_finite(settled.where("is_fraud IS NOT NULL")), labeled_dir, load),
+            lambda: append_once(as_version_rows(settled), labeled_dir, load),
             lambda: append_once(outcomes.fillna(0).fillna(False), outcome_dir, load),
         )
 
     return start_stream(watch_staging(spark, staging_dir), handle, progress_dir, every_seconds)
 
 
-def _readable_rows(spark: SparkSession, batches: Sequence[Row]) -> DataFrame:
-    """The rows of all batches that can be read whole. Broken ones are singled out by halving."""
+def _label_readable(batches: Sequence[Row], lookup: DataFrame) -> DataFrame:
+    """The settled rows of all batches that can be read whole. Broken ones are singled out by halving."""
+    paths = [path for batch in batches for path in batch.paths]
     try:
-        return materialize(read_batch_files(spark, [path for batch in batches for path in batch.paths]))
+        return materialize(label_staged(read_batch_files(lookup.sparkSession, paths), lookup))
     except Exception as error:
         if not _blames_a_file(error):
             raise
         if len(batches) == 1:
             log.error("Batch %s cannot be read: %s", batches[0].batch_name, error)
-            return read_batch_files(spark, [])
+            return _label_readable([], lookup)
     middle = len(batches) // 2
-    return stack(_readable_rows(spark, half) for half in (batches[:middle], batches[middle:]))
+    return stack(_label_readable(half, lookup) for half in (batches[:middle], batches[middle:]))
 
 
 def _blames_a_file(error: Exception) -> bool:
