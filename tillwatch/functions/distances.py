@@ -7,7 +7,7 @@ import numpy as np
 # A generous bound on the error of a squared distance from a matrix product, relative to the squared norms.
 RELATIVE_SLACK = 1e-11
 
-_MAX_MATRIX_CELLS = 1_000_000
+_MAX_MATRIX_CELLS = 250_000
 
 
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
@@ -26,20 +26,30 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared_norms(left)[:, None] + squared_norms(right) - 2 * left @ right.T
 
 
-def close_pairs(queries: np.ndarray, members: np.ndarray, k: int, radii: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Query indexes, member indexes and exact distances of each query's ``k`` nearest members within its radius.
+def close_pairs(queries: np.ndarray, members: np.ndarray, k: int, radii: np.ndarray) -> Iterator[tuple]:
+    """Chunks of query indexes, member indexes and exact distances: each query's ``k`` nearest within its radius.
 
-    A matrix product shortlists the pairs. Those tied with the k-th, or too close to tell, are all returned.
+    One matrix product gives a lower bound on every distance, which shortlists the pairs. A few more than k may
+    come back, and always all that tie with the k-th.
     """
     origin = np.median(members, axis=0)
     left, right = queries - origin, members - origin
-    estimates = squared_distances(left, right)
-    slack = RELATIVE_SLACK * (squared_norms(left)[:, None] + squared_norms(right))
-    limits = radii**2
-    if len(members) > k:
-        limits = np.minimum(limits, np.partition(estimates + slack, k - 1, axis=1)[:, k - 1])
-    query, member = np.nonzero(~(estimates - slack > limits[:, None]))
-    return query, member, np.sqrt(np.square(queries[query] - members[member]).sum(axis=1))
+    left_norms, right_norms = squared_norms(left), squared_norms(right)
+    # The product leaves out each query's own norm, which goes into its limit instead.
+    left = np.column_stack([left, np.ones(len(left))])
+    right = np.column_stack([-2 * right, (1 - RELATIVE_SLACK) * right_norms]).T
+    limits = (1 + RELATIVE_SLACK) * radii**2 - (1 - RELATIVE_SLACK) * left_norms
+    for chunk in row_chunks(len(queries), len(members)):
+        at_least = left[chunk] @ right
+        too_far = at_least > limits[chunk, None]
+        crowded = np.flatnonzero(np.count_nonzero(too_far, axis=1) < len(members) - 2 * k)
+        if len(crowded):
+            at_most = at_least[crowded] + 2 * RELATIVE_SLACK * right_norms
+            kth = np.partition(at_most, k - 1, axis=1)[:, k - 1] + 2 * RELATIVE_SLACK * left_norms[chunk][crowded]
+            too_far[crowded] |= at_least[crowded] > kth[:, None]
+        query, member = np.divmod(np.flatnonzero(~too_far), len(members))
+        query += chunk.start
+        yield query, member, np.sqrt(np.square(queries[query] - members[member]).sum(axis=1))
 
 
 def cluster_centers(sample: np.ndarray, count: int, iterations: int = 6) -> np.ndarray:

@@ -16,3 +16,20 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+
+
+def pack(matrix: np.ndarray) -> pa.Array:
+    """Each row as one binary value, which Spark moves around much faster than an array."""
+    raw = pa.py_buffer(np.ascontiguousarray(matrix, dtype=np.float64).tobytes())
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, raw]).cast("binary")
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The matrix that ``pack`` was given."""
+    whole = packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed
+    if len(whole) == 0:
+        return np.empty((0, width))
+    fixed = whole.cast(pa.binary(8 * width))
+    return np.frombuffer(
+        fixed.buffers()[1], np.float64, len(fixed) * width, fixed.offset * 8 * width
+    ).reshape(-1, width)

@@ -206,8 +206,9 @@ def failed_report(error: Exception, checked_at: datetime) -> Report:
     return {"status": "error", "error": str(error), "timestamp": checked_at.isoformat(), "alert_triggered": False}
 
 
-def flatten_reports(reports: DataFrame) -> DataFrame:
-    """Report documents as plain rows."""
+def flatten_reports(reports: DataFrame, with_quality: bool = False) -> DataFrame:
+    """Report documents as plain rows, optionally with the scores that only checks with labels have."""
+    quality = [f"concept_drift.{name} AS {name}_score" for name in ("precision", "recall", "f1") if with_quality]
     return reports.selectExpr(
         "status",
         "reference_rows",
@@ -218,6 +219,7 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
         "coalesce(data_drift.drift_detected, false) AS data_drift",
         "concept_drift.ks_statistic",
         "concept_drift.ks_pvalue",
+        *quality,
         "coalesce(concept_drift.concept_drift_detected, false) AS concept_drift",
         "prediction_distribution.*",
         "alert_triggered",

@@ -2,11 +2,10 @@
 
 Points are assigned to the cells around a bounded set of centers, as in Lu et al., "Efficient Processing of
 k Nearest Neighbor Joins using MapReduce" (VLDB 2012). A point then *visits* cells, and each visit returns
-at most k neighbors.
+at most k neighbors. It visits its own cell first, and the k-th neighbor there gives it a radius.
 
-- The exact search visits the point's own cell first, and then only the cells that reach into the ball
-  around its k-th neighbor so far.
-- The approximate search visits the few closest cells. How many is measured on a sample of the points.
+- The exact search goes on to all cells that reach into that radius.
+- The approximate search goes on to the closest cells. How many is measured on a sample of the points.
 
 Crowded cells are split into shards and their visitors into lanes, so a task's input is bounded on both sides.
 Points are rows of ``id`` (a unique bigint) and ``vector`` (an array of finite doubles).
@@ -30,7 +29,7 @@ from tillwatch.functions.distances import (
     squared_norms,
 )
 from tillwatch.functions.numbers import DEFAULT_SEED, INFINITY, literal, literal_array, unit_draw
-from tillwatch.functions.vectors import as_matrix
+from tillwatch.functions.vectors import as_matrix, pack, unpack
 from tillwatch.operators.frames import aggregate
 from tillwatch.session import materialize, parallelism
 
@@ -55,11 +54,7 @@ def exact_neighbors(points: DataFrame, k: int = NEIGHBORS, seed: int = DEFAULT_S
     if count < 2:
         return _no_neighbors(points)
     cells = _Cells(points, count, k, seed)
-    at_home = materialize(cells.search(cells.points.selectExpr("*", "array(home) AS cells", f"{INFINITY} AS radius")))
-    radii = at_home.where(f"neighbor_rank = {k}").selectExpr("id", "distance AS radius")
-    bounded = cells.points.join(radii, "id", "left").withColumn("radius", F.expr(f"coalesce(radius, {INFINITY})"))
-    abroad = cells.search(materialize(bounded.withColumn("cells", cells.within_radius())))
-    return _closest(at_home.unionByName(abroad), k).drop("probe")
+    return cells.search_outward(cells.within_radius())
 
 
 def approximate_neighbors(
@@ -73,12 +68,11 @@ def approximate_neighbors(
     if count < 2:
         return _no_neighbors(points)
     cells = _Cells(points, count, k, seed)
-    unbounded = cells.points.withColumn("radius", F.expr(INFINITY))
-
-    trial = unbounded.where(f"{unit_draw('id', seed, 'calibration')} < {literal(_CALIBRATION_POINTS / count)}")
-    true_neighbors = cells.search(materialize(trial.withColumn("cells", cells.closest(MAX_CELLS))))
+    trial = cells.points.where(f"{unit_draw('id', seed, 'calibration')} < {literal(_CALIBRATION_POINTS / count)}")
+    everywhere = trial.withColumn("radius", F.expr(INFINITY)).withColumn("cells", cells.closest(MAX_CELLS))
+    true_neighbors = _closest(cells.visit(materialize(everywhere)), k)
     probes = 1 + ceil(true_neighbors.selectExpr(f"percentile(probe, {recall!r}D)").first()[0])
-    return cells.search(materialize(unbounded.withColumn("cells", cells.closest(probes)))).drop("probe")
+    return cells.search_outward(cells.closest(probes))
 
 
 class _Cells:
@@ -92,11 +86,16 @@ class _Cells:
         width = len(sample["vector"][0])
         self.centers = centers = cluster_centers(as_matrix(sample["vector"], width), wanted)
 
+        @F.arrow_udf("binary")
+        def packed(vectors: pa.Array) -> pa.Array:
+            return pack(as_matrix(vectors, width))
+
         @F.arrow_udf("int")
         def home_cell(vectors: pa.Array) -> pa.Array:
             return pa.array(nearest_center(as_matrix(vectors, width), centers))
 
-        self.points = materialize(points.select("id", "vector", home_cell("vector").alias("home")))
+        placed = points.select("id", packed("vector").alias("vector"), home_cell("vector").alias("home"))
+        self.points = materialize(placed)
         # Among copies of one vector only the k + 1 smallest ids can ever be somebody's neighbor.
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         members = self.points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}")
@@ -104,7 +103,7 @@ class _Cells:
         self.sizes = self._rows_per_cell(self.members)
 
     def within_radius(self) -> Column:
-        """The other cells whose border with the point's home lies within the point's radius."""
+        """The cells whose border with the point's home lies within the point's radius."""
         centers, occupied = self.centers, self.sizes > 0
 
         def reachable(points: np.ndarray, home: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +113,6 @@ class _Cells:
             slack = RELATIVE_SLACK * ((squared_norms(points) + norms[home] + radii**2)[:, None] + norms)
             apart = np.sqrt(np.abs(squared_distances(centers[home], centers)) + slack)
             beyond = to_centers - to_centers[rows, home][:, None] > 2 * radii[:, None] * apart + slack
-            beyond[rows, home] = True
             return np.nonzero(~beyond & occupied)
 
         return _routed(reachable, centers.shape)
@@ -131,8 +129,17 @@ class _Cells:
 
         return _routed(nearest, centers.shape)
 
-    def search(self, visitors: DataFrame) -> DataFrame:
-        """Each visitor's k nearest members, within its radius, of the cells that it lists in ``cells``.
+    def search_outward(self, further_cells: Column) -> DataFrame:
+        """Every point's k nearest members of its home and of the further cells. The home gives it its radius."""
+        staying = self.points.selectExpr("*", "array(home) AS cells", f"{INFINITY} AS radius")
+        at_home = materialize(_closest(self.visit(staying), self.k))
+        radii = at_home.where(f"neighbor_rank = {self.k}").selectExpr("id", "distance AS radius")
+        bounded = self.points.join(radii, "id", "left").withColumn("radius", F.expr(f"coalesce(radius, {INFINITY})"))
+        abroad = self.visit(materialize(bounded.withColumn("cells", F.array_remove(further_cells, F.col("home")))))
+        return _closest(at_home.drop("neighbor_rank").unionByName(abroad), self.k).drop("probe")
+
+    def visit(self, visitors: DataFrame) -> DataFrame:
+        """For each visitor and each shard of the ``cells`` that it lists: the k nearest members within its radius.
 
         probe says at which place in that list the neighbor's cell stands.
         """
@@ -151,7 +158,7 @@ class _Cells:
         tasks = min(meetings, max(parallelism(visits.sparkSession), meetings // 4), _MAX_TASKS)
         keys = ("cell", "shard", "lane")
         left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (visits, members))
-        return _closest(left.cogroup(right).applyInArrow(compare, _FOUND), k)
+        return left.cogroup(right).applyInArrow(compare, _FOUND)
 
     def _rows_per_cell(self, df: DataFrame) -> np.ndarray:
         counts = np.zeros(len(self.centers), dtype=np.int64)
@@ -174,7 +181,7 @@ def _routed(choose: Callable[..., tuple[np.ndarray, np.ndarray]], shape: tuple[i
 
     @F.arrow_udf("array<int>")
     def cells_to_visit(vectors: pa.Array, home: pa.Array, radius: pa.Array) -> pa.Array:
-        points, homes, radii = as_matrix(vectors, width), home.to_numpy(), radius.to_numpy()
+        points, homes, radii = unpack(vectors, width), home.to_numpy(), radius.to_numpy()
         lists = [pa.array([], pa.list_(pa.int32()))]
         for chunk in row_chunks(len(points), cell_count):
             rows, cells = choose(points[chunk], homes[chunk], radii[chunk])
@@ -187,12 +194,11 @@ def _routed(choose: Callable[..., tuple[np.ndarray, np.ndarray]], shape: tuple[i
 
 def _nearest_members(visits: pa.Table, members: pa.Table, k: int, width: int) -> pa.Table:
     """The k nearest of one shard's members for every visit of one lane. A point is not its own neighbor."""
-    ids, radii, points = visits["id"].to_numpy(), visits["radius"].to_numpy(), as_matrix(visits["vector"], width)
-    member_ids, member_points = members["member_id"].to_numpy(), as_matrix(members["member"], width)
+    ids, radii, points = visits["id"].to_numpy(), visits["radius"].to_numpy(), unpack(visits["vector"], width)
+    member_ids, member_points = members["member_id"].to_numpy(), unpack(members["member"], width)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for chunk in row_chunks(len(ids) if len(members) else 0, len(members)):
-        visit, member, distance = close_pairs(points[chunk], member_points, k + 1, radii[chunk])
-        visit, neighbor = visit + chunk.start, member_ids[member]
+    for visit, member, distance in close_pairs(points, member_points, k + 1, radii) if len(members) else ():
+        neighbor = member_ids[member]
         order = np.lexsort((neighbor, distance, visit))
         order = order[neighbor[order] != ids[visit[order]]]
         order = order[np.arange(len(order)) - np.searchsorted(visit[order], visit[order]) < k]

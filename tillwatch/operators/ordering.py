@@ -27,6 +27,7 @@ MAX_SLICES = 32_768
 MAX_SLICE_ROWS = 2_000_000
 MIN_SLICE_ROWS = 2048
 SAMPLES_PER_SLICE = 24
+MIN_SAMPLE = 4096
 
 
 class SlicedOrder:
@@ -116,7 +117,8 @@ class SlicedOrder:
 
 def _sample_borders(keys: DataFrame, rows: int, slices: int) -> tuple[int, Column]:
     """Evenly spaced rows of a bounded sample: how many, and the rows as one constant array of structs."""
-    sample = keys.sample(min(1.0, SAMPLES_PER_SLICE * slices / max(rows, 1)), seed=0).toArrow()
+    size = max(SAMPLES_PER_SLICE * slices, min(MIN_SAMPLE, rows // 8))
+    sample = keys.sample(min(1.0, size / max(rows, 1)), seed=0).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in keys.columns], null_placement="at_start")
     places = np.unique(np.arange(1, slices) * len(sample) // slices)
     borders = sample.take(places[places < len(sample)]).to_pylist()

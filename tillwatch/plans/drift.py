@@ -7,6 +7,7 @@ from tillwatch.functions.times import utc_now
 from tillwatch.operators.cleaning import time_order
 from tillwatch.operators.drift import REPORT_SCHEMA, Report, Side, flatten_reports, full_report, prepare_side
 from tillwatch.operators.scoring import ModelBundle
+from tillwatch.plans.labeling import settle_labels
 from tillwatch.session import run_together
 from tillwatch.sources.files import Journal
 from tillwatch.sources.keyed_table import KeyedTable
@@ -31,9 +32,14 @@ def both_sides(
     staging_path: str,
     bundle: ModelBundle | None = None,
     shared_stats: bool = False,
+    use_labels: bool = False,
 ) -> list[Side]:
-    """The history and the staged data. With ``shared_stats``, staged amounts are measured against the history's."""
-    staged = read_staging(spark, staging_path)
+    """The history and the staged data.
+
+    With ``shared_stats``, staged amounts are measured against the history's statistics. With ``use_labels``,
+    staged rows get their labels from the export that is the reference.
+    """
+    staged = settle_labels(spark, staging_path, reference_path) if use_labels else read_staging(spark, staging_path)
     if shared_stats:
         reference = reference_side(spark, reference_path, bundle=bundle)
         return [reference, prepare_side(staged, ["staging_id"], bundle, reference.stats)]
@@ -54,15 +60,15 @@ def report_drift(
     use_labels: bool = False,
 ) -> Report:
     """Run one full drift check and add its report to the folder as nested JSON."""
-    sides = both_sides(spark, reference_path, staging_path, load_bundle(spark, bundle_path), shared_stats)
+    sides = both_sides(spark, reference_path, staging_path, load_bundle(spark, bundle_path), shared_stats, use_labels)
     report = full_report(*sides, utc_now(), use_labels)
     Journal(spark, report_dir).append(report)
     return report
 
 
-def last_report(spark: SparkSession, report_dir: str) -> DataFrame:
+def last_report(spark: SparkSession, report_dir: str, with_quality: bool = False) -> DataFrame:
     """The newest report in a folder as one flat row."""
-    return flatten_reports(Journal(spark, report_dir).table(REPORT_SCHEMA, only_last=True))
+    return flatten_reports(Journal(spark, report_dir).table(REPORT_SCHEMA, only_last=True), with_quality)
 
 
 def drift_gauge_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -102,6 +102,13 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_report(spark, reports)
 
 
+def drift_report_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full check once labels have arrived, in which concept drift means that the model's F1 has fallen."""
+    reports = work_folder(spark, "reports")
+    report_drift(spark, *check_inputs(data_dir), reports, use_labels=True)
+    return last_report(spark, reports, with_quality=True)
+
+
 def export_drift_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four gauges that a scheduled check publishes."""
     work = work_folder(spark, "gauges")

@@ -105,6 +105,14 @@ JOIN {verdicts(PINNED_FEATURES, "daily", "check_day")} ON grp = check_day
 
 DRIFT_REPORT = full_report(HISTORY_FEATURES, "row_id")
 
+DRIFT_REPORT_LABELED = f"""
+SELECT status, reference_rows, current_rows, drift_score, max_psi, max_psi_column, data_drift, ks_statistic, ks_pvalue,
+    precision_score, recall_score, f1_score, quality.concept_drift IS true AS concept_drift,
+    mean_p, std_p, min_p, max_p, q25, q50, q75, fraud_ratio,
+    data_drift OR quality.concept_drift IS true AS alert_triggered
+FROM ({DRIFT_REPORT}) LEFT JOIN ({CONCEPT_DRIFT_LABELED}) quality ON status = 'ok'
+"""
+
 EXPORT_DRIFT_GAUGES = f"""
 SELECT unnest(['data_drift_score', 'concept_drift_score', 'drift_alert_triggered', 'training_data_count']) AS metric,
     unnest([drift_score, ks_statistic, alert_triggered::int, reference_rows]) AS metric_value

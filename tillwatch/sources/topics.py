@@ -12,6 +12,8 @@ from tillwatch.sources.files import WATCH_OPTIONS, make_folder, read_folder
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "transaction_events"
+# A backlog is worked off in steps of this size, so that a failure loses little progress.
+MAX_MESSAGES_PER_LOAD = 100_000_000
 
 
 def kafka_address(address: str) -> tuple[str, str] | None:
@@ -34,7 +36,12 @@ def watch_topic(spark: SparkSession, address: str) -> DataFrame:
     """A topic's messages from its start, as a stream in the shape of TRANSACTION_EVENTS."""
     if kafka := kafka_address(address):
         servers, topic = kafka
-        options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": servers,
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": MAX_MESSAGES_PER_LOAD,
+        }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
     return watch_folder(spark, address, TRANSACTION_EVENTS)
 
