@@ -1,6 +1,8 @@
 """Strict decoding of messages, and the round trip through a topic."""
 
 import json
+import re
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -56,6 +58,39 @@ def test_status_of_odd_messages(spark):
     assert decoded == [(offset, *expected) for offset, (_, expected) in enumerate(CASES)]
 
 
+def expected_status(text: str) -> tuple[str, str | None]:
+    try:
+        members = json.loads(text, parse_int=float)
+    except ValueError:
+        return MALFORMED
+    if not isinstance(members, dict):
+        return MALFORMED
+    for name in MEMBERS:
+        value = members.get(name)
+        if isinstance(value, str) and re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", value):
+            value = members[name] = float(value)
+        if not (isinstance(value, float) and np.isfinite(value)):
+            return "bad_field", name
+    return ("negative_amount", None) if members["Amount"] < 0 else VALID
+
+
+def test_randomly_damaged_messages_are_judged_like_another_parser_judges_them(spark):
+    # Deliberately corrupted for the test: one to three random edits of a made-up message.
+    pieces = [*'{}[]",:\\\'+-.e0 \t\n\x00é/I', "", "", "null", "NaN", "Infinity", "INF", "true", '"x":', "\\u00", "//"]
+    originals = [payload(), payload(V28="1e2", Amount=" 3 ", note={"a": [1, "b\n"]})]
+    random, texts = Random(12), []
+    for _ in range(6000):
+        text = random.choice(originals)
+        for _ in range(random.randint(1, 3)):
+            start = random.choice([random.randrange(12), len(text) - random.randrange(75)])
+            text = text[:start] + random.choice(pieces) + text[start + random.choice([0, 0, 1, 3]) :]
+        texts.append(text)
+    messages = frame(spark, TRANSACTION_EVENTS, [message(*numbered) for numbered in enumerate(texts)])
+    decoded = rows_of(decode_messages(messages.repartition(4)), "msg_value", "status", "bad_field")
+    assert len(decoded) == len(texts)
+    assert [row for row in decoded if row[1:] != expected_status(row[0])] == []
+
+
 def test_numeric_strings_are_converted(spark):
     messages = frame(spark, TRANSACTION_EVENTS, [message(1, payload(V1=" -2e3 ", V2="+.5", V3="n/a"))])
     assert rows_of(decode_messages(messages), "v1", "v2", "v3", "amount") == [(-2000.0, 0.5, None, 5.0)]

@@ -61,12 +61,14 @@ def test_earlier_max_crosses_slices(table):
     )
 
 
-def test_running_counts_match_a_plain_window(table):
+@pytest.mark.parametrize("tasks", [8, 23])
+def test_running_counts_match_a_plain_window(table, monkeypatch, tasks):
+    monkeypatch.setattr("tillwatch.operators.ordering.parallelism", lambda _: tasks)
     whole = Window.partitionBy("grp")
     plain = table.groupBy("grp", "x").count().select(
         "*", *[F.sum("count").over(w) for w in (whole.orderBy("x"), whole)]
     )
-    assert rows_of(running_counts(table, "x", {"n": "true"}, ["grp"], min_slices=20)) == rows_of(plain)
+    assert rows_of(running_counts(table, "x", {"n": "true"}, ["grp"])) == rows_of(plain)
 
 
 @pytest.mark.parametrize("rows_given", [[], [(1, "a", 2.0)]])
@@ -83,6 +85,16 @@ def test_exact_quantiles_match_numpy(table, rows, monkeypatch, gather_limit):
     assert found == pytest.approx(np.quantile(values, levels), rel=1e-14)
 
 
+def test_selection_is_exact_even_if_the_sample_misleads(spark, monkeypatch):
+    values, fair_sample = spark.range(5000), type(spark.range(1)).sample
+
+    def from_the_middle_once(df, fraction, seed):
+        return df.where("x BETWEEN 2000 AND 2500") if seed == 5000 else fair_sample(df, fraction, seed=seed)
+
+    monkeypatch.setattr(type(values), "sample", from_the_middle_once)
+    assert quantiles.values_at_ranks(values, "id", 5000, [7, 4990]) == {7: 7, 4990: 4990}
+
+
 def test_quantiles_of_known_values(spark):
     values = frame(spark, "x double", [(float(x),) for x in [*range(1, 10), 100]])
     assert quantiles.exact_quantiles(values, "x", 10, [0.5, 0.95]) == pytest.approx([5.5, 59.05])

@@ -39,6 +39,11 @@ def test_the_label_join_reads_only_keys_and_is_an_equi_join(spark, small_tables,
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_few_keys_thin_out_the_export_before_it_is_aggregated(spark, small_tables, plan_of):
+    tree = plan_of(labels.label_live_predictions(spark, small_tables)).partition("\n\n")[0]
+    assert tree.rindex("HashAggregate") < tree.index("LeftSemi")
+
+
 def test_the_overall_curve_never_meets_in_one_task(spark, small_tables, plan_of):
     assert "SinglePartition" not in plan_of(predictions.precision_recall_curve(spark, small_tables))
 

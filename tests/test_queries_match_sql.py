@@ -34,6 +34,12 @@ def test_on_rough_tables(spark, rough_tables, name):
     _compare(spark, name, rough_tables)
 
 
+@pytest.mark.parametrize("name", ["label_staging_batches", "label_coverage_by_batch", "label_live_predictions"])
+def test_with_too_many_keys_to_broadcast(spark, rough_tables, monkeypatch, name):
+    monkeypatch.setattr("tillwatch.operators.labels.MAX_BROADCAST_KEYS", 0)
+    _compare(spark, name, rough_tables)
+
+
 @pytest.mark.parametrize("name", ["rolling_amount_stats", "ks_per_feature", "minority_neighbors", "retrain_decisions"])
 def test_on_tables_that_fill_several_windows_and_cells(spark, medium_tables, name):
     _compare(spark, name, medium_tables)

@@ -30,6 +30,5 @@ def unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     if len(whole) == 0:
         return np.empty((0, width))
     fixed = whole.cast(pa.binary(8 * width))
-    return np.frombuffer(
-        fixed.buffers()[1], np.float64, len(fixed) * width, fixed.offset * 8 * width
-    ).reshape(-1, width)
+    numbers = np.frombuffer(fixed.buffers()[1], np.float64, len(fixed) * width, fixed.offset * 8 * width)
+    return numbers.reshape(-1, width)

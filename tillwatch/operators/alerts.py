@@ -81,9 +81,8 @@ def with_alert_state(evaluations: DataFrame) -> DataFrame:
     sliced = SlicedOrder(materialize(evaluations), ["sampled_at"], SERIES, carry=["breached"])
     before = {"_was_breached": sliced.previous("breached"), "_was_at": sliced.previous("sampled_at")}
     start = F.expr("IF(breached AND _was_breached IS NOT true, sampled_at, NULL)")
-    rows = sliced.with_earlier_max(
-        sliced.distribute().withColumns(before).withColumn("_start", start), "_start", "_last"
-    )
+    rows = sliced.distribute().withColumns(before).withColumn("_start", start)
+    rows = sliced.with_earlier_max(rows, "_start", "_last")
     since = "coalesce(_start, _last)"
     due = f"{since} + INTERVAL '1' SECOND * hold_seconds"
     return rows.selectExpr(

@@ -251,7 +251,11 @@ def _drift_on_days(reference: Side, staged: DataFrame, rows_by_day: Mapping[date
     daily = arrived.withColumn("group_no", F.expr(f"explode(sequence(days_missed + 1, {day_count}))"))
     changing = (*AMOUNT_FEATURES, *TIME_FEATURES)
 
-    def test_changing_features() -> DataFrame:
+    def compare_components() -> DataFrame:
+        first_day, size = "days_missed + 1", rows + reference.count
+        return ks_by_group(reference.inputs, arrived, COMPONENTS, first_day, day_count, cumulative=True, rows=size)
+
+    def compare_changing_features() -> DataFrame:
         featured = with_group_features(daily, "staging_id", ["group_no"], copies).select("group_no", *changing)
         before = stack([reference.inputs.select(*AMOUNT_FEATURES), reference.derived])
         return ks_by_group(
@@ -260,10 +264,8 @@ def _drift_on_days(reference: Side, staged: DataFrame, rows_by_day: Mapping[date
 
     *tests, psi = run_together(
         staged.sparkSession,
-        test_changing_features,
-        lambda: ks_by_group(
-            reference.inputs, arrived, COMPONENTS, "days_missed + 1", day_count, True, rows + reference.count
-        ),
+        compare_changing_features,
+        compare_components,
         lambda: materialize(psi_by_group(reference.inputs, daily, KEY_COLUMNS, ["group_no"], ["staging_id"])),
     )
     index = F.col("group_no") - 1

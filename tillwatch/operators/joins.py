@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Lookup joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -32,11 +32,25 @@ def lookup_join(
     salts = _salts_per_key(keys_from or rows, f"xxhash64({', '.join(keys)})")
     # Equal keys must hash equally on both sides, which takes equal types.
     typed = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copies = typed.withColumn("_copy", F.expr(f"explode(sequence(0L, {salts} - 1))"))
-    copies = copies.withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    copies = typed.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({', '.join(spread_by)}), {salts})"))
-    same = " AND ".join([*(f"{key} <=> _of_{key}" for key in keys), "_salt = _copy"])
-    return salted.join(copies, F.expr(same), "left").drop("_salt", "_copy", *(f"_of_{key}" for key in keys))
+    return null_safe_join(salted, copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The result of ``lookup_join`` without a shuffle, for ``rows`` that the caller has counted and found few.
+
+    Their keys are broadcast to thin out the table, which leaves at most as many rows to broadcast back.
+    """
+    matches = null_safe_join(table, F.broadcast(rows.select(*keys)), keys, "left_semi")
+    return null_safe_join(rows, F.broadcast(matches), keys, "left")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join on equally named keys in which null matches null."""
+    renamed = {key: f"_of_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def _salts_per_key(rows: DataFrame, key_hash: str) -> str:

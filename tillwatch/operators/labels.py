@@ -2,6 +2,7 @@
 
 That key is not unique, and a billing run can put a large share of all rows on one key. The export is
 therefore reduced to one row per key before the join, and the join spreads hot keys over many tasks.
+For a single batch or micro-batch, the export is only scanned for the keys in question.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from tillwatch.functions.classification import class_counts
 from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import aggregate
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_few, lookup_join
 from tillwatch.session import run_together, stored
 
 LABEL_KEY = ("time_s", "amount")
 
+# A key with its label takes about 100 bytes in a broadcast.
+MAX_BROADCAST_KEYS = 250_000
+
 
 def label_lookup(export: DataFrame) -> DataFrame:
     """One row per key with the label of the export's last row for it, even if that label is null.
@@ -37,7 +41,11 @@ def with_export_label(df: DataFrame, lookup: DataFrame, row_id: Sequence[str]) -
     """Add export_label, and matched: whether the export has the row's key at all. Rows are never multiplied."""
     table = lookup.selectExpr(*LABEL_KEY, "is_fraud AS export_label", "true AS matched")
     keyed = null_non_finite(df, *LABEL_KEY)
-    return lookup_join(keyed, table, LABEL_KEY, row_id).withColumn("matched", F.expr("matched IS NOT NULL"))
+    if keyed.count() <= MAX_BROADCAST_KEYS:
+        joined = lookup_few(keyed, table, LABEL_KEY)
+    else:
+        joined = lookup_join(keyed, table, LABEL_KEY, row_id)
+    return joined.withColumn("matched", F.expr("matched IS NOT NULL"))
 
 
 def label_live(live: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import literal_array
 from tillwatch.functions.search import count_below
 from tillwatch.operators.frames import aggregate, bounded_window
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.session import parallelism
 
 SLICE = "_slice"
@@ -34,8 +35,7 @@ class SlicedOrder:
     """The rows of ``df`` in ascending ``order`` (SQL expressions, nulls first) within the groups ``by``.
 
     ``carry`` lists further columns that ``previous`` may be asked for. ``rows`` is the row count, or an
-    estimate, if the caller has one; it saves a pass. ``min_slices`` asks for finer slices than the
-    cluster's size calls for.
+    estimate, if the caller has one; it saves a pass.
     """
 
     def __init__(
@@ -45,26 +45,22 @@ class SlicedOrder:
         by: Sequence[str] = (),
         carry: Sequence[str] = (),
         rows: int | None = None,
-        min_slices: int = 0,
     ):
         rows = df.count() if rows is None else rows
         tasks = max(parallelism(df.sparkSession), ceil(rows / MAX_SLICE_ROWS))
-        wanted = max(2, min(max(tasks, min_slices), rows // MIN_SLICE_ROWS, MAX_SLICES))
+        wanted = max(2, min(tasks, rows // MIN_SLICE_ROWS, MAX_SLICES))
         self.by = list(by)
         self._fields = {field: f"f{number}" for number, field in enumerate(dict.fromkeys([*by, *order, *carry]))}
         key = [f"{field} AS {name}" for field, name in self._fields.items()]
         border_count, self._borders = _sample_borders(df.selectExpr(*key), rows, wanted)
-        self._tasks = min(tasks, border_count + 1)
+        self._slices = border_count + 1
         position = count_below(F.expr(f"struct({', '.join(key)})"), self._borders, border_count)
         self.tagged = df.withColumn(SLICE, position)
         self.window = Window.partitionBy(SLICE, *by).orderBy(*map(F.expr, order))
 
     def distribute(self, df: DataFrame | None = None) -> DataFrame:
-        """Deal the tagged rows, or rows derived from them, out to the tasks slice by slice.
-
-        Without ``min_slices`` every task gets one slice, so the partitions are in order too.
-        """
-        return (df or self.tagged).repartitionById(self._tasks, SLICE)
+        """The tagged rows, or rows derived from them, with slice ``i`` in partition ``i``."""
+        return (df or self.tagged).repartitionById(self._slices, SLICE)
 
     def ranked(self, name: str) -> DataFrame:
         """The distributed rows, numbered from 1 within each group."""
@@ -99,13 +95,12 @@ class SlicedOrder:
         """
         keys = [*self.by, SLICE]
         spanning = summary.select(
-            *[F.col(name).alias(f"_of_{name}") for name in keys],
+            *keys,
             *[column.alias(name) for name, column in columns.items()],
             F.count("*").over(self.across_slices()).alias("_spanned"),
         )
         spanning = spanning.where("_spanned > 1").drop("_spanned")
-        same = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in keys))
-        return df.join(F.broadcast(spanning), same, "left").drop(*[f"_of_{name}" for name in keys])
+        return null_safe_join(df, F.broadcast(spanning), keys, "left")
 
     def with_earlier_max(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add the greatest value of ``column`` in the group's preceding rows. ``df`` derives from ``distribute``."""
@@ -157,7 +152,6 @@ def running_counts(
     by: Sequence[str] = (),
     keep: Callable[[WindowSpec], Column] | None = None,
     rows: int | None = None,
-    min_slices: int = 0,
 ) -> DataFrame:
     """One row per group and distinct ``value``, with three columns for each named condition in ``counts``.
 
@@ -168,7 +162,7 @@ def running_counts(
     which have the same three columns, and gets a window over the group's slices. Rows of rejected slices
     are counted but neither shuffled nor returned.
     """
-    sliced = SlicedOrder(df, [value], by, rows=rows, min_slices=min_slices)
+    sliced = SlicedOrder(df, [value], by, rows=rows)
     counting = [f"count_if({condition}) AS {name}" for name, condition in counts.items()]
     group = sliced.across_slices()
     summary = _with_sums(aggregate(sliced.tagged, [*by, SLICE], *counting), counts, group.orderBy(SLICE))

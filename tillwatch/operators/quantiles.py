@@ -20,7 +20,6 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 MAX_GATHERED_VALUES = 500_000
 _MIN_SAMPLE = 1000
-_SELECTION_SLICES = 1024
 
 
 def values_at_ranks(df: DataFrame, value: str, count: int, ranks: Sequence[int]) -> dict[int, float]:
@@ -37,6 +36,8 @@ def values_at_ranks(df: DataFrame, value: str, count: int, ranks: Sequence[int])
     sample_size = min(max(_MIN_SAMPLE, count ** (2 / 3)), MAX_GATHERED_VALUES)
     margin = 2 / sqrt(sample_size)
     sample = np.sort(values.sample(min(1.0, sample_size / count), seed=count).toArrow()["x"].to_numpy())
+    if len(sample) == count:
+        return {rank: sample[rank].item() for rank in ranks}
     levels = {rank: rank / count + np.array([-margin, margin]) for rank in ranks}
     brackets = {
         rank: sample.take((ends * len(sample)).astype(int), mode="clip").tolist() for rank, ends in levels.items()
@@ -98,7 +99,7 @@ def grouped_quantiles(
 
     wanted = F.expr(" OR ".join(holds(end, position) for position in positions.values() for end in ("floor", "ceil")))
     values = df.select(*by, value).where(f"{value} IS NOT NULL")
-    counted = running_counts(values, value, {"n": "true"}, by, lambda _: wanted, rows, _SELECTION_SLICES)
+    counted = running_counts(values, value, {"n": "true"}, by, lambda _: wanted, rows)
     return aggregate(counted.where(wanted), by, *[f"{interpolated(p)} AS {name}" for name, p in positions.items()])
 
 

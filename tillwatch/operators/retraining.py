@@ -33,9 +33,8 @@ def decide_in_time_order(
 ) -> DataFrame:
     """Replay each service's drift checks in the order of checked_at into one decision per check."""
     judged = _judge(checks, min_rows)
-    retrains = spaced_picks(
-        judged.where("outcome = 'retrained'"), ["service"], "checked_at", cooldown_seconds, "check_id"
-    )
+    candidates = judged.where("outcome = 'retrained'")
+    retrains = spaced_picks(candidates, ["service"], "checked_at", cooldown_seconds, "check_id")
     precedes = "retrain.micros < _micros OR (retrain.micros = _micros AND retrain.id < check_id)"
     return _decide(judged, retrains, precedes, cooldown_seconds)
 
@@ -86,9 +85,8 @@ def _judge(checks: DataFrame, min_rows: int) -> DataFrame:
 def _decide(judged: DataFrame, retrains: DataFrame, precedes: str, cooldown_seconds: int) -> DataFrame:
     last_retrain_at = from_micros(f"array_max(filter(picks, retrain -> {precedes}).micros)")
     cooling = f"alert AND checked_at < last_retrain_at + INTERVAL '{cooldown_seconds}' SECOND"
-    dated = lookup_join(judged, retrains, ["service"], ["check_id"]).withColumn(
-        "last_retrain_at", F.expr(last_retrain_at)
-    )
+    dated = lookup_join(judged, retrains, ["service"], ["check_id"])
+    dated = dated.withColumn("last_retrain_at", F.expr(last_retrain_at))
     return dated.selectExpr(
         "check_id",
         "service",

@@ -49,9 +49,8 @@ def features_against_reference(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: summarize_amounts(clean_history(spark, data_dir)),
         lambda: with_time_gaps(read_table(spark, data_dir, "staging_batches"), ["staging_id"], ["batch_name"]),
     )
-    return with_amount_features(timed, history.stats).select(
-        "staging_id", "batch_name", *AMOUNT_FEATURES, *TIME_FEATURES
-    )
+    featured = with_amount_features(timed, history.stats)
+    return featured.select("staging_id", "batch_name", *AMOUNT_FEATURES, *TIME_FEATURES)
 
 
 def rolling_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,8 @@ def fraud_ratio_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the alert on instances whose mean latency is above one second."""
-    return alert_states(_samples(spark, data_dir), [LATENCY_RULE]).select(
-        "instance", "sampled_at", "mean_latency", *_STATE
-    )
+    states = alert_states(_samples(spark, data_dir), [LATENCY_RULE])
+    return states.select("instance", "sampled_at", "mean_latency", *_STATE)
 
 
 def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:

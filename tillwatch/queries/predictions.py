@@ -73,6 +73,5 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _service_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.summarize_curve(
-        evaluation.precision_recall_curve(_log(spark, data_dir), ["service"]), ["service"]
-    )
+    curves = evaluation.precision_recall_curve(_log(spark, data_dir), ["service"])
+    return evaluation.summarize_curve(curves, ["service"])

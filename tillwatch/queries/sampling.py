@@ -18,9 +18,8 @@ SPOT_CHECK_ROWS = 1000
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction's place in a random 64/16/20 split within its class."""
-    return sampling.stratified_split(clean_history(spark, data_dir), "row_id").select(
-        "row_id", "is_fraud", "split_name"
-    )
+    split = sampling.stratified_split(clean_history(spark, data_dir), "row_id")
+    return split.select("row_id", "is_fraud", "split_name")
 
 
 def sample_reference_rows(spark: SparkSession, data_dir: str) -> DataFrame:

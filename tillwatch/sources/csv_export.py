@@ -63,13 +63,15 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
 
 
 def _read_layout(spark: SparkSession, header: str, paths: list[str], wanted: list[str]) -> DataFrame:
-    names = [HEADER_ALIASES.get(name, name) for name in (text.strip().lower() for text in next(csv.reader([header])))]
+    titles = next(csv.reader([header]))
+    names = [HEADER_ALIASES.get(title.strip().lower(), title.strip().lower()) for title in titles]
     missing = [name for name in wanted if name not in names]
     if missing:
         raise ValueError(f"Missing columns in {paths[0]}: {', '.join(missing)}")
     fields = [
-        StructField(name, _TYPES[name]) if name in wanted else StructField(f"_unused_{place}", StringType())
-        for place, name in enumerate(names)
+        StructField(title, _TYPES[name]) if name in wanted else StructField(f"_unused_{place}", StringType())
+        for place, (title, name) in enumerate(zip(titles, names))
     ]
     rows = spark.read.schema(StructType(fields)).csv(paths, header=True, mode="FAILFAST")
-    return rows.selectExpr(*wanted, "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
+    by_name = [f"`{titles[names.index(name)]}` AS {name}" for name in wanted]
+    return rows.selectExpr(*by_name, "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")

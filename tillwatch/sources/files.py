@@ -82,8 +82,14 @@ def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
     Columns are matched by name and are null where a file lacks them. A missing folder gives no rows.
     """
-    reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return reader.parquet(*([folder] if exists(spark, folder) else []))
+    if not exists(spark, folder):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The filter lets the optimizer know that it is empty and drop it from a plan."""
+    return spark.createDataFrame([], schema).where("false")
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -138,8 +144,10 @@ class Journal:
     def table(self, schema: str, only_last: bool = False) -> DataFrame:
         """All records, or only the newest, as rows."""
         names = list_names(self.spark, self.folder)
-        paths = [f"{self.folder}/{name}" if only_last else self.folder for name in names[-1:]]
-        return self.spark.read.schema(schema).json(paths, mode="FAILFAST")
+        if not names:
+            return no_rows(self.spark, schema)
+        path = f"{self.folder}/{names[-1]}" if only_last else self.folder
+        return self.spark.read.schema(schema).json(path, mode="FAILFAST")
 
     def _path_of(self, key: str | None, names: list[str]) -> str | None:
         matches = (name for name in names if key and name.partition("-")[2] == f"{key}.json")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import aggregate, stack
-from tillwatch.sources.files import list_names, publish_once
+from tillwatch.sources.files import list_names, no_rows, publish_once
 
 MAX_PENDING_CHANGES = 12
 
@@ -67,7 +67,7 @@ class KeyedTable:
 
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) < 2:
-            return layers[0] if layers else self.spark.read.schema(self.schema).parquet()
+            return layers[0] if layers else no_rows(self.spark, self.schema)
         columns = layers[0].columns
         numbered = stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
         newest = aggregate(numbered, self.keys, f"max_by(struct({', '.join(columns)}), _layer) AS _row")

@@ -14,7 +14,7 @@ from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
 from tillwatch.schemas import STAGING_BATCHES
 from tillwatch.session import stored
-from tillwatch.sources.files import WATCH_OPTIONS, literal_path, make_folder, read_folder, unescaped
+from tillwatch.sources.files import WATCH_OPTIONS, exists, literal_path, make_folder, read_folder, unescaped
 
 WATCHED_PATTERN = "staging_batch*.parquet"
 OPTIONAL_COLUMNS = ("is_fraud", "source_meta")
@@ -42,7 +42,8 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
     Other files are ignored, absent columns are null, and a missing folder has no rows.
     """
-    return _as_staged_rows(read_folder(spark, path, STAGING_BATCHES))
+    files = read_folder(spark, path, STAGING_BATCHES)
+    return _as_staged_rows(files) if exists(spark, path) else files
 
 
 def read_batch_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from tillwatch.functions.times import from_micros, utc_now
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.profiles import profile_columns
 from tillwatch.schemas import LABELED_BATCHES
-from tillwatch.sources.files import Document, Journal, exists, list_names, read_json, write_json
+from tillwatch.sources.files import Document, Journal, exists, list_names, no_rows, read_json, write_json
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +136,7 @@ class VersionStore:
             self._write_versions(rows.withColumn("data_version", F.lit(version)))
         elif folder := self._folders().get(version):
             # A partitioned write of no rows leaves no data file, not even an empty one.
-            self._no_rows().write.mode("overwrite").partitionBy("data_version").parquet(folder)
+            no_rows(self.spark, LABELED_BATCHES).write.mode("overwrite").partitionBy("data_version").parquet(folder)
         return count
 
     def adopt(self, labeled: DataFrame, pointer: int | None = None) -> None:
@@ -154,7 +154,7 @@ class VersionStore:
         folder = self._folder_with_rows(version)
         if folder is None:
             log.warning("Version %s was not found in %s", version, self.root)
-            return self._no_rows()
+            return no_rows(self.spark, LABELED_BATCHES)
         return self.spark.read.parquet(folder).withColumn("data_version", F.lit(version))
 
     def metadata(self, version: str) -> Document:
@@ -212,9 +212,6 @@ class VersionStore:
         folder = self._folders().get(version)
         return folder if folder and list_names(self.spark, folder) else None
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.read.schema(LABELED_BATCHES).parquet()
-
     def _metadata_path(self, version: str) -> str:
         return f"{self.root}/metadata/{version}.json"
 

@@ -63,9 +63,8 @@ def check_staging(
 ) -> Report:
     """One check of the whole staging folder. A failure becomes a report with status 'error'."""
     try:
-        return full_report(
-            reference, prepare_side(read_staging(spark, staging_dir), ["staging_id"], bundle), checked_at
-        )
+        current = prepare_side(read_staging(spark, staging_dir), ["staging_id"], bundle)
+        return full_report(reference, current, checked_at)
     except Exception as error:
         log.warning("The drift check of %s failed", staging_dir, exc_info=True)
         return failed_report(error, checked_at)

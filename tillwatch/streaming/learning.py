@@ -18,7 +18,7 @@ from tillwatch.operators.scoring import ModelBundle, score_messages
 from tillwatch.plans.drift import reference_side
 from tillwatch.plans.monitor import RetrainMonitor
 from tillwatch.plans.training import STANDARD_BOOSTING, TrainingResult, refresh_model
-from tillwatch.session import materialize, run_together
+from tillwatch.session import materialize, run_together, stored
 from tillwatch.sources.files import Document, Journal, append_once
 from tillwatch.sources.models import DEPLOYED, ModelRegistry
 from tillwatch.sources.staging import read_staging
@@ -88,7 +88,7 @@ class _LearningLoop:
         self.monitor = RetrainMonitor(self.registry, folders.monitor, auto_deploy=True)
         self.cycles = Journal(spark, folders.cycles)
         self.bundle: ModelBundle = self.registry.load(DEPLOYED)
-        self.lookup = materialize(label_lookup(read_export(spark, export_path)))
+        self.lookup = stored(label_lookup(read_export(spark, export_path)))
         self.reference: Side | None = None
 
     def run_cycle(self, decoded: DataFrame, load: str) -> None:
@@ -105,9 +105,8 @@ class _LearningLoop:
             self.spark, lambda: self._stage_and_label(decoded, load), lambda: self._serve(decoded, load), self._prepare
         )
         report = check_staging(self.spark, self.folders.staging, self.reference, self.bundle, utc_now())
-        gate = data_gate(
-            read_staging(self.spark, self.folders.staging), VersionStore(self.spark, self.folders.store).load()
-        )
+        current_version = VersionStore(self.spark, self.folders.store).load()
+        gate = data_gate(read_staging(self.spark, self.folders.staging), current_version)
         decision = self.monitor.respond(report, self.bundle, gate.first().total_records, self._retrain, load)
         if decision["should_deploy"]:
             self.bundle, self.reference = self.registry.load(DEPLOYED), None

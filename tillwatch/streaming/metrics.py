@@ -12,7 +12,7 @@ from tillwatch.operators.predictions import RECENT_PREDICTIONS, summarize_predic
 from tillwatch.operators.scoring import score_messages
 from tillwatch.operators.series import latest_gauges
 from tillwatch.schemas import MESSAGE_ID, METRIC_SAMPLES, PREDICTION_LOG
-from tillwatch.session import materialize, run_together
+from tillwatch.session import materialize, run_together, stored
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.models import load_bundle
 from tillwatch.sources.tables import read_export
@@ -40,7 +40,7 @@ def track_live_quality(
     bundle, lookup = run_together(
         spark,
         lambda: load_bundle(spark, bundle_path),
-        lambda: materialize(label_lookup(read_export(spark, export_path))),
+        lambda: stored(label_lookup(read_export(spark, export_path))),
     )
     table, counts = quality_table(spark, output_dir), ("scored", *CONFUSION)
 

@@ -123,9 +123,8 @@ class AmountWindows:
         """Take in one load. Returns its new messages, decoded, and the valid ones with their running statistics."""
         remembered = self.table.read(before=load)
         marks = aggregate(remembered, ["msg_partition"], "max(msg_offset) AS _seen")
-        unseen = lookup_join(messages, marks, ["msg_partition"], ["msg_offset"]).where(
-            "(msg_offset <= _seen) IS NOT true"
-        )
+        marked = lookup_join(messages, marks, ["msg_partition"], ["msg_offset"])
+        unseen = marked.where("_seen IS NULL OR msg_offset > _seen")
         decoded = materialize(decode_messages(distinct_messages(unseen.drop("_seen"))))
 
         arrived = valid_messages(decoded).selectExpr(*keep, "true AS _new")

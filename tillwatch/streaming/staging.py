@@ -13,7 +13,7 @@ from tillwatch.operators.labels import as_version_rows, label_lookup, label_stag
 from tillwatch.operators.messages import ARRIVAL_ORDER, decode_messages, distinct_messages, rejected_messages
 from tillwatch.operators.ordering import with_rank
 from tillwatch.schemas import PAYLOAD
-from tillwatch.session import materialize, run_together
+from tillwatch.session import materialize, run_together, stored
 from tillwatch.sources.files import append_once, publish_once, reserve_ids
 from tillwatch.sources.staging import read_batch_files, watch_staging
 from tillwatch.sources.tables import read_export
@@ -46,9 +46,8 @@ def stage_messages(
             lambda: append_once(rejected_messages(decoded.where("status = 'malformed'")), malformed_dir, load),
         )
 
-    return start_stream(
-        decode_messages(distinct_messages(watch_topic(spark, topic))), handle, progress_dir, every_seconds
-    )
+    decoded_messages = decode_messages(distinct_messages(watch_topic(spark, topic)))
+    return start_stream(decoded_messages, handle, progress_dir, every_seconds)
 
 
 def land_batch(decoded: DataFrame, load: str, staging_dir: str, file_rows: int = FILE_ROWS) -> str:
@@ -83,7 +82,7 @@ def label_arriving_batches(
 
     A batch that is empty, unreadable or left without labels is recorded as failed, and the job goes on.
     """
-    lookup = materialize(label_lookup(read_export(spark, export_path)))
+    lookup = stored(label_lookup(read_export(spark, export_path)))
 
     def handle(files: DataFrame, load: str) -> None:
         # Spark holds the paths of a micro-batch in one list itself, so collecting them adds no new limit.
