@@ -13,6 +13,14 @@ MAX_SHARES = 4000
 HOT_KEY_SAMPLE = 0.02
 
 
+def spare_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the frames uses, in either case."""
+    used = {name.lower() for frame in frames for name in frame.columns}
+    while wanted.lower() in used:
+        wanted += "_"
+    return wanted
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -32,9 +40,10 @@ def lookup_join(
     salts = _salts_per_key(keys_from or rows, f"xxhash64({', '.join(keys)})")
     # Equal keys must hash equally on both sides, which takes equal types.
     typed = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copies = typed.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({', '.join(spread_by)}), {salts})"))
-    return null_safe_join(salted, copies, [*keys, "_salt"], "left").drop("_salt")
+    salt = spare_name("_salt", rows, table)
+    copies = typed.withColumn(salt, F.expr(f"explode(sequence(0L, {salts} - 1))"))
+    salted = rows.withColumn(salt, F.expr(f"pmod(xxhash64({', '.join(spread_by)}), {salts})"))
+    return null_safe_join(salted, copies, [*keys, salt], "left").drop(salt)
 
 
 def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +57,7 @@ def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join on equally named keys in which null matches null."""
-    renamed = {key: f"_of_{key}" for key in keys}
+    renamed = {key: spare_name(f"_of_{key}", left, right) for key in keys}
     same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
