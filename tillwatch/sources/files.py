@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_url(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, escaped, so that it means the same outside Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     system, location = _locate(spark, path)
