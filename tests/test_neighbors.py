@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import distribution_gap, frame, rows_of
+from tillwatch.functions.distances import BoxTree, close_pairs
 from tillwatch.operators import neighbors, oversampling
 from tillwatch.queries import features, sampling
 from tillwatch.schemas import FEATURES
@@ -30,6 +31,7 @@ def awkward_vectors() -> np.ndarray:
 def test_exact_search_matches_brute_force_with_shards_and_lanes(spark, monkeypatch):
     for name, limit in {"CELL_POINTS": 40, "SHARD_POINTS": 25, "LANE_VISITS": 60}.items():
         monkeypatch.setattr(neighbors, name, limit)
+    monkeypatch.setattr("tillwatch.functions.distances.LEAF_POINTS", 2)
     vectors = awkward_vectors()
     distances = all_distances(vectors)
     expected = [
@@ -40,6 +42,23 @@ def test_exact_search_matches_brute_force_with_shards_and_lanes(spark, monkeypat
     assert rows_of(neighbors.exact_neighbors(as_points(spark, vectors))) == expected
 
 
+def test_boxes_spare_most_comparisons_and_lose_no_neighbor(monkeypatch):
+    stretched = np.random.default_rng(3).normal(size=(5000, 4)) * [30, 9, 3, 1]
+    vectors, compared, descend = np.vstack([stretched, awkward_vectors()]), [], BoxTree.leaves_in_reach
+
+    def counting(tree, *arguments):
+        found = list(descend(tree, *arguments))
+        compared.extend(len(rows) * len(leaf) for rows, leaf in found if not tree.halves)
+        return found
+
+    monkeypatch.setattr(BoxTree, "leaves_in_reach", counting)
+    query, member, _ = map(np.concatenate, zip(*close_pairs(vectors, vectors, 6, np.full(len(vectors), np.inf))))
+    distances = all_distances(vectors)
+    wanted = np.nonzero(distances <= np.partition(distances, 4, axis=1)[:, 4:5])
+    assert set(zip(*wanted)) <= set(zip(query, member))
+    assert sum(compared) < 0.05 * len(vectors) ** 2
+
+
 @pytest.mark.parametrize("search", [neighbors.exact_neighbors, neighbors.approximate_neighbors])
 def test_fewer_points_than_neighbors(spark, search):
     assert search(as_points(spark, [[1.0]])).count() == 0

@@ -7,6 +7,10 @@ import numpy as np
 # A generous bound on the error of a squared distance from a matrix product, relative to the squared norms.
 RELATIVE_SLACK = 1e-11
 
+LEAF_POINTS = 48
+
+_BOX_AXES = 8
+_QUERIES_AT_ONCE = 4096
 _MAX_MATRIX_CELLS = 250_000
 
 
@@ -26,30 +30,80 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared_norms(left)[:, None] + squared_norms(right) - 2 * left @ right.T
 
 
+class BoxTree:
+    """Points that are halved again and again along their widest axis, with the bounding box of each part.
+
+    ``blur`` is how far each point may be from where it is said to be.
+    """
+
+    def __init__(self, points: np.ndarray, blur: np.ndarray, members: np.ndarray):
+        own = points[members]
+        self.members = members
+        self.low, self.high = (own - blur[members, None]).min(axis=0), (own + blur[members, None]).max(axis=0)
+        self.halves: list[BoxTree] = []
+        if len(members) > LEAF_POINTS:
+            self.axis = own.var(axis=0).argmax()
+            ordered = members[np.argsort(own[:, self.axis])]
+            self.halves = [BoxTree(points, blur, half) for half in np.array_split(ordered, 2)]
+
+    def surroundings(self, queries: np.ndarray, rows: np.ndarray, size: int) -> Iterator[tuple]:
+        """The ``rows`` of the queries, grouped by the smallest part of at least ``size`` members into which they fall."""
+        if not self.halves or len(self.members) < 2 * size:
+            yield rows, self.members
+        elif len(rows):
+            lower = queries[rows, self.axis] <= self.halves[0].high[self.axis]
+            for half, side in zip(self.halves, (lower, ~lower)):
+                yield from half.surroundings(queries, rows[side], size)
+
+    def leaves_in_reach(self, queries: np.ndarray, rows: np.ndarray, squared_reach: np.ndarray) -> Iterator[tuple]:
+        """For each leaf, those of the ``rows`` whose reach touches its box, and its members."""
+        outside = queries[rows]
+        outside -= np.clip(outside, self.low, self.high)
+        rows = rows[squared_norms(outside) <= squared_reach[rows]]
+        if len(rows) and not self.halves:
+            yield rows, self.members
+        for half in self.halves if len(rows) else ():
+            yield from half.leaves_in_reach(queries, rows, squared_reach)
+
+
 def close_pairs(queries: np.ndarray, members: np.ndarray, k: int, radii: np.ndarray) -> Iterator[tuple]:
     """Chunks of query indexes, member indexes and exact distances: each query's ``k`` nearest within its radius.
 
-    One matrix product gives a lower bound on every distance, which shortlists the pairs. A few more than k may
-    come back, and always all that tie with the k-th.
+    The members are put into a tree of boxes along their principal axes. A query without a radius gets one from its
+    surroundings there. Only the leaves in reach are compared with it, by a matrix product that shortlists the pairs.
+    More than k may come back, and always all that tie with the k-th. A query's pairs are all in one chunk.
     """
     origin = np.median(members, axis=0)
     left, right = queries - origin, members - origin
     left_norms, right_norms = squared_norms(left), squared_norms(right)
+    axes = np.linalg.eigh(right.T @ right)[1][:, -_BOX_AXES:]
+    tree, places = BoxTree(right @ axes, RELATIVE_SLACK * np.sqrt(right_norms), np.arange(len(members))), left @ axes
     # The product leaves out each query's own norm, which goes into its limit instead.
     left = np.column_stack([left, np.ones(len(left))])
-    right = np.column_stack([-2 * right, (1 - RELATIVE_SLACK) * right_norms]).T
+    right = np.column_stack([-2 * right, (1 - RELATIVE_SLACK) * right_norms])
     limits = (1 + RELATIVE_SLACK) * radii**2 - (1 - RELATIVE_SLACK) * left_norms
-    for chunk in row_chunks(len(queries), len(members)):
-        at_least = left[chunk] @ right
-        too_far = at_least > limits[chunk, None]
-        crowded = np.flatnonzero(np.count_nonzero(too_far, axis=1) < len(members) - 2 * k)
-        if len(crowded):
-            at_most = at_least[crowded] + 2 * RELATIVE_SLACK * right_norms
-            kth = np.partition(at_most, k - 1, axis=1)[:, k - 1] + 2 * RELATIVE_SLACK * left_norms[chunk][crowded]
-            too_far[crowded] |= at_least[crowded] > kth[:, None]
-        query, member = np.divmod(np.flatnonzero(~too_far), len(members))
-        query += chunk.start
-        yield query, member, np.sqrt(np.square(queries[query] - members[member]).sum(axis=1))
+
+    def tighten(rows: np.ndarray, part: np.ndarray, at_least: np.ndarray) -> None:
+        kth = np.partition(at_least + 2 * RELATIVE_SLACK * right_norms[part], k - 1, axis=1)[:, k - 1]
+        limits[rows] = np.minimum(limits[rows], kth + 2 * RELATIVE_SLACK * left_norms[rows])
+
+    def shortlist(rows: np.ndarray, leaf: np.ndarray) -> tuple:
+        at_least = left[rows] @ right[leaf].T
+        row, column = np.divmod(np.flatnonzero(at_least <= limits[rows, None]), len(leaf))
+        if len(crowded := np.flatnonzero(np.bincount(row) > k)):
+            tighten(rows[crowded], leaf, at_least[crowded])
+        close = at_least[row, column] <= limits[rows[row]]
+        query, member = rows[row[close]], leaf[column[close]]
+        return query, member, np.sqrt(np.square(queries[query] - members[member]).sum(axis=1))
+
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        chunk = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
+        for rows, part in tree.surroundings(places, chunk[np.isinf(radii[chunk])], max(k, 4 * LEAF_POINTS)):
+            if len(part) >= k:
+                tighten(rows, part, left[rows] @ right[part].T)
+        reach = (1 + RELATIVE_SLACK) * (limits + (1 + RELATIVE_SLACK) * left_norms)
+        if found := [shortlist(rows, leaf) for rows, leaf in tree.leaves_in_reach(places, chunk, reach)]:
+            yield tuple(map(np.concatenate, zip(*found)))
 
 
 def cluster_centers(sample: np.ndarray, count: int, iterations: int = 6) -> np.ndarray:

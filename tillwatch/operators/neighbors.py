@@ -4,7 +4,8 @@ Points are assigned to the cells around a bounded set of centers, as in Lu et al
 k Nearest Neighbor Joins using MapReduce" (VLDB 2012). A point then *visits* cells, and each visit returns
 at most k neighbors. It visits its own cell first, and the k-th neighbor there gives it a radius.
 
-- The exact search goes on to all cells that reach into that radius.
+- The exact search goes on to all cells that reach into that radius. Its cells are large, so that the radius is tight
+  and a point is shuffled to few of them. Inside a cell, bounding boxes rule out most members.
 - The approximate search goes on to the closest cells. How many is measured on a sample of the points.
 
 Crowded cells are split into shards and their visitors into lanes, so a task's input is bounded on both sides.
@@ -37,9 +38,10 @@ NEIGHBORS = 5
 
 CELL_POINTS = 1024
 MAX_CELLS = 4096
-SHARD_POINTS = 4096
+SHARD_POINTS = 32_768
 LANE_VISITS = 65_536
 
+_EXACT_CELL_GROWTH = 16
 _MIN_CELLS = 8
 _MIN_CELL_POINTS = 32
 _SAMPLES_PER_CENTER = 24
@@ -53,7 +55,7 @@ def exact_neighbors(points: DataFrame, k: int = NEIGHBORS, seed: int = DEFAULT_S
     count = points.count()
     if count < 2:
         return _no_neighbors(points)
-    cells = _Cells(points, count, k, seed)
+    cells = _Cells(points, count, _EXACT_CELL_GROWTH * CELL_POINTS, k, seed)
     return cells.search_outward(cells.within_radius())
 
 
@@ -67,7 +69,7 @@ def approximate_neighbors(
     count = points.count()
     if count < 2:
         return _no_neighbors(points)
-    cells = _Cells(points, count, k, seed)
+    cells = _Cells(points, count, CELL_POINTS, k, seed)
     trial = cells.points.where(f"{unit_draw('id', seed, 'calibration')} < {literal(_CALIBRATION_POINTS / count)}")
     everywhere = trial.withColumn("radius", F.expr(INFINITY)).withColumn("cells", cells.closest(MAX_CELLS))
     true_neighbors = _closest(cells.visit(materialize(everywhere)), k)
@@ -78,9 +80,9 @@ def approximate_neighbors(
 class _Cells:
     """The points with their ``home`` cell, and the search among them."""
 
-    def __init__(self, points: DataFrame, count: int, k: int, seed: int):
+    def __init__(self, points: DataFrame, count: int, cell_points: int, k: int, seed: int):
         self.k = k
-        wanted = min(max(ceil(count / CELL_POINTS), _MIN_CELLS), ceil(count / _MIN_CELL_POINTS), MAX_CELLS)
+        wanted = min(max(ceil(count / cell_points), _MIN_CELLS), ceil(count / _MIN_CELL_POINTS), MAX_CELLS)
         drawn = points.selectExpr(f"{unit_draw('id', seed, 'centers')} AS draw", "vector")
         sample = drawn.where(f"draw < {literal(_SAMPLES_PER_CENTER * (wanted + 1) / count)}").toArrow().sort_by("draw")
         width = len(sample["vector"][0])
