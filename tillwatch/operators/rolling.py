@@ -106,14 +106,14 @@ def _quantiles(amounts: np.ndarray, window: int) -> list[np.ndarray]:
 
 
 def _stepped_quantiles(amounts: np.ndarray, window: int, rank_error: float) -> list[np.ndarray]:
-    """Quantiles that are reused for the next few rows. Each new row moves a value's rank by at most one."""
-    quantiles = np.empty((len(AMOUNT_LEVELS), len(amounts)))
-    position = 0
-    while position < len(amounts):
-        values = amounts[max(0, position + 1 - window) : position + 1]
-        step = max(1, int(rank_error * len(values)))
-        for estimates, level in zip(quantiles, AMOUNT_LEVELS.values()):
-            rank = int(level * len(values))
-            estimates[position : position + step] = np.partition(values, rank)[rank]
-        position += step
+    """The quantiles of one row's window serve the rows on either side, as each row moves a rank by at most one."""
+    levels = np.array(list(AMOUNT_LEVELS.values()))
+    quantiles = np.empty((len(levels), len(amounts)))
+    first = 0
+    while first < len(amounts):
+        reach = int(rank_error * min(first + 1, window))
+        middle = min(first + reach, len(amounts) - 1)
+        values = np.sort(amounts[max(0, middle + 1 - window) : middle + 1])
+        quantiles[:, first : middle + reach + 1] = values[(levels * len(values)).astype(int), None]
+        first = middle + reach + 1
     return list(quantiles)
