@@ -18,20 +18,25 @@ from tillwatch.session import materialize, work_folder
 MISSING = -1e300
 
 # Fitting makes a pass per tree level, so small inputs get few tasks and large ones enough to fit in memory.
-_MIN_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 1_000_000
+_MIN_TASKS = 4
+_MAX_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The learner's settings. The last two keep leaves from fitting single, heavily weighted frauds."""
+    """The learner's settings. By default every split considers all features and a leaf may hold a single row."""
 
     trees: int = 200
     depth: int = 6
     learning_rate: float = 0.05
     seed: int = DEFAULT_SEED
-    features_per_split: str = "sqrt"
-    min_leaf_rows: int = 10
+    features_per_split: str = "all"
+    min_leaf_rows: int = 1
+
+
+def fit_partitions(rows: int) -> int:
+    """How many partitions a fit uses. Spark samples split points per partition, so the cluster must have no say."""
+    return max(_MIN_TASKS, math.ceil(rows / _MAX_TASK_ROWS))
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -44,10 +49,8 @@ def fit_trees(
 ) -> GBTClassificationModel:
     """Fit is_fraud on the ``rows`` rows of ``train``, each fraud counting ``fraud_weight`` times.
 
-    The rows are laid out by their content, so the order in which they were stored has no influence.
+    The rows are laid out by their content and number, so neither their stored order nor the cluster has an influence.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(math.ceil(rows / _MIN_TASK_ROWS), cores), math.ceil(rows / _MAX_TASK_ROWS))
     examples = train.select(
         F.expr(f"xxhash64(is_fraud, {', '.join(features)})").alias("place"),
         feature_vector(features).alias("features"),
@@ -63,7 +66,7 @@ def fit_trees(
         featureSubsetStrategy=params.features_per_split,
         minInstancesPerNode=params.min_leaf_rows,
     )
-    return learner.fit(materialize(examples.repartition(tasks, "place").sortWithinPartitions("place")))
+    return learner.fit(materialize(examples.repartition(fit_partitions(rows), "place").sortWithinPartitions("place")))
 
 
 def export_trees(spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]) -> tuple[TreeNode, ...]:
