@@ -18,7 +18,10 @@ from tillwatch.session import get_session
 # Names that are hard to keep intact in a path.
 AWKWARD_NAMES = ["a b+c", "50%/x=y", "Ünï*[1]", "_hidden", " V0001", "", "0007"]
 NEVER_MISSING = {
-    ("live_predictions", "amount"), ("live_predictions", "fraud_probability"), ("model_bundles", "threshold")
+    ("live_predictions", "amount"),
+    ("live_predictions", "fraud_probability"),
+    ("model_bundles", "threshold"),
+    ("run_artifacts", "threshold"),
 }
 
 
@@ -42,19 +45,25 @@ def fine_slices(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 256)
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

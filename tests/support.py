@@ -14,8 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.features import AmountStats
+from tillwatch.operators.scoring import ModelBundle, TreeNode
 from tillwatch.schemas import TABLES
 
+STUMP = ModelBundle(
+    nodes=(
+        TreeNode(0, 9, leaf=0.0), TreeNode(0, 0, "x", 1.0, 4, 9, 7), TreeNode(0, 4, leaf=-2.0), TreeNode(0, 7, leaf=3.0)
+    ),
+    threshold=0.5,
+    features=("x",),
+    reference_stats=AmountStats(1.0, 2.0, 3.0),
+    metrics={"AUPRC": 0.7, "F1": 0.6},
+)
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with the standard tables of a folder as views."""

@@ -45,7 +45,10 @@ def test_few_keys_thin_out_the_export_before_it_is_aggregated(spark, small_table
 
 
 def test_the_overall_curve_never_meets_in_one_task(spark, small_tables, plan_of):
-    assert "SinglePartition" not in plan_of(predictions.precision_recall_curve(spark, small_tables))
+    curve = predictions.precision_recall_curve(spark, small_tables)
+    assert "SinglePartition" not in plan_of(curve)
+    tasks = curve.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+    assert tasks.value_counts(normalize=True).max() < 1 / 3
 
 
 def test_rates_filter_at_the_scan_and_sort_once(spark, small_tables, plan_of):

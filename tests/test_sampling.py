@@ -33,6 +33,8 @@ def test_spot_check_has_exactly_a_thousand_clean_rows(spark, rough_tables, expor
         spark, rough_tables
     ).toPandas()
     assert len(drawn) == drawn.row_id.nunique() == clean.row_id.isin(drawn.row_id).sum() == 1000
+    source = clean[clean.row_id.isin(drawn.row_id)][drawn.columns]
+    np.testing.assert_array_equal(drawn.sort_values("row_id"), source.sort_values("row_id"))
     assert_representative(drawn, clean, 2.5)
 
 

@@ -12,13 +12,17 @@ import pytest
 
 from tests.support import frame, rows_of, write_rows
 from tillwatch.__main__ import JOBS, build_parser, main
-from tillwatch.plans.ingest import ingest_csv, publish_events, split_history
+from tillwatch.plans.ingest import import_csv, ingest_csv, publish_events, sample_staging_batch, split_history
 from tillwatch.plans.labeling import label_batches
 from tillwatch.queries import versions
-from tillwatch.schemas import COMPONENTS, RAW_TRANSACTIONS, STAGING_BATCHES, TRANSACTION_EVENTS
+from tillwatch.queries.features import engineer_features
+from tillwatch.queries.labels import label_staging_batches, prepare_mixed_training_set
+from tillwatch.queries.models import score_staging_rows, train_fraud_model
+from tillwatch.schemas import COMPONENTS, RAW_TRANSACTIONS, STAGING_BATCHES, TABLES, TRANSACTION_EVENTS
 from tillwatch.session import shared_folder
 from tillwatch.sources import keyed_table
-from tillwatch.sources.files import read_folder, reserve_ids
+from tillwatch.sources.csv_export import write_csv_export
+from tillwatch.sources.files import absent_columns, read_folder, reserve_ids
 from tillwatch.sources.staging import read_staging, with_source_columns, write_compact_batches
 from tillwatch.sources.versions import Ruling, VersionStore, rule_on
 
@@ -52,12 +56,43 @@ def test_bad_csv_fails_and_keeps_the_earlier_table(spark, tmp_path):
     write_csv(tmp_path / "short.csv", row_id=[1], time_s=[1], is_fraud=[0])
     with pytest.raises(ValueError, match="Missing columns .*: amount"):
         ingest_csv(spark, f"{tmp_path}/short.csv", f"{tmp_path}/cleaned")
-    write_csv(tmp_path / "junk.csv", row_id=[1], time_s=[1], amount=[1], is_fraud=[None], v3=["three"])
+    for junk in ("three", "12d", "0x1p3"):
+        write_csv(tmp_path / "junk.csv", row_id=[1], time_s=[1], amount=[1], is_fraud=[None], v3=[junk])
+        with pytest.raises(Exception, match=f"Not a number in v3: {junk}"):
+            ingest_csv(spark, f"{tmp_path}/junk.csv", f"{tmp_path}/cleaned")
+    (tmp_path / "cut.csv").write_text((tmp_path / "good.csv").read_text() + "2,1,1,0,0.1\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        ingest_csv(spark, f"{tmp_path}/junk.csv", f"{tmp_path}/cleaned")
+        ingest_csv(spark, f"{tmp_path}/cut.csv", f"{tmp_path}/cleaned")
     assert spark.read.parquet(f"{tmp_path}/cleaned").count() == 1
 
 
+def test_every_spelling_of_a_non_finite_number_is_null_and_the_import_keeps_its_row(spark, tmp_path):
+    amounts = ["inf", "-inf", "nan", "+Infinity", "NaN", "1e999", " ", " 1.5e1 "]
+    write_csv(tmp_path / "in" / "a.csv", row_id=range(8), time_s=1, amount=amounts, is_fraud=0, **{"": "unnamed"})
+    write_csv(tmp_path / "in" / "b.csv", amount=[2], time_s=[1], row_id=[8], is_fraud=0, **{"": "unnamed"})
+    export = import_csv(spark, f"{tmp_path}/in", f"{tmp_path}/export")
+    assert rows_of(export, "row_id", "amount") == list(enumerate([*[None] * 7, 15, 2]))
+
+
+def test_labels_from_the_csv_export_equal_those_from_the_table(spark, rough_tables, tmp_path):
+    write_csv_export(spark.read.parquet(f"{rough_tables}/raw_transactions.parquet"), f"{tmp_path}/csv")
+    import_csv(spark, f"{tmp_path}/csv", f"{tmp_path}/raw_transactions.parquet")
+    (tmp_path / "staging_batches.parquet").symlink_to(f"{rough_tables}/staging_batches.parquet")
+    assert rows_of(label_staging_batches(spark, str(tmp_path))) == rows_of(label_staging_batches(spark, rough_tables))
+
+
+def test_columns_that_no_file_stores_are_reported_by_name(spark, tiny_tables, tmp_path, caplog):
+    for name in TABLES:
+        table = pq.read_table(f"{tiny_tables}/{name}.parquet")
+        pq.write_table(table.select([column for column in table.column_names if column != "v14"]), tmp_path / f"{name}.parquet")
+    for query in (engineer_features, score_staging_rows, train_fraud_model):
+        with pytest.raises(ValueError, match="Missing columns in .*: v14$"):
+            query(spark, str(tmp_path))
+    with caplog.at_level(logging.WARNING):
+        assert prepare_mixed_training_set(spark, str(tmp_path)).count()
+    assert "lacks model features: v14" in caplog.text
+
+
 def test_the_replay_table_has_no_label_column(spark, tmp_path):
     rows = [{"row_id": n, "time_s": 10.0 - n, "is_fraud": [0, 1, None][n % 3]} for n in range(10)]
     export = write_rows(tmp_path / "export.parquet", RAW_TRANSACTIONS, rows)
@@ -83,6 +118,7 @@ def test_staging_files_are_aligned_by_name(spark, staging):
         (2, "batch b+%", 1),
         (3, "batch b+%", 8),
     ]
+    assert absent_columns(spark, staging, ["amount", "is_fraud", "v1"]) == ["v1"]
     missing = read_staging(spark, f"{staging}/missing")
     assert missing.count() == 0 and missing.dtypes == read_staging(spark, staging).dtypes
 
@@ -190,6 +226,14 @@ def test_ids_continue_after_existing_rows_and_repeat_for_a_load(spark, staging):
     assert [reserve_ids(spark, staging, "staging_id", count, load) for load, count in loads] == [3, 13, 3, 18]
 
 
+def test_a_sampled_batch_gets_staging_ids_of_its_own(spark, staging, tmp_path):
+    export = write_rows(tmp_path / "export.parquet", RAW_TRANSACTIONS, [{"row_id": n} for n in (1, 2, 9)])
+    sample_staging_batch(spark, export, staging, fraction=1)
+    ids = rows_of(read_folder(spark, staging, "staging_id bigint, row_id bigint"))
+    assert ids == [(1, None), (2, None), (3, None), (4, 1), (5, 2), (6, 9)]
+    assert reserve_ids(spark, staging, "staging_id", 1, "next") == 6
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
         return SimpleNamespace(

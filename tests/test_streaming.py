@@ -3,19 +3,25 @@
 import json
 from dataclasses import replace
 from functools import partial
+from io import BytesIO
 from itertools import count
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, at, message, payload, rows_of, run_sql, write_rows
 from tillwatch.operators.boosting import BoostingParams
+from tillwatch.operators.scoring import TreeNode
 from tillwatch.queries import streams
 from tillwatch.queries.common_sql import MESSAGES, PAYLOAD_LIST
+from tillwatch.queries.streams_sql import deployment_report
 from tillwatch.schemas import METRIC_SAMPLES, PREDICTION_LOG, RAW_TRANSACTIONS, STAGING_BATCHES, TRANSACTION_EVENTS
-from tillwatch.sources.models import ModelNotFoundError, load_bundle
+from tillwatch.sources.models import ModelNotFoundError, load_bundle, save_bundle
 from tillwatch.sources.staging import read_staging
+from tillwatch.sources.versions import VersionStore
 from tillwatch.streaming import decisions, drift, learning, metrics, scoring, staging
 
 
@@ -129,23 +135,41 @@ def test_broken_batches_are_recorded_and_others_still_labeled(spark, tmp_path):
     ]
 
 
-def test_the_drift_monitor_records_a_failed_check_and_goes_on(spark, tiny_tables, tmp_path):
-    inbox, *outputs = folders(tmp_path, "inbox", "reports", "alerts", "progress")
-    inputs = (f"{tiny_tables}/{name}.parquet" for name in ("raw_transactions", "model_bundles"))
-    monitor = drift.monitor_drift(spark, inbox, *inputs, *outputs, every_seconds=0.2)
+def test_the_drift_monitor_gets_past_damage_and_failures_and_follows_the_model(spark, tiny_tables, tmp_path):
+    inbox, bundles, *outputs = folders(tmp_path, "inbox", "bundles", "reports", "alerts", "progress")
+    deployed = load_bundle(spark, f"{tiny_tables}/model_bundles.parquet")
+    save_bundle(spark, deployed, bundles)
+    history = f"{tiny_tables}/raw_transactions.parquet"
+    monitor, names = drift.monitor_drift(spark, inbox, history, bundles, *outputs, every_seconds=0.2), count(1)
+
+    def arrives(content: bytes) -> None:
+        (tmp_path / "arriving").write_bytes(content)
+        (tmp_path / "arriving").rename(tmp_path / "inbox" / f"staging_batch_{next(names)} %.parquet")
+        monitor.processAllAvailable()
+
+    # The second batch and the stored model are deliberately corrupted for the test.
     try:
-        pq.write_table(pq.read_table(f"{tiny_tables}/staging_batches.parquet"), tmp_path / "1")
-        # Deliberately corrupted for the test.
-        (tmp_path / "2").write_bytes(b"this is not a Parquet file")
-        for name in "12":
-            (tmp_path / name).rename(tmp_path / "inbox" / f"staging_batch_{name}.parquet")
-            monitor.processAllAvailable()
+        arrives(staged := Path(tiny_tables, "staging_batches.parquet").read_bytes())
+        arrives(b"this is not a Parquet file")
+        next(Path(bundles).rglob("*.parquet")).write_bytes(b"nor is this")
+        arrives(nothing := Path(write_rows(tmp_path / "empty.parquet", STAGING_BATCHES, [])).read_bytes())
+        save_bundle(spark, replace(deployed, nodes=(TreeNode(0, 0, leaf=0.0),)), bundles)
+        arrives(nothing)
         assert monitor.isActive
     finally:
         monitor.stop()
     reports = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("reports/*.json"))]
-    assert [report["status"] for report in reports] == ["no_data", "ok", "error"]
-    assert len(list(tmp_path.glob("alerts/*.json"))) == sum(report["alert_triggered"] for report in reports) == 1
+    assert [report["status"] for report in reports] == ["no_data", "ok", "ok", "error", "ok"]
+    assert [Path(name).name for name in reports[2]["damaged_files"]] == ["staging_batch_2 %.parquet"]
+    assert reports[2]["current_rows"] == reports[4]["current_rows"] == pq.read_metadata(BytesIO(staged)).num_rows
+    assert reports[2]["prediction_distribution"]["mean_p"] != reports[4]["prediction_distribution"]["mean_p"] == 0.5
+    assert len(list(tmp_path.glob("alerts/*.json"))) == sum(report["alert_triggered"] for report in reports) == 3
+
+
+def test_the_monitor_across_deployments_matches_each_days_sql(spark, tiny_tables):
+    days = run_sql("SELECT DISTINCT staged_at::date AS day FROM staging_batches", tiny_tables)["day"].to_pylist()
+    expected = [run_sql(deployment_report(str(day)), tiny_tables) for day in days]
+    assert_same_rows(streams.monitor_across_deployments(spark, tiny_tables).toArrow(), pa.concat_tables(expected))
 
 
 def test_alerts_stay_pending_and_firing_across_restarts(spark, tmp_path, deliver, monkeypatch):
@@ -181,7 +205,8 @@ def test_recent_predictions_ignore_late_old_rows(spark, tmp_path, deliver):
     assert (summary.last_log_id, summary.mean_probability, summary.tp) == (9, pytest.approx(0.8), None)
 
 
-def test_a_better_model_takes_over_in_the_learning_loop(spark, small_tables, monkeypatch):
+def test_a_better_model_takes_over_in_the_learning_loop(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "work_folder", lambda *_: str(tmp_path))
     quick = partial(learning.run_learning_loop, params=BoostingParams(trees=12, depth=4, learning_rate=0.3))
     monkeypatch.setattr(learning, "run_learning_loop", quick)
     monkeypatch.setattr(streams, "load_bundle", lambda *where: replace(load_bundle(*where), metrics={"F1": -1.0}))
@@ -191,3 +216,9 @@ def test_a_better_model_takes_over_in_the_learning_loop(spark, small_tables, mon
     assert second.decision in ("cooldown", "no_alert")
     expected = run_sql(f"SELECT count(*) AS n FROM {MESSAGES}", small_tables)["n"][0].as_py()
     assert sum(cycle.scored_rows + cycle.rejected_rows for cycle in (first, second, third)) == expected
+
+    store = VersionStore(spark, f"{tmp_path}/workspace/store")
+    extended = store.load().select("labeled_id").distinct().count()
+    assert first.labeled_rows and extended == store.load("v0005").count() + first.labeled_rows
+    assert spark.read.parquet(f"{tmp_path}/workspace/mixed/*.parquet").where("origin = 'reference'").count() == extended
+    assert third.total_records - second.total_records == third.staged_rows + third.labeled_rows

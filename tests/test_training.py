@@ -9,14 +9,15 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 
-from tests.support import at, average_precision_of, curve_points, f1_of, frame, rows_of, run_sql
+from tests.support import STUMP, at, average_precision_of, curve_points, f1_of, frame, rows_of, run_sql
 from tillwatch.operators.boosting import BoostingParams, export_trees, feature_vector, fit_trees
 from tillwatch.operators.evaluation import precision_recall_curve, sketch_best_threshold, summarize_curve
-from tillwatch.operators.features import AmountStats
-from tillwatch.operators.scoring import ModelBundle, TreeNode, with_prediction, with_probability
+from tillwatch.operators.scoring import with_prediction, with_probability
 from tillwatch.plans.monitor import RetrainMonitor, check_and_retrain
+from tillwatch.plans.scoring import score_staging
 from tillwatch.plans.training import TrainingError, refresh_model, retrain_model, train_model
 from tillwatch.queries import labels_sql, models, predictions
 from tillwatch.queries.versions import filled_store
@@ -25,16 +26,6 @@ from tillwatch.sources.models import CANDIDATE, DEPLOYED, ModelNotFoundError, Mo
 # Enough trees to learn something, for tests that are about the steps around the learner.
 FEW_TREES = BoostingParams(trees=12, depth=4, learning_rate=0.3)
 
-STUMP = ModelBundle(
-    nodes=(
-        TreeNode(0, 9, leaf=0.0), TreeNode(0, 0, "x", 1.0, 4, 9, 7), TreeNode(0, 4, leaf=-2.0), TreeNode(0, 7, leaf=3.0)
-    ),
-    threshold=0.5,
-    features=("x",),
-    reference_stats=AmountStats(1.0, 2.0, 3.0),
-    metrics={"AUPRC": 0.7, "F1": 0.6},
-)
-
 
 def assert_consistent(scored: pd.DataFrame) -> None:
     """The reported threshold and test results are those that the returned rows give."""
@@ -74,6 +65,17 @@ def test_exported_trees_give_the_probabilities_of_the_fitted_model(spark):
     np.testing.assert_allclose(ours, theirs, atol=1e-14)
 
 
+def test_every_split_sees_all_features_and_the_cluster_has_no_say(spark, monkeypatch):
+    names = [f"x{number}" for number in range(9)]
+    rows = spark.range(40_000).selectExpr(*[f"sin(id * {n + 1}) AS {name}" for n, name in enumerate(names)])
+    rows, forests = rows.selectExpr("*", "int(x5 > 0.3) AS is_fraud"), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forests.append(export_trees(spark, fit_trees(rows, names, 40_000, 1.0, BoostingParams(trees=5, depth=1)), names))
+    assert forests[0] == forests[1]
+    assert {node.feature for node in forests[0] if node.node == 0} == {"x5"}
+
+
 def test_known_curve_summary(spark):
     scored = frame(
         spark, "probability double, actual_label int", [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1), (0.9, None)]
@@ -100,8 +102,15 @@ def test_sketched_threshold_without_frauds(spark, empty_tables):
     assert rows_of(predictions.best_f1_threshold_approx(spark, empty_tables)) == [(0, 0, None, 0, 0)]
 
 
-def test_the_full_size_model_is_good_on_held_out_rows(spark, medium_tables):
-    scored = models.train_fraud_model(spark, medium_tables).toPandas()
+def test_the_sketched_query_is_close_to_the_exact_curve(spark, small_tables):
+    exact = summarize_curve(precision_recall_curve(spark.read.parquet(f"{small_tables}/prediction_log.parquet"))).first()
+    sketched = predictions.best_f1_threshold_approx(spark, small_tables).first()
+    assert (sketched.f1_score, sketched.auprc_estimate) == pytest.approx((exact.f1_score, exact.auprc), abs=0.005)
+
+
+@pytest.mark.parametrize("query", [models.train_fraud_model, models.retrain_with_oversampling, models.retrain_on_mixed_set])
+def test_the_full_size_model_is_good_on_held_out_rows(spark, medium_tables, query):
+    scored = query(spark, medium_tables).toPandas()
     assert_consistent(scored)
     assert scored[scored.split_name == "test"].is_fraud.sum() >= 30
     assert scored.test_auprc[0] >= 0.5
@@ -109,10 +118,11 @@ def test_the_full_size_model_is_good_on_held_out_rows(spark, medium_tables):
 
 def test_training_learns_only_from_train_rows_and_records_the_run(spark, rough_tables, tmp_path):
     cleaned, folder = str(tmp_path / "cleaned"), tmp_path / "models"
-    result = train_model(spark, f"{rough_tables}/raw_transactions.parquet", cleaned, str(folder), FEW_TREES)
+    result = train_model(spark, f"{rough_tables}/raw_transactions.parquet", cleaned, str(folder), FEW_TREES, 0.5, 0.1)
     rows = pd.read_parquet(cleaned).merge(result.scored.select("row_id", "split_name").toPandas(), how="outer")
     train = rows[rows.split_name == "train"]
     assert rows.split_name.notna().all()
+    assert rows.split_name.value_counts(normalize=True).tolist() == pytest.approx([0.5, 0.45, 0.05], abs=0.001)
     assert result.bundle.reference_stats == pytest.approx([train.amount.mean(), *train.amount.quantile([0.5, 0.95])])
 
     registry = ModelRegistry(spark, str(folder))
@@ -171,6 +181,9 @@ def test_training_fails_clearly_without_the_data_for_it(spark, tiny_tables, tmp_
     )
     with pytest.raises(TrainingError, match="both classes"):
         train_model(spark, f"{tmp_path}/normal", f"{tmp_path}/cleaned", folder)
+    failures = ModelRegistry(spark, folder).runs().orderBy("started_at").collect()
+    assert [(run.run_status, run.artifact_uri) for run in failures] == [("FAILED", None)] * 3
+    assert failures[0].params["version"] == "v0099" and "both classes" in failures[2].params["error"]
 
 
 def test_serving_prefers_the_best_run_then_the_deployed_bundle(spark, tmp_path):
@@ -184,10 +197,24 @@ def test_serving_prefers_the_best_run_then_the_deployed_bundle(spark, tmp_path):
     run_id, _ = (registry.record_run(bundle, "initial_training", at(0), {}) for bundle in (best, STUMP))
     assert registry.load_for_serving() == ("run", best)
     # The artifact is deliberately corrupted for the test.
-    next((tmp_path / "artifacts" / run_id).glob("*.parquet")).write_bytes(b"not parquet")
+    next((tmp_path / "artifacts" / run_id).rglob("*.parquet")).write_bytes(b"not parquet")
     assert registry.load_for_serving() == ("local", STUMP)
 
 
+def test_a_scorer_that_is_given_a_registry_serves_its_best_run(spark, tiny_tables, tmp_path):
+    registry, nodes = ModelRegistry(spark, str(tmp_path / "models")), (STUMP.nodes[0]._replace(node=0),)
+    cautious = replace(STUMP, nodes=nodes, features=("v1",), threshold=0.9)
+
+    def calls() -> list[tuple]:
+        scored = score_staging(spark, f"{tiny_tables}/staging_batches.parquet", registry.root, f"{tmp_path}/live")
+        return rows_of(scored.select("prediction").distinct())
+
+    registry.save(cautious, DEPLOYED)
+    assert calls() == [(0,)]
+    registry.record_run(replace(cautious, threshold=0.1), "initial_training", at(0), {})
+    assert calls() == [(1,)]
+
+
 def test_monitor_decisions_survive_restarts(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.scoring import ModelBundle
-from tillwatch.plans import drift, ingest, labeling, mixing, monitor, scoring, telemetry, training, versions
+from tillwatch.plans import backtest, drift, ingest, labeling, mixing, monitor, scoring, telemetry, training, versions
 from tillwatch.session import get_session
 from tillwatch.streaming import decisions, learning, metrics, staging
 from tillwatch.streaming import drift as drift_streams
@@ -22,10 +22,12 @@ from tillwatch.streaming import scoring as scoring_streams
 
 JOBS = (
     ingest.ingest_csv,
+    ingest.import_csv,
     ingest.split_history,
     ingest.sample_staging_batch,
     ingest.publish_events,
     labeling.label_batches,
+    labeling.extend_current_version,
     versions.save_version,
     versions.load_version,
     versions.rollback_version,
@@ -36,19 +38,24 @@ JOBS = (
     training.retrain_model,
     training.refresh_model,
     scoring.score_staging,
+    backtest.backtest,
     drift.report_drift,
     drift.export_gauges,
     monitor.check_and_retrain,
     telemetry.export_metrics,
     telemetry.export_quality_gauges,
+    telemetry.backfill_metric_samples,
+    telemetry.raise_alerts,
     telemetry.write_alert_history,
     telemetry.write_outbox,
     staging.stage_messages,
     staging.label_arriving_batches,
     scoring_streams.score_message_stream,
+    scoring_streams.score_for_services,
     scoring_streams.score_with_running_stats,
     scoring_streams.track_running_stats,
     drift_streams.monitor_drift,
+    drift_streams.monitor_deployments,
     drift_streams.track_daily_psi,
     metrics.track_live_quality,
     metrics.track_prediction_windows,
@@ -83,7 +90,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(name, type=_CONVERTERS[kind])
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-        elif kind in _CONVERTERS:
+        elif isinstance(kind, type) and kind in _CONVERTERS:
             count = "+" if get_origin(annotation) is Sequence else None
             command.add_argument(flag, type=_CONVERTERS[kind], nargs=count, default=parameter.default)
         if name == "every_seconds":

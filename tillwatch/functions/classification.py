@@ -27,10 +27,15 @@ def verdict_text(prediction: str) -> str:
     return f"CASE {prediction} WHEN 1 THEN 'Fraud detected' WHEN 0 THEN 'Normal transaction' END"
 
 
-def confusion_counts(prediction: str, label: str) -> list[str]:
-    """The aggregates tp, fp, tn and fn, fraud being positive. Rows labeled neither 0 nor 1 count in none."""
+def confusion_cells(prediction: str, label: str) -> dict[str, str]:
+    """The conditions for tp, fp, tn and fn, fraud being positive. Rows labeled neither 0 nor 1 meet none."""
     cells = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
-    return [f"count_if({prediction} = {said} AND {label} = {true}) AS {name}" for name, (said, true) in cells.items()]
+    return {name: f"{prediction} = {said} AND {label} = {true}" for name, (said, true) in cells.items()}
+
+
+def confusion_counts(prediction: str, label: str) -> list[str]:
+    """The aggregates that count the ``confusion_cells``."""
+    return [f"count_if({condition}) AS {name}" for name, condition in confusion_cells(prediction, label).items()]
 
 
 def class_counts(label: str = "is_fraud") -> list[str]:

@@ -9,10 +9,10 @@ PSI_BANDS = ((0.25, "high_drift"), (0.1, "moderate_drift"), (0.05, "low_drift"))
 _HALVINGS = 128
 
 
-def bin_number(value: str) -> str:
+def bin_number(value: str, bins: int = PSI_BINS) -> str:
     """Which of the equal-width bins between the columns lo and hi holds the value; null if lo equals hi."""
-    position = f"floor(({value} - lo) / (hi - lo) * {PSI_BINS})"
-    return f"CASE WHEN lo < hi AND {value} IS NOT NULL THEN int(least({position}, {PSI_BINS - 1})) END"
+    position = f"floor(({value} - lo) / (hi - lo) * {bins})"
+    return f"CASE WHEN lo < hi AND {value} IS NOT NULL THEN int(least({position}, {bins - 1})) END"
 
 
 def bin_start(bin_no: str) -> str:
@@ -27,14 +27,14 @@ def bin_start(bin_no: str) -> str:
         span -> span[1])"""
 
 
-def bin_counts(weight: str = "1") -> str:
+def bin_counts(weight: str = "1", bins: int = PSI_BINS) -> str:
     """An aggregate: the array of the rows' total weight for each value of the column bin_no."""
-    return f"array({', '.join(f'sum(IF(bin_no = {number}, {weight}, 0))' for number in range(PSI_BINS))})"
+    return f"array({', '.join(f'sum(IF(bin_no = {number}, {weight}, 0))' for number in range(bins))})"
 
 
-def bin_share(count: str, total: str) -> str:
+def bin_share(count: str, total: str, bins: int = PSI_BINS) -> str:
     """A bin's share with one row added to every bin, which keeps empty bins out of the logarithm."""
-    return f"(({count} + 1) / ({total} + {PSI_BINS}))"
+    return f"(({count} + 1) / ({total} + {bins}))"
 
 
 def psi_contribution(reference_share: str, current_share: str) -> str:

@@ -10,6 +10,7 @@ INFINITY = "double('inf')"
 DEFAULT_SEED = 42
 
 _DECIMAL_TEXT = r"\A *[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *\z"
+_NO_NUMBER_TEXT = r"(?i)\A *(?:[+-]?(?:nan|inf|infinity))? *\z"
 
 
 def is_finite(value: str) -> str:
@@ -39,6 +40,13 @@ def decimal_number(text: str) -> str:
     return f"nullif(nullif({number}, {INFINITY}), -{INFINITY})"
 
 
+def checked_number(text: str, name: str) -> str:
+    """Like ``decimal_number``, but a text that is not blank, NaN, infinite or a number is an error that cites ``name``."""
+    number = f"""CASE WHEN {text} RLIKE r'{_DECIMAL_TEXT}' THEN double({text})
+        WHEN {text} NOT RLIKE r'{_NO_NUMBER_TEXT}' THEN raise_error('Not a number in {name}: ' || {text}) END"""
+    return f"nullif(nullif({number}, {INFINITY}), -{INFINITY})"
+
+
 def share(part: str, whole: str) -> str:
     """``part / whole``, and 0 when there is no whole."""
     return f"coalesce(try_divide(double({part}), {whole}), 0D)"

@@ -1,26 +1,18 @@
 """Searching a constant, sorted array for every row."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import literal_array
 
-_MAX_COMPARED_ONE_BY_ONE = 16
+def with_count_below(df: DataFrame, name: str, key: Column, ascending: Column, size: int) -> DataFrame:
+    """Add how many of the ``size`` elements of the array ``ascending`` are less than ``key``, which is not null.
 
-
-def count_below(key: Column, ascending: Column, size: int) -> Column:
-    """How many of the ``size`` elements of the array ``ascending`` are less than ``key``, which is not null.
-
-    A few elements are compared one by one, which stays inside generated code. More take a binary search.
+    It is a binary search with one projection per step, so that all of it stays inside generated code.
     """
-    if size <= _MAX_COMPARED_ONE_BY_ONE:
-        return sum(((ascending[index] < key).cast("int") for index in range(size)), F.lit(0))
-    steps = literal_array([1 << bit for bit in reversed(range(size.bit_length()))], "int")
-
-    def last_below(value: Column) -> Column:
-        return F.aggregate(
-            steps, F.lit(-1), lambda at, step: F.when(F.get(ascending, at + step) < value, at + step).otherwise(at)
-        )
-
-    # Going through a one-element array computes the key once instead of at every step.
-    return F.coalesce(F.transform(F.array(key), last_below)[0] + 1, F.lit(0))
+    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+    searching, below = df.withColumns({"_sought": key, "_below": F.lit(0)}), F.col("_below")
+    for step in steps:
+        is_below = F.get(ascending, below + (step - 1)) < F.col("_sought")
+        searching = searching.withColumn("_below", below + F.when(is_below, step).otherwise(0))
+    # A filter that was pushed below the steps would repeat each one in the next. It cannot pass a generator.
+    return searching.withColumn(name, F.explode(F.array(below))).drop("_sought", "_below")

@@ -111,6 +111,11 @@ def firing_periods(states: DataFrame) -> DataFrame:
     return periods.select(*SERIES, "active_since", "fired_at", "resolved_at", "firing_samples", "severity", "component")
 
 
+def alerts_sent(states: DataFrame) -> DataFrame:
+    """The alert that each firing evaluation sends to the router."""
+    return states.where("alert_state = 'firing'").selectExpr("sampled_at AS fired_at", *SERIES, "severity", "component")
+
+
 def state_changes(states: DataFrame) -> DataFrame:
     """The evaluations at which an alert starts 'firing' or is 'resolved'."""
     return states.where("was_firing != (alert_state = 'firing')").selectExpr(

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.frames import aggregate
-from tillwatch.operators.quantiles import for_sketching
 from tillwatch.session import parallelism
 
 # Together these bound what is collected and broadcast: at most 18 MB per group for 34 columns.
@@ -72,7 +71,7 @@ class CellCounts:
             slots = np.flatnonzero(counts)
             yield pa.record_batch({"slot": slots, "n": counts.ravel()[slots]})
 
-        partial_counts = for_sketching(self._table).mapInArrow(count, "slot bigint, n bigint")
+        partial_counts = self._table.mapInArrow(count, "slot bigint, n bigint")
         summed = aggregate(partial_counts, ["slot"], "sum(n) AS n").toArrow()
         self.counts = np.zeros(shape, dtype=np.int64)
         self.counts.flat[summed["slot"].to_numpy()] = summed["n"].to_numpy()

@@ -1,14 +1,13 @@
 """The empirical distributions of two tables, column by column: in full, or sketched for a quick screen."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import aggregate, name_columns, stack, to_long, with_every
 from tillwatch.operators.ordering import running_counts
-from tillwatch.operators.quantiles import for_sketching, sketched_quantiles
+from tillwatch.operators.quantiles import sketch_points
 
 SIDES = {"reference": "NOT is_current", "current": "is_current"}
 
@@ -35,19 +34,16 @@ def ecdf(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> Da
 def sketch_ks(reference: DataFrame, current: DataFrame, columns: Sequence[str], tolerance: float = 0.005) -> DataFrame:
     """The Kolmogorov-Smirnov distance to within ``tolerance``, from one pass that shuffles only sketches.
 
-    Each side is reduced to a grid of quantiles. The grid's step and the sketch's rank error each move a
-    side's distribution by at most a fifth of the tolerance.
+    Each side is reduced to weighted points, which move its distribution by at most two fifths of the tolerance.
     """
-    steps = ceil(5 / tolerance)
-    grid = sketched_quantiles("x", [step / steps for step in range(1, steps + 1)], rank_error=1 / steps)
-    cells = stack_sides(for_sketching(reference), for_sketching(current), columns)
-    points = aggregate(cells, ["column_no", "is_current"], "count(*) AS n", f"{grid} AS grid")
-    points = points.selectExpr("column_no", "is_current", "n", "explode(grid) AS x")
-    lead = F.sum(F.expr("IF(is_current, 1, -1)")).over(Window.partitionBy("column_no").orderBy("x"))
+    points = sketch_points(stack_sides(reference, current, columns), ["column_no", "is_current"], 0.4 * tolerance)
+    column = Window.partitionBy("column_no")
+    sizes = {f"{side}_n": F.expr(f"IF(point_no = 0 AND {condition}, n, 0)") for side, condition in SIDES.items()}
+    points = points.withColumns({name: F.sum(size).over(column) for name, size in sizes.items()})
+    lead = F.sum(F.expr("weight / IF(is_current, current_n, -reference_n)")).over(column.orderBy("x"))
     distances = aggregate(
         points.withColumn("lead", lead),
-        ["column_no"],
-        *[f"max(IF({condition}, n, 0)) AS {side}_n" for side, condition in SIDES.items()],
-        f"IF(bool_or(is_current) AND bool_or(NOT is_current), max(abs(lead)) / {steps}, NULL) AS ks_estimate",
+        ["column_no", *sizes],
+        "IF(least(reference_n, current_n) > 0, least(max(abs(lead)), 1D), NULL) AS ks_estimate",
     )
     return with_every(name_columns(distances, columns), "column_name", columns, zero=["reference_n", "current_n"])

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import MIN_F1, NEUTRAL_THRESHOLD, confusion_counts, flagged, quality_scores
+from tillwatch.functions.drift import PSI_BINS
 from tillwatch.functions.numbers import literal, literal_array
-from tillwatch.functions.search import count_below
+from tillwatch.functions.search import with_count_below
 from tillwatch.operators.cells import MAX_GROUPS
 from tillwatch.operators.features import (
     AmountStats,
@@ -37,14 +38,26 @@ REPORT_SCHEMA = """status string, error string, timestamp timestamp_ntz, referen
     data_drift struct<drift_detected: boolean, drift_score: double, threshold: double, max_psi: double,
         max_psi_column: string, psi: map<string, struct<psi: double, status: string>>>,
     concept_drift struct<concept_drift_detected: boolean, ks_statistic: double, ks_pvalue: double,
-        precision: double, recall: double, f1: double>,
+        labeled_rows: bigint, precision: double, recall: double, f1: double>,
     prediction_distribution struct<mean_p: double, std_p: double, min_p: double, max_p: double,
         q25: double, q50: double, q75: double, fraud_ratio: double>,
-    alert_triggered boolean"""
+    alert_triggered boolean, data_version string, run_id string, damaged_files array<string>"""
 
 Report = dict[str, Any]
 
 
+@dataclass(frozen=True)
+class DriftRules:
+    """The number of bins of the stability index, and the mean p-value below which the inputs have drifted."""
+
+    psi_bins: int = PSI_BINS
+    drift_threshold: float = MIN_MEAN_P_VALUE
+
+    def __post_init__(self):
+        if self.psi_bins < 1 or not 0 <= self.drift_threshold <= 1:
+            raise ValueError("A drift check needs at least one bin and a threshold between 0 and 1")
+
+
 @dataclass(frozen=True)
 class Side:
     """One side of a comparison, with its row count and the amount statistics that its features rest on.
@@ -97,22 +110,24 @@ def feature_tests(reference: Side, current: Side) -> DataFrame:
     )
 
 
-def compare_sides(reference: Side, current: Side) -> DataFrame:
+def compare_sides(reference: Side, current: Side, rules: DriftRules = DriftRules()) -> DataFrame:
     """One row with the verdict of ``drift_verdict`` over the columns that both sides have."""
     key_columns = _shared(KEY_COLUMNS, reference.inputs, current.inputs)
     ks, psi = run_together(
         current.inputs.sparkSession,
         lambda: feature_tests(reference, current),
-        lambda: materialize(psi_by_column(reference.inputs, current.inputs, key_columns)),
+        lambda: materialize(psi_by_column(reference.inputs, current.inputs, key_columns, rules.psi_bins)),
     )
-    return drift_verdict(ks, psi)
+    return drift_verdict(ks, psi, threshold=rules.drift_threshold)
 
 
 def _shared(columns: Sequence[str], left: DataFrame, right: DataFrame) -> list[str]:
     return [name for name in columns if name in left.columns and name in right.columns]
 
 
-def drift_verdict(ks: DataFrame, psi: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def drift_verdict(
+    ks: DataFrame, psi: DataFrame, by: Sequence[str] = (), threshold: float = MIN_MEAN_P_VALUE
+) -> DataFrame:
     """Condense per-column tests into one row per group.
 
     data_drift rests on the mean p-value of the features and the worst index. concept_drift rests on the
@@ -131,12 +146,12 @@ def drift_verdict(ks: DataFrame, psi: DataFrame, by: Sequence[str] = ()) -> Data
         f"max(ks_statistic) {of_scores} AS ks_statistic",
         f"max(p_value) {of_scores} AS ks_pvalue",
     )
-    return measures.selectExpr("*", f"{data_drifted()} AS data_drift", f"{scores_drifted()} AS concept_drift")
+    return measures.selectExpr("*", f"{data_drifted(threshold)} AS data_drift", f"{scores_drifted()} AS concept_drift")
 
 
-def data_drifted() -> str:
+def data_drifted(threshold: float = MIN_MEAN_P_VALUE) -> str:
     """The rule on the columns drift_score and max_psi. A null measure meets no limit."""
-    return f"coalesce(drift_score < {literal(MIN_MEAN_P_VALUE)} OR max_psi > {literal(MAX_PSI)}, false)"
+    return f"coalesce(drift_score < {literal(threshold)} OR max_psi > {literal(MAX_PSI)}, false)"
 
 
 def scores_drifted() -> str:
@@ -165,22 +180,25 @@ def quality_drift(scored: DataFrame) -> DataFrame:
     return counts.selectExpr("*", *quality_scores()).withColumn("concept_drift", F.expr(degraded))
 
 
-def full_report(reference: Side, current: Side, checked_at: datetime, use_labels: bool = False) -> Report:
+def full_report(
+    reference: Side, current: Side, checked_at: datetime, use_labels: bool = False, rules: DriftRules = DriftRules()
+) -> Report:
     """One complete check of two scored sides, as a document in the shape of REPORT_SCHEMA.
 
     With ``use_labels``, concept drift is judged by F1 on the current side's labels instead of by the scores alone.
+    While no label has arrived, there is no F1 and the scores still decide.
     """
     head = {"timestamp": checked_at.isoformat(), "reference_rows": reference.count, "current_rows": current.count}
     if not (reference.count and current.count):
         return {"status": "no_data", **head, "alert_triggered": False}
     verdict, distribution = run_together(
         current.derived.sparkSession,
-        lambda: compare_sides(reference, current).first().asDict(recursive=True),
+        lambda: compare_sides(reference, current, rules).first().asDict(recursive=True),
         lambda: describe_probabilities(current.derived, PROBABILITY),
     )
     data_drift = {
         "drift_detected": verdict["data_drift"],
-        "threshold": MIN_MEAN_P_VALUE,
+        "threshold": rules.drift_threshold,
         **{name: verdict[name] for name in ("drift_score", "max_psi", "max_psi_column", "psi")},
     }
     concept_drift = {
@@ -189,8 +207,10 @@ def full_report(reference: Side, current: Side, checked_at: datetime, use_labels
     }
     if use_labels:
         quality = quality_drift(current.derived).first()
-        concept_drift |= {name: quality[f"{name}_score"] for name in ("precision", "recall", "f1")}
-        concept_drift["concept_drift_detected"] = quality.concept_drift
+        concept_drift["labeled_rows"] = quality.labeled_rows
+        if quality.labeled_rows:
+            concept_drift |= {name: quality[f"{name}_score"] for name in ("precision", "recall", "f1")}
+            concept_drift["concept_drift_detected"] = quality.concept_drift
     return {
         "status": "ok",
         **head,
@@ -206,10 +226,22 @@ def failed_report(error: Exception, checked_at: datetime) -> Report:
     return {"status": "error", "error": str(error), "timestamp": checked_at.isoformat(), "alert_triggered": False}
 
 
-def flatten_reports(reports: DataFrame, with_quality: bool = False) -> DataFrame:
-    """Report documents as plain rows, optionally with the scores that only checks with labels have."""
-    quality = [f"concept_drift.{name} AS {name}_score" for name in ("precision", "recall", "f1") if with_quality]
+def report_gauges(report: Report) -> dict[str, float | None]:
+    """The four gauges that a check publishes. Those that it did not measure are None."""
+    return {
+        "data_drift_score": report.get("data_drift", {}).get("drift_score"),
+        "concept_drift_score": report.get("concept_drift", {}).get("ks_statistic"),
+        "drift_alert_triggered": float(report["alert_triggered"]),
+        "training_data_count": float(report["reference_rows"]),
+    }
+
+
+def flatten_reports(reports: DataFrame, with_quality: bool = False, leading: Sequence[str] = ()) -> DataFrame:
+    """Report documents as plain rows after the ``leading`` columns, optionally with the scores from labels."""
+    scores = [f"concept_drift.{name} AS {name}_score" for name in ("precision", "recall", "f1")]
+    quality = ["concept_drift.labeled_rows", *scores] if with_quality else []
     return reports.selectExpr(
+        *leading,
         "status",
         "reference_rows",
         "current_rows",
@@ -246,8 +278,8 @@ def _drift_on_days(reference: Side, staged: DataFrame, rows_by_day: Mapping[date
     """
     day_count, days = len(rows_by_day), literal_array(rows_by_day, "date")
     rows, copies = max(rows_by_day.values(), default=0), sum(rows_by_day.values())
-    arrived = staged.withColumn("days_missed", count_below(F.col("staged_on"), days, day_count))
-    arrived = arrived.where(F.col("staged_on") <= F.array_max(days))
+    arrived = staged.where(F.col("staged_on") <= F.array_max(days))
+    arrived = with_count_below(arrived, "days_missed", F.col("staged_on"), days, day_count)
     daily = arrived.withColumn("group_no", F.expr(f"explode(sequence(days_missed + 1, {day_count}))"))
     changing = (*AMOUNT_FEATURES, *TIME_FEATURES)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import NEUTRAL_THRESHOLD, SCORES, confusion_counts, flagged, quality_scores
 from tillwatch.functions.numbers import is_finite, literal, literal_array, share
-from tillwatch.functions.search import count_below
+from tillwatch.functions.search import with_count_below
 from tillwatch.operators.features import with_amount_features
 from tillwatch.operators.frames import aggregate, bounded_window, with_every
 from tillwatch.operators.ordering import running_counts
@@ -79,8 +79,8 @@ def sketch_best_threshold(scored: DataFrame, tolerance: float = 0.005) -> DataFr
     grid = literal_array(points, "double")
 
     # Odd cells are the candidates and even cells the gaps, so a tied score never blends with its neighbors.
-    placed = usable.withColumn("_below", count_below(F.col("probability"), grid, len(points)))
-    cell = 2 * F.col("_below") + F.get(grid, "_below").eqNullSafe(F.col("probability")).cast("int")
+    placed = with_count_below(usable, "below", F.col("probability"), grid, len(points))
+    cell = 2 * F.col("below") + F.get(grid, "below").eqNullSafe(F.col("probability")).cast("int")
     counts = ("min(probability) AS threshold", "sum(actual_label) AS frauds_at", "count(*) AS n")
     cells = aggregate(placed.withColumn("cell", cell), ["cell"], *counts)
     downward = bounded_window("cell").orderBy(F.desc("cell"))

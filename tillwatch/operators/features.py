@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, literal
 from tillwatch.operators.cleaning import null_non_finite, time_order
-from tillwatch.operators.frames import aggregate
+from tillwatch.operators.frames import aggregate, to_long
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import with_previous
-from tillwatch.operators.quantiles import exact_quantiles, for_sketching, grouped_quantiles, sketched_quantiles
-from tillwatch.schemas import COMPONENTS, FEATURES, TIME_FEATURES, require_columns
+from tillwatch.operators.quantiles import exact_quantiles, grouped_quantiles, sketched_profile
+from tillwatch.schemas import AMOUNT_FEATURES, COMPONENTS, FEATURES, TIME_FEATURES, require_columns
 from tillwatch.session import stored
 
 AMOUNT_LEVELS = {"median_amt": 0.5, "threshold_95": 0.95}
@@ -49,10 +49,9 @@ def summarize_amounts(df: DataFrame) -> AmountSummary:
 
 def sketch_amounts(df: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The amount statistics from a single pass: exact n and mean, quantiles within ``rank_error`` of their rank."""
-    quantiles = sketched_quantiles("amount", list(AMOUNT_LEVELS.values()), rank_error)
-    named = [f"{quantiles}[{index}] AS {name}" for index, name in enumerate(AMOUNT_LEVELS)]
-    amounts = for_sketching(null_non_finite(df.select("amount")))
-    return amounts.selectExpr("count(amount) AS n", "avg(amount) AS mean_amt", *named)
+    profile = sketched_profile(to_long(df, ["amount"]), "column_no", AMOUNT_LEVELS, rank_error)
+    quantiles = [f"max({name}) AS {name}" for name in AMOUNT_LEVELS]
+    return profile.selectExpr("coalesce(max(n), 0) AS n", "max(mean_value) AS mean_amt", *quantiles)
 
 
 def with_amount_features(df: DataFrame, stats: AmountStats | Sequence[str]) -> DataFrame:
@@ -113,6 +112,12 @@ def with_group_features(df: DataFrame, row_id: str, by: Sequence[str], rows: int
     return with_time_gaps(measured.drop(*AmountStats._fields), [row_id], by, rows)
 
 
+def source_columns(features: Sequence[str]) -> list[str]:
+    """The stored columns that the features are, or are made from."""
+    made_from = dict.fromkeys(AMOUNT_FEATURES, "amount") | dict.fromkeys(TIME_FEATURES, "time_s")
+    return list(dict.fromkeys(made_from.get(name, name) for name in features))
+
+
 def model_inputs(df: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` followed by the 34 features in model order. Missing ones are reported by name."""
     require_columns(df, [*keep, *FEATURES])

@@ -11,6 +11,7 @@ from tillwatch.schemas import COMPONENTS, MESSAGE_ID
 MEMBERS = {**{name.upper(): name for name in COMPONENTS}, "Amount": "amount", "Time": "time_s"}
 
 ARRIVAL_ORDER = ("sent_at", *MESSAGE_ID)
+KEY_PREFIX = "txn_"
 
 REJECTED_MESSAGES = (
     "msg_partition int, msg_offset bigint, topic string, sent_at timestamp_ntz, msg_key string, "
@@ -28,11 +29,11 @@ _STRICT_JSON = {
 _LENIENT_INFINITY = r'(?s)\A(?:[^"+-]++|"(?:[^"\\]++|\\.)*+"|\+(?!I)|-(?!INF))*+[+-]I'
 
 
-def encode_messages(transactions: DataFrame, row_id: str) -> DataFrame:
-    """One keyed message per row, numbered by send_rank in ``row_id`` order. Only the payload is sent."""
+def encode_messages(transactions: DataFrame, row_id: str, order: str | None = None) -> DataFrame:
+    """One message per row with its payload alone, keyed by ``row_id`` and numbered by send_rank in ``order`` or by id."""
     members = ", ".join(f"{finite(column)} AS {member}" for member, column in MEMBERS.items())
-    return with_rank(transactions, [row_id], "send_rank").selectExpr(
-        f"concat('txn_', {row_id}) AS msg_key",
+    return with_rank(transactions, [order or row_id], "send_rank").selectExpr(
+        f"concat('{KEY_PREFIX}', {row_id}) AS msg_key",
         "send_rank",
         f"to_json(struct({members}), map('ignoreNullFields', 'false')) AS msg_value",
     )

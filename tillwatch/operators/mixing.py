@@ -10,10 +10,11 @@ from tillwatch.functions.numbers import DEFAULT_SEED, draw
 from tillwatch.operators.cleaning import HAS_LABEL, null_non_finite, time_order
 from tillwatch.operators.features import with_features
 from tillwatch.operators.frames import stack
+from tillwatch.operators.labels import label_live
 from tillwatch.operators.ordering import with_rank
 from tillwatch.operators.sampling import exact_share, sample_rows
 from tillwatch.schemas import FEATURES
-from tillwatch.session import materialize
+from tillwatch.session import run_together, stored
 
 log = logging.getLogger(__name__)
 
@@ -40,23 +41,27 @@ def live_quota(reference_rows: int, live_rows: int, reference_ratio: float) -> i
 
 
 def mix_training_set(
-    reference: DataFrame, live: DataFrame, reference_ratio: float = REFERENCE_RATIO, seed: int = DEFAULT_SEED
+    reference: DataFrame,
+    live: DataFrame,
+    lookup: DataFrame,
+    reference_ratio: float = REFERENCE_RATIO,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """All labeled reference rows plus a sample of the labeled live rows, with features, in a random order.
+    """All labeled reference rows plus a sample of the live rows that ``lookup`` labels, with features, shuffled.
 
     The result has the columns of both sides and numbers its rows in mixed_id. Amount statistics and time
-    gaps are those of the mix itself.
+    gaps are those of the mix itself. Live rows are labeled and drawn by id; only the drawn ones are fetched whole.
     """
     reference = reference.where(HAS_LABEL)
-    live = materialize(live.where(HAS_LABEL))
-    reference_rows, live_rows = reference.count(), live.count()
+    labels = stored(label_live(live, lookup).where(HAS_LABEL).select("live_id", "is_fraud"))
+    reference_rows, live_rows = run_together(live.sparkSession, reference.count, labels.count)
     quota = live_quota(reference_rows, live_rows, reference_ratio)
-    drawn = sample_rows(live, "live_id", quota, seed, live_rows)
+    drawn = stored(live.join(sample_rows(labels, "live_id", quota, seed, live_rows), "live_id"))
     mixed = stack([from_origin(reference, "reference", "labeled_id"), from_origin(drawn, "live", "live_id")])
     mixed = mixed.withColumn("is_fraud", F.col("is_fraud").cast("double"))
-    mixed = materialize(null_non_finite(with_features(mixed, time_order("origin", "source_id"))))
-    missing = sorted(set(FEATURES) - set(mixed.columns), key=FEATURES.index)
+    featured = null_non_finite(with_features(mixed, time_order("origin", "source_id")))
+    missing = sorted(set(FEATURES) - set(featured.columns), key=FEATURES.index)
     if missing:
         log.warning("The mixed training set lacks model features: %s", ", ".join(missing))
     place = f"xxhash64(origin, {draw('source_id', seed, 'shuffle')})"
-    return with_rank(mixed, [place, "origin"], "mixed_id", rows=reference_rows + quota)
+    return with_rank(featured, [place, "origin"], "mixed_id", rows=reference_rows + quota, keys_from=mixed)

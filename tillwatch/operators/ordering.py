@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import literal_array
-from tillwatch.functions.search import count_below
+from tillwatch.functions.search import with_count_below
 from tillwatch.operators.frames import aggregate, bounded_window
 from tillwatch.operators.joins import null_safe_join
-from tillwatch.session import parallelism
+from tillwatch.session import parallelism, stored
 
 SLICE = "_slice"
 
@@ -35,7 +35,8 @@ class SlicedOrder:
     """The rows of ``df`` in ascending ``order`` (SQL expressions, nulls first) within the groups ``by``.
 
     ``carry`` lists further columns that ``previous`` may be asked for. ``rows`` is the row count, or an
-    estimate, if the caller has one; it saves a pass.
+    estimate, if the caller has one; it saves a pass. If ``df`` is costly to compute, ``keys_from`` names a cheaper
+    frame with the same rows' keys, which is then the one that is sampled and counted.
     """
 
     def __init__(
@@ -45,17 +46,20 @@ class SlicedOrder:
         by: Sequence[str] = (),
         carry: Sequence[str] = (),
         rows: int | None = None,
+        keys_from: DataFrame | None = None,
     ):
-        rows = df.count() if rows is None else rows
+        keys = keys_from or df
+        rows = keys.count() if rows is None else rows
         tasks = max(parallelism(df.sparkSession), ceil(rows / MAX_SLICE_ROWS))
         wanted = max(2, min(tasks, rows // MIN_SLICE_ROWS, MAX_SLICES))
         self.by = list(by)
         self._fields = {field: f"f{number}" for number, field in enumerate(dict.fromkeys([*by, *order, *carry]))}
         key = [f"{field} AS {name}" for field, name in self._fields.items()]
-        border_count, self._borders = _sample_borders(df.selectExpr(*key), rows, wanted)
+        border_count, self._borders = _sample_borders(keys.selectExpr(*key), rows, wanted)
         self._slices = border_count + 1
-        position = count_below(F.expr(f"struct({', '.join(key)})"), self._borders, border_count)
-        self.tagged = df.withColumn(SLICE, position)
+        search = SLICE, F.expr(f"struct({', '.join(key)})"), self._borders, border_count
+        self.tagged = with_count_below(df, *search)
+        self._tagged_keys = with_count_below(keys_from, *search) if keys_from else self.tagged
         self.window = Window.partitionBy(SLICE, *by).orderBy(*map(F.expr, order))
 
     def distribute(self, df: DataFrame | None = None) -> DataFrame:
@@ -64,7 +68,7 @@ class SlicedOrder:
 
     def ranked(self, name: str) -> DataFrame:
         """The distributed rows, numbered from 1 within each group."""
-        sizes = self.tagged.groupBy(*self.by, SLICE).count()
+        sizes = self._tagged_keys.groupBy(*self.by, SLICE).count()
         rows = self.attach(self.distribute(), sizes, {"_before": F.sum("count").over(self.earlier_slices())})
         return rows.withColumn(name, F.coalesce("_before", F.lit(0)) + F.row_number().over(self.window)).drop("_before")
 
@@ -121,10 +125,15 @@ def _sample_borders(keys: DataFrame, rows: int, slices: int) -> tuple[int, Colum
 
 
 def with_rank(
-    df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = (), rows: int | None = None
+    df: DataFrame,
+    order: Sequence[str],
+    name: str,
+    by: Sequence[str] = (),
+    rows: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1. The result's partitions, and the rows in them, are in order."""
-    return SlicedOrder(df, order, by, rows=rows).ranked(name).drop(SLICE)
+    return SlicedOrder(df, order, by, rows=rows, keys_from=keys_from).ranked(name).drop(SLICE)
 
 
 def with_previous(
@@ -145,6 +154,21 @@ def with_previous(
     return ordered.withColumn(name, sliced.previous(column)).drop(SLICE)
 
 
+def with_running_sums(df: DataFrame, order: Sequence[str], sums: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Add, for each named non-null expression, its sum over the group's rows up to this one. The order has no ties.
+
+    A slice starts from exactly the sum with which the one before it ends, so rounding cannot make a sum go back.
+    """
+    sliced = SlicedOrder(df, order, by)
+    so_far = sliced.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.sum(F.expr(value)).over(so_far) for name, value in sums.items()}
+    inside = stored(sliced.distribute().withColumns(running | {"_place": F.row_number().over(sliced.window)}))
+    ends = aggregate(inside, [*by, SLICE], *[f"max_by({name}, _place) AS {name}" for name in sums])
+    starts = {f"_{name}_before": F.sum(name).over(sliced.earlier_slices()) for name in sums}
+    whole = {name: F.expr(f"coalesce(_{name}_before, 0) + {name}") for name in sums}
+    return sliced.attach(inside, ends, starts).withColumns(whole).drop(SLICE, "_place", *starts)
+
+
 def running_counts(
     df: DataFrame,
     value: str,

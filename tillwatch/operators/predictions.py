@@ -10,17 +10,31 @@ from tillwatch.functions.classification import (
     MIN_F1,
     NEUTRAL_THRESHOLD,
     SCORES,
+    confusion_cells,
     confusion_counts,
     flagged,
     quality_scores,
 )
 from tillwatch.functions.numbers import literal
-from tillwatch.functions.times import window_start
+from tillwatch.functions.times import window_end, window_start
 from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import aggregate, last_rows
+from tillwatch.operators.ordering import with_running_sums
 from tillwatch.operators.quantiles import QUARTILES, exact_quantiles, grouped_quantiles
+from tillwatch.operators.series import LATENCY_HISTOGRAM, PREDICTIONS_COUNTER
 
 RECENT_PREDICTIONS = 1000
+SCRAPE_SECONDS = 15
+
+QUALITY_GAUGES = dict(zip(("model_precision", "model_recall", "model_f1_score"), SCORES))
+# The columns of ``running_metrics`` under the names and labels that they have as samples.
+RUNNING_SERIES = (
+    (PREDICTIONS_COUNTER, "map('prediction', '0')", "normal_total"),
+    (PREDICTIONS_COUNTER, "map('prediction', '1')", "fraud_total"),
+    (f"{LATENCY_HISTOGRAM}_count", "map()", "latency_count"),
+    (f"{LATENCY_HISTOGRAM}_sum", "map()", "latency_sum"),
+    *[(gauge, "map()", gauge) for gauge in QUALITY_GAUGES],
+)
 
 # Upper bounds of the histogram buckets: tenths for the probability, and the usual Prometheus ones for seconds.
 PROBABILITY_BOUNDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
@@ -82,6 +96,38 @@ def quality_gauges(log: DataFrame, size: int = RECENT_PREDICTIONS) -> DataFrame:
     return recent.where("f1_score IS NOT NULL").selectExpr("service", f"explode({gauges}) AS (metric, metric_value)")
 
 
+def running_metrics(log: DataFrame, scrape_seconds: int = SCRAPE_SECONDS, size: int = RECENT_PREDICTIONS) -> DataFrame:
+    """What scraping each service would have read at every clock mark since which it has logged something.
+
+    The counters cover everything logged by then. The quality gauges cover the last ``size`` predictions and are null
+    if none of those has a label. Their counts are differences of running counts, so a wide window costs nothing.
+    """
+    if scrape_seconds < 1 or size < 1:
+        raise ValueError("The scrape interval and the window size must be at least 1")
+    counters = {
+        "normal_total": "int(prediction = 0)",
+        "fraud_total": "int(prediction = 1)",
+        "latency_count": "int(inference_time IS NOT NULL)",
+        "latency_sum": "coalesce(inference_time, 0D)",
+    }
+    cells = {name: f"IF({is_in}, 1, 0)" for name, is_in in confusion_cells("prediction", "actual_label").items()}
+    sums = {"entries": "1", **counters, **cells}
+    entries = log.select("service", "logged_at", "log_id", "prediction", "actual_label", "inference_time")
+    totals = with_running_sums(null_non_finite(entries), ["logged_at", "log_id"], sums, ["service"])
+    marked = totals.withColumn("sampled_at", F.expr(window_end("logged_at", scrape_seconds)))
+    scrapes = aggregate(marked, ["service", "sampled_at"], *[f"max_by({name}, entries) AS {name}" for name in sums])
+    expired = totals.selectExpr("service", f"entries + {size} AS entries", *[f"{c} AS expired_{c}" for c in cells])
+    in_window = {name: F.expr(f"{name} - coalesce(expired_{name}, 0)") for name in cells}
+    windows = scrapes.join(expired, ["service", "entries"], "left").withColumns(in_window)
+    return windows.selectExpr("*", "tp + fp + tn + fn AS labeled_rows", *quality_scores()).selectExpr(
+        "service",
+        "sampled_at",
+        *counters,
+        "labeled_rows",
+        *[f"IF(labeled_rows > 0, {score}, NULL) AS {gauge}" for gauge, score in QUALITY_GAUGES.items()],
+    )
+
+
 def daily_quality(log: DataFrame) -> DataFrame:
     """The summary per service and day, and whether the model was degraded; null for a day without labels."""
     days = summarize_predictions(log.withColumn("log_day", F.to_date("logged_at")), ["service", "log_day"])

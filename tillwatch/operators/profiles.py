@@ -11,7 +11,7 @@ from tillwatch.functions.classification import class_counts
 from tillwatch.functions.numbers import literal_array
 from tillwatch.operators.cells import MAX_GROUPS, CellCounts
 from tillwatch.operators.frames import aggregate, name_columns, stack, to_long, with_every
-from tillwatch.operators.quantiles import QUARTILES, for_sketching, grouped_quantiles, sketched_quantiles
+from tillwatch.operators.quantiles import QUARTILES, grouped_quantiles, sketched_profile
 from tillwatch.session import materialize, run_together
 
 _MOMENTS = (
@@ -54,9 +54,7 @@ def _quartiles_of_few_groups(df: DataFrame, columns: Sequence[str], by: str, siz
 
 def sketch_columns(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Like ``profile_columns`` in a single pass, with quartiles that are within ``rank_error`` of their rank."""
-    quartiles = sketched_quantiles("x", list(QUARTILES.values()), rank_error)
-    profile = aggregate(to_long(for_sketching(df), columns), ["column_no"], *_MOMENTS, f"{quartiles} AS quartiles")
-    profile = profile.selectExpr("*", *[f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)])
+    profile = sketched_profile(to_long(df, columns), "column_no", QUARTILES, rank_error)
     return with_every(name_columns(profile, columns).select(*_PROFILE), "column_name", columns, zero=["n"])
 
 

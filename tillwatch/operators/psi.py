@@ -1,4 +1,4 @@
-"""The population stability index (PSI) over ten equal-width bins that span both compared samples."""
+"""The population stability index (PSI) over equal-width bins, by default ten, that span both compared samples."""
 
 from collections.abc import Sequence
 
@@ -27,11 +27,11 @@ from tillwatch.session import materialize, run_together, stored
 _COMPARABLE = "reference_n > 0 AND current_n > 0 AND lo < hi"
 
 
-def psi_by_column(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+def psi_by_column(reference: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = PSI_BINS) -> DataFrame:
     """Per column: both sides' value counts, the index and its status. Two scans, and no shuffle of values."""
-    histograms = name_columns(_histograms(reference, current, columns), columns)
+    histograms = name_columns(_histograms(reference, current, columns, bins), columns)
     complete = with_every(histograms, "column_name", columns, zero=["reference_n", "current_n"])
-    return _with_psi(complete).select("column_name", "reference_n", "current_n", "psi", "status")
+    return _with_psi(complete, bins).select("column_name", "reference_n", "current_n", "psi", "status")
 
 
 def psi_bins(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -124,21 +124,22 @@ def _extremes(df: DataFrame, columns: Sequence[str]) -> list[Row]:
     return sorted(found) or [Row(n=0, lo=None, hi=None)] * len(columns)
 
 
-def _histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = PSI_BINS) -> DataFrame:
     spans = _extremes(stack(side.selectExpr(*columns) for side in (reference, current)), columns)
     ends = {end: literal_array([span[end] for span in spans], "double")[F.col("column_no")] for end in ("lo", "hi")}
-    binned = stack_sides(reference, current, columns).withColumns(ends).withColumn("bin_no", F.expr(bin_number("x")))
+    cells = stack_sides(reference, current, columns).withColumns(ends)
+    binned = cells.withColumn("bin_no", F.expr(bin_number("x", bins)))
     return aggregate(
         aggregate(binned, ["column_no", "is_current", "bin_no"], "count(*) AS n"),
         ["column_no"],
         *[f"sum(IF({condition}, n, 0)) AS {side}_n" for side, condition in SIDES.items()],
-        *[f"{bin_counts(f'IF({condition}, n, 0)')} AS {side}_bins" for side, condition in SIDES.items()],
+        *[f"{bin_counts(f'IF({condition}, n, 0)', bins)} AS {side}_bins" for side, condition in SIDES.items()],
     ).withColumns(ends)
 
 
-def _with_psi(histograms: DataFrame) -> DataFrame:
+def _with_psi(histograms: DataFrame, bins: int = PSI_BINS) -> DataFrame:
     """Add psi and status. The index is 0 when a side is empty ('error') or all values are equal ('no_variation')."""
-    contribution = psi_contribution(bin_share("r", "reference_n"), bin_share("c", "current_n"))
+    contribution = psi_contribution(bin_share("r", "reference_n", bins), bin_share("c", "current_n", bins))
     total = f"aggregate(zip_with(reference_bins, current_bins, (r, c) -> {contribution}), 0D, (a, b) -> a + b)"
     status = f"""CASE WHEN reference_n = 0 OR current_n = 0 THEN 'error' WHEN lo = hi THEN 'no_variation'
         ELSE {psi_status("psi")} END"""

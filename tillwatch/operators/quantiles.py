@@ -5,13 +5,13 @@ count first and then look only at the few values near the wanted ranks.
 """
 
 from collections.abc import Mapping, Sequence
-from math import ceil, floor, sqrt
+from math import ceil, floor, isqrt, sqrt
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import literal
+from tillwatch.functions.numbers import literal, literal_array
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.ordering import running_counts
 from tillwatch.session import materialize, parallelism
@@ -20,6 +20,7 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 MAX_GATHERED_VALUES = 500_000
 _MIN_SAMPLE = 1000
+_MAX_LANES = 256
 
 
 def values_at_ranks(df: DataFrame, value: str, count: int, ranks: Sequence[int]) -> dict[int, float]:
@@ -103,12 +104,39 @@ def grouped_quantiles(
     return aggregate(counted.where(wanted), by, *[f"{interpolated(p)} AS {name}" for name, p in positions.items()])
 
 
-def sketched_quantiles(value: str, levels: Sequence[float], rank_error: float) -> str:
-    """An aggregate: the array of values whose ranks are within ``rank_error`` of the levels."""
-    wanted = ", ".join(f"{float(level)!r}D" for level in levels)
-    return f"percentile_approx({value}, array({wanted}), {ceil(2 / rank_error)})"
+def sketch_points(values: DataFrame, by: Sequence[str], rank_error: float, *aggregates: str) -> DataFrame:
+    """Per group, a bounded set of points ``x`` with a ``weight`` that stand for the non-null values of ``x``.
 
-
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Let the cluster's size, not the number of input files, bound how many partial sketches are merged."""
-    return df.coalesce(2 * parallelism(df.sparkSession))
+    The share of the weight up to any value is within ``rank_error`` of the share of the values. Every input split
+    makes its own sketch. The splits are dealt into lanes, each of which merges its sketches into a grid of quantiles,
+    so no task merges those of a whole table. A point also carries its lane's count ``n`` and ``aggregates``, and
+    ``point_no``, which is 0 once per lane.
+    """
+    steps = ceil(2 / rank_error)
+    levels = literal_array([step / steps for step in range(1, steps + 1)], "double")
+    lane = F.spark_partition_id() % min(isqrt(parallelism(values.sparkSession)), _MAX_LANES)
+    lanes = values.where("x IS NOT NULL").withColumn("lane", lane).groupBy(*by, "lane")
+    grid = F.percentile_approx("x", levels, 2 * steps).alias("grid")
+    grids = lanes.agg(grid, F.count("*").alias("n"), *map(F.expr, aggregates))
+    return grids.selectExpr("* EXCEPT (lane, grid)", "posexplode(grid) AS (point_no, x)", f"n / {steps} AS weight")
+
+
+def sketched_profile(values: DataFrame, by: str, levels: Mapping[str, float], rank_error: float) -> DataFrame:
+    """From one pass, per group with values: exact n, mean, sample deviation and extremes, and the named quantiles."""
+    moments = ("avg(x) AS mean", "var_pop(x) AS variance", "min(x) AS least", "max(x) AS greatest")
+    group = Window.partitionBy(by)
+    points = sketch_points(values, [by], rank_error, *moments).withColumn("n", F.expr("IF(point_no = 0, n, 0)"))
+    pooled = {
+        "share": F.sum("weight").over(group.orderBy("x")) / F.sum("n").over(group),
+        "pooled_mean": F.sum(F.expr("n * mean")).over(group) / F.sum("n").over(group),
+    }
+    return aggregate(
+        points.withColumns(pooled),
+        [by],
+        "sum(n) AS n",
+        "max(pooled_mean) AS mean_value",
+        "sqrt(try_divide(sum(n * (variance + pow(mean - pooled_mean, 2))), sum(n) - 1)) AS std_value",
+        "min(least) AS min_value",
+        "max(greatest) AS max_value",
+        *[f"coalesce(min(IF(share >= {literal(level)}, x, NULL)), max(x)) AS {name}" for name, level in levels.items()],
+    )

@@ -47,3 +47,11 @@ def notifications(events: DataFrame, repeat_seconds: int = REPEAT_SECONDS) -> Da
         "count(DISTINCT instance) AS instance_count",
         "bool_or(severity = 'critical') AS has_critical",
     ).select("alertname", "notified_at", "notification_no", "alert_count", "instance_count", "has_critical")
+
+
+def with_notified_at(alerts: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Add the time of the notification that covers each alert. A name has at most one per repeat interval."""
+    times = aggregate(outbox, ["alertname"], "collect_list(notified_at) AS _times")
+    covering = F.expr("array_max(filter(_times, time -> time <= fired_at))")
+    joined = lookup_join(alerts, times, ["alertname"], ["instance", "fired_at"])
+    return joined.withColumn("notified_at", covering).drop("_times")

@@ -1,9 +1,13 @@
 """Choosing among recorded training runs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import NEUTRAL_THRESHOLD
 from tillwatch.functions.numbers import decimal_number, finite, literal, nulls_last
+from tillwatch.functions.times import timestamp_literal
 from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
 
@@ -11,6 +15,9 @@ INITIAL_TRAINING = "initial_training"
 RETRAINING = "retraining"
 FALLBACK_EXPERIMENT = "Default"
 FINISHED = "FINISHED"
+FAILED = "FAILED"
+# An upload that broke off leaves an artifact without trees.
+HAS_TREES = "size(nodes.tree) > 0"
 
 _METRICS = [f"""{finite(f"metrics['{name}']")} AS {name.lower()}""" for name in ("AUPRC", "F1")]
 
@@ -30,17 +37,29 @@ def best_runs(runs: DataFrame) -> DataFrame:
     return aggregate(runs.selectExpr("*", *_METRICS), ["service"], best)
 
 
+def run_threshold(run: str) -> str:
+    """The threshold that a run of ``best_runs`` logged, or the neutral one if that is not a number."""
+    return f"coalesce({decimal_number(f'{run}.threshold')}, {literal(NEUTRAL_THRESHOLD)})"
+
+
+def latest_retrained(runs: DataFrame, artifacts: DataFrame, service: str, moment: datetime) -> DataFrame:
+    """At most one row: run_id and artifact_uri of the service's last finished retraining by then whose model loads."""
+    retrained = runs.where(f"experiment = '{RETRAINING}' AND run_status = '{FINISHED}'")
+    by_then = retrained.where(F.col("service") == service).where(f"started_at <= {timestamp_literal(moment)}")
+    loadable = by_then.join(artifacts.where(HAS_TREES), "artifact_uri", "left_semi")
+    return loadable.orderBy(F.desc("started_at"), "run_id").select("run_id", "artifact_uri").limit(1)
+
+
 def select_serving_models(runs: DataFrame, local_threshold: float | None) -> DataFrame:
     """Per service, where its model comes from: its best run if that left an artifact, else the local bundle."""
     usable = best_runs(runs).selectExpr("service", "IF(best.artifact_uri IS NOT NULL, best, NULL) AS best")
-    run_threshold = f"coalesce({decimal_number('best.threshold')}, {literal(NEUTRAL_THRESHOLD)})"
     return usable.selectExpr(
         "service",
         "IF(best IS NULL, 'local', 'run') AS model_source",
         "best.run_id",
         "best.experiment",
         "best.auprc",
-        f"IF(best IS NULL, {literal(local_threshold)}, {run_threshold}) AS threshold",
+        f"IF(best IS NULL, {literal(local_threshold)}, {run_threshold('best')}) AS threshold",
         "best.artifact_uri",
     )
 

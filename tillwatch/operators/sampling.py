@@ -19,6 +19,8 @@ from tillwatch.operators.ordering import with_rank
 from tillwatch.operators.quantiles import values_at_ranks
 from tillwatch.session import run_together
 
+HELD_OUT_SHARE = 0.2
+
 
 def exact_share(ratio: float) -> Fraction:
     """A ratio in [0, 1] as the decimal fraction that it is written as, so that sizes come out exact."""
@@ -51,7 +53,11 @@ def shuffle_rows(df: DataFrame, row_id: str, seed: int = DEFAULT_SEED) -> DataFr
 
 
 def stratified_split(
-    df: DataFrame, row_id: str, test_share: float = 0.2, validation_share: float = 0.2, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    row_id: str,
+    test_share: float = HELD_OUT_SHARE,
+    validation_share: float = HELD_OUT_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The rows labeled 0 or 1 with a split_name: 'test', 'validation' or 'train'.
 

@@ -50,20 +50,30 @@ class ModelBundle:
     notes: dict[str, str] = field(default_factory=dict)
 
 
+class Forest:
+    """A model's trees, indexed for scoring many rows at a time."""
+
+    def __init__(self, nodes: Sequence[TreeNode], features: Sequence[str]):
+        self.features, self._trees = features, _index_trees(nodes, features)
+
+    def probabilities(self, columns: Sequence[np.ndarray], rows: int) -> np.ndarray:
+        """The fraud probabilities, given one array per feature. NaN and the infinities count as missing."""
+        columns = [np.where(np.isinf(values), np.nan, values) for values in columns]
+        margin = np.zeros(rows)
+        for splits, leaves in self._trees:
+            margin += leaves.take(_reached_leaves(splits, 0, columns, np.min_scalar_type(len(leaves)).type))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-margin))
+
+
 def with_probability(df: DataFrame, bundle: ModelBundle, name: str = PROBABILITY) -> DataFrame:
     """Add the model's fraud probability. Every feature that it lists must be a column; values may be missing."""
     require_columns(df, bundle.features)
-    trees, width = _index_trees(bundle.nodes, bundle.features), len(bundle.features)
+    forest = Forest(bundle.nodes, bundle.features)
 
     @F.arrow_udf("double")
     def fraud_probability(vectors: pa.Array) -> pa.Array:
-        columns = np.ascontiguousarray(as_matrix(vectors, width).T)
-        columns = np.where(np.isinf(columns), np.nan, columns)
-        margin = np.zeros(len(vectors))
-        for splits, leaves in trees:
-            margin += leaves.take(_reached_leaves(splits, 0, columns, np.min_scalar_type(len(leaves)).type))
-        with np.errstate(over="ignore"):
-            return pa.array(1 / (1 + np.exp(-margin)))
+        return pa.array(forest.probabilities(as_matrix(vectors, len(forest.features)).T, len(vectors)))
 
     return df.withColumn(name, fraud_probability(F.expr(vector_of(bundle.features))))
 
@@ -100,7 +110,7 @@ def _index_trees(nodes: Sequence[TreeNode], features: Sequence[str]) -> list[tup
     return trees
 
 
-def _reached_leaves(splits: dict, position: int, columns: np.ndarray, index_type: type) -> np.ndarray:
+def _reached_leaves(splits: dict, position: int, columns: Sequence[np.ndarray], index_type: type) -> np.ndarray:
     """For every row, the position of the leaf that it reaches from the node at ``position``."""
     if position not in splits:
         return index_type(position)

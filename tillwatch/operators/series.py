@@ -36,6 +36,20 @@ def usable_samples(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return samples.where(F.col("metric").isin(*metrics)).where(is_finite("sample_value"))
 
 
+def as_samples(readings: DataFrame, series: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Rows of service and sampled_at as metric samples, the service being its own instance.
+
+    Each series is a metric's name and SQL for its labels and its value. A null value gives no sample.
+    """
+    entries = ", ".join(
+        f"struct('{metric}' AS metric, CAST({labels} AS map<string, string>) AS metric_labels,"
+        f" double({value}) AS sample_value)"
+        for metric, labels, value in series
+    )
+    samples = readings.selectExpr("sampled_at", "service", "service AS instance", f"inline(array({entries}))")
+    return samples.where("sample_value IS NOT NULL")
+
+
 def aligned_series(samples: DataFrame, metrics: Sequence[str], series: Mapping[str, str]) -> DataFrame:
     """One column per named condition in ``series``, for each instance and time at which all have a value."""
     columns = [f"max(IF({condition}, sample_value, NULL)) AS {name}" for name, condition in series.items()]
@@ -94,26 +108,21 @@ def trailing_increase(
     """For each sample, how much the counters grew over the samples of the last ``seconds``, both ends included.
 
     ``series`` has one row per group and sampled_at. A counter that falls was reset and counts up from zero.
-    The growth is last value minus first value plus what resets dropped. That needs only frames that grow, so
-    the cost per row stays the same however dense the samples are.
+    Only the steps inside the window are added up, so no value outside it can cost precision.
     """
     in_order = Window.partitionBy(*by, "_block").orderBy("_micros")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    too_old = in_order.rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND - 1)
+    earlier = in_order.rangeBetween(-seconds * MICROS_PER_SECOND, -1)
 
     rows = in_time_blocks(series, "sampled_at", seconds)
-    rows = rows.withColumns({f"{name}_was": F.lag(name).over(in_order) for name in counters})
-    dropped = [F.sum(F.expr(f"IF({c} < {c}_was, {c}_was, 0D)")).over(so_far).alias(f"{c}_dropped") for c in counters]
-    rows = rows.withColumn("now", F.struct(F.count("*").over(so_far).alias("place"), "_micros", *counters, *dropped))
-    rows = rows.withColumn("following", F.lead("now").over(in_order))
-    rows = rows.withColumn("oldest", F.coalesce(F.last("following").over(too_old), F.first("now").over(so_far)))
-    return rows.where("_own").selectExpr(
-        *by,
-        "sampled_at",
-        "now.place - oldest.place + 1 AS window_samples",
-        f"(now._micros - oldest._micros) / {MICROS_PER_SECOND} AS window_seconds",
-        *[f"now.{c}_dropped - oldest.{c}_dropped - oldest.{c} + now.{c} AS {c}_increase" for c in counters],
-    )
+    rows = rows.withColumns({f"{name}_next": F.lead(name).over(in_order) for name in counters})
+    steps = {name: F.expr(f"IF({name}_next < {name}, {name}_next, {name}_next - {name})") for name in counters}
+    span = F.coalesce(F.col("_micros") - F.min("_micros").over(earlier), F.lit(0))
+    measures = {
+        "window_samples": F.count("*").over(earlier) + 1,
+        "window_seconds": span / MICROS_PER_SECOND,
+        **{f"{name}_increase": F.coalesce(F.sum(step).over(earlier), F.lit(0.0)) for name, step in steps.items()},
+    }
+    return rows.withColumns(measures).where("_own").select(*by, "sampled_at", *measures)
 
 
 def bucket_rates(samples: DataFrame, seconds: int = RATE_SECONDS) -> DataFrame:

@@ -2,10 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.drift import PSI_BINS
 from tillwatch.functions.numbers import literal
 from tillwatch.functions.times import utc_now
 from tillwatch.operators.cleaning import time_order
-from tillwatch.operators.drift import REPORT_SCHEMA, Report, Side, flatten_reports, full_report, prepare_side
+from tillwatch.operators.drift import (
+    MIN_MEAN_P_VALUE,
+    REPORT_SCHEMA,
+    DriftRules,
+    Report,
+    Side,
+    flatten_reports,
+    full_report,
+    prepare_side,
+    report_gauges,
+)
 from tillwatch.operators.scoring import ModelBundle
 from tillwatch.plans.labeling import settle_labels
 from tillwatch.session import run_together
@@ -58,10 +69,12 @@ def report_drift(
     report_dir: str,
     shared_stats: bool = False,
     use_labels: bool = False,
+    psi_bins: int = PSI_BINS,
+    drift_threshold: float = MIN_MEAN_P_VALUE,
 ) -> Report:
     """Run one full drift check and add its report to the folder as nested JSON."""
     sides = both_sides(spark, reference_path, staging_path, load_bundle(spark, bundle_path), shared_stats, use_labels)
-    report = full_report(*sides, utc_now(), use_labels)
+    report = full_report(*sides, utc_now(), use_labels, DriftRules(psi_bins, drift_threshold))
     Journal(spark, report_dir).append(report)
     return report
 
@@ -81,13 +94,7 @@ def export_gauges(
 ) -> Report:
     """Run one drift check and publish its outcome as gauges. The report is kept only if it raises an alert."""
     report = full_report(*both_sides(spark, reference_path, staging_path, load_bundle(spark, bundle_path)), utc_now())
-    gauges = {
-        "data_drift_score": report.get("data_drift", {}).get("drift_score"),
-        "concept_drift_score": report.get("concept_drift", {}).get("ks_statistic"),
-        "drift_alert_triggered": float(report["alert_triggered"]),
-        "training_data_count": float(report["reference_rows"]),
-    }
-    cells = ", ".join(f"'{metric}', {literal(value)}" for metric, value in gauges.items())
+    cells = ", ".join(f"'{metric}', {literal(value)}" for metric, value in report_gauges(report).items())
     drift_gauge_table(spark, gauge_dir).upsert(spark.sql(f"SELECT explode(map({cells})) AS (metric, metric_value)"))
     if report["alert_triggered"]:
         Journal(spark, report_dir).append(report)

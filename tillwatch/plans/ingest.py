@@ -6,14 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import DEFAULT_SEED
-from tillwatch.functions.times import timestamp_literal, utc_now
+from tillwatch.functions.numbers import DEFAULT_SEED, literal
+from tillwatch.functions.times import time_name, timestamp_literal, utc_now
 from tillwatch.operators.cleaning import clean_rows, null_non_finite
 from tillwatch.operators.messages import encode_messages
+from tillwatch.operators.ordering import with_rank
 from tillwatch.operators.sampling import sample_fraction, time_split
 from tillwatch.schemas import COMPONENTS, PAYLOAD
 from tillwatch.session import materialize, run_together
 from tillwatch.sources.csv_export import read_csv_export
+from tillwatch.sources.files import reserve_ids
 from tillwatch.sources.staging import read_staging
 from tillwatch.sources.tables import read_export
 from tillwatch.sources.topics import send_messages
@@ -33,7 +35,13 @@ def ingest_csv(spark: SparkSession, csv_path: str, cleaned_path: str, number_row
 
     The files are parsed once, and completely, before the earlier table is touched.
     """
-    return write_cleaned(materialize(read_csv_export(spark, csv_path, number_rows)), cleaned_path)
+    return write_cleaned(read_csv_export(spark, csv_path, number_rows), cleaned_path)
+
+
+def import_csv(spark: SparkSession, csv_path: str, export_path: str, number_rows: bool = False) -> DataFrame:
+    """Load the CSV export as the uncleaned table, with all its rows, that labeling, sampling and splitting read."""
+    read_csv_export(spark, csv_path, number_rows).write.mode("overwrite").parquet(export_path)
+    return read_export(spark, export_path)
 
 
 def split_history(
@@ -64,9 +72,16 @@ def sample_staging_batch(
     seed: int = DEFAULT_SEED,
     batch_name: str = "staging_batch_v1",
 ) -> None:
-    """Write a repeatable sample of the export, without labels, as a staging batch. Rows keep their ids."""
+    """Write a repeatable sample of the export, without labels, as a staging batch.
+
+    Rows keep their row_id, and in its order get staging ids that no other batch of the folder has.
+    """
     drawn = null_non_finite(sample_fraction(read_export(spark, export_path), "row_id", fraction, seed))
-    batch = drawn.selectExpr("row_id AS staging_id", f"{timestamp_literal(utc_now())} AS staged_at", *PAYLOAD)
+    rows = drawn.count()
+    after = reserve_ids(spark, staging_dir, "staging_id", rows, time_name())
+    batch = with_rank(drawn, ["row_id"], "_place", rows=rows).selectExpr(
+        f"{literal(after)} + _place AS staging_id", "row_id", f"{timestamp_literal(utc_now())} AS staged_at", *PAYLOAD
+    )
     batch.write.mode("overwrite").parquet(f"{staging_dir}/{batch_name}.parquet")
 
 

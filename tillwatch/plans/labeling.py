@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import time_name
+from tillwatch.operators.frames import stack
 from tillwatch.operators.labels import as_version_rows, label_lookup, label_staged, labeling_outcomes
+from tillwatch.operators.ordering import with_rank
+from tillwatch.schemas import LABELED_BATCHES
 from tillwatch.session import materialize
+from tillwatch.sources.files import read_folder
 from tillwatch.sources.staging import read_staging
 from tillwatch.sources.tables import read_export
 from tillwatch.sources.versions import VersionStore
 
 log = logging.getLogger(__name__)
 
+_LAST_TAKEN = "last_staging_id"
+
 
 @dataclass(frozen=True)
 class LabelingResult:
@@ -57,6 +63,29 @@ def label_batches(
     return LabelingResult(version, None, outcomes)
 
 
+def newly_labeled(store: VersionStore, labeled_dir: str) -> DataFrame:
+    """The rows that a streaming job has labeled since those that the current version holds."""
+    rows = read_folder(store.spark, labeled_dir, LABELED_BATCHES)
+    taken = store.metadata(store.current_version).get(_LAST_TAKEN)
+    return rows if taken is None else rows.where(F.col("labeled_id") > taken)
+
+
+def extend_current_version(spark: SparkSession, labeled_dir: str, store_dir: str) -> str:
+    """Save the current version together with the newly labeled rows as the next one, and return the current name.
+
+    Rows must reach the labeled folder in the order of their staging ids. Without new rows nothing is saved.
+    """
+    store = VersionStore(spark, store_dir)
+    current, new = store.load(), newly_labeled(store, labeled_dir)
+    rows, last = new.agg(F.count("*"), F.max("labeled_id")).first()
+    if not rows:
+        return store.current_version
+    after = current.agg(F.max("labeled_id")).first()[0] or 0
+    numbered = with_rank(new, ["labeled_id"], "_place", rows=rows).withColumn("labeled_id", F.col("_place") + after)
+    notes = {"origin": labeled_dir, "extends": store.current_version, _LAST_TAKEN: last}
+    return store.save(stack([current, numbered.drop("_place")]), notes=notes)
+
+
 def settle_labels(spark: SparkSession, staging_path: str, export_path: str, batch_name: str | None = None) -> DataFrame:
     """The rows of one staged batch, or of all, with their labels settled. Those without one are still among them."""
     staged = read_staging(spark, staging_path)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.classification import class_counts
 from tillwatch.functions.times import time_name, utc_now
-from tillwatch.operators.labels import label_live, label_lookup
+from tillwatch.operators.labels import label_lookup
 from tillwatch.operators.mixing import REFERENCE_RATIO, check_reference_ratio, mix_training_set
 from tillwatch.operators.sampling import exact_share
-from tillwatch.sources.files import Document, write_json
+from tillwatch.schemas import COMPONENTS
+from tillwatch.sources.files import Document, absent_columns, write_json
 from tillwatch.sources.live import read_live
 from tillwatch.sources.tables import read_export
 from tillwatch.sources.versions import VersionStore
@@ -37,8 +38,8 @@ def prepare_training_set(
     check_reference_ratio(reference_ratio)
     store = VersionStore(spark, store_dir)
     version = store.current_version if version is None else version
-    live = label_live(read_live(spark, live_path), label_lookup(read_export(spark, export_path))).drop("matched")
-    mixed = mix_training_set(store.load(version), live, reference_ratio)
+    live = read_live(spark, live_path).drop(*absent_columns(spark, live_path, COMPONENTS))
+    mixed = mix_training_set(store.load(version), live, label_lookup(read_export(spark, export_path)), reference_ratio)
 
     name = time_name()
     path = f"{output_dir}/mixed_train_{name}.parquet"

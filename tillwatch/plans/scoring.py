@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import time_name
 from tillwatch.operators.cleaning import null_non_finite
-from tillwatch.operators.features import with_amount_features, with_time_gaps
+from tillwatch.operators.features import source_columns, with_amount_features, with_time_gaps
 from tillwatch.operators.scoring import with_prediction
 from tillwatch.schemas import PAYLOAD
 from tillwatch.session import materialize
+from tillwatch.sources.files import require_stored
 from tillwatch.sources.live import append_live
-from tillwatch.sources.models import load_bundle
+from tillwatch.sources.models import load_serving_bundle
 from tillwatch.sources.staging import read_staging
 
 
 def score_staging(spark: SparkSession, staging_path: str, bundle_path: str, live_dir: str) -> DataFrame:
-    """Score all staged rows with the deployed model, add them to the live table and return the responses."""
-    bundle, staged = load_bundle(spark, bundle_path), read_staging(spark, staging_path)
+    """Score all staged rows with the serving model, add them to the live table and return the responses."""
+    bundle, staged = load_serving_bundle(spark, bundle_path), read_staging(spark, staging_path)
+    require_stored(spark, staging_path, source_columns(bundle.features))
     rows = staged.count()
     timed = with_time_gaps(staged, ["staging_id"], rows=rows, rank="serving_no")
     scored = with_prediction(with_amount_features(timed, bundle.reference_stats), bundle)

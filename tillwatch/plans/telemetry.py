@@ -4,16 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.alerts import STANDARD_RULES, AlertRule, alert_states, firing_periods
+from tillwatch.operators.alerts import STANDARD_RULES, AlertRule, alert_states, alerts_sent, firing_periods
 from tillwatch.operators.predictions import (
     LATENCY_BOUNDS,
     PROBABILITY_BOUNDS,
     RECENT_PREDICTIONS,
+    RUNNING_SERIES,
+    SCRAPE_SECONDS,
     exported_metrics,
     quality_gauges,
+    running_metrics,
 )
-from tillwatch.operators.routing import REPEAT_SECONDS, notifications
+from tillwatch.operators.routing import REPEAT_SECONDS, notifications, with_notified_at
+from tillwatch.operators.series import as_samples
 from tillwatch.schemas import ALERT_EVENTS, METRIC_SAMPLES, PREDICTION_LOG
+from tillwatch.session import run_together, stored
 from tillwatch.sources.files import read_json
 from tillwatch.sources.keyed_table import KeyedTable
 
@@ -39,6 +44,22 @@ def export_quality_gauges(
     return table.read()
 
 
+def backfill_metric_samples(
+    spark: SparkSession,
+    log_path: str,
+    samples_path: str,
+    scrape_seconds: int = SCRAPE_SECONDS,
+    size: int = RECENT_PREDICTIONS,
+) -> DataFrame:
+    """Write each service's running counters and sliding quality gauges as samples that rules and dashboards read.
+
+    Returns the same readings with one row per service and time.
+    """
+    readings = stored(running_metrics(spark.read.schema(PREDICTION_LOG).parquet(log_path), scrape_seconds, size))
+    _replace_table(as_samples(readings, RUNNING_SERIES), samples_path)
+    return readings
+
+
 def load_rules(spark: SparkSession, path: str) -> list[AlertRule]:
     """Read a JSON list of objects that have the fields of AlertRule."""
     return [AlertRule(**fields) for fields in read_json(spark, path)]
@@ -48,9 +69,28 @@ def write_alert_history(
     spark: SparkSession, samples_path: str, history_path: str, rules_path: str | None = None
 ) -> DataFrame:
     """Evaluate alert rules, by default the standard five, and write every period in which one fired."""
-    rules = load_rules(spark, rules_path) if rules_path else STANDARD_RULES
-    samples = spark.read.schema(METRIC_SAMPLES).parquet(samples_path)
-    return _replace_table(firing_periods(alert_states(samples, rules)), history_path)
+    return _replace_table(firing_periods(_alert_states(spark, samples_path, rules_path)), history_path)
+
+
+def raise_alerts(
+    spark: SparkSession,
+    samples_path: str,
+    history_path: str,
+    outbox_path: str,
+    rules_path: str | None = None,
+    repeat_seconds: int = REPEAT_SECONDS,
+) -> DataFrame:
+    """Evaluate alert rules once, and write both their history and the notifications that they call for.
+
+    Nothing is sent. Returns the history, with the time of the notification that covers each period's first alert.
+    """
+    states = stored(_alert_states(spark, samples_path, rules_path).where("alert_state = 'firing' OR was_firing"))
+    history, outbox = run_together(
+        spark,
+        lambda: _replace_table(firing_periods(states), history_path),
+        lambda: _replace_table(notifications(alerts_sent(states), repeat_seconds), outbox_path),
+    )
+    return with_notified_at(history, outbox)
 
 
 def write_outbox(
@@ -61,6 +101,11 @@ def write_outbox(
     return _replace_table(notifications(alerts, repeat_seconds), outbox_path)
 
 
+def _alert_states(spark: SparkSession, samples_path: str, rules_path: str | None) -> DataFrame:
+    rules = load_rules(spark, rules_path) if rules_path else STANDARD_RULES
+    return alert_states(spark.read.schema(METRIC_SAMPLES).parquet(samples_path), rules)
+
+
 def _replace_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,14 +6,15 @@ on the validation rows, and the test rows are only measured.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import NEUTRAL_THRESHOLD, class_counts, flagged
 from tillwatch.functions.times import utc_now
-from tillwatch.operators.boosting import BoostingParams, export_trees, fit_trees
+from tillwatch.operators.boosting import BoostingParams, export_trees, fit_partitions, fit_trees
 from tillwatch.operators.cleaning import time_order
 from tillwatch.operators.evaluation import classification_report, precision_recall_curve, summarize_curve
 from tillwatch.operators.features import (
@@ -27,13 +28,13 @@ from tillwatch.operators.frames import stack
 from tillwatch.operators.mixing import REFERENCE_RATIO
 from tillwatch.operators.oversampling import as_training_rows, find_minority, synthesize
 from tillwatch.operators.runs import INITIAL_TRAINING, RETRAINING
-from tillwatch.operators.sampling import stratified_split
+from tillwatch.operators.sampling import HELD_OUT_SHARE, stratified_split
 from tillwatch.operators.scoring import ModelBundle, with_probability
 from tillwatch.plans.ingest import write_cleaned
 from tillwatch.plans.mixing import prepare_training_set
-from tillwatch.schemas import FEATURES
+from tillwatch.schemas import EXPORT_COLUMNS, FEATURES
 from tillwatch.session import materialize
-from tillwatch.sources.files import write_json
+from tillwatch.sources.files import require_stored, write_json
 from tillwatch.sources.models import CANDIDATE, DEPLOYED, ModelRegistry
 from tillwatch.sources.tables import read_export
 from tillwatch.sources.versions import VersionStore
@@ -60,16 +61,21 @@ class TrainingResult:
 
 
 def train_model(
-    spark: SparkSession, export_path: str, cleaned_path: str, model_dir: str, params: BoostingParams = STANDARD_BOOSTING
+    spark: SparkSession,
+    export_path: str,
+    cleaned_path: str,
+    model_dir: str,
+    params: BoostingParams = STANDARD_BOOSTING,
+    test_share: float = HELD_OUT_SHARE,
+    validation_share: float = HELD_OUT_SHARE,
 ) -> TrainingResult:
     """Clean the export, train on it with frauds weighted up, and save the model as the deployed one."""
     if cleaned_path.rstrip("/") == export_path.rstrip("/"):
         raise ValueError("The cleaned table would replace the export that it is made from")
+    require_stored(spark, export_path, EXPORT_COLUMNS)
     cleaned = write_cleaned(read_export(spark, export_path), cleaned_path)
-    registry = ModelRegistry(spark, model_dir)
-    result = _train(cleaned, ["row_id"], registry, INITIAL_TRAINING, cleaned_path, params, oversample=False)
-    registry.save(result.bundle, DEPLOYED)
-    return result
+    run = _Run(INITIAL_TRAINING, cleaned_path, params, test_share, validation_share)
+    return run.train(cleaned, ["row_id"], ModelRegistry(spark, model_dir), DEPLOYED)
 
 
 def retrain_model(
@@ -78,11 +84,14 @@ def retrain_model(
     model_dir: str,
     version: str | None = None,
     params: BoostingParams = STANDARD_BOOSTING,
+    test_share: float = HELD_OUT_SHARE,
+    validation_share: float = HELD_OUT_SHARE,
 ) -> TrainingResult:
     """Train on a stored version (by default the current one) with synthetic minority rows, and save a candidate."""
     store = VersionStore(spark, store_dir)
     version = store.current_version if version is None else version
-    return _retrain(store.load(version), ["labeled_id"], ModelRegistry(spark, model_dir), version, params)
+    run = _Run(RETRAINING, version, params, test_share, validation_share)
+    return run.train(store.load(version), ["labeled_id"], ModelRegistry(spark, model_dir), CANDIDATE)
 
 
 def refresh_model(
@@ -94,60 +103,69 @@ def refresh_model(
     model_dir: str,
     reference_ratio: float = REFERENCE_RATIO,
     params: BoostingParams = STANDARD_BOOSTING,
+    test_share: float = HELD_OUT_SHARE,
+    validation_share: float = HELD_OUT_SHARE,
 ) -> TrainingResult:
     """Mix the current version with newly labeled live rows, retrain on the written mix, and save a candidate."""
     mixed = prepare_training_set(spark, store_dir, live_path, export_path, mixed_dir, reference_ratio=reference_ratio)
-    return _retrain(
-        mixed.rows, ["mixed_id", "origin", "source_id"], ModelRegistry(spark, model_dir), mixed.name, params
-    )
+    run = _Run(RETRAINING, mixed.name, params, test_share, validation_share)
+    return run.train(mixed.rows, ["mixed_id", "origin", "source_id"], ModelRegistry(spark, model_dir), CANDIDATE)
 
 
-def _retrain(
-    rows: DataFrame, ids: Sequence[str], registry: ModelRegistry, version: str, params: BoostingParams
-) -> TrainingResult:
-    result = _train(rows, ids, registry, RETRAINING, version, params, oversample=True)
-    registry.save(result.bundle, CANDIDATE)
-    return result
-
-
-def _train(
-    rows: DataFrame,
-    ids: Sequence[str],
-    registry: ModelRegistry,
-    experiment: str,
-    version: str,
-    params: BoostingParams,
-    oversample: bool,
-) -> TrainingResult:
-    """One recorded run. The first of ``ids`` is a unique bigint; the others are only carried along."""
-    started_at, spark = utc_now(), rows.sparkSession
-    featured, stats = _split_with_features(rows, ids, params.seed)
-    sizes = featured.selectExpr(*[f"count_if(split_name = '{name}') AS {name}_size" for name in SPLITS]).first()
-    if sizes.train_size == 0:
-        raise TrainingError(f"There are no labeled rows to train on in {version}")
-
-    train = featured.where("split_name = 'train'").selectExpr(f"{ids[0]} AS row_key", "is_fraud", *FEATURES)
-    train, synthetic_rows = _oversampled(train, params.seed) if oversample else (train, 0)
-    fraud_weight = 1.0 if oversample else _fraud_weight(train)
-    model = fit_trees(train, FEATURES, sizes.train_size + synthetic_rows, fraud_weight, params)
-    notes = {"version": version, "trained_at": utc_now().isoformat(), "oversampled": str(oversample).lower()}
-    untuned = ModelBundle(export_trees(spark, model, FEATURES), NEUTRAL_THRESHOLD, FEATURES, stats, notes=notes)
-    bundle, scored, class_report = _tune_and_test(untuned, featured, ids)
-
-    facts = {"fraud_weight": fraud_weight, "synthetic_rows": synthetic_rows, **sizes.asDict()}
-    facts["duration_seconds"] = (utc_now() - started_at).total_seconds()
-    run_id = registry.record_run(bundle, experiment, started_at, asdict(params) | notes | facts)
-    write_json(spark, f"{registry.root}/reports/{run_id}.json", [line.asDict() for line in class_report])
-    log.info("Run %s on %s: threshold %.4f, %s", run_id, version, bundle.threshold, bundle.metrics)
-    return TrainingResult(run_id, bundle, scored, class_report, synthetic_rows)
-
-
-def _split_with_features(rows: DataFrame, ids: Sequence[str], seed: int) -> tuple[DataFrame, AmountStats]:
-    """Time gaps span all splits, as they do in real traffic. A mixed set brings its own."""
-    split = stratified_split(rows, ids[0], seed=seed)
-    stats = summarize_amounts(split.where("split_name = 'train'")).stats
-    timed = split if "time_diff" in split.columns else with_time_gaps(split, time_order(ids[0]))
-    return materialize(model_inputs(with_amount_features(timed, stats), *ids, "is_fraud", "split_name")), stats
+@dataclass(frozen=True)
+class _Run:
+    """The settings of one run. ``validation_share`` is a share of what the test rows leave."""
+
+    experiment: str
+    version: str
+    params: BoostingParams
+    test_share: float
+    validation_share: float
+    started_at: datetime = field(default_factory=utc_now)
+
+    def train(self, rows: DataFrame, ids: Sequence[str], registry: ModelRegistry, slot: str) -> TrainingResult:
+        """Record the run whether or not it succeeds. The first of ``ids`` is a unique bigint; others are carried along."""
+        try:
+            result = self._fit(rows, ids, registry)
+        except Exception as error:
+            registry.record_failure(error, self.experiment, self.started_at, self._settings())
+            raise
+        registry.save(result.bundle, slot)
+        return result
+
+    def _settings(self) -> dict[str, object]:
+        shares = {"test_share": self.test_share, "validation_share": self.validation_share}
+        return asdict(self.params) | shares | {"version": self.version}
+
+    def _fit(self, rows: DataFrame, ids: Sequence[str], registry: ModelRegistry) -> TrainingResult:
+        spark, oversample = rows.sparkSession, self.experiment == RETRAINING
+        featured, stats = self._split_with_features(rows, ids)
+        sizes = featured.selectExpr(*[f"count_if(split_name = '{name}') AS {name}_size" for name in SPLITS]).first()
+        if sizes.train_size == 0:
+            raise TrainingError(f"There are no labeled rows to train on in {self.version}")
+
+        train = featured.where("split_name = 'train'").selectExpr(f"{ids[0]} AS row_key", "is_fraud", *FEATURES)
+        train, synthetic_rows = _oversampled(train, self.params.seed) if oversample else (train, 0)
+        fraud_weight, fitted_rows = 1.0 if oversample else _fraud_weight(train), sizes.train_size + synthetic_rows
+        model = fit_trees(train, FEATURES, fitted_rows, fraud_weight, self.params)
+        notes = {"version": self.version, "trained_at": utc_now().isoformat(), "oversampled": str(oversample).lower()}
+        untuned = ModelBundle(export_trees(spark, model, FEATURES), NEUTRAL_THRESHOLD, FEATURES, stats, notes=notes)
+        bundle, scored, class_report = _tune_and_test(untuned, featured, ids)
+
+        facts = {"fraud_weight": fraud_weight, "synthetic_rows": synthetic_rows, **sizes.asDict()}
+        facts["partitions"] = fit_partitions(fitted_rows)
+        facts["duration_seconds"] = (utc_now() - self.started_at).total_seconds()
+        run_id = registry.record_run(bundle, self.experiment, self.started_at, self._settings() | notes | facts)
+        write_json(spark, f"{registry.root}/reports/{run_id}.json", [line.asDict() for line in class_report])
+        log.info("Run %s on %s: threshold %.4f, %s", run_id, self.version, bundle.threshold, bundle.metrics)
+        return TrainingResult(run_id, bundle, scored, class_report, synthetic_rows)
+
+    def _split_with_features(self, rows: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, AmountStats]:
+        """Time gaps span all splits, as they do in real traffic. A mixed set brings its own."""
+        split = stratified_split(rows, ids[0], self.test_share, self.validation_share, self.params.seed)
+        stats = summarize_amounts(split.where("split_name = 'train'")).stats
+        timed = split if "time_diff" in split.columns else with_time_gaps(split, time_order(ids[0]))
+        return materialize(model_inputs(with_amount_features(timed, stats), *ids, "is_fraud", "split_name")), stats
 
 
 def _fraud_weight(train: DataFrame) -> float:

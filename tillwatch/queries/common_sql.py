@@ -40,10 +40,13 @@ def looked_up(rows: str) -> str:
 SETTLED = f"""(SELECT * REPLACE (IF(own, is_fraud, export_label) AS is_fraud), IF(own, 'own', 'lookup') AS label_source
     FROM (SELECT *, bool_and(is_fraud IS NOT NULL) OVER (PARTITION BY batch_name) AS own FROM {looked_up(STAGED)}))"""
 
-REQUEST_OUTCOMES = """(WITH RECURSIVE requests AS (
+
+def request_outcomes(made: str = "true") -> str:
+    """The outcome of each request that meets the condition, and as step 0 the empty store."""
+    return f"""(WITH RECURSIVE requests AS (
         SELECT *, row_number() OVER (ORDER BY request_id) AS step,
-            IF(regexp_full_match(data_version, 'v[0-9]{4,9}'), try_cast(data_version[2:] AS bigint), NULL) AS number
-        FROM version_requests
+            IF(regexp_full_match(data_version, 'v[0-9]{{4,9}}'), try_cast(data_version[2:] AS bigint), NULL) AS number
+        FROM version_requests WHERE {made}
     ), walk(step, request_id, request_kind, target_version, pointer) AS (
         SELECT 0::bigint, NULL::bigint, NULL::varchar, NULL::varchar, 0::bigint
         UNION ALL
@@ -56,6 +59,9 @@ REQUEST_OUTCOMES = """(WITH RECURSIVE requests AS (
                 WHEN r.request_kind = 'rollback' AND number <= pointer THEN number ELSE pointer END
         FROM walk JOIN requests r ON r.step = walk.step + 1
     ) SELECT *, printf('v%04d', pointer) AS current_version FROM walk)"""
+
+
+REQUEST_OUTCOMES = request_outcomes()
 POINTER = f"(SELECT arg_max(pointer, step) FROM {REQUEST_OUTCOMES})"
 CURRENT_VERSION = f"printf('v%04d', {POINTER})"
 CURRENT_ROWS = f"(SELECT * FROM {LABELED} WHERE data_version = {CURRENT_VERSION})"
@@ -90,21 +96,36 @@ STAGED_FEATURES = featured(STAGED, "staging_id")
 PINNED_FEATURES = featured(PINNED, "labeled_id")
 
 
-def scored(rows: str, row_id: str, bundle: str = "deployed") -> str:
-    """The rows with fraud_probability, threshold, prediction and message, from walking every tree."""
+def scored_by(rows: str, row_id: str, models: str, model: str) -> str:
+    """The rows with fraud_probability, from walking every tree of the row of ``models`` that ``model`` names."""
     return f"""(WITH RECURSIVE inputs AS MATERIALIZED {rows},
-        nodes AS (SELECT unnest(nodes, recursive := true) FROM model_bundles WHERE bundle = '{bundle}'),
+        nodes AS MATERIALIZED (SELECT model_name, unnest(nodes, recursive := true) FROM {models}),
         cells AS MATERIALIZED {long_form("inputs", FEATURES, f"{row_id} AS id,")},
-        walk(id, tree, node) AS (
-            SELECT {row_id}, tree, node FROM inputs, nodes WHERE node = 0
+        walk(id, model_name, tree, node) AS (
+            SELECT {row_id}, model_name, tree, node FROM inputs JOIN nodes ON model_name = {model} WHERE node = 0
             UNION ALL
-            SELECT w.id, w.tree, CASE WHEN x IS NULL THEN if_missing WHEN x < cut THEN if_less ELSE if_not_less END
-            FROM walk w JOIN nodes n USING (tree, node) LEFT JOIN cells c ON c.id = w.id AND c.column_name = n.feature
+            SELECT w.id, w.model_name, w.tree,
+                CASE WHEN x IS NULL THEN if_missing WHEN x < cut THEN if_less ELSE if_not_less END
+            FROM walk w JOIN nodes n USING (model_name, tree, node)
+            LEFT JOIN cells c ON c.id = w.id AND c.column_name = n.feature
             WHERE n.feature IS NOT NULL),
-        sums AS (SELECT id, 1 / (1 + exp(-sum(leaf))) AS p FROM walk JOIN nodes USING (tree, node) GROUP BY id)
-        SELECT inputs.*, p AS fraud_probability, threshold, (p >= threshold)::int AS prediction,
-            IF(p >= threshold, 'Fraud detected', 'Normal transaction') AS message
-        FROM inputs JOIN sums ON id = {row_id}, (SELECT threshold FROM model_bundles WHERE bundle = '{bundle}'))"""
+        sums AS (SELECT id, 1 / (1 + exp(-sum(leaf))) AS p
+            FROM walk JOIN nodes USING (model_name, tree, node) GROUP BY id)
+        SELECT inputs.*, p AS fraud_probability FROM inputs JOIN sums ON id = {row_id})"""
+
+
+def scored(rows: str, row_id: str, bundle: str = "deployed") -> str:
+    """The rows with fraud_probability, threshold, prediction and message under one stored bundle."""
+    stored = f"(SELECT bundle AS model_name, * FROM model_bundles WHERE bundle = '{bundle}')"
+    return f"""(SELECT *, (fraud_probability >= threshold)::int AS prediction,
+            IF(fraud_probability >= threshold, 'Fraud detected', 'Normal transaction') AS message
+        FROM {scored_by(rows, row_id, stored, f"'{bundle}'")}, (SELECT threshold FROM {stored}))"""
+
+
+# Every model that loads, by its run's id. The local bundle has the empty name.
+LOADABLE_MODELS = """(SELECT run_id AS model_name, reference_stats, nodes
+        FROM model_runs JOIN run_artifacts USING (artifact_uri) WHERE len(nodes) > 0
+    UNION ALL SELECT '', reference_stats, nodes FROM model_bundles WHERE bundle = 'deployed')"""
 
 
 def long_form(rows: str, columns: Sequence[str], keep: str = "") -> str:

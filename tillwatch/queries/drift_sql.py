@@ -1,5 +1,6 @@
 """DuckDB statements for the queries of ``drift``."""
 
+from tillwatch.functions.classification import SCORES
 from tillwatch.queries.common_sql import (
     AMOUNT_STATS,
     HISTORY,
@@ -105,12 +106,13 @@ JOIN {verdicts(PINNED_FEATURES, "daily", "check_day")} ON grp = check_day
 
 DRIFT_REPORT = full_report(HISTORY_FEATURES, "row_id")
 
+_CONCEPT_DRIFT = "IF(labeled_rows > 0, quality.concept_drift, report.concept_drift)"
 DRIFT_REPORT_LABELED = f"""
 SELECT status, reference_rows, current_rows, drift_score, max_psi, max_psi_column, data_drift, ks_statistic, ks_pvalue,
-    precision_score, recall_score, f1_score, quality.concept_drift IS true AS concept_drift,
-    mean_p, std_p, min_p, max_p, q25, q50, q75, fraud_ratio,
-    data_drift OR quality.concept_drift IS true AS alert_triggered
-FROM ({DRIFT_REPORT}) LEFT JOIN ({CONCEPT_DRIFT_LABELED}) quality ON status = 'ok'
+    labeled_rows, {", ".join(f"IF(labeled_rows > 0, {score}, NULL) AS {score}" for score in SCORES)},
+    {_CONCEPT_DRIFT} AS concept_drift, mean_p, std_p, min_p, max_p, q25, q50, q75, fraud_ratio,
+    data_drift OR {_CONCEPT_DRIFT} AS alert_triggered
+FROM ({DRIFT_REPORT}) report LEFT JOIN ({CONCEPT_DRIFT_LABELED}) quality ON status = 'ok'
 """
 
 EXPORT_DRIFT_GAUGES = f"""

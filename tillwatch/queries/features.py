@@ -15,9 +15,10 @@ from tillwatch.operators.features import (
     with_time_gaps,
 )
 from tillwatch.operators.rolling import scorable_amounts, with_adaptive_features, with_rolling_stats
-from tillwatch.schemas import AMOUNT_FEATURES, PAYLOAD, TIME_FEATURES
+from tillwatch.schemas import AMOUNT_FEATURES, EXPORT_COLUMNS, PAYLOAD, TIME_FEATURES
 from tillwatch.session import run_together
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.files import require_stored
+from tillwatch.sources.tables import read_table, table_path
 
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def amount_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 34 model features of every clean transaction."""
+    """The 34 model features of every clean transaction. Input columns that the export lacks are reported by name."""
+    require_stored(spark, table_path(data_dir, "raw_transactions"), EXPORT_COLUMNS)
     return model_inputs(with_features(clean_history(spark, data_dir), time_order("row_id")), "row_id", "is_fraud")
 
 

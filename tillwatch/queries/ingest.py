@@ -7,8 +7,9 @@ from tillwatch.operators.cleaning import null_non_finite
 from tillwatch.operators.frames import stack
 from tillwatch.operators.messages import decode_messages, distinct_messages, result_lines
 from tillwatch.operators.scoring import score_messages
+from tillwatch.plans.backtest import backtest
 from tillwatch.plans.ingest import ingest_csv, publish_events, sample_staging_batch, split_history
-from tillwatch.schemas import MESSAGE_ID, PAYLOAD, TRANSACTION_EVENTS
+from tillwatch.schemas import MESSAGE_ID, PAYLOAD_FIELDS, TRANSACTION_EVENTS
 from tillwatch.session import work_folder
 from tillwatch.sources.csv_export import write_csv_export
 from tillwatch.sources.files import read_folder
@@ -24,6 +25,13 @@ def ingest_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_csv(spark, f"{work}/csv", f"{work}/cleaned")
 
 
+def backtest_from_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the deployed model fares on each row when the last fifth of the CSV export is replayed through production."""
+    work = work_folder(spark, "backtest")
+    write_csv_export(read_table(spark, data_dir, "raw_transactions"), f"{work}/csv")
+    return backtest(spark, f"{work}/csv", table_path(data_dir, "model_bundles"), work)
+
+
 def split_history_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export cut in time order into 80% labeled history and 20% unlabeled rows for replay."""
     work = work_folder(spark, "split")
@@ -39,7 +47,7 @@ def sample_unlabeled_staging_batch(spark: SparkSession, data_dir: str) -> DataFr
     """A repeatable fifth of the export, written without labels as a staging batch."""
     staging = work_folder(spark, "staging")
     sample_staging_batch(spark, table_path(data_dir, "raw_transactions"), staging)
-    return read_staging(spark, staging).selectExpr("staging_id AS row_id", *PAYLOAD)
+    return read_folder(spark, staging, f"row_id bigint, {PAYLOAD_FIELDS}")
 
 
 def publish_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,18 @@
 """DuckDB statements for the queries of ``ingest``."""
 
-from tillwatch.queries.common_sql import ANSWERED_MESSAGES, EXPORT, HISTORY, MESSAGES, STAGED
-from tillwatch.schemas import COMPONENTS
+from tillwatch.queries.common_sql import (
+    AMOUNT_FEATURES,
+    ANSWERED_MESSAGES,
+    EXPORT,
+    HISTORY,
+    MESSAGES,
+    NO_GAPS,
+    STAGED,
+    looked_up,
+    scored,
+    stats_of_bundle,
+)
+from tillwatch.schemas import COMPONENTS, PAYLOAD
 
 INGEST_CLEAN_TRANSACTIONS = f"SELECT row_id, time_s, amount, is_fraud, {', '.join(COMPONENTS)} FROM {HISTORY}"
 
@@ -11,6 +22,19 @@ SELECT row_id, row_rank, IF(row_rank <= n * 4 // 5, 'train', 'stream') AS side,
 FROM (SELECT *, row_number() OVER (ORDER BY time_s NULLS LAST, row_id) AS row_rank, count(*) OVER () AS n FROM {EXPORT})
 """
 
+_REPLAYED = f"""(SELECT *, CASE WHEN {" OR ".join(f"{name} IS NULL" for name in PAYLOAD)} THEN 'bad_field'
+        WHEN amount < 0 THEN 'negative_amount' ELSE 'valid' END AS status
+    FROM {EXPORT} WHERE row_id IN (SELECT row_id FROM ({SPLIT_HISTORY_AND_STREAM}) WHERE side = 'stream'))"""
+_ACCEPTED = f"""(SELECT *, {AMOUNT_FEATURES}, {NO_GAPS} FROM {_REPLAYED}, {stats_of_bundle("deployed")}
+    WHERE status = 'valid')"""
+BACKTEST_FROM_CSV_EXPORT = f"""
+SELECT row_id, status, fraud_probability, prediction, export_label AS is_fraud,
+    CASE WHEN status != 'valid' THEN 'rejected' WHEN coalesce(export_label, -1) NOT IN (0, 1) THEN 'unlabeled'
+        ELSE IF(prediction = export_label, 't', 'f') || IF(prediction = 1, 'p', 'n') END AS outcome
+FROM {looked_up(_REPLAYED)}
+LEFT JOIN (SELECT row_id, fraud_probability, prediction FROM {scored(_ACCEPTED, "row_id")}) USING (row_id)
+"""
+
 SCAN_STAGING_FOLDER = rf"""
 SELECT staging_id, batch_name, time_s, amount, is_fraud, source_meta.msg_partition, source_meta.msg_offset,
     make_timestamp(source_meta.sent_ms * 1000) AS sent_at,

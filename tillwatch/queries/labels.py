@@ -8,7 +8,7 @@ from tillwatch.operators.labels import label_coverage, label_live, label_lookup,
 from tillwatch.operators.mixing import from_origin
 from tillwatch.plans.labeling import label_batches
 from tillwatch.plans.mixing import prepare_training_set
-from tillwatch.queries.versions import filled_store
+from tillwatch.queries.versions import current_store
 from tillwatch.schemas import AMOUNT_FEATURES, PAYLOAD, TIME_FEATURES
 from tillwatch.session import materialize, work_folder
 from tillwatch.sources.files import read_folder
@@ -65,5 +65,5 @@ def union_labeled_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_mixed_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written training set of the current version and sampled, newly labeled live rows, at 75 to 25."""
     live, export = table_path(data_dir, "live_predictions"), table_path(data_dir, "raw_transactions")
-    mixed = prepare_training_set(spark, filled_store(spark, data_dir).root, live, export, work_folder(spark, "mixed"))
+    mixed = prepare_training_set(spark, current_store(spark, data_dir).root, live, export, work_folder(spark, "mixed"))
     return mixed.rows.select("origin", "source_id", "time_s", "amount", "is_fraud", *AMOUNT_FEATURES, *TIME_FEATURES)

@@ -17,7 +17,7 @@ from tillwatch.plans.scoring import score_staging
 from tillwatch.plans.training import TrainingResult, refresh_model, retrain_model, train_model
 from tillwatch.queries.drift import check_inputs
 from tillwatch.queries.labels import with_settled_labels
-from tillwatch.queries.versions import filled_store
+from tillwatch.queries.versions import current_store
 from tillwatch.session import materialize, work_folder
 from tillwatch.sources.models import CANDIDATE, DEPLOYED, ModelRegistry, load_bundle
 from tillwatch.sources.tables import read_table, table_path
@@ -30,7 +30,7 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_with_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for a candidate that is trained on the current version, balanced with synthetic rows."""
-    result = retrain_model(spark, filled_store(spark, data_dir).root, work_folder(spark, "models"))
+    result = retrain_model(spark, current_store(spark, data_dir).root, work_folder(spark, "models"))
     return _with_test_results(result).selectExpr(
         "*",
         f"{literal(result.bundle.metrics['validation_F1'])} AS val_f1",
@@ -40,7 +40,7 @@ def retrain_with_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_on_mixed_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for a candidate that is trained on the current version mixed with newly labeled live rows."""
-    work, store = work_folder(spark, "refresh"), filled_store(spark, data_dir)
+    work, store = work_folder(spark, "refresh"), current_store(spark, data_dir)
     live, export = table_path(data_dir, "live_predictions"), table_path(data_dir, "raw_transactions")
     result = refresh_model(spark, store.root, live, export, f"{work}/mixed", f"{work}/models")
     return _with_test_results(result).drop("mixed_id")
@@ -69,7 +69,7 @@ def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_triggered_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions of two separate runs of the retraining monitor, one hour apart, on the same data."""
-    work, store, first_check = work_folder(spark, "monitor"), filled_store(spark, data_dir), utc_now()
+    work, store, first_check = work_folder(spark, "monitor"), current_store(spark, data_dir), utc_now()
     for now in (first_check, first_check + timedelta(hours=1)):
         check_and_retrain(spark, *check_inputs(data_dir), store.root, f"{work}/models", work, now=now)
     decisions = RetrainMonitor(ModelRegistry(spark, f"{work}/models"), work).decisions()

@@ -6,7 +6,7 @@ from tillwatch.operators.alerts import FRAUD_RATIO_RULE, GAUGE_RULES, LATENCY_RU
 from tillwatch.operators.retraining import decide_in_time_order
 from tillwatch.operators.routing import with_inhibition
 from tillwatch.operators.series import bucket_rates, latest_gauges, prediction_totals, with_color
-from tillwatch.plans.telemetry import write_alert_history, write_outbox
+from tillwatch.plans.telemetry import backfill_metric_samples, raise_alerts, write_alert_history, write_outbox
 from tillwatch.session import work_folder
 from tillwatch.sources.tables import read_table, table_path
 
@@ -51,6 +51,13 @@ def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_alert_history(spark, table_path(data_dir, "metric_samples"), work_folder(spark, "alert-history"))
 
 
+def alerts_from_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a rule fired on the metrics that the prediction log gives, and when it was notified."""
+    work = work_folder(spark, "alerting")
+    backfill_metric_samples(spark, table_path(data_dir, "prediction_log"), f"{work}/samples")
+    return raise_alerts(spark, f"{work}/samples", f"{work}/history", f"{work}/outbox")
+
+
 def inhibit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct incoming alert, and whether a critical one mutes it."""
     return with_inhibition(read_table(spark, data_dir, "alert_events"))

@@ -1,6 +1,7 @@
 """DuckDB statements for the queries of ``monitoring``."""
 
 from tillwatch.queries.common_sql import with_nulls
+from tillwatch.queries.predictions_sql import PREDICTION_METRIC_SERIES
 
 _SAMPLES = """(SELECT service, instance, metric, metric_labels['prediction'] AS prediction, metric_labels['le'] AS le,
     sampled_at, sample_value FROM metric_samples WHERE isfinite(sample_value))"""
@@ -125,6 +126,24 @@ FROM sent JOIN heard USING (alertname)
 WHERE fired_at >= notified_at AND fired_at < notified_at + INTERVAL 12 HOUR GROUP BY ALL
 """
 
+# The common table expressions stand in for the tables that the two statements above read.
+ALERTS_FROM_PREDICTION_LOG = f"""
+WITH scrapes AS MATERIALIZED ({PREDICTION_METRIC_SERIES}),
+metric_samples AS MATERIALIZED (
+    SELECT sampled_at, service, service AS instance,
+        unnest(['fraud_predictions_total', 'fraud_predictions_total', 'inference_latency_seconds_sum',
+            'inference_latency_seconds_count', 'model_f1_score']) AS metric,
+        unnest([MAP {{'prediction': '0'}}, MAP {{'prediction': '1'}}]) AS metric_labels,
+        unnest([normal_total, fraud_total, latency_sum, latency_count, model_f1_score]) AS sample_value
+    FROM scrapes),
+history AS MATERIALIZED ({EVALUATE_ALERT_RULES}),
+alert_events AS MATERIALIZED (
+    SELECT alertname, instance, severity, sampled_at AS fired_at FROM history JOIN scrapes ON instance = service
+    WHERE sampled_at >= history.fired_at AND (sampled_at < resolved_at) IS NOT false)
+SELECT history.*, notified_at FROM history ASOF JOIN ({ROUTE_ALERT_NOTIFICATIONS}) outbox
+ON history.alertname = outbox.alertname AND fired_at >= notified_at
+"""
+
 
 def decisions(order: str) -> str:
     """Each service's checks decided in the given order, walking from one retrain to the next."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.classification import SCORES
 from tillwatch.operators import evaluation
 from tillwatch.operators.predictions import daily_quality, probability_distribution, recent_summary
-from tillwatch.plans.telemetry import export_metrics, export_quality_gauges
+from tillwatch.plans.telemetry import backfill_metric_samples, export_metrics, export_quality_gauges
 from tillwatch.queries.models import deployed_threshold
 from tillwatch.session import work_folder
 from tillwatch.sources.tables import read_table, table_path
@@ -68,6 +68,11 @@ def export_model_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_quality_gauges(spark, table_path(data_dir, "prediction_log"), work_folder(spark, "gauges"))
 
 
+def prediction_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's running counters, and its quality over the last 1,000 predictions, every 15 seconds."""
+    return backfill_metric_samples(spark, table_path(data_dir, "prediction_log"), work_folder(spark, "samples"))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
 

@@ -85,3 +85,23 @@ UNION ALL SELECT service, histogram || '_bucket', tag, count(*) FILTER (x <= tag
 UNION ALL SELECT service, histogram || '_count', '', count(x) FROM observed GROUP BY ALL
 UNION ALL SELECT service, histogram || '_sum', '', coalesce(sum(x), 0) FROM observed GROUP BY ALL
 """
+
+PREDICTION_METRIC_SERIES = f"""
+SELECT * EXCLUDE (tp, fp, fn),
+    IF(labeled_rows > 0, coalesce(tp / nullif(tp + fp, 0), 0), NULL) AS model_precision,
+    IF(labeled_rows > 0, coalesce(tp / nullif(tp + fn, 0), 0), NULL) AS model_recall,
+    IF(labeled_rows > 0, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0), NULL) AS model_f1_score
+FROM (SELECT service,
+        time_bucket(INTERVAL 15 SECOND, logged_at - INTERVAL 1 MICROSECOND) + INTERVAL 15 SECOND AS sampled_at,
+        count(*) FILTER (prediction = 0) OVER so_far AS normal_total,
+        count(*) FILTER (prediction = 1) OVER so_far AS fraud_total,
+        count(inference_time) OVER so_far AS latency_count, coalesce(sum(inference_time) OVER so_far, 0) AS latency_sum,
+        count(*) FILTER (actual_label IN (0, 1)) OVER recent AS labeled_rows,
+        count(*) FILTER (prediction = 1 AND actual_label = 1) OVER recent AS tp,
+        count(*) FILTER (prediction = 1 AND actual_label = 0) OVER recent AS fp,
+        count(*) FILTER (prediction = 0 AND actual_label = 1) OVER recent AS fn
+    FROM {LOG}
+    WINDOW so_far AS (PARTITION BY service ORDER BY logged_at, log_id),
+        recent AS (PARTITION BY service ORDER BY logged_at, log_id ROWS 999 PRECEDING)
+    QUALIFY row_number() OVER (PARTITION BY service, sampled_at ORDER BY logged_at DESC, log_id DESC) = 1)
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import sampling
-from tillwatch.operators.cleaning import binary_labeled, time_order
+from tillwatch.operators.cleaning import binary_labeled, null_non_finite, time_order
 from tillwatch.operators.features import with_features, with_features_where
 from tillwatch.operators.neighbors import approximate_neighbors, exact_neighbors
 from tillwatch.operators.oversampling import Minority, complete_points, find_minority, synthesize
@@ -25,7 +25,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_reference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of exactly 1,000 clean transactions for spot checks."""
     drawn = sampling.sample_rows(clean_history(spark, data_dir), "row_id", SPOT_CHECK_ROWS)
-    return drawn.select("row_id", "time_s", "amount", "is_fraud")
+    return null_non_finite(drawn.select("row_id", "time_s", "amount", "is_fraud"))
 
 
 def shuffle_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,30 @@ Each query replays a whole table into an inbox in several deliveries. The job st
 from its saved progress for the next. The result is what the job has written by the end.
 """
 
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import verdict_text
 from tillwatch.functions.times import to_micros
+from tillwatch.operators.drift import REPORT_SCHEMA, flatten_reports
 from tillwatch.operators.frames import stack
 from tillwatch.operators.messages import REJECTED_MESSAGES
 from tillwatch.plans.drift import last_report
 from tillwatch.queries.drift import PINNED_VERSION
-from tillwatch.queries.versions import filled_store, requested_pointer
+from tillwatch.queries.versions import requested_pointer, store_with
 from tillwatch.schemas import MESSAGE_ID, PAYLOAD
 from tillwatch.session import run_together, work_folder
-from tillwatch.sources.files import append_once, read_folder
+from tillwatch.sources.files import Journal, append_once, read_folder
 from tillwatch.sources.live import read_live
 from tillwatch.sources.models import DEPLOYED, ModelRegistry, load_bundle
 from tillwatch.sources.staging import read_staging, with_source_columns, write_batches
 from tillwatch.sources.tables import read_table, table_path
-from tillwatch.sources.versions import VersionStore
+from tillwatch.sources.versions import VersionStore, version_name
 from tillwatch.streaming import decisions, drift, learning, metrics, scoring, staging
-from tillwatch.streaming.replay import replay
+from tillwatch.streaming.replay import replay, replay_staging_days
 
 _BY_SEND_TIME = to_micros("sent_at")
 _BY_WHOLE_BATCHES = "xxhash64(batch_name)"
@@ -59,6 +62,16 @@ def score_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([served, read_folder(spark, errors, REJECTED_MESSAGES).select(*MESSAGE_ID, "msg_key", "status")])
 
 
+def score_with_serving_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid message's score under its service's best run, or under the local bundle where that cannot be had."""
+    inbox, live, *outputs = _folders(spark, "inbox", "live", "errors", "fallbacks", "progress")
+    job = partial(scoring.score_for_services, spark, inbox, *_model_tables(data_dir), live, *outputs)
+    replay(read_table(spark, data_dir, "transaction_events"), _BY_SEND_TIME, inbox, job, deliveries=2)
+    return read_live(spark, live, scoring.SERVICE_FIELDS).select(
+        *MESSAGE_ID, "service", "model_source", "run_id", "threshold", "fraud_probability", "prediction"
+    )
+
+
 def rolling_amount_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid message, the statistics of the last 10,000 valid amounts of its topic partition."""
     inbox, output, progress = _folders(spark, "inbox", "stats", "progress")
@@ -90,13 +103,33 @@ def label_arriving_batches_stream(spark: SparkSession, data_dir: str) -> DataFra
 def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift monitor's last report on all staged batches against the pinned version."""
     inbox, reports, alerts, progress = _folders(spark, "staging", "reports", "alerts", "progress")
-    store, bundles = filled_store(spark, data_dir, follow_requests=False), table_path(data_dir, "model_bundles")
+    store, bundles = store_with(spark, data_dir, [PINNED_VERSION]), table_path(data_dir, "model_bundles")
     folders = (inbox, store.root, bundles, reports, alerts, progress)
     job = partial(drift.monitor_drift, spark, *folders, reference_version=PINNED_VERSION, every_seconds=None)
     replay(read_table(spark, data_dir, "staging_batches"), _BY_WHOLE_BATCHES, inbox, job, deliver=write_batches)
     return last_report(spark, reports)
 
 
+def monitor_across_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's report at the end of each day of staging, under the data version and the model then in force."""
+    inbox, reports, *outputs = _folders(spark, "staging", "reports", "samples", "progress")
+    staged = read_table(spark, data_dir, "staging_batches")
+    days = sorted(staged.agg(F.collect_set(F.to_date("staged_at"))).first()[0])
+    pointers = {day: requested_pointer(spark, data_dir, datetime.combine(day, time.max)) for day in days}
+    store, day_ends = store_with(spark, data_dir, map(version_name, pointers.values())), []
+
+    def begin_day(day: date) -> None:
+        store.point_to(pointers[day])
+        day_ends.append(datetime.combine(day, time.max))
+
+    folders = (inbox, store.root, *_model_tables(data_dir), reports, *outputs)
+    job = partial(drift.monitor_deployments, spark, *folders, every_seconds=0.1, clock=lambda: day_ends[-1])
+    replay_staging_days(staged, days, inbox, job, begin_day)
+    in_force = ("to_date(timestamp) AS check_day", "data_version", "run_id")
+    history = flatten_reports(Journal(spark, reports).table(REPORT_SCHEMA), leading=in_force)
+    return history.drop("std_p", "min_p", "max_p", "q25", "q50", "q75")
+
+
 def psi_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability index of the key columns for each day of messages."""
     inbox, output, progress = _folders(spark, "inbox", "psi", "progress")
@@ -172,6 +205,10 @@ def continuous_learning_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.read_cycles(spark, root)
 
 
+def _model_tables(data_dir: str) -> list[str]:
+    return [table_path(data_dir, table) for table in ("model_runs", "run_artifacts", "model_bundles")]
+
+
 def _folders(spark: SparkSession, *names: str) -> list[str]:
     work = work_folder(spark, "stream")
     return [f"{work}/{name}" for name in names]

@@ -1,22 +1,30 @@
 """DuckDB statements for what the queries of ``streams`` end up with, whatever the deliveries were."""
 
 from tillwatch.queries.common_sql import (
+    AMOUNT_FEATURES,
     ANSWERED_MESSAGES,
     HISTORY,
+    LABELED,
+    LOADABLE_MODELS,
     LOG,
+    NO_GAPS,
     PINNED_FEATURES,
     SCORED_MESSAGES,
     SETTLED,
     VALID_MESSAGES,
     adaptive_features,
     confusion,
+    featured,
     looked_up,
     paired_cells,
     psi_indexes,
+    request_outcomes,
     rolling,
     scored,
+    scored_by,
 )
 from tillwatch.queries.drift_sql import full_report
+from tillwatch.queries.models_sql import SELECT_SERVING_MODEL
 from tillwatch.queries.monitoring_sql import GAUGE_SAMPLES, GAUGE_STATES, decisions
 from tillwatch.queries.predictions_sql import RECENT_BY_SERVICE, summaries
 from tillwatch.schemas import KEY_COLUMNS
@@ -29,6 +37,22 @@ SELECT msg_partition, msg_offset, msg_key, status, IF(status = 'valid', time_s,
 FROM {ANSWERED_MESSAGES}
 """
 
+_DEALT = f"""(SELECT * EXCLUDE (nodes), {AMOUNT_FEATURES}, {NO_GAPS} FROM {VALID_MESSAGES} JOIN serving
+    ON service_no = (msg_offset % services + services) % services)"""
+SCORE_WITH_SERVING_MODELS = f"""
+WITH chosen AS (
+    SELECT service, row_number() OVER (ORDER BY service) - 1 AS service_no, count(*) OVER () AS services,
+        IF(model_name IS NULL, 'local', 'run') AS model_source, model_name AS run_id,
+        IF(model_name IS NULL, (SELECT threshold FROM model_bundles WHERE bundle = 'deployed'), threshold) AS threshold
+    FROM ({SELECT_SERVING_MODEL}) LEFT JOIN {LOADABLE_MODELS} ON model_name = run_id),
+serving AS MATERIALIZED (
+    SELECT chosen.*, unnest(reference_stats), nodes
+    FROM chosen JOIN {LOADABLE_MODELS} ON model_name = coalesce(run_id, ''))
+SELECT msg_partition, msg_offset, service, model_source, run_id, threshold, fraud_probability,
+    (fraud_probability >= threshold)::int AS prediction
+FROM {scored_by(_DEALT, "position", "(SELECT service AS model_name, nodes FROM serving)", "service")}
+"""
+
 ROLLING_AMOUNT_STATS_STREAM = f"""
 SELECT msg_partition, msg_offset, amount, window_rows, mean_amt, median_amt, threshold_95 FROM {_ROLLED_MESSAGES}
 """
@@ -46,6 +70,27 @@ FROM {SETTLED} GROUP BY batch_name
 
 DRIFT_MONITOR_STREAM = full_report(PINNED_FEATURES, "labeled_id")
 
+
+def deployment_report(day: str) -> str:
+    """One day's row of the monitor across deployments, from the tables as they stood when that day ended."""
+    pointer = f"""(SELECT arg_max(current_version, step) FROM {request_outcomes(f"requested_at::date <= '{day}'")})"""
+    reference = featured(f"(SELECT * FROM {LABELED} WHERE data_version = (SELECT name FROM version))", "labeled_id")
+    return f"""WITH version AS MATERIALIZED (SELECT {pointer} AS name),
+        run AS MATERIALIZED (
+            SELECT first(run_id ORDER BY started_at DESC, run_id) AS run_id
+            FROM model_runs JOIN {LOADABLE_MODELS} ON model_name = run_id
+            WHERE service = 'scorer-main' AND experiment = 'retraining' AND run_status = 'FINISHED'
+                AND started_at::date <= '{day}'),
+        in_force AS (SELECT nodes FROM run JOIN {LOADABLE_MODELS} ON model_name = coalesce(run_id, '')),
+        so_far AS (SELECT * FROM staging_batches WHERE staged_at::date <= '{day}')
+    SELECT DATE '{day}' AS check_day, name AS data_version, run_id,
+        report.* EXCLUDE (std_p, min_p, max_p, q25, q50, q75)
+    FROM version, run, (
+        WITH model_bundles AS (SELECT 'deployed' AS bundle, 0.5 AS threshold, nodes FROM in_force),
+            staging_batches AS (FROM so_far)
+        FROM ({full_report(reference, "labeled_id")})) report"""
+
+
 PSI_EVENTS_STREAM = f"""
 SELECT grp AS event_day, column_name, current_n, psi, status
 FROM {psi_indexes(paired_cells(HISTORY, VALID_MESSAGES, KEY_COLUMNS, "sent_at::date"))}

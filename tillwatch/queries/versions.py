@@ -1,6 +1,7 @@
 """The version store at work on the labeled batches and the requests that users made of it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillwatch.plans.labeling import settle_labels
 from tillwatch.plans.versions import apply_requests
 from tillwatch.schemas import PAYLOAD
 from tillwatch.session import work_folder
+from tillwatch.sources.files import absent_columns
 from tillwatch.sources.tables import read_table, table_path
 from tillwatch.sources.versions import VersionStore, pointer_after, version_name
 
@@ -23,9 +25,10 @@ def requests_in_order(spark: SparkSession, data_dir: str) -> Iterator[Row]:
     return read_table(spark, data_dir, "version_requests").orderBy("request_id").toLocalIterator()
 
 
-def requested_pointer(spark: SparkSession, data_dir: str) -> int:
-    """Where all requests leave the pointer."""
-    return pointer_after((request.request_kind, request.data_version) for request in requests_in_order(spark, data_dir))
+def requested_pointer(spark: SparkSession, data_dir: str, moment: datetime = datetime.max) -> int:
+    """Where the requests that were made by a given moment, by default all, leave the pointer."""
+    made = (request for request in requests_in_order(spark, data_dir) if request.requested_at <= moment)
+    return pointer_after((request.request_kind, request.data_version) for request in made)
 
 
 def version_rows(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
@@ -36,11 +39,23 @@ def version_rows(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
 def filled_store(spark: SparkSession, data_dir: str, follow_requests: bool = True) -> VersionStore:
     """A new store that holds every labeled batch, with its pointer where the requests leave it."""
     store = VersionStore(spark, work_folder(spark, "store"))
-    pointer = requested_pointer(spark, data_dir) if follow_requests else None
-    store.adopt(read_table(spark, data_dir, "labeled_batches"), pointer)
+    store.adopt(_stored_batches(spark, data_dir), requested_pointer(spark, data_dir) if follow_requests else None)
     return store
 
 
+def store_with(spark: SparkSession, data_dir: str, versions: Iterable[str], pointer: int | None = None) -> VersionStore:
+    """A new store that holds only the named versions, for jobs that read no others."""
+    store = VersionStore(spark, work_folder(spark, "store"))
+    store.adopt(_stored_batches(spark, data_dir).where(F.col("data_version").isin(list(versions))), pointer)
+    return store
+
+
+def current_store(spark: SparkSession, data_dir: str) -> VersionStore:
+    """A new store that holds only the version at which the requests leave the pointer."""
+    pointer = requested_pointer(spark, data_dir)
+    return store_with(spark, data_dir, [version_name(pointer)], pointer)
+
+
 def replay_version_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every save and rollback on a store that starts empty and is opened anew for each request."""
     root, labeled = work_folder(spark, "store"), read_table(spark, data_dir, "labeled_batches")
@@ -59,7 +74,7 @@ def version_store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version that the pointer names, which after a rollback is not the newest."""
-    current = null_non_finite(filled_store(spark, data_dir).load())
+    current = null_non_finite(current_store(spark, data_dir).load())
     return current.selectExpr("labeled_id", "data_version", *PAYLOAD, "is_fraud")
 
 
@@ -89,7 +104,7 @@ def version_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_version_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same profile for the current version alone, as the store reports it from that version's files."""
-    return filled_store(spark, data_dir).statistics()
+    return current_store(spark, data_dir).statistics()
 
 
 def retrain_data_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +112,8 @@ def retrain_data_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     version = version_name(requested_pointer(spark, data_dir))
     gate = data_gate(read_table(spark, data_dir, "staging_batches"), version_rows(spark, data_dir, version))
     return gate.select(F.lit(version).alias("data_version"), "*")
+
+
+def _stored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    labeled = read_table(spark, data_dir, "labeled_batches")
+    return labeled.drop(*absent_columns(spark, table_path(data_dir, "labeled_batches"), PAYLOAD))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
 PAYLOAD = ("time_s", *COMPONENTS, "amount")
 INPUT_COLUMNS = (*COMPONENTS, "amount")
+EXPORT_COLUMNS = ("row_id", *PAYLOAD, "is_fraud")
 
 # The 34 model inputs, in the order that stored models expect.
 AMOUNT_FEATURES = ("log_amount", "amt_to_mean_ratio", "amt_to_median_ratio", "is_high_amount")
@@ -36,12 +37,14 @@ LABELED_BATCHES = (
 VERSION_REQUESTS = (
     "request_id bigint, request_kind string, data_version string, requested_at timestamp_ntz, notes map<string, string>"
 )
-MODEL_BUNDLES = (
-    "bundle string, threshold double, features array<string>, metrics map<string, double>, "
+_MODEL_FIELDS = (
+    "threshold double, features array<string>, metrics map<string, double>, "
     "reference_stats struct<mean_amt: double, median_amt: double, threshold_95: double>, "
     "nodes array<struct<tree: int, node: int, feature: string, cut: double, "
     "if_less: int, if_not_less: int, if_missing: int, leaf: double>>"
 )
+MODEL_BUNDLES = f"bundle string, {_MODEL_FIELDS}"
+RUN_ARTIFACTS = f"artifact_uri string, {_MODEL_FIELDS}"
 MODEL_RUNS = (
     "run_id string, service string, experiment string, run_status string, started_at timestamp_ntz, "
     "params map<string, string>, metrics map<string, double>, artifact_uri string"
@@ -72,6 +75,7 @@ TABLES = {
     "version_requests": VERSION_REQUESTS,
     "model_bundles": MODEL_BUNDLES,
     "model_runs": MODEL_RUNS,
+    "run_artifacts": RUN_ARTIFACTS,
     "prediction_log": PREDICTION_LOG,
     "metric_samples": METRIC_SAMPLES,
     "alert_events": ALERT_EVENTS,

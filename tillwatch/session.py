@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -24,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with settings that suit the jobs. The library works with any other session too."""
@@ -40,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillwatch-")
     if not active:
@@ -65,10 +71,24 @@ def stored(df: DataFrame) -> DataFrame:
     Spark then broadcasts the table if it is small enough, before it has shuffled the other side for nothing.
     """
     path = work_folder(df.sparkSession, "table")
+    _scratch_tables.get([]).append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` makes inside the block when it ends, so that repeated steps leave none behind."""
+    made: list[str] = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for system, location in (locate(spark, path) for path in made):
+            system.delete(location, True)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
@@ -77,5 +97,5 @@ def parallelism(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time, so that their short stages overlap."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -5,19 +5,20 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tillwatch.functions.numbers import finite
+from tillwatch.functions.numbers import checked_number
 from tillwatch.operators.frames import aggregate, stack
 from tillwatch.operators.ordering import with_rank
-from tillwatch.schemas import PAYLOAD
-from tillwatch.session import materialize
+from tillwatch.schemas import EXPORT_COLUMNS, PAYLOAD
+from tillwatch.session import stored
 from tillwatch.sources.files import literal_path, unescaped
 
 # Headers are matched without regard to case. Card datasets commonly use these names for two of the columns.
 HEADER_ALIASES = {"time": "time_s", "class": "is_fraud"}
 
-_TYPES = {"row_id": LongType(), **dict.fromkeys((*PAYLOAD, "is_fraud"), DoubleType())}
+# Both of Spark's complaints about a header that differs from the schema have these words.
+_OTHER_HEADER = "CSV header"
 
 
 def write_csv_export(transactions: DataFrame, folder: str) -> None:
@@ -26,27 +27,38 @@ def write_csv_export(transactions: DataFrame, folder: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, number_rows: bool = False) -> DataFrame:
-    """Read the columns by name, in whatever order each file has them.
+    """Parse all files once into a stored table, reading the columns by name in whatever order each file has them.
 
-    A missing column or a number that cannot be parsed is an error. With ``number_rows``, files need no
-    row_id: it is assigned from the order of the files and their lines.
+    Empty fields, NaN and the infinities become null. A missing column, or any other field that is not a decimal
+    number, is an error. With ``number_rows``, files need no row_id: it is assigned from the order of the files and
+    their lines.
+
+    Files nearly always share one header. They are told apart, which costs a pass, only once one turns out not to.
     """
-    wanted = [name for name in _TYPES if not (number_rows and name == "row_id")]
-    layouts = _files_by_header(spark, path)
-    if len(layouts) == 1:
-        layouts = {header: [path] for header in layouts}
-    rows = stack(_read_layout(spark, header, paths, wanted) for header, paths in layouts.items())
+    wanted = [name for name in EXPORT_COLUMNS if not (number_rows and name == "row_id")]
+    first_line = _opening_lines(spark, path).first()
+    if first_line is None:
+        raise ValueError(f"No CSV file with a header at {path}")
+    try:
+        rows = stored(_read_layout(spark, first_line.value, [path], wanted))
+    except Exception as error:
+        if _OTHER_HEADER not in str(error):
+            raise
+        layouts = _files_by_header(spark, path)
+        rows = stored(stack(_read_layout(spark, header, paths, wanted) for header, paths in layouts.items()))
     if number_rows:
-        lines = materialize(rows.withColumn("_line", F.monotonically_increasing_id()))
-        rows = with_rank(lines, ["_file", "_block", "_line"], "row_id")
-    return rows.selectExpr("row_id", *PAYLOAD, f"int(rint({finite('is_fraud')})) AS is_fraud")
+        rows = with_rank(rows, ["_file", "_block", "_line"], "row_id")
+    return rows.selectExpr("row_id", *PAYLOAD, "int(rint(is_fraud)) AS is_fraud")
+
+
+def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where("_metadata.file_block_start = 0").where("trim(value) != ''")
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files under each distinct header line. Like Spark's own file listing, this holds an entry per file."""
-    opening_lines = spark.read.text(path).where("_metadata.file_block_start = 0").where("trim(value) != ''")
     # Only a line that names the amount can be a usable header, so all others collapse into one group per file.
-    lines = opening_lines.selectExpr(
+    lines = _opening_lines(spark, path).selectExpr(
         "_metadata.file_path AS file",
         "IF(contains(lower(value), 'amount'), value, '') AS header",
         "monotonically_increasing_id() AS line",
@@ -57,8 +69,6 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
         if not header:
             raise ValueError(f"Missing columns in {name}: amount")
         layouts[header].append(literal_path(name))
-    if not layouts:
-        raise ValueError(f"No CSV file with a header at {path}")
     return layouts
 
 
@@ -68,10 +78,18 @@ def _read_layout(spark: SparkSession, header: str, paths: list[str], wanted: lis
     missing = [name for name in wanted if name not in names]
     if missing:
         raise ValueError(f"Missing columns in {paths[0]}: {', '.join(missing)}")
+    # Spark can check the headers of the files only if the titles can serve as column names.
+    checkable = all(titles) and len(set(names)) == len(names)
+    if not checkable and len(paths) == 1 and len(_files_by_header(spark, paths[0])) > 1:
+        raise ValueError(f"Not all files have the same {_OTHER_HEADER}")
     fields = [
-        StructField(title, _TYPES[name]) if name in wanted else StructField(f"_unused_{place}", StringType())
+        StructField(title if checkable else f"field_{place}", LongType() if name == "row_id" else StringType())
         for place, (title, name) in enumerate(zip(titles, names))
     ]
-    rows = spark.read.schema(StructType(fields)).csv(paths, header=True, mode="FAILFAST")
-    by_name = [f"`{titles[names.index(name)]}` AS {name}" for name in wanted]
-    return rows.selectExpr(*by_name, "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
+    rows = spark.read.schema(StructType(fields)).csv(paths, header=True, enforceSchema=not checkable, mode="FAILFAST")
+    cells = {name: f"`{fields[names.index(name)].name}`" for name in wanted}
+    numbers = [f"{cell if name == 'row_id' else checked_number(cell, name)} AS {name}" for name, cell in cells.items()]
+    if "row_id" in wanted:
+        return rows.selectExpr(*numbers)
+    place = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
+    return rows.selectExpr(*numbers, *place, "monotonically_increasing_id() AS _line")

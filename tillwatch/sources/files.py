@@ -7,14 +7,21 @@ which is atomic on HDFS and on local disks. Each folder is meant to have one wri
 import json
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Document = dict[str, Any]
 
 # By default a file stream passes over files whose date is a week behind the newest one.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# A backlog of files is worked off in steps of this size.
+MAX_FILES_PER_LOAD = 10_000
+
+_KEY_FIELD = "journal_key"
 
 
 def unescaped(url: str) -> str:
@@ -27,32 +34,33 @@ def literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def full_url(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, escaped, so that it means the same outside Spark."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
@@ -65,8 +73,8 @@ def _hidden_sibling(path: str) -> str:
 
 
 def _reveal(spark: SparkSession, hidden: str, path: str) -> None:
-    system, source = _locate(spark, hidden)
-    if not system.rename(source, _locate(spark, path)[1]):
+    system, source = locate(spark, hidden)
+    if not system.rename(source, locate(spark, path)[1]):
         raise OSError(f"Could not move {hidden} to {path}")
 
 
@@ -93,6 +101,38 @@ def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
 
+def absent_columns(spark: SparkSession, folder: str, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that no file of ``read_folder`` stores. A folder without files lacks nothing.
+
+    One file usually settles it. The footers of all are read only if that one lacks a column.
+    """
+    for merge in (False, True):
+        try:
+            files = spark.read.parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=merge)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return []
+            raise
+        present = {name.lower() for name in files.columns}
+        if not (absent := [name for name in columns if name not in present]):
+            break
+    return absent
+
+
+def require_stored(spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
+    """Fail with the names of the ``absent_columns``, which a declared schema would silently fill with nulls."""
+    if absent := absent_columns(spark, folder, columns):
+        raise ValueError(f"Missing columns in {folder}: {', '.join(absent)}")
+
+
+def folder_state(spark: SparkSession, folder: str) -> int | None:
+    """A number that changes whenever a file in or below the folder is added, removed or rewritten."""
+    if not exists(spark, folder):
+        return None
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The filter lets the optimizer know that it is empty and drop it from a plan."""
     return spark.createDataFrame([], schema).where("false")
@@ -101,7 +141,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document. A new one appears whole; an existing one is overwritten in place."""
     target = path if exists(spark, path) else _hidden_sibling(path)
-    system, location = _locate(spark, target)
+    system, location = locate(spark, target)
     stream = system.create(location, True)
     try:
         stream.write(json.dumps(document, default=str).encode() + b"\n")
@@ -113,7 +153,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small document."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -122,42 +162,66 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 class Journal:
-    """A folder of numbered JSON records that is only ever added to."""
+    """A folder of JSON records, numbered from 1 without gaps, that is only ever added to.
+
+    Records are found by name and the folder is never listed, so a journal does not slow down as it grows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-
-    def append(self, record: Document, key: str | None = None) -> str:
-        """Add a record and return its path. One with a ``key`` that is already there is not added again."""
-        names = list_names(self.spark, self.folder)
-        if known := self._path_of(key, names):
-            return known
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        path = f"{self.folder}/{number:010d}-{key or 'record'}.json"
-        write_json(self.spark, path, record)
-        return path
+        self._known_length = 0
+
+    def __len__(self) -> int:
+        """Found by doubling the step past the last known record and then halving it."""
+        step = 1
+        while not self._is_free(self._known_length + step):
+            self._known_length += step
+            step *= 2
+        unsure = range(self._known_length + 1, self._known_length + step)
+        self._known_length += bisect_left(unsure, True, key=self._is_free)
+        return self._known_length
+
+    def append(self, record: Document, key: str | None = None) -> None:
+        """Add a record, unless one with the same ``key`` is there already."""
+        if key and self.get(key) is not None:
+            return
+        number = len(self) + 1
+        if key:
+            write_json(self.spark, self._key_path(key), number)
+            record = record | {_KEY_FIELD: key}
+        write_json(self.spark, self._path(number), record)
 
     def get(self, key: str) -> Document | None:
         """The record that was added with this key."""
-        path = self._path_of(key, list_names(self.spark, self.folder))
-        return read_json(self.spark, path) if path else None
+        if not exists(self.spark, self._key_path(key)):
+            return None
+        # A key is noted before its record is written. After a crash in between, the number is free or another's.
+        number = read_json(self.spark, self._key_path(key))
+        record = {} if self._is_free(number) else read_json(self.spark, self._path(number))
+        return record if record.pop(_KEY_FIELD, None) == key else None
 
     def last(self) -> Document | None:
         """The newest record."""
-        names = list_names(self.spark, self.folder)
-        return read_json(self.spark, f"{self.folder}/{names[-1]}") if names else None
+        if not (number := len(self)):
+            return None
+        record = read_json(self.spark, self._path(number))
+        record.pop(_KEY_FIELD, None)
+        return record
 
     def table(self, schema: str, only_last: bool = False) -> DataFrame:
         """All records, or only the newest, as rows."""
-        names = list_names(self.spark, self.folder)
-        if not names:
+        if not (number := len(self)):
             return no_rows(self.spark, schema)
-        path = f"{self.folder}/{names[-1]}" if only_last else self.folder
-        return self.spark.read.schema(schema).json(path, mode="FAILFAST")
+        return self.spark.read.schema(schema).json(self._path(number) if only_last else self.folder, mode="FAILFAST")
+
+    def _is_free(self, number: int) -> bool:
+        return not exists(self.spark, self._path(number))
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
 
-    def _path_of(self, key: str | None, names: list[str]) -> str | None:
-        matches = (name for name in names if key and name.partition("-")[2] == f"{key}.json")
-        return next((f"{self.folder}/{name}" for name in matches), None)
+    def _key_path(self, key: str) -> str:
+        return f"{self.folder}/_keys/{key}"
 
 
 def reserve_ids(spark: SparkSession, table: str, id_column: str, count: int, load: str) -> int:

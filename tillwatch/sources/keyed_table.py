@@ -2,68 +2,61 @@
 
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import aggregate, stack
-from tillwatch.sources.files import list_names, no_rows, publish_once
+from tillwatch.sources.files import Journal, no_rows
 
 MAX_PENDING_CHANGES = 12
 
 
-class _Revision(NamedTuple):
-    number: str
-    kind: str
-    load: str
-
-
 class KeyedTable:
-    """A folder of numbered revisions: ``full`` ones hold all rows, ``changes`` only the rows of one upsert.
+    """A folder of revisions: ``full`` ones hold all rows, ``changes`` only the rows of one upsert.
 
     An upsert costs as much as the rows it changes. Readers lay the changes over the last full revision, and
-    after MAX_PENDING_CHANGES of them a new full one is written. Revisions before that are no longer read.
+    after MAX_PENDING_CHANGES of them a new full one is written. A revision counts once the journal names it.
 
     Every write is named by a ``load``. Repeating a load changes nothing, which makes replays harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         self.spark, self.folder, self.schema, self.keys = spark, folder, schema, list(keys)
+        self._writes = Journal(spark, f"{folder}/writes")
+
+    def has_load(self, load: str | None) -> bool:
+        """Whether the named load has been written."""
+        return bool(load and self._writes.get(load))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the named load."""
-        revisions = self._revisions()
-        loads = [revision.load for revision in revisions]
-        return self._overlay(self._layers(revisions[: loads.index(before)] if before in loads else revisions))
+        write = self._writes.get(before) if before else None
+        return self._overlay(self._layers(write["before"] if write else self._current_revisions()))
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, at most one per key, replacing those that have the same keys."""
-        revisions = self._revisions()
-        if len(self._since_last_full(revisions)) > MAX_PENDING_CHANGES:
-            self._publish(self._overlay([*self._layers(revisions), rows]), "full", load, revisions)
+        revisions = self._current_revisions()
+        if len(revisions) > MAX_PENDING_CHANGES:
+            self._publish(self._overlay([*self._layers(revisions), rows]), load, revisions, kept=[])
         else:
-            self._publish(rows, "changes" if revisions else "full", load, revisions)
+            self._publish(rows, load, revisions, kept=revisions)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make these rows the whole table."""
-        self._publish(rows, "full", load, self._revisions())
-
-    def _publish(self, rows: DataFrame, kind: str, load: str | None, revisions: list[_Revision]) -> None:
-        if all(revision.load != load for revision in revisions):
-            number = int(revisions[-1].number) + 1 if revisions else 1
-            publish_once(self.spark, rows.write, f"{self.folder}/{number:010d}-{kind}-{load or uuid.uuid4().hex}")
+        self._publish(rows, load, self._current_revisions(), kept=[])
 
-    def _revisions(self) -> list[_Revision]:
-        return [_Revision(*name.split("-", 2)) for name in list_names(self.spark, self.folder)]
+    def _publish(self, rows: DataFrame, load: str | None, before: list[str], kept: list[str]) -> None:
+        if not self.has_load(load):
+            name = f"{len(self._writes) + 1:010d}-{'changes' if kept else 'full'}-{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self.folder}/{name}")
+            self._writes.append({"before": before, "after": [*kept, name]}, load)
 
-    @staticmethod
-    def _since_last_full(revisions: list[_Revision]) -> list[_Revision]:
-        return revisions[max((at for at, revision in enumerate(revisions) if revision.kind == "full"), default=0) :]
+    def _current_revisions(self) -> list[str]:
+        return (self._writes.last() or {}).get("after", [])
 
-    def _layers(self, revisions: list[_Revision]) -> list[DataFrame]:
-        paths = [f"{self.folder}/{'-'.join(revision)}" for revision in self._since_last_full(revisions)]
-        return [self.spark.read.schema(self.schema).parquet(path) for path in paths]
+    def _layers(self, revisions: list[str]) -> list[DataFrame]:
+        return [self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}") for name in revisions]
 
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) < 2:

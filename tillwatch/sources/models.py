@@ -6,7 +6,8 @@
     <root>/artifacts/<run_id>/            the model of each run
     <root>/runs/                          one row per run
 
-A bundle is one row of a Parquet table, so loading one runs no pickled code.
+A bundle is one row of a Parquet table, so loading one runs no pickled code. Saving never touches an earlier bundle:
+it adds a numbered revision that appears only once it is complete, and readers take the highest.
 """
 
 import logging
@@ -16,16 +17,16 @@ from dataclasses import replace
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.features import AmountStats
-from tillwatch.operators.runs import FINISHED, select_serving_models
+from tillwatch.operators.runs import FAILED, FINISHED, select_serving_models
 from tillwatch.operators.scoring import ModelBundle, TreeNode
 from tillwatch.schemas import MODEL_BUNDLES, MODEL_RUNS
-from tillwatch.sources.files import Document, read_folder
+from tillwatch.sources.files import Document, list_names, publish_once, read_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ CANDIDATE = "candidate"
 DEFAULT_SERVICE = "scorer-main"
 
 _BUNDLES_WITH_NOTES = f"{MODEL_BUNDLES}, notes map<string, string>"
+_REVISION = "revision-"
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -42,21 +44,36 @@ class ModelNotFoundError(FileNotFoundError):
 
 def load_bundle(spark: SparkSession, path: str, name: str = DEPLOYED) -> ModelBundle:
     """The bundle with that name in the table at ``path``."""
-    row = read_folder(spark, path, _BUNDLES_WITH_NOTES).where(F.col("bundle") == name).first()
+    revision = _newest_revision(spark, path)
+    table = read_folder(spark, _revision_path(path, revision) if revision else path, _BUNDLES_WITH_NOTES)
+    row = table.where(F.col("bundle") == name).first()
     if row is None:
         raise ModelNotFoundError(f"No model bundle '{name}' at {path}")
+    return as_bundle(row)
+
+
+def load_serving_bundle(spark: SparkSession, path: str) -> ModelBundle:
+    """The model that a scorer uses. ``path`` is a table of bundles, or a registry, whose best run then comes first."""
+    registry = ModelRegistry(spark, path)
+    if {"runs", DEPLOYED} & set(list_names(spark, path)):
+        return registry.load_for_serving()[1]
+    return load_bundle(spark, path)
+
+
+def as_bundle(row: Row) -> ModelBundle:
+    """The model in a row of stored bundles or of run artifacts."""
     return ModelBundle(
         nodes=tuple(TreeNode(*node) for node in row.nodes),
         threshold=row.threshold,
         features=tuple(row.features),
         reference_stats=AmountStats(*row.reference_stats),
         metrics={metric: value for metric, value in (row.metrics or {}).items() if value is not None},
-        notes=row.notes or {},
+        notes=row.asDict().get("notes") or {},
     )
 
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str, name: str = DEPLOYED) -> None:
-    """Store a bundle as the only row of the table at ``path``, replacing an earlier one."""
+    """Make this the bundle at ``path``. If that fails, the earlier one stays in force."""
     row = {
         "bundle": name,
         "threshold": bundle.threshold,
@@ -66,7 +83,8 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str, name: str =
         "nodes": [node._asdict() for node in bundle.nodes],
         "notes": bundle.notes,
     }
-    _one_row(spark, row, _BUNDLES_WITH_NOTES).write.mode("overwrite").parquet(path)
+    revision = _revision_path(path, _newest_revision(spark, path) + 1)
+    publish_once(spark, _one_row(spark, row, _BUNDLES_WITH_NOTES).write, revision)
 
 
 class ModelRegistry:
@@ -96,19 +114,17 @@ class ModelRegistry:
         artifact = f"{self.root}/artifacts/{run_id}"
         save_bundle(self.spark, bundle, artifact, run_id)
         settings = {**params, "threshold": bundle.threshold, **bundle.reference_stats._asdict()}
-        record = {
-            "run_id": run_id,
-            "service": self.service,
-            "experiment": experiment,
-            "run_status": FINISHED,
-            "started_at": started_at,
-            "params": {name: str(value) for name, value in settings.items()},
-            "metrics": bundle.metrics,
-            "artifact_uri": artifact,
-        }
-        _one_row(self.spark, record, MODEL_RUNS).write.mode("append").parquet(self.runs_path)
+        outcome = {"run_id": run_id, "run_status": FINISHED, "metrics": bundle.metrics, "artifact_uri": artifact}
+        self._append_run(outcome, experiment, started_at, settings)
         return run_id
 
+    def record_failure(
+        self, error: Exception, experiment: str, started_at: datetime, params: Mapping[str, object]
+    ) -> None:
+        """Append the record of a run that gave no model, with the error among its parameters."""
+        outcome = {"run_id": uuid.uuid4().hex, "run_status": FAILED}
+        self._append_run(outcome, experiment, started_at, {**params, "error": error})
+
     def runs(self) -> DataFrame:
         """The service's run records."""
         return read_folder(self.spark, self.runs_path, MODEL_RUNS).where(F.col("service") == self.service)
@@ -124,6 +140,20 @@ class ModelRegistry:
                 log.warning("The model of run %s is out of reach; using the deployed one", best.run_id, exc_info=True)
         return "local", self.load(DEPLOYED)
 
+    def _append_run(self, outcome: Document, experiment: str, started_at: datetime, params: Mapping) -> None:
+        record = outcome | {"service": self.service, "experiment": experiment, "started_at": started_at}
+        record["params"] = {name: str(value) for name, value in params.items()}
+        _one_row(self.spark, record, MODEL_RUNS).write.mode("append").parquet(self.runs_path)
+
+
+def _newest_revision(spark: SparkSession, path: str) -> int:
+    names = (name for name in list_names(spark, path) if name.startswith(_REVISION))
+    return max((int(name.removeprefix(_REVISION)) for name in names), default=0)
+
+
+def _revision_path(path: str, number: int) -> str:
+    return f"{path}/{_REVISION}{number:06d}"
+
 
 def _one_row(spark: SparkSession, row: Document, schema: str) -> DataFrame:
     struct = StructType.fromDDL(schema)

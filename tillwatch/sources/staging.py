@@ -4,7 +4,9 @@ A batch is a Parquet file ``<name>.parquet``, or a folder of Parquet files with
 many batches at once, it calls those folders ``staging_batch=<name>.parquet``.
 """
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +16,20 @@ from tillwatch.operators.frames import aggregate
 from tillwatch.operators.joins import lookup_join
 from tillwatch.schemas import STAGING_BATCHES
 from tillwatch.session import stored
+from tillwatch.sources import files
 from tillwatch.sources.files import WATCH_OPTIONS, exists, literal_path, make_folder, read_folder, unescaped
 
 WATCHED_PATTERN = "staging_batch*.parquet"
 OPTIONAL_COLUMNS = ("is_fraud", "source_meta")
 
 _ISO_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z"
+_SCHEME = "^[^/]*/+"
+# How Spark names the file that it failed to read, and what it and Parquet say about content that is damaged.
+_FAILED_FILE = re.compile(r"Encountered error while reading file (\S+)\.\s")
+_DAMAGE = re.compile(
+    "is not a Parquet file|corrupted file|ParquetDecodingException|TProtocolException|FAILED_TO_UNCOMPRESS"
+    "|PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+)
 
 
 def write_batches(staged: DataFrame, folder: str) -> None:
@@ -37,30 +47,54 @@ def write_compact_batches(staged: DataFrame, folder: str) -> None:
         write_batches(tagged.where(F.col("_empty") == layout).drop("_empty", *layout.split()), folder)
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
+def read_staging(spark: SparkSession, path: str, skipped: Sequence[str] = ()) -> DataFrame:
     """All staged rows at a path, which is a folder of batches or one table with a batch_name column.
 
-    Other files are ignored, absent columns are null, and a missing folder has no rows.
+    Other files are ignored, absent columns are null, and a missing folder has no rows. The ``skipped`` files, named
+    as ``corrupt_file`` names them, are not opened.
     """
-    files = read_folder(spark, path, STAGING_BATCHES)
-    return _as_staged_rows(files) if exists(spark, path) else files
+    rows = read_folder(spark, path, STAGING_BATCHES)
+    if not exists(spark, path):
+        return rows
+    own_file = F.regexp_replace(F.expr(unescaped("_metadata.file_path")), _SCHEME, "")
+    return _as_staged_rows(rows.where(~own_file.isin(*skipped)) if skipped else rows)
 
 
-def read_batch_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The staged rows of exactly the given files."""
+def read_batches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The staged rows of exactly the given batch files or folders."""
     reader = spark.read.schema(STAGING_BATCHES).option("recursiveFileLookup", True)
     return _as_staged_rows(reader.parquet(*map(literal_path, paths)))
 
 
-def watch_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with the path and batch_name of each new file whose batch matches WATCHED_PATTERN.
+def watch_staging(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """A stream with a row for each new file whose batch matches WATCHED_PATTERN: that batch's path and batch_name.
 
     A file is reported once and its content is not read, so a batch must arrive whole and not change afterwards.
     """
     make_folder(spark, folder)
     listing = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(listing).options(**WATCH_OPTIONS)
-    return reader.load(f"{folder}/{WATCHED_PATTERN}").select("path", _batch_name_from_path().alias("batch_name"))
+    reader = spark.readStream.format("binaryFile").schema(listing).options(**WATCH_OPTIONS, **options)
+    batch_path = F.regexp_replace("path", r"(?<=\.parquet)/part-[^/]*\z", "").alias("path")
+    return reader.load(f"{folder}/{WATCHED_PATTERN}").select(batch_path, _batch_name_from_path().alias("batch_name"))
+
+
+def watch_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``watch_staging``, but each batch is reported once, with the first of its files, and few at a time."""
+    return watch_staging(spark, folder, maxFilesPerTrigger=files.MAX_FILES_PER_LOAD).dropDuplicates(["path"])
+
+
+def corrupt_file(error: Exception) -> str | None:
+    """The path, without its scheme, of the file whose damaged content caused the error.
+
+    It is None for any other failure, such as a lost executor or a passing fault of the storage.
+    """
+    named = _FAILED_FILE.search(str(error))
+    return without_scheme(unquote(named[1])) if named and _DAMAGE.search(str(error)) else None
+
+
+def without_scheme(url: str) -> str:
+    """A URL without its scheme and the slashes after that, which Spark and Hadoop spell in different ways."""
+    return re.sub(_SCHEME, "", url)
 
 
 def with_source_columns(staged: DataFrame) -> DataFrame:
@@ -75,8 +109,8 @@ def with_source_columns(staged: DataFrame) -> DataFrame:
     )
 
 
-def _as_staged_rows(files: DataFrame) -> DataFrame:
-    return files.withColumn("batch_name", F.coalesce("batch_name", _batch_name_from_path()))
+def _as_staged_rows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_name", F.coalesce("batch_name", _batch_name_from_path()))
 
 
 def _batch_name_from_path() -> Column:

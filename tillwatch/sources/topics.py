@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import from_micros, timestamp_literal, utc_now
 from tillwatch.schemas import TRANSACTION_EVENTS
+from tillwatch.sources import files
 from tillwatch.sources.files import WATCH_OPTIONS, make_folder, read_folder
 
 KAFKA_SCHEME = "kafka://"
@@ -26,14 +27,19 @@ def kafka_address(address: str) -> tuple[str, str] | None:
     return servers, topic
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The Parquet files in a folder, and all that arrive later, as a stream."""
+def watch_folder(spark: SparkSession, folder: str, schema: str, in_order: bool = False) -> DataFrame:
+    """The Parquet files in a folder, and all that arrive later, as a stream of at most MAX_FILES_PER_LOAD at a time.
+
+    The files of one delivery have no order among them. A job that needs its rows ``in_order`` therefore gets all
+    files that have arrived at once.
+    """
     make_folder(spark, folder)
-    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(folder)
+    limit = {} if in_order else {"maxFilesPerTrigger": files.MAX_FILES_PER_LOAD}
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS, **limit).parquet(folder)
 
 
-def watch_topic(spark: SparkSession, address: str) -> DataFrame:
-    """A topic's messages from its start, as a stream in the shape of TRANSACTION_EVENTS."""
+def watch_topic(spark: SparkSession, address: str, in_order: bool = False) -> DataFrame:
+    """A topic's messages from its start, as a stream in the shape of TRANSACTION_EVENTS. See ``watch_folder``."""
     if kafka := kafka_address(address):
         servers, topic = kafka
         options = {
@@ -43,7 +49,7 @@ def watch_topic(spark: SparkSession, address: str) -> DataFrame:
             "maxOffsetsPerTrigger": MAX_MESSAGES_PER_LOAD,
         }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
-    return watch_folder(spark, address, TRANSACTION_EVENTS)
+    return watch_folder(spark, address, TRANSACTION_EVENTS, in_order)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

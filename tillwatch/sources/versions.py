@@ -143,7 +143,11 @@ class VersionStore:
         """Take over many versions, told apart by data_version, in one write. Optionally set the pointer."""
         self._write_versions(labeled)
         if pointer is not None:
-            self._record("adopt", None, Ruling(version_name(pointer), pointer))
+            self.point_to(pointer)
+
+    def point_to(self, pointer: int) -> None:
+        """Set the pointer to where requests that were served elsewhere have left it."""
+        self._record("adopt", None, Ruling(version_name(pointer), pointer))
 
     def load(self, version: str | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Only its own files are read.

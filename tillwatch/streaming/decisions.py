@@ -65,8 +65,8 @@ def watch_gauge_alerts(
             lambda: memory.replace(open_breaches(states), load),
         )
 
-    readings = usable_samples(watch_folder(spark, samples_dir, METRIC_SAMPLES), gauges).drop("service", "metric_labels")
-    return start_stream(readings, handle, progress_dir, every_seconds)
+    readings = usable_samples(watch_folder(spark, samples_dir, METRIC_SAMPLES, in_order=True), gauges)
+    return start_stream(readings.drop("service", "metric_labels"), handle, progress_dir, every_seconds)
 
 
 def decide_retrains(
@@ -84,4 +84,5 @@ def decide_retrains(
             lambda: memory.replace(latest_retrains(decisions, last_retrains), load),
         )
 
-    return start_stream(watch_folder(spark, checks_dir, DRIFT_CHECKS), handle, progress_dir, every_seconds)
+    arriving = watch_folder(spark, checks_dir, DRIFT_CHECKS, in_order=True)
+    return start_stream(arriving, handle, progress_dir, every_seconds)

@@ -1,25 +1,40 @@
 """Watching arriving data for drift."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.times import utc_now
-from tillwatch.operators.drift import Report, Side, failed_report, full_report, prepare_side
+from tillwatch.functions.drift import PSI_BINS
+from tillwatch.functions.numbers import literal
+from tillwatch.functions.times import timestamp_literal, utc_now
+from tillwatch.operators.drift import (
+    MIN_MEAN_P_VALUE,
+    DriftRules,
+    Report,
+    Side,
+    failed_report,
+    full_report,
+    prepare_side,
+    report_gauges,
+)
 from tillwatch.operators.messages import decode_messages, distinct_messages, valid_messages
 from tillwatch.operators.psi import psi_by_group
+from tillwatch.operators.runs import latest_retrained
 from tillwatch.operators.scoring import ModelBundle
+from tillwatch.operators.series import as_samples
 from tillwatch.plans.drift import reference_side
-from tillwatch.schemas import KEY_COLUMNS, MESSAGE_ID
-from tillwatch.sources.files import Journal, list_names, publish_once
+from tillwatch.schemas import KEY_COLUMNS, MESSAGE_ID, MODEL_RUNS, RUN_ARTIFACTS
+from tillwatch.sources.files import Journal, append_once, folder_state, list_names, publish_once, read_folder
 from tillwatch.sources.keyed_table import KeyedTable
-from tillwatch.sources.models import load_bundle
-from tillwatch.sources.staging import read_staging, watch_staging
+from tillwatch.sources.models import DEFAULT_SERVICE, as_bundle, load_bundle
+from tillwatch.sources.staging import corrupt_file, read_staging, watch_staging
 from tillwatch.sources.tables import read_history
 from tillwatch.sources.topics import watch_topic
+from tillwatch.sources.versions import VersionStore
 from tillwatch.streaming.runner import start_stream
 
 log = logging.getLogger(__name__)
@@ -36,19 +51,24 @@ def monitor_drift(
     alert_dir: str,
     progress_dir: str,
     reference_version: str | None = None,
+    psi_bins: int = PSI_BINS,
+    drift_threshold: float = MIN_MEAN_P_VALUE,
     every_seconds: float | None = CHECK_SECONDS,
 ) -> StreamingQuery:
     """Whenever batches have arrived, check everything staged so far and add the report to a history.
 
-    The reference is the export at ``reference_path`` or, given a version, that version of the store there.
-    It is prepared and scored once per start. Reports that raise an alert also go to ``alert_dir``.
+    The reference is the export at ``reference_path`` or, given a version, that version of the store there. Each
+    check uses the reference and the model as they then are. Reports that raise an alert also go to ``alert_dir``.
     """
-    bundle = load_bundle(spark, bundle_path)
-    reference = reference_side(spark, reference_path, reference_version, bundle)
+    checker = StagingChecker(spark, staging_dir, reference_path, DriftRules(psi_bins, drift_threshold))
+    checker.prepare(load_bundle(spark, bundle_path), reference_version)
     reports, alerts = Journal(spark, report_dir), Journal(spark, alert_dir)
 
+    def run_check(now: datetime) -> Report:
+        return checker.check(load_bundle(spark, bundle_path), now, reference_version)
+
     def check(load: str) -> None:
-        report = reports.get(load) or check_staging(spark, staging_dir, reference, bundle, utc_now())
+        report = reports.get(load) or report_or_failure(run_check, utc_now())
         reports.append(report, load)
         if report["alert_triggered"]:
             alerts.append(report, load)
@@ -58,18 +78,91 @@ def monitor_drift(
     return start_stream(watch_staging(spark, staging_dir), lambda _, load: check(load), progress_dir, every_seconds)
 
 
-def check_staging(
-    spark: SparkSession, staging_dir: str, reference: Side, bundle: ModelBundle, checked_at: datetime
-) -> Report:
-    """One check of the whole staging folder. A failure becomes a report with status 'error'."""
+def monitor_deployments(
+    spark: SparkSession,
+    staging_dir: str,
+    store_dir: str,
+    runs_path: str,
+    artifacts_path: str,
+    bundle_path: str,
+    report_dir: str,
+    samples_dir: str,
+    progress_dir: str,
+    service: str = DEFAULT_SERVICE,
+    psi_bins: int = PSI_BINS,
+    drift_threshold: float = MIN_MEAN_P_VALUE,
+    every_seconds: float | None = CHECK_SECONDS,
+    clock: Callable[[], datetime] = utc_now,
+) -> StreamingQuery:
+    """Keep checking the staged data while a service's training data and model change, and publish timed gauges.
+
+    Each check takes the store's current version as its reference. It scores with the service's latest retrained
+    model that loads, or else with the local bundle. Its report names both. A failed check publishes no gauges.
+    """
+    checker = StagingChecker(spark, staging_dir, store_dir, DriftRules(psi_bins, drift_threshold))
+    store, reports = VersionStore(spark, store_dir), Journal(spark, report_dir)
+
+    def run_check(now: datetime) -> Report:
+        runs, artifacts = read_folder(spark, runs_path, MODEL_RUNS), read_folder(spark, artifacts_path, RUN_ARTIFACTS)
+        if run := latest_retrained(runs, artifacts, service, now).first():
+            bundle = as_bundle(artifacts.where(F.col("artifact_uri") == run.artifact_uri).first())
+        else:
+            bundle = load_bundle(spark, bundle_path)
+        return checker.check(bundle, now, store.current_version) | {"run_id": run and run.run_id}
+
+    def handle(_: DataFrame, load: str) -> None:
+        report = reports.get(load) or report_or_failure(run_check, clock())
+        reports.append(report, load)
+        if report["status"] != "error":
+            append_once(_gauge_samples(spark, report, service), samples_dir, load)
+
+    return start_stream(watch_staging(spark, staging_dir), handle, progress_dir, every_seconds)
+
+
+class StagingChecker:
+    """Checks a staging folder again and again. The reference is scored anew only when it or the model has changed."""
+
+    def __init__(self, spark: SparkSession, staging_dir: str, reference_path: str, rules: DriftRules = DriftRules()):
+        self.spark, self.staging_dir, self.reference_path, self.rules = spark, staging_dir, reference_path, rules
+        self._prepared_for = self._reference = None
+
+    def prepare(self, bundle: ModelBundle, version: str | None = None) -> Side:
+        """The scored reference; see ``reference_side``."""
+        wanted = bundle, version, folder_state(self.spark, self.reference_path)
+        if wanted != self._prepared_for:
+            self._reference = reference_side(self.spark, self.reference_path, version, bundle)
+            self._prepared_for = wanted
+        return self._reference
+
+    def check(self, bundle: ModelBundle, checked_at: datetime, version: str | None = None) -> Report:
+        """Compare all staged rows with the reference. Damaged staging files are left out and named in the report."""
+        reference, damaged = self.prepare(bundle, version), []
+        while True:
+            try:
+                current = prepare_side(read_staging(self.spark, self.staging_dir, damaged), ["staging_id"], bundle)
+                report = full_report(reference, current, checked_at, rules=self.rules)
+                return report | {"data_version": version, "damaged_files": damaged}
+            except Exception as error:
+                if (culprit := corrupt_file(error)) is None or culprit in damaged:
+                    raise
+                damaged.append(culprit)
+
+
+def report_or_failure(check: Callable[[datetime], Report], checked_at: datetime) -> Report:
+    """Run a check. A failure becomes a report with status 'error', so that a monitor can go on."""
     try:
-        current = prepare_side(read_staging(spark, staging_dir), ["staging_id"], bundle)
-        return full_report(reference, current, checked_at)
+        return check(checked_at)
     except Exception as error:
-        log.warning("The drift check of %s failed", staging_dir, exc_info=True)
+        log.warning("The drift check failed", exc_info=True)
         return failed_report(error, checked_at)
 
 
+def _gauge_samples(spark: SparkSession, report: Report, service: str) -> DataFrame:
+    checked_at = F.expr(timestamp_literal(datetime.fromisoformat(report["timestamp"])))
+    reading = spark.range(1, numPartitions=1).select(checked_at.alias("sampled_at"), F.lit(service).alias("service"))
+    return as_samples(reading, [(metric, "map()", literal(value)) for metric, value in report_gauges(report).items()])
+
+
 def daily_psi_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``track_daily_psi`` keeps."""
     schema = "event_day date, column_name string, current_n bigint, psi double, status string"

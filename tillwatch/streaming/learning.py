@@ -1,6 +1,7 @@
 """The whole cycle as one job: stage, score, label, check for drift, retrain, and let a better model take over."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.classification import confusion_counts, quality_scores
 from tillwatch.functions.times import utc_now
 from tillwatch.operators.boosting import BoostingParams
-from tillwatch.operators.drift import Side
+from tillwatch.operators.frames import stack
 from tillwatch.operators.labels import as_version_rows, label_lookup, label_staged, with_export_label
 from tillwatch.operators.messages import decode_messages, distinct_messages, valid_messages
 from tillwatch.operators.retraining import data_gate
 from tillwatch.operators.runs import compare_to_baseline
 from tillwatch.operators.scoring import ModelBundle, score_messages
-from tillwatch.plans.drift import reference_side
+from tillwatch.plans.labeling import extend_current_version, newly_labeled
 from tillwatch.plans.monitor import RetrainMonitor
 from tillwatch.plans.training import STANDARD_BOOSTING, TrainingResult, refresh_model
 from tillwatch.session import materialize, run_together, stored
@@ -25,7 +26,7 @@ from tillwatch.sources.staging import read_staging
 from tillwatch.sources.tables import read_export
 from tillwatch.sources.topics import watch_topic
 from tillwatch.sources.versions import VersionStore
-from tillwatch.streaming.drift import check_staging
+from tillwatch.streaming.drift import StagingChecker, report_or_failure
 from tillwatch.streaming.runner import start_stream
 from tillwatch.streaming.scoring import deliver_scores
 from tillwatch.streaming.staging import land_batch
@@ -69,6 +70,7 @@ def run_learning_loop(
 ) -> StreamingQuery:
     """Stage, score, label and monitor a topic's messages, retrain on drift, and deploy models with a better F1.
 
+    Newly labeled rows count towards the data gate, and join the current version before each retrain.
     The workspace needs a deployed model. Scoring waits while a model is trained; the single-purpose jobs avoid that.
     """
     loop = _LearningLoop(spark, export_path, Workspace.at(workspace_dir), params)
@@ -89,7 +91,8 @@ class _LearningLoop:
         self.cycles = Journal(spark, folders.cycles)
         self.bundle: ModelBundle = self.registry.load(DEPLOYED)
         self.lookup = stored(label_lookup(read_export(spark, export_path)))
-        self.reference: Side | None = None
+        self.store = VersionStore(spark, folders.store)
+        self.checker = StagingChecker(spark, folders.staging, export_path)
 
     def run_cycle(self, decoded: DataFrame, load: str) -> None:
         """Every step is repeatable, so a cycle that was cut short simply runs again."""
@@ -102,21 +105,20 @@ class _LearningLoop:
         if intake.messages == 0 or self.cycles.get(load):
             return
         labeling, serving, _ = run_together(
-            self.spark, lambda: self._stage_and_label(decoded, load), lambda: self._serve(decoded, load), self._prepare
+            self.spark,
+            lambda: self._stage_and_label(decoded, load),
+            lambda: self._serve(decoded, load),
+            lambda: self.checker.prepare(self.bundle),
         )
-        report = check_staging(self.spark, self.folders.staging, self.reference, self.bundle, utc_now())
-        current_version = VersionStore(self.spark, self.folders.store).load()
-        gate = data_gate(read_staging(self.spark, self.folders.staging), current_version)
+        report = report_or_failure(partial(self.checker.check, self.bundle), utc_now())
+        labeled = stack([self.store.load(), newly_labeled(self.store, self.folders.labeled)])
+        gate = data_gate(read_staging(self.spark, self.folders.staging, report.get("damaged_files", ())), labeled)
         decision = self.monitor.respond(report, self.bundle, gate.first().total_records, self._retrain, load)
         if decision["should_deploy"]:
-            self.bundle, self.reference = self.registry.load(DEPLOYED), None
+            self.bundle = self.registry.load(DEPLOYED)
         drift = {"drift_status": report["status"], **report.get("data_drift", {}), **report.get("concept_drift", {})}
         self.cycles.append(intake.asDict() | labeling | serving | drift | decision | self._standing(decision), load)
 
-    def _prepare(self) -> None:
-        """The reference is scored by the serving model, so it is prepared again only when that changes."""
-        self.reference = self.reference or reference_side(self.spark, self.export_path, bundle=self.bundle)
-
     def _stage_and_label(self, decoded: DataFrame, load: str) -> Document:
         batch = read_staging(self.spark, land_batch(decoded, load, self.folders.staging))
         labeled = materialize(as_version_rows(label_staged(batch, self.lookup)))
@@ -132,6 +134,7 @@ class _LearningLoop:
 
     def _retrain(self) -> TrainingResult:
         folders = self.folders
+        extend_current_version(self.spark, folders.labeled, folders.store)
         return refresh_model(
             self.spark, folders.store, folders.live, self.export_path, folders.mixed, folders.models, params=self.params
         )

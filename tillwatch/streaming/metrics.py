@@ -17,7 +17,7 @@ from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.models import load_bundle
 from tillwatch.sources.tables import read_export
 from tillwatch.sources.topics import watch_folder, watch_topic
-from tillwatch.streaming.runner import start_stream
+from tillwatch.streaming.runner import start_stream, start_upserts
 
 _QUALITY = "tp bigint, fp bigint, tn bigint, fn bigint, precision_score double, recall_score double, f1_score double"
 
@@ -70,7 +70,7 @@ def track_prediction_windows(
 ) -> StreamingQuery:
     """Keep counts, probability buckets and latency per five-minute window. A late row corrects its window."""
     windows = windowed_metrics(watch_folder(spark, log_dir, PREDICTION_LOG))
-    return start_stream(windows, window_table(spark, output_dir).upsert, progress_dir, every_seconds, "update")
+    return start_upserts(windows, window_table(spark, output_dir), progress_dir, every_seconds)
 
 
 def recent_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -116,4 +116,4 @@ def track_latest_gauges(
 ) -> StreamingQuery:
     """Keep the current value of each service's gauges. A late sample never replaces a newer one."""
     gauges = latest_gauges(watch_folder(spark, samples_dir, METRIC_SAMPLES), "service")
-    return start_stream(gauges, gauge_table(spark, output_dir).upsert, progress_dir, every_seconds, "update")
+    return start_upserts(gauges, gauge_table(spark, output_dir), progress_dir, every_seconds)

@@ -1,13 +1,16 @@
 """Backfilling a streaming job from a stored table."""
 
-from collections.abc import Callable
-from itertools import pairwise
-from math import inf
+from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import batched, pairwise
+from math import ceil, inf
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.numbers import literal
+from tillwatch.sources.files import publish_once
 
 
 def append_files(rows: DataFrame, folder: str) -> None:
@@ -34,3 +37,26 @@ def replay(
     for after, up_to in pairwise([-inf, *cuts, inf]):
         deliver(table.where(f"{position} > {literal(after)} AND {position} <= {literal(up_to)}"), inbox)
         start().awaitTermination()
+
+
+def replay_staging_days(
+    staged: DataFrame,
+    days: Sequence[date],
+    inbox: str,
+    start: Callable[[], StreamingQuery],
+    begin_day: Callable[[date], None],
+) -> None:
+    """Hand each day's staged rows as one batch to a job that keeps watching, and wait until it has dealt with them.
+
+    ``begin_day`` is called before each delivery. The job is stopped once, halfway, and resumes from its progress.
+    """
+    for half in batched(days, ceil(len(days) / 2) or 1):
+        job = start()
+        try:
+            for day in half:
+                begin_day(day)
+                rows = staged.where(F.to_date("staged_at") == day)
+                publish_once(staged.sparkSession, rows.write, f"{inbox}/staging_batch_{day}.parquet")
+                job.processAllAvailable()
+        finally:
+            job.stop()

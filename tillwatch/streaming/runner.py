@@ -12,28 +12,52 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.session import materialize, parallelism
+from tillwatch.session import materialize, parallelism, scratch_tables
 from tillwatch.sources.files import exists, read_json, write_json
+from tillwatch.sources.keyed_table import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_stream(
+    source: DataFrame, handle: Callable[[DataFrame, str], None], progress_dir: str, every_seconds: float | None
+) -> StreamingQuery:
+    """Call ``handle(rows, load)`` for each micro-batch, resuming from the progress saved in ``progress_dir``.
+
+    The rows are computed once, however often the handler reads them. With ``every_seconds`` the query keeps
+    watching. With None it takes what has arrived and then ends.
+    """
+    return _start(source, lambda rows, load: handle(materialize(rows), load), progress_dir, every_seconds, "append")
+
+
+def start_upserts(
+    changes: DataFrame, table: KeyedTable, progress_dir: str, every_seconds: float | None
+) -> StreamingQuery:
+    """Write the rows that each micro-batch changes in a streaming aggregate straight into a table."""
+
+    def upsert(rows: DataFrame, load: str) -> None:
+        if table.has_load(load):
+            # The aggregate's state moves on only if its rows are read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(rows, load)
+
+    return _start(changes, upsert, progress_dir, every_seconds, "update")
+
+
+def _start(
     source: DataFrame,
     handle: Callable[[DataFrame, str], None],
     progress_dir: str,
     every_seconds: float | None,
-    output_mode: str = "append",
+    output_mode: str,
 ) -> StreamingQuery:
-    """Call ``handle(rows, load)`` for each micro-batch, resuming from the progress saved in ``progress_dir``.
-
-    With ``every_seconds`` the query keeps watching. With None it takes what has arrived and then ends.
-    """
     spark = source.sparkSession
     stream_name = _stream_name(spark, progress_dir)
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(materialize(rows), f"{stream_name}_{number:08d}")
+        with scratch_tables(spark):
+            handle(rows, f"{stream_name}_{number:08d}")
 
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     writer = source.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.times import time_name
 from tillwatch.operators.features import AmountStats
 from tillwatch.operators.frames import aggregate, last_rows, stack
 from tillwatch.operators.joins import lookup_join
@@ -18,12 +20,13 @@ from tillwatch.operators.messages import (
 from tillwatch.operators.ordering import with_rank
 from tillwatch.operators.rolling import WINDOW_ROWS, with_adaptive_features, with_rolling_stats
 from tillwatch.operators.scoring import score_messages, with_prediction
-from tillwatch.schemas import AMOUNT_FEATURES, MESSAGE_ID
-from tillwatch.session import materialize, run_together
-from tillwatch.sources.files import append_once
+from tillwatch.operators.serving import score_by_service, serving_models
+from tillwatch.schemas import AMOUNT_FEATURES, MESSAGE_ID, MODEL_RUNS, RUN_ARTIFACTS
+from tillwatch.session import materialize, run_together, stored
+from tillwatch.sources.files import append_once, read_folder
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.live import append_live
-from tillwatch.sources.models import load_bundle
+from tillwatch.sources.models import ModelNotFoundError, load_bundle, load_serving_bundle
 from tillwatch.sources.topics import watch_topic
 from tillwatch.streaming.runner import start_stream
 
@@ -32,6 +35,7 @@ MESSAGE_FIELDS = (
     "msg_partition int, msg_offset bigint, msg_key string, "
     "log_amount double, amt_to_mean_ratio double, amt_to_median_ratio double, is_high_amount int"
 )
+SERVICE_FIELDS = f"{MESSAGE_FIELDS}, service string, model_source string, run_id string, threshold double"
 RUNNING_STATS_SCHEMA = (
     "msg_partition int, msg_offset bigint, amount double, window_rows int, "
     "mean_amt double, median_amt double, threshold_95 double"
@@ -47,8 +51,8 @@ def score_message_stream(
     progress_dir: str,
     every_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Score each valid message once with the deployed model, and route the others to the error output."""
-    bundle = load_bundle(spark, bundle_path)
+    """Score each valid message once with the serving model, and route the others to the error output."""
+    bundle = load_serving_bundle(spark, bundle_path)
 
     def handle(decoded: DataFrame, load: str) -> None:
         deliver_scores(valid_messages(decoded), decoded, load, live_dir, error_dir)
@@ -57,6 +61,46 @@ def score_message_stream(
     return start_stream(scored, handle, progress_dir, every_seconds)
 
 
+def score_for_services(
+    spark: SparkSession,
+    topic: str,
+    runs_path: str,
+    artifacts_path: str,
+    bundle_path: str,
+    live_dir: str,
+    error_dir: str,
+    fallback_dir: str,
+    progress_dir: str,
+    every_seconds: float | None = None,
+) -> StreamingQuery:
+    """Deal the messages out to all services by offset, and score each valid one once with its service's model.
+
+    A service serves its best run, or else the local bundle. Each start reports those that fall back, and why, in
+    ``fallback_dir``, and refuses to go on if they have no local bundle either.
+    """
+    try:
+        local = load_bundle(spark, bundle_path)
+    except ModelNotFoundError:
+        local = None
+    runs, artifacts = read_folder(spark, runs_path, MODEL_RUNS), read_folder(spark, artifacts_path, RUN_ARTIFACTS)
+    models = stored(serving_models(runs, artifacts, local))
+    services, falling_back = models.selectExpr("count(*)", "count(fallback_reason)").first()
+    append_once(models.select("service", "fallback_reason").dropna(), fallback_dir, time_name())
+    if falling_back and not local:
+        raise ModelNotFoundError(f"{falling_back} services can load neither their best run nor {bundle_path}")
+
+    def handle(decoded: DataFrame, load: str) -> None:
+        valid = valid_messages(decoded)
+        if not services and not valid.isEmpty():
+            raise ModelNotFoundError(f"There is no service to score with in {runs_path}")
+        dealt = valid.withColumn("service_no", F.pmod("msg_offset", F.lit(max(services, 1))))
+        scored = materialize(score_by_service(dealt, list(MESSAGE_ID), models, local))
+        deliver_scores(scored, decoded, load, live_dir, error_dir, ("service", "model_source", "run_id", "threshold"))
+
+    messages = decode_messages(distinct_messages(watch_topic(spark, topic)))
+    return start_stream(messages, handle, progress_dir, every_seconds)
+
+
 def score_with_running_stats(
     spark: SparkSession,
     topic: str,
@@ -68,7 +112,7 @@ def score_with_running_stats(
     every_seconds: float | None = None,
 ) -> StreamingQuery:
     """Score each valid message once, measuring its amount against the recent amounts of its topic partition."""
-    bundle = load_bundle(spark, bundle_path)
+    bundle = load_serving_bundle(spark, bundle_path)
     windows = AmountWindows(spark, f"{progress_dir}/windows", window)
 
     def handle(messages: DataFrame, load: str) -> None:
@@ -76,7 +120,7 @@ def score_with_running_stats(
         scored = materialize(with_prediction(with_adaptive_features(measured), bundle))
         deliver_scores(scored, decoded, load, live_dir, error_dir)
 
-    return start_stream(watch_topic(spark, topic), handle, progress_dir, every_seconds)
+    return start_stream(watch_topic(spark, topic, in_order=True), handle, progress_dir, every_seconds)
 
 
 def track_running_stats(
@@ -94,16 +138,18 @@ def track_running_stats(
         _, measured = windows.advance(messages, load, keep=[*MESSAGE_ID, "amount"])
         append_once(measured.select(*MESSAGE_ID, "amount", "window_rows", *AmountStats._fields), output_dir, load)
 
-    return start_stream(watch_topic(spark, topic), handle, progress_dir, every_seconds)
+    return start_stream(watch_topic(spark, topic, in_order=True), handle, progress_dir, every_seconds)
 
 
-def deliver_scores(scored: DataFrame, decoded: DataFrame, load: str, live_dir: str, error_dir: str) -> None:
+def deliver_scores(
+    scored: DataFrame, decoded: DataFrame, load: str, live_dir: str, error_dir: str, extra: Sequence[str] = ()
+) -> None:
     """Append one load's scored messages to the live table, and the rejected ones of ``decoded`` to the errors."""
 
     def append_scored() -> None:
         rows = scored.count()
         numbered = with_rank(scored, ARRIVAL_ORDER, "serving_no", rows=rows)
-        append_live(numbered, rows, live_dir, load, [*MESSAGE_ID, "msg_key", *AMOUNT_FEATURES])
+        append_live(numbered, rows, live_dir, load, [*MESSAGE_ID, "msg_key", *AMOUNT_FEATURES, *extra])
 
     run_together(scored.sparkSession, append_scored, lambda: append_once(rejected_messages(decoded), error_dir, load))
 

@@ -1,21 +1,19 @@
 """Landing messages in the staging folder, and labeling the batches that arrive there."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.numbers import literal
 from tillwatch.functions.times import floor_div, timestamp_literal, to_micros, utc_now
-from tillwatch.operators.frames import aggregate, stack
 from tillwatch.operators.labels import as_version_rows, label_lookup, label_staged, labeling_outcomes
 from tillwatch.operators.messages import ARRIVAL_ORDER, decode_messages, distinct_messages, rejected_messages
 from tillwatch.operators.ordering import with_rank
 from tillwatch.schemas import PAYLOAD
 from tillwatch.session import materialize, run_together, stored
 from tillwatch.sources.files import append_once, publish_once, reserve_ids
-from tillwatch.sources.staging import read_batch_files, watch_staging
+from tillwatch.sources.staging import corrupt_file, read_batches, watch_batches, without_scheme
 from tillwatch.sources.tables import read_export
 from tillwatch.sources.topics import watch_topic
 from tillwatch.streaming.runner import start_stream
@@ -80,14 +78,13 @@ def label_arriving_batches(
 ) -> StreamingQuery:
     """Label each batch that arrives in the staging folder exactly once, and record an outcome for it.
 
-    A batch that is empty, unreadable or left without labels is recorded as failed, and the job goes on.
+    A batch that is empty, damaged or left without labels is recorded as failed, and the job goes on. Any other
+    failure, such as an export that cannot be read, stops the job, and a restart takes up the same batches again.
     """
     lookup = stored(label_lookup(read_export(spark, export_path)))
 
-    def handle(files: DataFrame, load: str) -> None:
-        # Spark holds the paths of a micro-batch in one list itself, so collecting them adds no new limit.
-        batches = aggregate(files, ["batch_name"], "collect_list(path) AS paths")
-        settled = _label_readable(batches.collect(), lookup)
+    def handle(batches: DataFrame, load: str) -> None:
+        settled = materialize(label_staged(_read_undamaged(spark, [row.path for row in batches.collect()]), lookup))
         outcomes = batches.select("batch_name").join(labeling_outcomes(settled), "batch_name", "left")
         run_together(
             spark,
@@ -95,24 +92,18 @@ def label_arriving_batches(
             lambda: append_once(outcomes.fillna(0).fillna(False), outcome_dir, load),
         )
 
-    return start_stream(watch_staging(spark, staging_dir), handle, progress_dir, every_seconds)
-
-
-def _label_readable(batches: Sequence[Row], lookup: DataFrame) -> DataFrame:
-    """The settled rows of all batches that can be read whole. Broken ones are singled out by halving."""
-    paths = [path for batch in batches for path in batch.paths]
-    try:
-        return materialize(label_staged(read_batch_files(lookup.sparkSession, paths), lookup))
-    except Exception as error:
-        if not _blames_a_file(error):
-            raise
-        if len(batches) == 1:
-            log.error("Batch %s cannot be read: %s", batches[0].batch_name, error)
-            return _label_readable([], lookup)
-    middle = len(batches) // 2
-    return stack(_label_readable(half, lookup) for half in (batches[:middle], batches[middle:]))
-
-
-def _blames_a_file(error: Exception) -> bool:
-    """Other failures, such as lost executors, must stop the job so that the micro-batch is repeated."""
-    return "FAILED_READ_FILE" in str(error)
+    return start_stream(watch_batches(spark, staging_dir), handle, progress_dir, every_seconds)
+
+
+def _read_undamaged(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows of the batches, leaving out whole those in which a file turns out to be damaged."""
+    while True:
+        try:
+            return materialize(read_batches(spark, paths))
+        except Exception as error:
+            culprit = corrupt_file(error)
+            sound = [path for path in paths if not f"{culprit}/".startswith(f"{without_scheme(path)}/")]
+            if sound == paths:
+                raise
+            log.error("The batch that holds %s is damaged and will not be labeled", culprit)
+            paths = sound
