@@ -22,7 +22,7 @@ ODD_TEXTS = (
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "ÉCOLE École K İ ΟΔΟΣ\xa0no break\x85 \x1c\x00 日本語のテキスト。 😀😀 ﻿",
+    "ÉCOLE École \u212a İ ΟΔΟΣ\xa0no\u2003break\x85 \x1c\x00 日本語のテキスト。 😀😀 \ufeff",
     "a  b \n\n c\t.\r\nit's we'll 'll <|endoftext|>  <|endoftext|>. end  ",
 )
 

@@ -24,14 +24,16 @@ def fold(ids: pd.Series, of: int) -> pd.Series:
 
 
 def test_samples_are_bounded_balanced_and_repeatable(spark):
-    rows = spark.range(3000).selectExpr("id AS doc_id", "repeat(string(id), 5) AS text", "IF(id < 40, 'rare', 'usual') AS label")
+    label = "IF(id < 40, 'rare', 'usual') AS label"
+    rows = spark.range(3000).selectExpr("id AS doc_id", "repeat(string(id), 5) AS text", label)
     bound = SampleBound(rows=200)
     sample = collect_sample(draw_by_label(rows, bound), bound)
     assert Counter(sample.labels)["rare"] == 40 and 70 < Counter(sample.labels)["usual"] < 130
     assert set(sample.weights) == {1, 29.6}
     assert collect_sample(draw_by_label(rows.repartition(5), bound), bound).texts == sample.texts
     assert collect_sample(draw_by_label(rows, bound), SampleBound(rows=9)).texts == sample.texts[:9]
-    assert 480 < len("".join(collect_sample(draw_by_label(rows, bound), SampleBound(text_bytes=500)).texts.to_pylist())) <= 500
+    light = collect_sample(draw_by_label(rows, bound), SampleBound(text_bytes=500))
+    assert 480 < len("".join(light.texts.to_pylist())) <= 500
 
 
 @pytest.mark.parametrize("size", [0, 3, 259, 260, 507, 508, 9000])
@@ -45,7 +47,8 @@ def test_chunks_hold_every_run_of_bytes(size):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(9)
-    weights = {name: values + random.normal(size=values.shape) / 9 for name, values in byte_network.initial_weights(1).items()}
+    initial = byte_network.initial_weights(1)
+    weights = {name: values + random.normal(size=values.shape) / 9 for name, values in initial.items()}
     texts, labels, shares = pa.array(["", "short", prose(150, 1)]), np.array([1.0, 0, 1]), np.array([0.5, 1, 2])
 
     def loss(changed: dict) -> float:
@@ -62,9 +65,11 @@ def test_quality_scores_cover_whole_texts_and_odd_rows(spark, tmp_path):
     good, junk = (lambda seed: prose(90, seed)), (lambda seed: prose(90, seed).replace(" ", "$$$ "))
     docs = documents(spark, [(n, (junk, good)[n % 2](n)) for n in range(80)] + [(80, None), (1, good(1))])
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(90)] + [(1, 1), (2, None), (3, 7), (None, 0)])
-    fit_quality_model(with_clashing_columns(docs), with_clashing_columns(labels), steps=80).save(spark, f"{tmp_path}/model")
+    model = fit_quality_model(with_clashing_columns(docs), with_clashing_columns(labels), steps=80)
+    model.save(spark, f"{tmp_path}/model")
     texts = [good(500), junk(500), good(500) * 2 + junk(500) * 3000, *ODD_TEXTS]
-    scored = score_quality(with_clashing_columns(documents(spark, enumerate(texts))), QualityModel.load(spark, f"{tmp_path}/model"))
+    unseen = with_clashing_columns(documents(spark, enumerate(texts)))
+    scored = score_quality(unseen, QualityModel.load(spark, f"{tmp_path}/model"))
     _, scores, predicted = zip(*rows_of(scored, "doc_id", "score", "predicted"))
     assert predicted[:3] == (1, 0, 0) and scores[3] == scores[4] and all(0 <= score <= 1 for score in scores)
     assert keeps_clashing_columns(scored)
@@ -106,26 +111,30 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_languages_of_short_long_and_odd_texts(spark, tmp_path):
     rows = [(n, prose(60, n, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
-    docs = documents(spark, [*rows, rows[0], (90, "unlabeled", None), (91, None, "xd"), (92, "123", "xd"), (None, "bake", "xa")])
+    odd = [rows[0], (90, "unlabeled", None), (91, None, "xd"), (92, "123", "xd"), (None, "bake", "xa")]
+    docs = documents(spark, [*rows, *odd])
     fit_language_model(with_clashing_columns(docs)).save(spark, f"{tmp_path}/model")
     model = LanguageModel.load(spark, f"{tmp_path}/model")
     mostly_last = prose(50, 1, SYLLABLES["xa"]) + prose(200_000, 1, SYLLABLES["xc"])
     texts = ["LOMI", "schüt", mostly_last, None, "", "12 ?! 😀", ODD_TEXTS[4]]
     identified = identify_languages(with_clashing_columns(documents(spark, enumerate(texts))), model)
     _, languages, scores = zip(*rows_of(identified, "doc_id", "lang_pred", "score"))
-    assert languages[:6] == ("xa", "xb", "xc", "und", "und", "und") and languages[6] in model.languages == list(SYLLABLES)
+    assert languages[:6] == ("xa", "xb", "xc", "und", "und", "und")
+    assert languages[6] in model.languages == list(SYLLABLES)
     assert scores[2] > 0.9 > scores[6] > scores[3] == 0 and keeps_clashing_columns(identified)
 
 
 def test_the_queries_are_accurate_on_held_out_rows_and_blind_to_their_labels(spark, small_tables, tmp_path):
     docs, labels = (pd.read_parquet(f"{small_tables}/{name}.parquet") for name in ("documents", "labels"))
-    docs.assign(lang=docs.lang.mask(fold(docs.doc_id, 5) == 0, "zz"), source="s").to_parquet(tmp_path / "documents.parquet")
+    misnamed = docs.assign(lang=docs.lang.mask(fold(docs.doc_id, 5) == 0, "zz"), source="s")
+    misnamed.to_parquet(tmp_path / "documents.parquet")
     labels.assign(quality=labels.quality.mask(fold(labels.doc_id, 4) == 2, 0)).to_parquet(tmp_path / "labels.parquet")
     results = []
     for query in (queries.quality_scores, queries.document_languages):
         results.append(query(spark, small_tables).toPandas())
         pd.testing.assert_frame_equal(results[-1], query(spark, str(tmp_path)).toPandas())
     quality, language = results[0].merge(labels), results[1].merge(docs)
-    assert quality.held_out.equals(fold(quality.doc_id, 4) == 2) and language.held_out.equals(fold(language.doc_id, 5) == 0)
+    assert quality.held_out.equals(fold(quality.doc_id, 4) == 2)
+    assert language.held_out.equals(fold(language.doc_id, 5) == 0)
     assert (quality.predicted == quality.quality)[quality.held_out].mean() >= 0.95
     assert (language.lang_pred == language.lang)[language.held_out].mean() >= 0.97

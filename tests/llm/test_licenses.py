@@ -32,7 +32,8 @@ def test_phrases_are_found_at_every_place(spark):
     parts = ["CC", "by", "cc-BY", "All rights", "reserved", "general_public", "License", "licenseé", "É", "é", "\n"]
     tangled = [draw.choice(" -.").join(draw.choices(parts, k=size)) for size in range(90)]
     texts = [*ODD_TEXTS, *tangled, f"{prose(80_000, 1)} cc by", "cc " * 9]
-    templates = (*BASE_TEMPLATES, Template("one", "É"), Template("overlapping", "cc cc cc cc"), Template("long", "by cc by cc by"))
+    own = Template("one", "É"), Template("overlapping", "cc cc cc cc"), Template("long", "by cc by cc by")
+    templates = (*BASE_TEMPLATES, *own)
     rows = [*enumerate(texts), (500, "cc by"), (500, "cc by"), (500, "x y"), (None, "cc by")]
     found = scan_licenses(with_clashing_columns(documents(spark, rows)), templates).collect()
     expected = [(doc_id, len(license_words(text)), places(text, templates)) for doc_id, text in rows]

@@ -43,7 +43,7 @@ def test_an_excess_can_push_the_next_source_over_its_limit():
 
 
 def test_the_mix_meets_its_targets_whatever_the_partitions(spark):
-    draw, names = random.Random(3), ["Z", "a", "￿", "😀", None]
+    draw, names = random.Random(3), ["Z", "a", "\uffff", "😀", None]
     rows = [(n, "w " * draw.randint(1, 40), None, draw.choices(names, [1, 40, 9, 9, 9])[0]) for n in range(600)]
     rows += [(-1 - number, text, None, "a") for number, text in enumerate(ODD_TEXTS)] + [(None, "x y", None, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (700, None, None, "wordless")]))
@@ -51,7 +51,7 @@ def test_the_mix_meets_its_targets_whatever_the_partitions(spark):
     planned = plan.collect()
     assert all(row.size == len(words_of(row.text)) and row.taken == row.size * row.repeats for row in planned)
 
-    order = ["Z", "a", "wordless", "￿", "😀", None]
+    order = ["Z", "a", "wordless", "\uffff", "😀", None]
     sizes = {source: sum(row.size for row in planned if row.source == source) for source in order}
     for source, target in reshared(sizes, dict(zip(order, [5, 2, 1] * 2)), sum(sizes.values()), 3).items():
         members = [row for row in planned if row.source == source]

@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 
     assert dict(rows_of(filtered, "doc_id", "text")) == clean | {50: leaky, 51: long, 52: f"{long} Yes.", 55: clean[0]}
     assert dict(rows_of(unique, "doc_id", "text")) == clean | {50: leaky, 51: long}
-    assert dict(rows_of(safe, "doc_id", "text")) == clean | {50: leaky.replace("token=madeup123", "[REDACTED]"), 51: long}
+    redacted = leaky.replace("token=madeup123", "[REDACTED]")
+    assert dict(rows_of(safe, "doc_id", "text")) == clean | {50: redacted, 51: long}
     assert mixed.where("doc_id = 51").count() == 2 and mixed.where("source = 'wide'").count() == 17
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(mixed, "doc_id")
     for result in (filtered, unique, safe, mixed):

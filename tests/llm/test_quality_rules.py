@@ -62,7 +62,8 @@ def test_each_line_fails_by_its_first_rule(spark):
 
 def test_bad_lines_go_first_and_then_documents_that_lost_too_much(spark):
     body, menu = prose(80, 2), "Home | News | Contact"
-    rows = [(1, body), (2, f"{menu}\n{body}\n\nno stop"), (3, f"{body}\n{prose(90, 3).replace('.', '')}"), (4, "Too short.")]
+    endless = prose(90, 3).replace(".", "")
+    rows = [(1, body), (2, f"{menu}\n{body}\n\nno stop"), (3, f"{body}\n{endless}"), (4, "Too short.")]
     docs = documents(spark, [*rows, (5, None), (None, body), (1, body)])
     assert rows_of(clean_documents(docs), "doc_id", "text") == [(1, body), (1, body), (2, f"{body}\n"), (None, body)]
     second = judge_documents(docs).where("doc_id = 2").first()

@@ -18,7 +18,7 @@ from tillwatch.llm.secrets import BASE_RULES, DEFAULT_RULES, find_secrets, read_
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 FRAGMENTS = (
-    "password", "PassWD", "Api_Key", "apikey", "token", "toKen", '"', "'", " ", "=", ":", " = ", "abc", "s3cr3t+/",
+    "password", "PassWD", "Api_Key", "apikey", "token", "to\u212aen", '"', "'", " ", "=", ":", " = ", "abc", "s3cr3t+/",
     "\n", "é", "😀", HEX, HEX[:23], ACCESS, ACCESS[:19], "ghp_" + "x" * 36, "xoxb-" + "0" * 10, "ftp://me:pass@host",
     "eyJaaaaaaaa.eyJbbbbbbbb.cccccccc", "-----BEGIN TEST PRIVATE KEY-----\nAAAA\n-----END TEST PRIVATE KEY-----",
 )
@@ -36,7 +36,8 @@ def spans_of(text: str | None, rules=DEFAULT_RULES) -> list[tuple]:
 
 def redacted(text: str | None) -> str | None:
     covered = {at for start, _, end, _ in spans_of(text) for at in range(start, end)}
-    return text and "".join(char if at not in covered else "#" * (at - 1 not in covered) for at, char in enumerate(text))
+    marks = {at: "" if at - 1 in covered else "#" for at in covered}
+    return text and "".join(marks.get(at, char) for at, char in enumerate(text))
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,7 @@ def texts():
     draw = random.Random(2)
     tangled = ["".join(draw.choices(FRAGMENTS, k=size)) for size in range(1, 120)]
     dense = f"é {HEX} " * 20_000
-    return [*ODD_TEXTS, *tangled, *tangled[:9], dense, "token: token: abcdefg", f"﻿ {HEX}﻿", prose(50, 1)]
+    return [*ODD_TEXTS, *tangled, *tangled[:9], dense, "token: token: abcdefg", f"\ufeff {HEX}\ufeff", prose(50, 1)]
 
 
 @pytest.mark.parametrize("broadcast_limit", [lookups.MAX_BROADCAST_ENTRIES, 0])

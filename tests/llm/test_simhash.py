@@ -111,5 +111,6 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_matches_comparing_all_pairs(spark, small_tables):
     docs = pd.read_parquet(f"{small_tables}/documents.parquet")
-    expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in expected_rows(list(zip(docs.doc_id, docs.text)))]
+    groups = expected_rows(list(zip(docs.doc_id, docs.text)))
+    expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in groups]
     assert rows_of(simhash_groups(spark, small_tables)) == expected

@@ -23,7 +23,7 @@ from tillwatch.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tillwatch.llm.token_files import Shard, read_token_files, write_token_files
 from tillwatch.llm.tokenizing import Encoder, Vocabulary
 
-TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0    　.,!'asé日😀1_", "  ", "'ll", "the", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000.,!'asé日😀1_", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
@@ -52,7 +52,8 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 def pieces_of(doc_id: int, text: str | None, capacity: int) -> list[tuple]:
     ids = ids_of(text, 0)
     ends = list(range(len(ids), 0, -capacity))[::-1]
-    return [(doc_id, n, start, end - start, as_bytes(ids[start:end])) for n, (start, end) in enumerate(zip([0, *ends], ends))]
+    spans = enumerate(zip([0, *ends], ends))
+    return [(doc_id, number, start, end - start, as_bytes(ids[start:end])) for number, (start, end) in spans]
 
 
 @settings(database=None, deadline=None, max_examples=400)
@@ -124,7 +125,8 @@ def test_local_search_spares_bins_where_best_fit_is_weak():
 
 
 def test_sequences_hold_every_piece_once_and_without_gaps(spark):
-    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(20_000, 1), *(prose(n % 37 + 1, n) for n in range(300))]
+    short = [prose(n % 37 + 1, n) for n in range(300)]
+    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(20_000, 1), *short]
     rows = [*enumerate(texts), (None, "no id"), *[(-1, "again")] * 150]
     pieces = cut_pieces(with_clashing_columns(documents(spark, rows)), 64, 0)
     placed = pack_pieces(with_clashing_columns(pieces), 64, pieces_per_group=150)

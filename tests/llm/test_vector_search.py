@@ -47,7 +47,8 @@ def test_bounds_rule_out_most_pairs_but_none_that_reach_the_floor():
 
 def test_odd_rows(spark):
     unusable = [(5, None), (6, [1, None]), (7, [nan, 1]), (8, [1, -inf]), (None, [9, 9])]
-    table = with_clashing_columns(frame(spark, VECTORS, [(1, [1, 2]), (1, [1, 2]), (2, [3]), (3, []), (4, [-1, 0, 5]), *unusable]))
+    usable = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (3, []), (4, [-1, 0, 5])]
+    table = with_clashing_columns(frame(spark, VECTORS, [*usable, *unusable]))
     asking = table.where("vec_id IN (1, 5, 7)")
     assert rows_of(top_inner_products(asking, table, 9)) == [(1, 1, 2, 3), (1, 2, 3, 0), (1, 3, 4, -1)]
     assert rows_of(top_inner_products(asking, table, 1, skip_own_id=False)) == [(1, 1, 1, 5)]

@@ -6,6 +6,7 @@ not even the hub of a giant component loads one task.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 from math import ceil
 
@@ -50,7 +51,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         ranked = edges.repartition(ceil(size / edges_per_task)).select(
             "a", "b", F.xxhash64("a", F.lit(step)), F.xxhash64("b", F.lit(step))
         )
-        local = stored(ranked.mapInArrow(lambda batches: _local_roots(batches, edges_per_task), "node long, local long"))
+        local = stored(ranked.mapInArrow(partial(_local_roots, rows=edges_per_task), "node long, local long"))
         parents = local.groupBy("node").agg(F.min_by("local", F.xxhash64("local", F.lit(step))).alias("root"))
         levels.append((parents, 2 * size))
         edges = local.join(parents, "node").where("local != root").selectExpr("local AS a", "root AS b")

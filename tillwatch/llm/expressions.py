@@ -16,7 +16,7 @@ def text_or_empty() -> Column:
 
 
 def valid_text() -> Column:
-    """Like ``text_or_empty``, with bytes that are not UTF-8 read as replacement characters so that Python can decode it."""
+    """Like ``text_or_empty``, with replacement characters for bytes that are not UTF-8, so that Python can read it."""
     return F.make_valid_utf8(text_or_empty()).alias("text")
 
 

@@ -33,7 +33,8 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
     if len(points) <= _CHARS_AT_ONCE:
         return np.unique(_buckets(points), return_counts=True)
-    stretches = (points[start : start + _CHARS_AT_ONCE + LONGEST_NGRAM - 1] for start in range(0, len(points), _CHARS_AT_ONCE))
+    starts = range(0, len(points), _CHARS_AT_ONCE)
+    stretches = (points[start : start + _CHARS_AT_ONCE + LONGEST_NGRAM - 1] for start in starts)
     counts = sum(np.bincount(_buckets(stretch), minlength=BUCKETS) for stretch in stretches)
     return np.flatnonzero(counts), counts[counts > 0]
 
@@ -159,7 +160,7 @@ def _set_fifth_aside(sample: Sample, languages: Sequence[str]) -> tuple[list, li
 
 
 def _with_excerpts(texts: Sequence[tuple[str, int]], random: np.random.Generator) -> Iterator[tuple[str, int]]:
-    """Each whole text and then a short excerpt of it, since long texts alone are too easy to teach the rarer n-grams."""
+    """Each whole text and then a short excerpt, since long texts alone are too easy to teach the rarer n-grams."""
     for text, label in texts:
         yield text, label
         size = int(np.exp(random.uniform(*np.log(_EXCERPT_CHARS))))

@@ -93,7 +93,8 @@ def _votes(docs: DataFrame, grams: DataFrame, widths: Sequence[int]) -> DataFram
     is_hit = F.col("expected").isNotNull() & (F.slice(F.array(*words), 1, F.col("template.k")) == F.col("expected"))
     hits = probing.join(F.broadcast(grams), "hash", "left").where(is_roll_call | is_hit)
     vote = F.when(F.col("template").isNotNull(), F.struct("at", "template_at"))
-    return hits.select(*_DOCUMENT, "template", (F.col("at") - F.col("template_at")).alias("diagonal"), vote.alias("vote"))
+    diagonal = F.col("at") - F.col("template_at")
+    return hits.select(*_DOCUMENT, "template", diagonal.alias("diagonal"), vote.alias("vote"))
 
 
 def _verified_span(votes: Column, template: Column) -> Column:

@@ -83,7 +83,8 @@ def plan_mix(
     plan = F.col(name)
     repeats = plan["whole"] + F.when(F.col(drawn) <= plan["cutoff"], 1).otherwise(0)
     planned = null_safe_join(docs.withColumns({"size": size, drawn: draw}), F.broadcast(plans), ["source"], "left")
-    added = {"source_size": plan["size"], "target": plan["target"], "repeats": repeats, "taken": F.col("size") * repeats}
+    taken = F.col("size") * repeats
+    added = {"source_size": plan["size"], "target": plan["target"], "repeats": repeats, "taken": taken}
     return planned.withColumns(added).drop(name, drawn)
 
 

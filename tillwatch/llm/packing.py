@@ -21,6 +21,8 @@ from tillwatch.session import stored
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PIECES_PER_GROUP = 20_000
 
+_PLACES = "key long, sequence_id long, offset long"
+
 
 def cut_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | None = None) -> DataFrame:
     """Encode every whole text, append ``end_id`` and cut what exceeds ``capacity`` tokens into pieces.
@@ -41,7 +43,8 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | No
             starts = np.maximum(0, sizes[owners] - (counts[owners] - numbers) * capacity)
             borders = np.append(offsets[owners] + starts, len(ids))
             columns = {"doc_id": doc_ids.take(owners), "piece": numbers.astype(np.int32), "start": starts}
-            yield pa.record_batch(columns | {"length": np.diff(borders), "ids": cut_bytes(ids, borders).cast(pa.binary())})
+            columns |= {"length": np.diff(borders), "ids": cut_bytes(ids, borders).cast(pa.binary())}
+            yield pa.record_batch(columns)
 
     return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, PIECES)
 
@@ -64,9 +67,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES
         raise ValueError(f"{refused} pieces do not have a length between 1 and {capacity}")
     group = F.pmod(F.xxhash64(key), F.lit(max(1, ceil(short / pieces_per_group))))
     narrow = rows.where(length < capacity).select(F.col(key).alias("key"), length.cast("long"), group.alias("group"))
-    places = narrow.groupBy("group").applyInArrow(lambda part: _place(part, capacity), "key long, sequence_id long, offset long")
+    places = narrow.groupBy("group").applyInArrow(lambda part: _place(part, capacity), _PLACES)
     placed = rows.join(places.withColumnRenamed("key", key), key, "left")
-    return placed.withColumns({"sequence_id": F.coalesce("sequence_id", key), "offset": F.coalesce("offset", F.lit(0))}).drop(key)
+    or_alone = {"sequence_id": F.coalesce("sequence_id", key), "offset": F.coalesce("offset", F.lit(0))}
+    return placed.withColumns(or_alone).drop(key)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

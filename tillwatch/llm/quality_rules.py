@@ -152,12 +152,13 @@ def _words_in_repeats(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["words"] == entry["words"]) | (F.get(ordered, at + 1)["words"] == entry["words"])
+            return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))))
+        width = F.lit(REPEAT_WINDOW)
+        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, width)))
 
     placed = F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
     return F.when(_surplus(windows) == 0, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))

@@ -107,7 +107,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash of four-word shingles, and the first document of its group at up to four differing bits."""
+    """Each document's SimHash of four-word shingles, and the first of its group at up to four differing bits."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -117,7 +117,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = F.col("secrets")
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(found, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

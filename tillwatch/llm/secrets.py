@@ -58,7 +58,9 @@ BASE_RULES = (
 )
 # Credentials in published formats.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule(
+        "private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    ),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
@@ -169,7 +171,8 @@ def _steps(text: Column, rule: SecretRule) -> Column:
             ),
         )
 
-    around = F.struct(F.split(text, rule.pattern).alias("gaps"), matches(text, rule.pattern, rule.group).alias("groups"))
+    gaps, groups = F.split(text, rule.pattern), matches(text, rule.pattern, rule.group)
+    around = F.struct(gaps.alias("gaps"), groups.alias("groups"))
     return let(
         matches(text, rule.pattern),
         lambda found: F.when(F.size(found) > 0, let(around, lambda parts: measured(parts, found))),

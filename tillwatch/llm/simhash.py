@@ -38,7 +38,7 @@ _ROWS_AT_ONCE = 65_536
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
-    """The fingerprint of a UTF-8 text, as a signed long. A bit is set if it is set in over half of the shingles' hashes.
+    """The fingerprint of a UTF-8 text, as a signed long. It has the bits that over half of the shingles' hashes have.
 
     Words lie between ASCII white space, with A to Z lowered. A text with fewer words than a shingle is one shingle,
     and a text without words has the fingerprint 0.
@@ -105,14 +105,16 @@ def link_fingerprints(
     grids = F.lit(grid_masks(distinct.count(), max_bits, segment_bits))
     points = distinct.select("fingerprint", segment_counts(F.col("fingerprint"), segment_bits).alias("point"))
     in_grids = points.select("*", F.explode(grids).alias("grid"))
-    cells = in_grids.select("fingerprint", "point", F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid"))).alias("cell"))
+    cell = F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid")))
+    cells = in_grids.select("fingerprint", "point", cell.alias("cell"))
     crowded = stored(cells.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks")).where("blocks > 1"))
     sized = look_up(cells, crowded, ["cell"], crowded.count(), spread_by="fingerprint").fillna(1, ["blocks"])
     # A tile holds two blocks of a cell, so every two points of the cell meet in some tile.
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     tiled = sized.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     tiled = tiled.where((own != F.col("other")) | (F.col("blocks") == 1))
-    tiles = tiled.select(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "point", "fingerprint")
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    tiles = tiled.select(tile.alias("tile"), "point", "fingerprint")
     together = tiles.repartition("tile").sortWithinPartitions("tile")
     return together.mapInArrow(lambda batches: _link_tiles(batches, max_bits), "a long, b long")
 
@@ -149,7 +151,8 @@ def grid_masks(points: int, max_bits: int, segment_bits: int) -> list[int]:
     ):
         bands += 1
     masks = [sum((1 << segment_bits) - 1 << shift for shift in axes[band::bands]) % 2**BITS for band in range(bands)]
-    return np.array([sum(chosen) for chosen in combinations(masks, bands - max_bits)], np.uint64).view(np.int64).tolist()
+    grids = [sum(chosen) for chosen in combinations(masks, bands - max_bits)]
+    return np.array(grids, np.uint64).view(np.int64).tolist()
 
 
 def _with_first_of_group(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import cut_bytes, runs_up_to
 from tillwatch.llm.expressions import valid_text
-from tillwatch.llm.tokenizing import ID_TYPE, Encoder, Vocabulary
+from tillwatch.llm.tokenizing import ID_TYPE, EncodedRun, Encoder, Vocabulary
 from tillwatch.session import parallelism
 from tillwatch.sources.files import exists, full_url, publish_once
 
@@ -131,7 +131,7 @@ class Shard:
             yield pa.record_batch(columns | {"ids": ids.cast(pa.binary())})
 
 
-def _write_shard(runs: Iterator[tuple[pa.Array, np.ndarray, np.ndarray]], url: str, id_bytes: int) -> pa.RecordBatch:
+def _write_shard(runs: Iterator[EncodedRun], url: str, id_bytes: int) -> pa.RecordBatch:
     shard_no = TaskContext.get().partitionId()
     name = f"shard-{shard_no:06d}-{uuid.uuid4().hex}"
     system, folder = FileSystem.from_uri(url)

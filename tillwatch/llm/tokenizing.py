@@ -22,6 +22,9 @@ from tillwatch.llm.batches import cut_bytes, flat_bytes, offsets_of, text_runs
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
+# Some documents' ids, all their token ids end to end, and the offsets into those.
+EncodedRun = tuple[pa.Array, np.ndarray, np.ndarray]
+
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _NEW_WORD_BYTES_AT_ONCE = 64 << 10
 _WORDS_PER_STRING = 256
@@ -79,8 +82,8 @@ class Encoder:
         self._by_words, self._token_bytes = vocabulary.by_words, vocabulary.token_bytes
         self._forget()
 
-    def documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For runs of rows: their doc ids, their token ids with ``end_id`` after each text, and the offsets into those."""
+    def documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[EncodedRun]:
+        """The rows of ``doc_id`` and ``text``, a few at a time, with ``end_id`` after each text."""
         for batch in batches:
             for run in text_runs(batch["text"], _TEXT_BYTES_AT_ONCE):
                 ids, offsets = self.encode(batch["text"][run])

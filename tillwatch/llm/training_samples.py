@@ -18,7 +18,7 @@ MAX_LABELS = 1000
 
 @dataclass(frozen=True)
 class SampleBound:
-    """A sample has at most ``rows`` whole texts with ``text_bytes`` together. No text may take over a sixteenth of that."""
+    """At most ``rows`` whole texts with ``text_bytes`` together. No text may take over a sixteenth of that."""
 
     rows: int = 4000
     text_bytes: int = 32 << 20

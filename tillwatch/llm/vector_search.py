@@ -11,8 +11,9 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm.batches import numbered
 
@@ -25,6 +26,9 @@ _MOST_CANDIDATES_AT_ONCE = 2048
 _COST_OF_COMPACTING = 24
 _HITS = pa.schema({"query_id": pa.int64(), "query_key": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# The places of queries and of candidates, and their scores.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def top_inner_products(
     queries: DataFrame,
@@ -50,7 +54,7 @@ def top_inner_products(
     asking = _in_tiles(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = _in_tiles(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
     hits = asking.cogroup(offered).applyInArrow(
-        lambda left, right: _search_tile(left, right, k, skip_own_id), "query_id long, query_key long, vec_id long, score double"
+        lambda left, right: _search_tile(left, right, k, skip_own_id), from_arrow_schema(_HITS)
     )
     rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -67,10 +71,11 @@ def _block_count(rows: DataFrame, block_components: int) -> int:
     return max(1, ceil(count * (width or 1) / block_components))
 
 
-def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
     """Deal the rows into their own side's blocks and send each to all tiles of its block."""
     keyed = rows.distinct().withColumn("key", F.xxhash64("vec_id", "embedding"))
-    tiles = {own: F.pmod("key", F.lit(own_blocks)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))}
+    every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+    tiles = {own: F.pmod("key", F.lit(own_blocks)).cast("int"), other: every_other}
     return keyed.withColumns(tiles).groupBy("query_block", "candidate_block")
 
 
@@ -107,8 +112,8 @@ def _columns(rows: pa.Table, width: int) -> np.ndarray:
     return columns
 
 
-def _best(left: _Vertical, rows: slice, right: _Vertical, k: int, skip_own_id: bool) -> tuple[np.ndarray, ...]:
-    """The best pairs of some queries. Candidates come in growing runs, and each run tightens the floors for the next."""
+def _best(left: _Vertical, rows: slice, right: _Vertical, k: int, skip_own_id: bool) -> _Pairs:
+    """The best pairs of some queries. Candidates come in growing runs, each of which raises the floors for the next."""
     floors = np.full(len(left.ids[rows]), -np.inf)
     best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     start = 0
@@ -129,7 +134,7 @@ def _best(left: _Vertical, rows: slice, right: _Vertical, k: int, skip_own_id: b
     return best[0] + rows.start, best[1], best[2]
 
 
-def _survivors(left: _Vertical, rows: slice, right: _Vertical, run: slice, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+def _survivors(left: _Vertical, rows: slice, right: _Vertical, run: slice, floors: np.ndarray) -> _Pairs:
     """The pairs that no bound ruled out, with their complete scores."""
     partial = np.zeros((len(floors), len(right.ids[run])))
     for done in range(DIMENSION_BLOCKS):
