@@ -30,7 +30,7 @@ def scratch(spark) -> set[Path]:
     return set(Path(shared_folder(spark).removeprefix("file:")).glob("tillwatch/table-*"))
 
 
-def test_an_unreadable_lookup_stops_labeling_and_a_restart_labels_the_batch(spark, tmp_path, start_labeling, monkeypatch):
+def test_an_unreadable_lookup_stops_labeling_until_a_restart(spark, tmp_path, start_labeling, monkeypatch):
     def damaged(lookup):
         table = stored(lookup)
         # Deliberately corrupted for the test.
@@ -90,7 +90,7 @@ def test_a_failed_deployment_leaves_the_old_model_serving(spark, tmp_path, monke
 def test_an_old_journal_costs_little_more_than_a_new_one(spark, tmp_path, monkeypatch):
     (tmp_path / "_ids").mkdir()
     for number in range(1, 5001):
-        (tmp_path / "_ids" / f"{number:010d}.json").write_text(f'{{"after": {number}, "count": 1, "journal_key": null}}')
+        (tmp_path / "_ids" / f"{number:010d}.json").write_text(f'{{"after": {number}, "count": 1}}')
     visited, locate = [], files.locate
     monkeypatch.setattr(files, "list_names", pytest.fail)
     monkeypatch.setattr(files, "locate", lambda session, path: visited.append(path) or locate(session, path))
@@ -115,7 +115,8 @@ def test_an_aggregate_keeps_its_state_when_a_written_load_is_repeated(spark, tmp
     upsert = KeyedTable.upsert
 
     def run(log_id: int) -> None:
-        write_rows(tmp_path / "inbox" / f"{log_id}.parquet", PREDICTION_LOG, [(log_id, "s", "t", 0.5, 0, 0, 1.0, at(0))])
+        entry = (log_id, "s", "t", 0.5, 0, 0, 1.0, at(0))
+        write_rows(tmp_path / "inbox" / f"{log_id}.parquet", PREDICTION_LOG, [entry])
         metrics.track_prediction_windows(spark, inbox, output, progress).awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):

@@ -84,7 +84,8 @@ def test_labels_from_the_csv_export_equal_those_from_the_table(spark, rough_tabl
 def test_columns_that_no_file_stores_are_reported_by_name(spark, tiny_tables, tmp_path, caplog):
     for name in TABLES:
         table = pq.read_table(f"{tiny_tables}/{name}.parquet")
-        pq.write_table(table.select([column for column in table.column_names if column != "v14"]), tmp_path / f"{name}.parquet")
+        kept = [column for column in table.column_names if column != "v14"]
+        pq.write_table(table.select(kept), tmp_path / f"{name}.parquet")
     for query in (engineer_features, score_staging_rows, train_fraud_model):
         with pytest.raises(ValueError, match="Missing columns in .*: v14$"):
             query(spark, str(tmp_path))

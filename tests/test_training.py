@@ -71,7 +71,8 @@ def test_every_split_sees_all_features_and_the_cluster_has_no_say(spark, monkeyp
     rows, forests = rows.selectExpr("*", "int(x5 > 0.3) AS is_fraud"), []
     for cores in (2, 4):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        forests.append(export_trees(spark, fit_trees(rows, names, 40_000, 1.0, BoostingParams(trees=5, depth=1)), names))
+        model = fit_trees(rows, names, 40_000, 1.0, BoostingParams(trees=5, depth=1))
+        forests.append(export_trees(spark, model, names))
     assert forests[0] == forests[1]
     assert {node.feature for node in forests[0] if node.node == 0} == {"x5"}
 
@@ -103,12 +104,15 @@ def test_sketched_threshold_without_frauds(spark, empty_tables):
 
 
 def test_the_sketched_query_is_close_to_the_exact_curve(spark, small_tables):
-    exact = summarize_curve(precision_recall_curve(spark.read.parquet(f"{small_tables}/prediction_log.parquet"))).first()
+    log = spark.read.parquet(f"{small_tables}/prediction_log.parquet")
+    exact = summarize_curve(precision_recall_curve(log)).first()
     sketched = predictions.best_f1_threshold_approx(spark, small_tables).first()
     assert (sketched.f1_score, sketched.auprc_estimate) == pytest.approx((exact.f1_score, exact.auprc), abs=0.005)
 
 
-@pytest.mark.parametrize("query", [models.train_fraud_model, models.retrain_with_oversampling, models.retrain_on_mixed_set])
+@pytest.mark.parametrize(
+    "query", [models.train_fraud_model, models.retrain_with_oversampling, models.retrain_on_mixed_set]
+)
 def test_the_full_size_model_is_good_on_held_out_rows(spark, medium_tables, query):
     scored = query(spark, medium_tables).toPandas()
     assert_consistent(scored)

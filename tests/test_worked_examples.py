@@ -87,7 +87,8 @@ def test_latest_gauges_stream(spark, tables):
 
 def test_prediction_totals_take_each_instances_last_count(spark, tables):
     counts = [(10, 50, "one"), (300, 4, "one"), (290, 30, "two"), (301, 9, "one"), (302, None, "two")]
-    samples = [sample(time, "fraud_predictions_total", value, instance, prediction="1") for time, value, instance in counts]
+    counter = "fraud_predictions_total"
+    samples = [sample(time, counter, value, instance, prediction="1") for time, value, instance in counts]
     totals = monitoring.prediction_totals_by_class(spark, tables(metric_samples=samples))
     assert rows_of(totals) == [("s", at(300), "1", 34, 2), ("s", at(600), "1", 9, 1)]
 
@@ -161,7 +162,7 @@ def test_each_service_scores_with_its_run_or_falls_back(spark, tables, monkeypat
         (1, "b", "local", None, 0.9, HIGH, 0),
         (10, "A", "run", "a1", 0.25, LOW, 1),
     ]
-    names = ("inbox", "model_runs.parquet", "run_artifacts.parquet", "no_bundle", "live", "errors", "fallbacks", "state")
+    names = ("inbox", "model_runs.parquet", "run_artifacts.parquet", "none", "live", "errors", "fallbacks", "state")
     with pytest.raises(ModelNotFoundError, match="4 services"):
         score_for_services(spark, *(f"{folder}/{name}" for name in names))
     assert rows_of(spark.read.parquet(f"{folder}/fallbacks"), "service", "fallback_reason") == [
@@ -170,7 +171,7 @@ def test_each_service_scores_with_its_run_or_falls_back(spark, tables, monkeypat
 
 
 def test_compare_candidate_to_deployed(spark, tables):
-    staged = [transaction(amount, staging_id=amount, batch_name="own", is_fraud=int(amount > 2)) for amount in (1, 2, 3, 4)]
+    staged = [transaction(n, staging_id=n, batch_name="own", is_fraud=int(n > 2)) for n in (1, 2, 3, 4)]
     folder = tables(staging_batches=staged, model_bundles=[model(2, bundle="deployed"), model(3, bundle="candidate")])
     candidate, deployed = rows_of(models.compare_candidate_to_deployed(spark, folder))
     assert deployed == pytest.approx(("deployed", 4, 2 / 3, 0.8, 0, 0, False))
@@ -179,7 +180,8 @@ def test_compare_candidate_to_deployed(spark, tables):
 
 def test_psi_events_stream(spark, tables):
     history = [transaction(amount, row_id=amount, is_fraud=0) for amount in (0, 10)]
-    sent = [message(n, payload(Amount=amount), seconds=time) for n, (amount, time) in enumerate([(0, 0), (10, 5), (10, DAY), (10, DAY)])]
+    payments = [(0, 0), (10, 5), (10, DAY), (10, DAY)]
+    sent = [message(n, payload(Amount=amount), seconds=time) for n, (amount, time) in enumerate(payments)]
     indexes = streams.psi_events_stream(spark, tables(raw_transactions=history, transaction_events=[*sent, sent[0]]))
     assert rows_of(indexes.where("column_name = 'amount'")) == [
         (date(2025, 6, 2), "amount", 2, 0, "stable"),
@@ -206,7 +208,8 @@ def test_running_counters_and_a_sliding_window(spark, tables):
     ]
     samples = spark.read.parquet(f"{folder}/samples")
     assert samples.dtypes == spark.read.parquet(f"{folder}/metric_samples.parquet").dtypes
-    assert rows_of(samples.groupBy("instance", "sampled_at").count()) == [("s", at(0), 7), ("s", at(10), 7), ("s", at(40), 4)]
+    per_scrape = samples.groupBy("instance", "sampled_at").count()
+    assert rows_of(per_scrape) == [("s", at(0), 7), ("s", at(10), 7), ("s", at(40), 4)]
 
 
 def test_two_services_alerts_share_one_notification(spark, tables):
@@ -222,7 +225,8 @@ def test_a_backtest_judges_by_the_last_label_of_each_key(spark, tables):
     last = [(1, 0), (2, 1), (20, 1), (30, 1), (30, 0), (40, None), (-1, 1), (nan, 0)]
     rows = [transaction(5, row_id=n, is_fraud=0) for n in range(32)]
     rows += [transaction(amount, row_id=100 + n, time_s=9.0, is_fraud=label) for n, (amount, label) in enumerate(last)]
-    judged = ingest.backtest_from_csv_export(spark, tables(raw_transactions=rows, model_bundles=[model(10, bundle="deployed")]))
+    folder = tables(raw_transactions=rows, model_bundles=[model(10, bundle="deployed")])
+    judged = ingest.backtest_from_csv_export(spark, folder)
     assert [row[1:] for row in rows_of(judged)] == [
         ("valid", LOW, 0, 0, "tn"),
         ("valid", LOW, 0, 1, "fn"),
@@ -267,9 +271,9 @@ def test_each_day_is_judged_by_the_version_and_the_model_then_in_force(spark, ta
     inverted["nodes"][2]["leaf"] = -1.0
     folder = tables(
         staging_batches=[transaction(4, staging_id=day, batch_name="b", staged_at=at(day * DAY)) for day in range(3)],
-        labeled_batches=[transaction(4, labeled_id=n, data_version=name) for n, name in enumerate(["v0001", "v0002", "v0002"])],
+        labeled_batches=[transaction(4, labeled_id=n, data_version=f"v000{v}") for n, v in enumerate([1, 2, 2])],
         version_requests=[(1, "save", None, at(DAY), None), (2, "save", None, at(3 * DAY - 1), None)],
-        model_runs=[run("new", **retrained, started_at=at(2 * DAY)), run("lost", **retrained, started_at=at(2 * DAY + 1))],
+        model_runs=[run(name, **retrained, started_at=at(2 * DAY + n)) for n, name in enumerate(["new", "lost"])],
         run_artifacts=[inverted],
         model_bundles=[model(1, bundle="deployed")],
     )

@@ -47,7 +47,7 @@ class BoxTree:
             self.halves = [BoxTree(points, blur, half) for half in np.array_split(ordered, 2)]
 
     def surroundings(self, queries: np.ndarray, rows: np.ndarray, size: int) -> Iterator[tuple]:
-        """The ``rows`` of the queries, grouped by the smallest part of at least ``size`` members into which they fall."""
+        """The ``rows`` of the queries, grouped by the smallest part of at least ``size`` members that they fall in."""
         if not self.halves or len(self.members) < 2 * size:
             yield rows, self.members
         elif len(rows):

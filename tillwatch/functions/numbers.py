@@ -41,7 +41,7 @@ def decimal_number(text: str) -> str:
 
 
 def checked_number(text: str, name: str) -> str:
-    """Like ``decimal_number``, but a text that is not blank, NaN, infinite or a number is an error that cites ``name``."""
+    """Like ``decimal_number``, but a text that is not blank, NaN, infinite or a number is an error about ``name``."""
     number = f"""CASE WHEN {text} RLIKE r'{_DECIMAL_TEXT}' THEN double({text})
         WHEN {text} NOT RLIKE r'{_NO_NUMBER_TEXT}' THEN raise_error('Not a number in {name}: ' || {text}) END"""
     return f"nullif(nullif({number}, {INFINITY}), -{INFINITY})"

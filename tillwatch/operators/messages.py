@@ -30,7 +30,7 @@ _LENIENT_INFINITY = r'(?s)\A(?:[^"+-]++|"(?:[^"\\]++|\\.)*+"|\+(?!I)|-(?!INF))*+
 
 
 def encode_messages(transactions: DataFrame, row_id: str, order: str | None = None) -> DataFrame:
-    """One message per row with its payload alone, keyed by ``row_id`` and numbered by send_rank in ``order`` or by id."""
+    """One message per row with its payload alone, keyed by ``row_id``. send_rank follows ``order``, or else the id."""
     members = ", ".join(f"{finite(column)} AS {member}" for member, column in MEMBERS.items())
     return with_rank(transactions, [order or row_id], "send_rank").selectExpr(
         f"concat('{KEY_PREFIX}', {row_id}) AS msg_key",

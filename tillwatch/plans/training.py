@@ -124,7 +124,7 @@ class _Run:
     started_at: datetime = field(default_factory=utc_now)
 
     def train(self, rows: DataFrame, ids: Sequence[str], registry: ModelRegistry, slot: str) -> TrainingResult:
-        """Record the run whether or not it succeeds. The first of ``ids`` is a unique bigint; others are carried along."""
+        """Record the run whether or not it succeeds. The first of ``ids`` is a unique bigint; others ride along."""
         try:
             result = self._fit(rows, ids, registry)
         except Exception as error:

@@ -78,7 +78,7 @@ def stored(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stored`` makes inside the block when it ends, so that repeated steps leave none behind."""
+    """When the block ends, remove the tables that ``stored`` made inside it, so that repeated steps leave none."""
     made: list[str] = []
     token = _scratch_tables.set(made)
     try:
