@@ -57,6 +57,12 @@ def test_groups_match_comparing_all_pairs(spark):
     assert [(doc_id, signed % 2**64, first) for doc_id, signed, first in found] == expected_rows([*rows, rows[-1]])
 
 
+def test_a_fingerprint_is_the_same_however_the_text_is_read(monkeypatch):
+    monkeypatch.setattr(simhash, "_BYTES_AT_ONCE", 3)
+    for text in (*ODD_TEXTS[1:], "only three words", prose(50, 5)):
+        assert simhash.simhash(text.encode(), 4) % 2**64 == fingerprint_of(text)
+
+
 @pytest.mark.parametrize(("max_bits", "segment_bits", "block_points"), [(4, 2, 16), (3, 8, 1024), (6, 5, 64)])
 def test_no_link_is_lost_in_grids_or_tiles(spark, monkeypatch, max_bits, segment_bits, block_points):
     monkeypatch.setattr(simhash, "_ROWS_AT_ONCE", 100)

@@ -10,7 +10,8 @@ Equal fingerprints enter the join once, crowded cells are cut into tiles of boun
 spanning forest of its links instead of the links themselves.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import combinations, islice, repeat
 from math import comb
 
@@ -35,6 +36,8 @@ BLOCK_POINTS = 1024
 _WANTED_CELL_POINTS = 64
 _MAX_GRIDS = 512
 _ROWS_AT_ONCE = 65_536
+_BYTES_AT_ONCE = 1 << 18
+_SPACE = re.compile(rb"\s")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -43,15 +46,15 @@ def simhash(text: bytes, shingle_words: int) -> int:
     Words lie between ASCII white space, with A to Z lowered. A text with fewer words than a shingle is one shingle,
     and a text without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _ROWS_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _ROWS_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.int32)
-    return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
+    votes, voters, words = np.zeros(BITS, np.int64), 0, []
+    for stretch in _stretches(text):
+        words = words[max(0, len(words) - shingle_words + 1) :] + stretch.lower().split()
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+        bits = _hash_bits(shingles)
+        votes, voters = votes + bits.sum(axis=0, dtype=np.int32), voters + len(bits)
+    if words and not voters:
+        votes, voters = _hash_bits([b" ".join(words)])[0], 1
+    return int(np.packbits(2 * votes > voters).view(np.int64)[0])
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -155,6 +158,20 @@ def grid_masks(points: int, max_bits: int, segment_bits: int) -> list[int]:
     return np.array(grids, np.uint64).view(np.int64).tolist()
 
 
+def _stretches(text: bytes) -> Iterator[bytes]:
+    """The text cut at white space, so that the words of a very long one are never all in memory."""
+    start = 0
+    while gap := _SPACE.search(text, start + _BYTES_AT_ONCE):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
+def _hash_bits(shingles: Iterable[bytes]) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
+
+
 def _with_first_of_group(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
     """Add ``first``, the least value of ``order`` in each row's component."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(order).alias("first"), F.count("*").alias("copies")))
