@@ -23,7 +23,8 @@ from tillwatch.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tillwatch.llm.token_files import Shard, read_token_files, write_token_files
 from tillwatch.llm.tokenizing import Encoder, Vocabulary
 
-TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000.,!'asé日😀1_", "  ", "'ll", "the", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+TRICKY_PARTS = [*SPACES, *".,!'asé日😀1_", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
