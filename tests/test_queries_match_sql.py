@@ -3,7 +3,10 @@
 import importlib
 import inspect
 import pkgutil
+import shutil
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, run_sql
@@ -45,10 +48,21 @@ def test_on_tables_that_fill_several_windows_and_cells(spark, medium_tables, nam
     _compare(spark, name, medium_tables)
 
 
+def test_the_daily_history_when_the_days_are_mixed_up(spark, tiny_tables, tmp_path):
+    shutil.copytree(tiny_tables, tmp_path, dirs_exist_ok=True, copy_function=shutil.copyfile)
+    staged = pq.read_table(tmp_path / "staging_batches.parquet")
+    shuffled = staged["staged_at"].take(np.random.default_rng(1).permutation(len(staged)))
+    mixed_up = staged.set_column(staged.column_names.index("staged_at"), "staged_at", shuffled)
+    pq.write_table(mixed_up, tmp_path / "staging_batches.parquet")
+    _compare(spark, "drift_history_by_day", str(tmp_path))
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "alerts_from_prediction_log",
         "amount_reference_stats",
+        "backtest_from_csv_export",
         "classification_report",
         "compare_candidate_to_deployed",
         "data_drift_verdict",
@@ -60,6 +74,7 @@ def test_on_tables_that_fill_several_windows_and_cells(spark, medium_tables, nam
         "recent_prediction_metrics",
         "route_alert_notifications",
         "scan_staging_folder",
+        "score_with_serving_models",
     ],
 )
 def test_on_empty_tables(spark, empty_tables, name):

@@ -1,9 +1,8 @@
 """Drift verdicts: have the inputs moved, and have the model's scores?"""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
-from itertools import accumulate, batched
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,20 +10,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.classification import MIN_F1, NEUTRAL_THRESHOLD, confusion_counts, flagged, quality_scores
 from tillwatch.functions.drift import PSI_BINS
-from tillwatch.functions.numbers import literal, literal_array
-from tillwatch.functions.search import with_count_below
-from tillwatch.operators.cells import MAX_GROUPS
-from tillwatch.operators.features import (
-    AmountStats,
-    summarize_amounts,
-    with_amount_features,
-    with_group_features,
-    with_time_gaps,
-)
+from tillwatch.functions.numbers import literal
+from tillwatch.operators.features import AmountStats, summarize_amounts, with_amount_features, with_time_gaps
 from tillwatch.operators.frames import aggregate, stack
-from tillwatch.operators.ks import ks_by_column, ks_by_group
+from tillwatch.operators.ks import ks_by_column
 from tillwatch.operators.predictions import describe_probabilities
-from tillwatch.operators.psi import psi_by_column, psi_by_group
+from tillwatch.operators.psi import psi_by_column
 from tillwatch.operators.scoring import PROBABILITY, ModelBundle, with_probability
 from tillwatch.schemas import AMOUNT_FEATURES, COMPONENTS, KEY_COLUMNS, TIME_FEATURES
 from tillwatch.session import materialize, run_together
@@ -256,50 +247,3 @@ def flatten_reports(reports: DataFrame, with_quality: bool = False, leading: Seq
         "prediction_distribution.*",
         "alert_triggered",
     )
-
-
-def drift_by_day(reference: Side, staged: DataFrame) -> DataFrame:
-    """The data drift verdict as it stood at the end of each day on which something was staged.
-
-    About two weeks of days share the same few passes over the data.
-    """
-    staged = staged.withColumn("staged_on", F.to_date("staged_at"))
-    arrivals = sorted(staged.groupBy("staged_on").count().collect())
-    rows_by_day = list(zip((day for day, _ in arrivals), accumulate(count for _, count in arrivals)))
-    spans = [dict(span) for span in batched(rows_by_day, MAX_GROUPS - 1)] or [{}]
-    return stack(_drift_on_days(reference, staged, span) for span in spans)
-
-
-def _drift_on_days(reference: Side, staged: DataFrame, rows_by_day: Mapping[date, int]) -> DataFrame:
-    """A row's components are the same on every day, so their counts just add up from day to day.
-
-    The engineered features depend on what else had arrived. For those, a row takes part once for its own
-    and each later day.
-    """
-    day_count, days = len(rows_by_day), literal_array(rows_by_day, "date")
-    rows, copies = max(rows_by_day.values(), default=0), sum(rows_by_day.values())
-    arrived = staged.where(F.col("staged_on") <= F.array_max(days))
-    arrived = with_count_below(arrived, "days_missed", F.col("staged_on"), days, day_count)
-    daily = arrived.withColumn("group_no", F.expr(f"explode(sequence(days_missed + 1, {day_count}))"))
-    changing = (*AMOUNT_FEATURES, *TIME_FEATURES)
-
-    def compare_components() -> DataFrame:
-        first_day, size = "days_missed + 1", rows + reference.count
-        return ks_by_group(reference.inputs, arrived, COMPONENTS, first_day, day_count, cumulative=True, rows=size)
-
-    def compare_changing_features() -> DataFrame:
-        featured = with_group_features(daily, "staging_id", ["group_no"], copies).select("group_no", *changing)
-        before = stack([reference.inputs.select(*AMOUNT_FEATURES), reference.derived])
-        return ks_by_group(
-            before, materialize(featured), changing, "group_no", day_count, rows=copies + reference.count
-        )
-
-    *tests, psi = run_together(
-        staged.sparkSession,
-        compare_changing_features,
-        compare_components,
-        lambda: materialize(psi_by_group(reference.inputs, daily, KEY_COLUMNS, ["group_no"], ["staging_id"])),
-    )
-    index = F.col("group_no") - 1
-    labels = {"check_day": days[index], "current_rows": literal_array(rows_by_day.values(), "bigint")[index]}
-    return drift_verdict(stack(tests), psi, ["group_no"]).withColumns(labels).drop("group_no")

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, literal
 from tillwatch.operators.cleaning import null_non_finite, time_order
-from tillwatch.operators.frames import aggregate, to_long
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.frames import to_long
 from tillwatch.operators.ordering import with_previous
-from tillwatch.operators.quantiles import exact_quantiles, grouped_quantiles, sketched_profile
+from tillwatch.operators.quantiles import exact_quantiles, sketched_profile
 from tillwatch.schemas import AMOUNT_FEATURES, COMPONENTS, FEATURES, TIME_FEATURES, require_columns
-from tillwatch.session import stored
 
 AMOUNT_LEVELS = {"median_amt": 0.5, "threshold_95": 0.95}
 MAX_GAP_SECONDS = 86_400
@@ -75,9 +73,14 @@ def with_time_gaps(
     The gap is 0 for a first row and when either time is missing. ``rows`` and ``rank`` are as for ``with_previous``.
     """
     require_columns(df, ["time_s"])
-    gap = F.expr(f"least(greatest(coalesce(time_s - _previous_time, 0D), 0D), {MAX_GAP_SECONDS}D)")
     paired = with_previous(null_non_finite(df, "time_s"), "time_s", order, "_previous_time", by, rows, rank)
-    return paired.withColumns({"time_diff": gap, "time_diff_log": F.log1p(gap)}).drop("_previous_time")
+    return with_gaps_to(paired, "_previous_time").drop("_previous_time")
+
+
+def with_gaps_to(df: DataFrame, previous_time: str) -> DataFrame:
+    """Add the two time features, given the column that holds the previous row's time."""
+    gap = F.expr(f"least(greatest(coalesce(time_s - {previous_time}, 0D), 0D), {MAX_GAP_SECONDS}D)")
+    return df.withColumns({"time_diff": gap, "time_diff_log": F.log1p(gap)})
 
 
 def with_zero_time_gaps(df: DataFrame) -> DataFrame:
@@ -103,15 +106,6 @@ def with_features_where(df: DataFrame, condition: str, row_id: str) -> DataFrame
     return df.where(condition).drop("time_s", "amount").join(narrow.where("_wanted").drop("_wanted"), row_id)
 
 
-def with_group_features(df: DataFrame, row_id: str, by: Sequence[str], rows: int | None = None) -> DataFrame:
-    """Add all six features as if each group were a table of its own, in the order of ``row_id``."""
-    df = null_non_finite(df, "amount")
-    quantiles = grouped_quantiles(df, "amount", by, AMOUNT_LEVELS, rows)
-    stats = stored(aggregate(df, by, "avg(amount) AS mean_amt").join(quantiles, list(by), "left"))
-    measured = with_amount_features(lookup_join(df, stats, by, [row_id]), AmountStats._fields)
-    return with_time_gaps(measured.drop(*AmountStats._fields), [row_id], by, rows)
-
-
 def source_columns(features: Sequence[str]) -> list[str]:
     """The stored columns that the features are, or are made from."""
     made_from = dict.fromkeys(AMOUNT_FEATURES, "amount") | dict.fromkeys(TIME_FEATURES, "time_s")

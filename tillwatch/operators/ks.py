@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.drift import ks_p_value
 from tillwatch.operators.cells import CellCounts, Part
+from tillwatch.operators.distributions import SIDES
 from tillwatch.operators.frames import aggregate, name_columns
+from tillwatch.operators.ordering import running_counts
 
 
 def ks_by_column(
@@ -64,6 +66,18 @@ def ks_by_group(
     return name_columns(tests, columns).withColumn("p_value", F.expr(ks_p_value("ks_statistic", *sizes)))
 
 
+def ks_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The test of each group whose values are counted already, as rows of is_current, a non-null x and its copies."""
+    distance = "abs(try_divide(current_upto, current_total) - try_divide(reference_upto, reference_total))"
+    tests = aggregate(
+        running_counts(counts, "x", SIDES, by, weight="copies"),
+        by,
+        *[f"max({side}_total) AS {side}_n" for side in SIDES],
+        f"max({distance}) AS ks_statistic",
+    )
+    return tests.withColumn("p_value", F.expr(ks_p_value("ks_statistic", "reference_n", "current_n")))
+
+
 def _widest_distances(part: Part, cumulative: bool) -> pa.Table:
     """Up to a value lies everything up to the end of its cell, less what follows it within the cell."""
     points = np.flatnonzero(np.append(part.values[1:] != part.values[:-1], True))

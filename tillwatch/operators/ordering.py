@@ -176,18 +176,20 @@ def running_counts(
     by: Sequence[str] = (),
     keep: Callable[[WindowSpec], Column] | None = None,
     rows: int | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """One row per group and distinct ``value``, with three columns for each named condition in ``counts``.
 
     ``<name>`` counts the rows at the value that meet the condition, ``<name>_upto`` those at or below it,
     and ``<name>_total`` those of the whole group. Equal values are combined before the shuffle.
+    A row counts ``weight`` times.
 
     ``keep`` lets a caller that looks for a few values skip the rest. It is evaluated on whole slices,
     which have the same three columns, and gets a window over the group's slices. Rows of rejected slices
     are counted but neither shuffled nor returned.
     """
     sliced = SlicedOrder(df, [value], by, rows=rows)
-    counting = [f"count_if({condition}) AS {name}" for name, condition in counts.items()]
+    counting = [f"sum(IF({condition}, {weight}, 0)) AS {name}" for name, condition in counts.items()]
     group = sliced.across_slices()
     summary = _with_sums(aggregate(sliced.tagged, [*by, SLICE], *counting), counts, group.orderBy(SLICE))
     carried = {f"_{name}_before": F.expr(f"{name}_upto - {name}") for name in counts}

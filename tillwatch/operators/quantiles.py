@@ -83,11 +83,11 @@ def exact_quantiles(df: DataFrame, value: str, count: int, levels: Sequence[floa
 
 
 def grouped_quantiles(
-    df: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float], rows: int | None = None
+    df: DataFrame, value: str, by: Sequence[str], levels: Mapping[str, float], weight: str = "1"
 ) -> DataFrame:
     """Exact interpolated quantiles for any number of groups of any size, one column per named level.
 
-    Groups without a non-null value get no row.
+    A row counts ``weight`` times. Groups without a non-null value get no row.
     """
     positions = {name: f"({literal(level)} * (n_total - 1))" for name, level in levels.items()}
 
@@ -99,8 +99,8 @@ def grouped_quantiles(
         return f"{low} + ({high} - {low}) * max({position} - floor({position}))"
 
     wanted = F.expr(" OR ".join(holds(end, position) for position in positions.values() for end in ("floor", "ceil")))
-    values = df.select(*by, value).where(f"{value} IS NOT NULL")
-    counted = running_counts(values, value, {"n": "true"}, by, lambda _: wanted, rows)
+    values = df.where(f"{value} IS NOT NULL")
+    counted = running_counts(values, value, {"n": "true"}, by, lambda _: wanted, weight=weight)
     return aggregate(counted.where(wanted), by, *[f"{interpolated(p)} AS {name}" for name, p in positions.items()])
 
 

@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.distributions import ecdf, sketch_ks
-from tillwatch.operators.drift import (
-    Side,
-    compare_sides,
-    drift_by_day,
-    feature_tests,
-    prepare_side,
-    quality_drift,
-    score_drift,
-)
+from tillwatch.operators.drift import Side, compare_sides, feature_tests, prepare_side, quality_drift, score_drift
+from tillwatch.operators.drift_history import drift_by_day
 from tillwatch.operators.features import with_features
 from tillwatch.operators.psi import psi_bins, psi_by_column, psi_by_group
 from tillwatch.operators.scoring import PROBABILITY, ModelBundle, with_probability
