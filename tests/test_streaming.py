@@ -220,5 +220,6 @@ def test_a_better_model_takes_over_in_the_learning_loop(spark, small_tables, tmp
     store = VersionStore(spark, f"{tmp_path}/workspace/store")
     extended = store.load().select("labeled_id").distinct().count()
     assert first.labeled_rows and extended == store.load("v0005").count() + first.labeled_rows
-    assert spark.read.parquet(f"{tmp_path}/workspace/mixed/*.parquet").where("origin = 'reference'").count() == extended
+    trained_on = spark.read.parquet(f"{tmp_path}/workspace/mixed/*.parquet").where("origin = 'reference'")
+    assert rows_of(trained_on, "source_id") == rows_of(store.load().where("is_fraud IN (0, 1)"), "labeled_id")
     assert third.total_records - second.total_records == third.staged_rows + third.labeled_rows
