@@ -7,7 +7,7 @@ import numpy as np
 # A generous bound on the error of a squared distance from a matrix product, relative to the squared norms.
 RELATIVE_SLACK = 1e-11
 
-LEAF_POINTS = 48
+LEAF_POINTS = 96
 
 _BOX_AXES = 8
 _QUERIES_AT_ONCE = 4096
@@ -33,7 +33,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class BoxTree:
     """Points that are halved again and again along their widest axis, with the bounding box of each part.
 
-    ``blur`` is how far each point may be from where it is said to be.
+    ``blur`` is how far each point may be from where it is said to be. Queries come with a row per axis.
     """
 
     def __init__(self, points: np.ndarray, blur: np.ndarray, members: np.ndarray):
@@ -51,15 +51,15 @@ class BoxTree:
         if not self.halves or len(self.members) < 2 * size:
             yield rows, self.members
         elif len(rows):
-            lower = queries[rows, self.axis] <= self.halves[0].high[self.axis]
+            lower = queries[self.axis, rows] <= self.halves[0].high[self.axis]
             for half, side in zip(self.halves, (lower, ~lower)):
                 yield from half.surroundings(queries, rows[side], size)
 
     def leaves_in_reach(self, queries: np.ndarray, rows: np.ndarray, squared_reach: np.ndarray) -> Iterator[tuple]:
         """For each leaf, those of the ``rows`` whose reach touches its box, and its members."""
-        outside = queries[rows]
-        outside -= np.clip(outside, self.low, self.high)
-        rows = rows[squared_norms(outside) <= squared_reach[rows]]
+        outside = queries.take(rows, axis=1)
+        outside -= np.minimum(np.maximum(outside, self.low[:, None]), self.high[:, None])
+        rows = rows[squared_norms(outside.T) <= squared_reach[rows]]
         if len(rows) and not self.halves:
             yield rows, self.members
         for half in self.halves if len(rows) else ():
@@ -77,7 +77,8 @@ def close_pairs(queries: np.ndarray, members: np.ndarray, k: int, radii: np.ndar
     left, right = queries - origin, members - origin
     left_norms, right_norms = squared_norms(left), squared_norms(right)
     axes = np.linalg.eigh(right.T @ right)[1][:, -_BOX_AXES:]
-    tree, places = BoxTree(right @ axes, RELATIVE_SLACK * np.sqrt(right_norms), np.arange(len(members))), left @ axes
+    tree = BoxTree(right @ axes, RELATIVE_SLACK * np.sqrt(right_norms), np.arange(len(members)))
+    places = axes.T @ left.T
     # The product leaves out each query's own norm, which goes into its limit instead.
     left = np.column_stack([left, np.ones(len(left))])
     right = np.column_stack([-2 * right, (1 - RELATIVE_SLACK) * right_norms])
@@ -88,7 +89,7 @@ def close_pairs(queries: np.ndarray, members: np.ndarray, k: int, radii: np.ndar
         limits[rows] = np.minimum(limits[rows], kth + 2 * RELATIVE_SLACK * left_norms[rows])
 
     def shortlist(rows: np.ndarray, leaf: np.ndarray) -> tuple:
-        at_least = left[rows] @ right[leaf].T
+        at_least = left.take(rows, axis=0) @ right[leaf].T
         row, column = np.divmod(np.flatnonzero(at_least <= limits[rows, None]), len(leaf))
         if len(crowded := np.flatnonzero(np.bincount(row) > k)):
             tighten(rows[crowded], leaf, at_least[crowded])
