@@ -39,8 +39,8 @@ def ingest_csv(spark: SparkSession, csv_path: str, cleaned_path: str, number_row
 
 
 def import_csv(spark: SparkSession, csv_path: str, export_path: str, number_rows: bool = False) -> DataFrame:
-    """Load the CSV export as the uncleaned table, with all its rows, that labeling, sampling and splitting read."""
-    read_csv_export(spark, csv_path, number_rows).write.mode("overwrite").parquet(export_path)
+    """Load the CSV export with all its rows into a new, uncleaned table for labeling, sampling and splitting."""
+    read_csv_export(spark, csv_path, number_rows).write.parquet(export_path)
     return read_export(spark, export_path)
 
 
