@@ -5,7 +5,7 @@ bounded sample, of which a fifth is kept aside to calibrate the probabilities wi
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ BUCKETS = 1 << BUCKET_BITS
 _INTERCEPT = 0.1
 _CHARS_AT_ONCE = 1 << 20
 _EXCERPT_CHARS = (8, 200)
+_ARRAY_TYPES = {"idf": np.float32, "weight_rows": np.int32, "weights": np.float32}
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -48,32 +49,31 @@ def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per bucket, one for the intercept, and a column per language."""
+    """``weights`` has a column per language and a row for each feature that the L1 penalty has left.
+
+    ``weight_rows`` gives every feature's row. All others share row 0, which is zero.
+    """
 
     languages: list[str]
     idf: np.ndarray
+    weight_rows: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
 
     def logits(self, text: str) -> np.ndarray:
         """The calibrated log odds of the languages."""
         numbers, values = tf_idf(text, self.idf)
-        return (values @ self.weights.take(numbers, axis=0)).astype(np.float64) / self.temperature
+        return (values @ self.weights.take(self.weight_rows[numbers], axis=0)).astype(np.float64) / self.temperature
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as one JSON document, without the rows of weights that are all 0."""
-        used = np.flatnonzero(self.weights.any(axis=1))
-        numbers = {"idf": self.idf.tolist(), "rows": used.tolist(), "weights": self.weights[used].tolist()}
-        write_json(spark, path, {"languages": self.languages, "temperature": self.temperature, **numbers})
+        """Store the model as one JSON document."""
+        write_json(spark, path, vars(self) | {name: getattr(self, name).tolist() for name in _ARRAY_TYPES})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """Read what ``save`` stored."""
         saved = read_json(spark, path)
-        weights = np.zeros((BUCKETS + 1, len(saved["languages"])), np.float32)
-        if saved["rows"]:
-            weights[saved["rows"]] = saved["weights"]
-        return cls(saved["languages"], np.array(saved["idf"], np.float32), weights, saved["temperature"])
+        return cls(**saved | {name: np.array(saved[name], kind) for name, kind in _ARRAY_TYPES.items()})
 
 
 def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
@@ -112,10 +112,12 @@ def fit_language_model(
     fitting, calibrating = _set_fifth_aside(sample, languages)
     random = np.random.default_rng(bound.seed)
     examples = ((*tf_idf(text, idf), label) for _ in range(passes) for text, label in _with_excerpts(fitting, random))
-    raw = LanguageModel(languages, idf, ftrl.fit(examples, BUCKETS + 1, len(languages), settings))
+    weights = ftrl.fit(examples, BUCKETS + 1, len(languages), settings)
+    used = weights.any(axis=1)
+    raw = LanguageModel(languages, idf, used * used.cumsum(dtype=np.int32), np.insert(weights[used], 0, 0, axis=0))
     checks = list(_with_excerpts(calibrating, random))
     logits, labels = np.array([raw.logits(text) for text, _ in checks]), np.array([label for _, label in checks])
-    return LanguageModel(languages, idf, raw.weights, ftrl.best_temperature(logits, labels))
+    return replace(raw, temperature=ftrl.best_temperature(logits, labels))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
