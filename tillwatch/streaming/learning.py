@@ -19,8 +19,9 @@ from tillwatch.operators.scoring import ModelBundle, score_messages
 from tillwatch.plans.labeling import extend_current_version, newly_labeled
 from tillwatch.plans.monitor import RetrainMonitor
 from tillwatch.plans.training import STANDARD_BOOSTING, TrainingResult, refresh_model
-from tillwatch.session import materialize, run_together, stored
+from tillwatch.session import materialize, run_together, stored, work_folder
 from tillwatch.sources.files import Document, Journal, append_once
+from tillwatch.sources.live import read_live
 from tillwatch.sources.models import DEPLOYED, ModelRegistry
 from tillwatch.sources.staging import read_staging
 from tillwatch.sources.tables import read_export
@@ -133,10 +134,12 @@ class _LearningLoop:
         return {"served_by": self.bundle.notes.get("version", "initial"), "live_f1": quality.first().f1_score}
 
     def _retrain(self) -> TrainingResult:
-        folders = self.folders
+        """Messages come in through the version. Taken as live rows too, they could land in train and test."""
+        folders, requests = self.folders, work_folder(self.spark, "requests")
         extend_current_version(self.spark, folders.labeled, folders.store)
+        read_live(self.spark, folders.live, "msg_offset bigint").where("msg_offset IS NULL").write.parquet(requests)
         return refresh_model(
-            self.spark, folders.store, folders.live, self.export_path, folders.mixed, folders.models, params=self.params
+            self.spark, folders.store, requests, self.export_path, folders.mixed, folders.models, params=self.params
         )
 
     def _standing(self, decision: Document) -> Document:
