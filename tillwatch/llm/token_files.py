@@ -31,7 +31,7 @@ from tillwatch.sources.files import exists, full_url, publish_once
 
 SHARDS = "shard_no long, name string, id_bytes long, documents long, null_ids long, tokens long"
 MANIFEST = f"{SHARDS}, base long"
-DOCUMENTS_PER_SHARD = 100_000
+DOCUMENTS_PER_SHARD = 10_000
 _TOKENS_AT_ONCE = 2 << 20
 
 

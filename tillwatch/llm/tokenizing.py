@@ -25,10 +25,10 @@ ID_TYPE = np.dtype("<u4")
 # Some documents' ids, all their token ids end to end, and the offsets into those.
 EncodedRun = tuple[pa.Array, np.ndarray, np.ndarray]
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _NEW_WORD_BYTES_AT_ONCE = 64 << 10
 _WORDS_PER_STRING = 256
-_MAX_REMEMBERED_BYTES = 48 << 20
+_MAX_REMEMBERED_BYTES = 16 << 20
 
 # UTF-8 bytes: ASCII white space, ASCII letters, marks that often follow a word, and the last byte but one of
 # every white space character beyond ASCII.
@@ -60,7 +60,7 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     """
 
     def among(values: np.ndarray, wanted: bytes) -> np.ndarray:
-        return np.isin(np.arange(256), list(wanted)).take(values)
+        return np.frombuffer(values.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)
 
     at = np.flatnonzero(among(data[2:], _SPACES + _MARKS)) + 2
     before = data[at - 1]
