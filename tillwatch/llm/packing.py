@@ -16,11 +16,12 @@ from tillwatch.llm.bin_search import pack_items
 from tillwatch.llm.expressions import valid_text
 from tillwatch.llm.tokenizing import Encoder, Vocabulary
 from tillwatch.operators.joins import spare_name
-from tillwatch.session import stored
+from tillwatch.session import parallelism, stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PIECES_PER_GROUP = 20_000
 
+_TASKS_PER_CORE = 8
 _PLACES = "key long, sequence_id long, offset long"
 
 
@@ -65,9 +66,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES
     short, refused = rows.agg(F.count_if(length < capacity), F.count_if(unfit)).first()
     if refused:
         raise ValueError(f"{refused} pieces do not have a length between 1 and {capacity}")
-    group = F.pmod(F.xxhash64(key), F.lit(max(1, ceil(short / pieces_per_group))))
+    groups = max(1, ceil(short / pieces_per_group))
+    group = F.pmod(F.xxhash64(key), F.lit(groups)).cast("int")
     narrow = rows.where(length < capacity).select(F.col(key).alias("key"), length.cast("long"), group.alias("group"))
-    places = narrow.groupBy("group").applyInArrow(lambda part: _place(part, capacity), _PLACES)
+    # The rows are so narrow that Spark, which sizes tasks by bytes, would give one task far too many groups.
+    spread = narrow.repartitionById(min(groups, _TASKS_PER_CORE * parallelism(pieces.sparkSession)), "group")
+    places = spread.groupBy("group").applyInArrow(lambda part: _place(part, capacity), _PLACES)
     placed = rows.join(places.withColumnRenamed("key", key), key, "left")
     or_alone = {"sequence_id": F.coalesce("sequence_id", key), "offset": F.coalesce("offset", F.lit(0))}
     return placed.withColumns(or_alone).drop(key)
