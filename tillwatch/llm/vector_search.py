@@ -11,15 +11,18 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm.batches import numbered
+from tillwatch.session import parallelism
 
 # Components per block of vectors: with 64 dimensions, 16,384 vectors.
 BLOCK_COMPONENTS = 1 << 20
 DIMENSION_BLOCKS = 8
+_TILE = ("query_block", "candidate_block")
+_MAX_TASKS = 200_000
 _QUERIES_AT_ONCE = 128
 _MOST_CANDIDATES_AT_ONCE = 2048
 # A pair costs about this many times more in a list of survivors than in a matrix product.
@@ -53,6 +56,9 @@ def top_inner_products(
     query_blocks, candidate_blocks = (_block_count(side, block_components) for side in (queries, candidates))
     asking = _in_tiles(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = _in_tiles(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
+    # A tile's work is the product of its sides, which Spark cannot see when it sizes tasks by bytes.
+    tasks = max(parallelism(queries.sparkSession), min(query_blocks * candidate_blocks, _MAX_TASKS))
+    asking, offered = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (asking, offered))
     hits = asking.cogroup(offered).applyInArrow(
         lambda left, right: _search_tile(left, right, k, skip_own_id), from_arrow_schema(_HITS)
     )
@@ -71,12 +77,12 @@ def _block_count(rows: DataFrame, block_components: int) -> int:
     return max(1, ceil(count * (width or 1) / block_components))
 
 
-def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
+def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Deal the rows into their own side's blocks and send each to all tiles of its block."""
     keyed = rows.distinct().withColumn("key", F.xxhash64("vec_id", "embedding"))
     every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
     tiles = {own: F.pmod("key", F.lit(own_blocks)).cast("int"), other: every_other}
-    return keyed.withColumns(tiles).groupBy("query_block", "candidate_block")
+    return keyed.withColumns(tiles)
 
 
 class _Vertical:
