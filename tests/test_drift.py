@@ -9,7 +9,6 @@ import pytest
 
 from tests.support import assert_same_rows, at, distribution_gap, frame, rows_of, run_sql
 from tillwatch.operators import cells, ks
-from tillwatch.operators import drift as drift_operators
 from tillwatch.operators.drift import compare_sides, prepare_side
 from tillwatch.operators.psi import psi_by_column, psi_by_group
 from tillwatch.plans.drift import drift_gauge_table, export_gauges, report_drift
@@ -113,7 +112,7 @@ def test_only_shared_columns_are_compared(spark):
 
 
 def test_history_is_the_same_when_days_take_several_passes(spark, tiny_tables, monkeypatch):
-    monkeypatch.setattr(drift_operators, "MAX_GROUPS", 3)
+    monkeypatch.setattr("tillwatch.operators.drift_history.MAX_GROUPS", 3)
     expected = run_sql(drift_sql.DRIFT_HISTORY_BY_DAY, tiny_tables)
     assert expected.num_rows > 3
     assert_same_rows(drift.drift_history_by_day(spark, tiny_tables).toArrow(), expected)
