@@ -3,6 +3,7 @@
 Everything is one projection of built-in functions, so there is no shuffle and no Python in the tasks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -133,32 +134,43 @@ def _line_measures(lines: Column, rules: QualityRules) -> Column:
 
 
 def _word_measures(words: Column) -> Column:
-    # The look-ahead captures a whole window while the match itself moves on by one word.
-    window = f"(?=({' '.join(['[^ ]+'] * REPEAT_WINDOW)}))[^ ]+"
-    windows = matches(F.array_join(words, " "), rf"\G ?{window}", 1)
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        let(windows, _words_in_repeats).alias("n_repeat_words"),
+        F.when(F.size(words) > REPEAT_WINDOW, _words_in_repeats(words)).otherwise(0).alias("n_repeat_words"),
     )
 
 
-def _surplus(items: Column) -> Column:
-    return F.size(items) - F.size(F.array_distinct(items))
+def _words_in_repeats(words: Column) -> Column:
+    """Hashes find the windows that may repeat, and the words decide. Each repeated one counts up to the next."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in range(REPEAT_WINDOW)]
+
+    def covered(starts: Column) -> Column:
+        width = F.lit(REPEAT_WINDOW)
+        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, width)))
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    suspects = _sharing_a_key(starts, lambda start: F.xxhash64(*window(start)))
+    return let(_sharing_a_key(suspects, lambda start: F.concat_ws(" ", *window(start))), covered)
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together. Each repeated one then adds the words up to the next one's start."""
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too, in ascending order. They are sorted only if there are any."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+            return entry["key"].isin(F.get(ordered, at - 1)["key"], F.get(ordered, at + 1)["key"])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.sort_array(F.filter(ordered, has_twin)["item"])
 
-    def covered(starts: Column) -> Column:
-        width = F.lit(REPEAT_WINDOW)
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, width)))
+    def among(known: Column, keys: Column) -> Column:
+        ordered = F.sort_array(F.arrays_zip(keys.alias("key"), known.alias("item")))
+        return F.when(_surplus(keys) > 0, let(ordered, twins)).otherwise(F.array())
+
+    return let(items, lambda known: let(F.transform(known, key), lambda keys: among(known, keys)))
 
-    placed = F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
-    return F.when(_surplus(windows) == 0, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+
+def _surplus(items: Column) -> Column:
+    return F.size(items) - F.size(F.array_distinct(items))
