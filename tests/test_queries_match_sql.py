@@ -48,6 +48,10 @@ def test_on_tables_that_fill_several_windows_and_cells(spark, medium_tables, nam
     _compare(spark, name, medium_tables)
 
 
+def test_a_latency_that_stays_exactly_on_its_limit_raises_no_alert(spark, medium_tables):
+    _compare(spark, "alerts_from_prediction_log", medium_tables)
+
+
 def test_the_daily_history_when_the_days_are_mixed_up(spark, tiny_tables, tmp_path):
     shutil.copytree(tiny_tables, tmp_path, dirs_exist_ok=True, copy_function=shutil.copyfile)
     staged = pq.read_table(tmp_path / "staging_batches.parquet")

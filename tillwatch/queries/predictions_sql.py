@@ -86,6 +86,7 @@ UNION ALL SELECT service, histogram || '_count', '', count(x) FROM observed GROU
 UNION ALL SELECT service, histogram || '_sum', '', coalesce(sum(x), 0) FROM observed GROUP BY ALL
 """
 
+# Latencies are added up as decimals. Rounding errors would otherwise push a mean of exactly one second over its limit.
 PREDICTION_METRIC_SERIES = f"""
 SELECT * EXCLUDE (tp, fp, fn),
     IF(labeled_rows > 0, coalesce(tp / nullif(tp + fp, 0), 0), NULL) AS model_precision,
@@ -95,7 +96,8 @@ FROM (SELECT service,
         time_bucket(INTERVAL 15 SECOND, logged_at - INTERVAL 1 MICROSECOND) + INTERVAL 15 SECOND AS sampled_at,
         count(*) FILTER (prediction = 0) OVER so_far AS normal_total,
         count(*) FILTER (prediction = 1) OVER so_far AS fraud_total,
-        count(inference_time) OVER so_far AS latency_count, coalesce(sum(inference_time) OVER so_far, 0) AS latency_sum,
+        count(inference_time) OVER so_far AS latency_count,
+        coalesce(sum(inference_time::decimal(38, 18)) OVER so_far, 0)::double AS latency_sum,
         count(*) FILTER (actual_label IN (0, 1)) OVER recent AS labeled_rows,
         count(*) FILTER (prediction = 1 AND actual_label = 1) OVER recent AS tp,
         count(*) FILTER (prediction = 1 AND actual_label = 0) OVER recent AS fp,
