@@ -1,6 +1,7 @@
 """Fingerprints, links and components against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from tests.llm.support import (
 )
 from tests.support import frame, rows_of
 from tillwatch.llm import lookups, simhash
-from tillwatch.llm.components import connected_components
+from tillwatch.llm.components import connected_components, smallest_reachable
 from tillwatch.llm.queries import simhash_groups
 
 
@@ -49,6 +50,14 @@ def expected_rows(rows: list[tuple]) -> list[tuple]:
     return sorted((rows[at][0], int(prints[at]), min(rows[n][0] for n in group)) for group in groups for at in group)
 
 
+def assert_no_link_is_lost(spark, values: list[int], max_bits: int, *layout: int) -> None:
+    prints = np.unique(np.array(values, np.uint64))
+    signed = prints.view(np.int64)
+    table = frame(spark, "fingerprint bigint", zip(signed.tolist()))
+    links = simhash.link_fingerprints(table, max_bits, *layout).distinct().collect()
+    assert groups_of(links) == groups_of((a, b) for a, b in signed[close_pairs(prints, max_bits)].tolist() if a != b)
+
+
 def test_groups_match_comparing_all_pairs(spark):
     long = prose(2000, 1)
     variants = [f"{long} {'more ' * extra}" for extra in range(8)]
@@ -76,11 +85,34 @@ def test_no_link_is_lost_in_grids_or_tiles(spark, monkeypatch, max_bits, segment
         chain.append(flipped(chain[-1], max_bits))
     crowd = [flipped(seeds[0], draw.randint(1, 7)) for _ in range(500)]
     partners = [flipped(seed, max_bits + number % 2) for number, seed in enumerate(seeds)]
-    prints = np.unique(np.array([*seeds, *partners, *chain, *crowd], np.uint64))
-    signed = prints.view(np.int64)
-    table = frame(spark, "fingerprint bigint", zip(signed.tolist()))
-    links = simhash.link_fingerprints(table, max_bits, segment_bits, block_points).distinct().collect()
-    assert groups_of(links) == groups_of((a, b) for a, b in signed[close_pairs(prints, max_bits)].tolist() if a != b)
+    assert_no_link_is_lost(spark, [*seeds, *partners, *chain, *crowd], max_bits, segment_bits, block_points)
+
+
+def test_links_between_blocks_are_found_where_the_embedding_tells_nothing_apart(spark):
+    """With one bit in each segment, all points share a cell in every grid. Few of the links fall inside a block."""
+    draw, center = random.Random(5), int("01" * 32, 2)
+
+    def swapped(value: int, segments) -> int:
+        return value ^ sum(3 << 2 * segment for segment in segments)
+
+    core = [swapped(center, segments) for size in range(7) for segments in combinations(range(6), size)]
+    hanging_on = [swapped(draw.choice(core), (at, at + 1)) for at in range(6, 32, 2)]
+    loners = [swapped(center, draw.sample(range(32), 16)) for _ in range(150)]
+    partners = [swapped(loner, draw.sample(range(32), 2 + number % 2)) for number, loner in enumerate(loners)]
+    assert_no_link_is_lost(spark, [*core, *hanging_on, *loners, *partners], 4, 2, 8)
+
+
+def test_a_dense_crowd_is_shuffled_once_per_grid(spark, monkeypatch):
+    shuffled, link = [], simhash._links_inside
+
+    def counting(points, *rest):
+        shuffled.append(points.count())
+        return link(points, *rest)
+
+    monkeypatch.setattr(simhash, "_links_inside", counting)
+    links = simhash.link_fingerprints(spark.range(2**12).toDF("fingerprint"), 4, block_points=64).collect()
+    roots = smallest_reachable(np.arange(2**12), *np.array(links).T)
+    assert not roots.any() and shuffled == [15 * 2**12, 0]
 
 
 def test_the_embedding_counts_the_bits_of_each_segment(spark):

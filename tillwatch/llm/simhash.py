@@ -6,8 +6,9 @@ distance. The range join lays grids with unit cells over subsets of the axes, ch
 share a cell in at least one grid. Inside a cell the Manhattan distance picks the candidates and the bit distance
 decides.
 
-Equal fingerprints enter the join once, crowded cells are cut into tiles of bounded size, and a task passes on a
-spanning forest of its links instead of the links themselves.
+Equal fingerprints enter the join once, and a task passes on a spanning forest of its links instead of the links
+themselves. Crowded cells are cut into blocks of bounded size. The links inside blocks already connect nearly all of a
+crowd of near copies, so only the points that they leave outside it are then compared with the rest of their cell.
 """
 
 import re
@@ -111,15 +112,14 @@ def link_fingerprints(
     cell = F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid")))
     cells = in_grids.select("fingerprint", "point", cell.alias("cell"))
     crowded = stored(cells.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks")).where("blocks > 1"))
-    sized = look_up(cells, crowded, ["cell"], crowded.count(), spread_by="fingerprint").fillna(1, ["blocks"])
-    # A tile holds two blocks of a cell, so every two points of the cell meet in some tile.
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    tiled = sized.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    tiled = tiled.where((own != F.col("other")) | (F.col("blocks") == 1))
-    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
-    tiles = tiled.select(tile.alias("tile"), "point", "fingerprint")
-    together = tiles.repartition("tile").sortWithinPartitions("tile")
-    return together.mapInArrow(lambda batches: _link_tiles(batches, max_bits), "a long, b long")
+    crowds = crowded.count()
+    sized = look_up(cells, crowded, ["cell"], crowds, spread_by="fingerprint").fillna(1, ["blocks"])
+    links = _links_inside(sized, F.xxhash64("cell", _block_among("blocks")), F.lit(False), max_bits)
+    if not crowds:
+        return links
+    known = stored(connected_components(links).where("node != root"))
+    remaining = _links_across_blocks(sized.where("blocks > 1"), known, max_bits, block_points)
+    return known.toDF("a", "b").union(remaining)
 
 
 def segment_counts(fingerprint: Column, segment_bits: int) -> Column:
@@ -184,9 +184,45 @@ def _with_first_of_group(prints: DataFrame, order: Column, max_bits: int) -> Dat
     return look_up(prints, by_print.drop("root"), ["fingerprint"], size).withColumn("first", F.coalesce("first", order))
 
 
+def _block_among(blocks: str) -> Column:
+    """Each cell deals its points anew, so that blocks of different grids overlap and tie a crowd together."""
+    return F.pmod(F.xxhash64("fingerprint", "cell"), F.col(blocks))
+
+
+def _links_across_blocks(crowds: DataFrame, known: DataFrame, max_bits: int, block_points: int) -> DataFrame:
+    """The links in crowded cells that may still join two of the ``known`` components.
+
+    A cell's *core* is its largest component, and its other points are *strays*. Both are cut into blocks, strays
+    first. A tile holds a block of strays and one other block, so any two points meet unless both are in the core.
+    """
+    rooted = crowds.join(known.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = stored(rooted.select("cell", "point", "fingerprint", F.coalesce("root", "fingerprint").alias("root")))
+    largest = F.max(F.struct("count", "root"))
+    layouts = members.groupBy("cell", "root").count().groupBy("cell").agg(
+        largest["root"].alias("core"),
+        F.ceil(largest["count"] / block_points).alias("core_blocks"),
+        F.ceil((F.sum("count") - largest["count"]) / block_points).alias("stray_blocks"),
+    )
+    unsettled = stored(layouts.where("stray_blocks > 0"))
+    placed = look_up(members, unsettled, ["cell"], unsettled.count(), spread_by="fingerprint").where("core IS NOT NULL")
+    in_core, strays = F.col("root") == F.col("core"), F.col("stray_blocks")
+    own = F.when(in_core, strays + _block_among("core_blocks")).otherwise(_block_among("stray_blocks"))
+    partners = F.when(in_core, strays).otherwise(strays + F.col("core_blocks"))
+    tiled = placed.select("*", F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    return _links_inside(tiled.where(own != F.col("other")), tile, in_core, max_bits)
+
+
+def _links_inside(points: DataFrame, tile: Column, in_core: Column, max_bits: int) -> DataFrame:
+    """Spanning links among the points of each tile. Two points that are both ``in_core`` are not compared."""
+    tiles = points.select(tile.alias("tile"), in_core.cast("byte").alias("in_core"), "point", "fingerprint")
+    together = tiles.repartition("tile").sortWithinPartitions("tile", "in_core")
+    return together.mapInArrow(lambda batches: _link_tiles(batches, max_bits), "a long, b long")
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """The rows come sorted by tile. The last tile of a portion may go on, so it waits for the next portion."""
-    waiting = np.empty((3, 0), np.int64)
+    waiting = np.empty((4, 0), np.int64)
     for columns in portions(batches, _ROWS_AT_ONCE):
         rows = np.hstack([waiting, columns])
         complete = np.searchsorted(rows[0], rows[0, -1])
@@ -195,13 +231,15 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa
     yield _spanning_links(*waiting, max_bits)
 
 
-def _spanning_links(tiles: np.ndarray, points: np.ndarray, prints: np.ndarray, max_bits: int) -> pa.RecordBatch:
-    """Compare every row with the one 1, 2, 3, ... places after it, for as long as that is in the same tile."""
+def _spanning_links(
+    tiles: np.ndarray, in_core: np.ndarray, points: np.ndarray, prints: np.ndarray, max_bits: int
+) -> pa.RecordBatch:
+    """Compare every row outside a core with the one 1, 2, 3, ... places after it, up to the end of its tile."""
     distinct, nodes = np.unique(prints, return_inverse=True)
     roots = np.arange(len(distinct))
     points, prints = points.view(np.uint64), prints.view(np.uint64)
     tile_ends = np.searchsorted(tiles, tiles, side="right")
-    rows, gap = np.arange(len(tiles)), 1
+    rows, gap = np.flatnonzero(in_core == 0), 1
     while len(rows := rows[rows + gap < tile_ends[rows]]):
         near = rows[np.bitwise_count(points[rows] ^ points[rows + gap]) <= max_bits]
         linked = near[np.bitwise_count(prints[near] ^ prints[near + gap]) <= max_bits]
