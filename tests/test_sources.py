@@ -22,7 +22,7 @@ from tillwatch.schemas import COMPONENTS, RAW_TRANSACTIONS, STAGING_BATCHES, TAB
 from tillwatch.session import shared_folder
 from tillwatch.sources import keyed_table
 from tillwatch.sources.csv_export import write_csv_export
-from tillwatch.sources.files import absent_columns, read_folder, reserve_ids
+from tillwatch.sources.files import absent_columns, read_folder, replace_table, reserve_ids
 from tillwatch.sources.staging import read_staging, with_source_columns, write_compact_batches
 from tillwatch.sources.versions import Ruling, VersionStore, rule_on
 
@@ -66,6 +66,23 @@ def test_bad_csv_fails_and_keeps_the_earlier_table(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/cleaned").count() == 1
 
 
+def test_a_job_replaces_nothing_but_an_earlier_edition_of_its_table(spark, tmp_path):
+    write_csv(tmp_path / "in" / "a.csv", row_id=[1], time_s=[1], amount=[1], is_fraud=[0])
+    import_csv(spark, f"{tmp_path}/in", f"{tmp_path}/export")
+    before = sorted(tmp_path.rglob("*"))
+    for mistaken in ("", "in", "in/a.csv", "export"):
+        with pytest.raises(FileExistsError, match="something other than"):
+            ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/{mistaken}")
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_table_can_be_replaced_after_a_failed_write_and_under_an_awkward_name(spark, tmp_path):
+    table = tmp_path / "table [1] {a,b}"
+    (table / "_temporary" / "0").mkdir(parents=True)
+    for rows in (3, 0, 2):
+        assert replace_table(spark.range(rows), str(table)).count() == rows
+
+
 def test_every_spelling_of_a_non_finite_number_is_null_and_the_import_keeps_its_row(spark, tmp_path):
     amounts = ["inf", "-inf", "nan", "+Infinity", "NaN", "1e999", " ", " 1.5e1 "]
     write_csv(tmp_path / "in" / "a.csv", row_id=range(8), time_s=1, amount=amounts, is_fraud=0, **{"": "unnamed"})

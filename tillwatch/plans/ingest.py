@@ -15,7 +15,7 @@ from tillwatch.operators.sampling import sample_fraction, time_split
 from tillwatch.schemas import COMPONENTS, PAYLOAD
 from tillwatch.session import materialize, run_together
 from tillwatch.sources.csv_export import read_csv_export
-from tillwatch.sources.files import reserve_ids
+from tillwatch.sources.files import replace_table, reserve_ids
 from tillwatch.sources.staging import read_staging
 from tillwatch.sources.tables import read_export
 from tillwatch.sources.topics import send_messages
@@ -26,8 +26,7 @@ log = logging.getLogger(__name__)
 def write_cleaned(export: DataFrame, cleaned_path: str) -> DataFrame:
     """Replace the cleaned table by the export's clean rows in time order, and return it as stored."""
     cleaned = null_non_finite(clean_rows(export).selectExpr("row_id", "time_s", "amount", "is_fraud", *COMPONENTS))
-    cleaned.orderBy(F.asc_nulls_last("time_s"), "row_id").write.mode("overwrite").parquet(cleaned_path)
-    return export.sparkSession.read.schema(cleaned.schema).parquet(cleaned_path)
+    return replace_table(cleaned.orderBy(F.asc_nulls_last("time_s"), "row_id"), cleaned_path)
 
 
 def ingest_csv(spark: SparkSession, csv_path: str, cleaned_path: str, number_rows: bool = False) -> DataFrame:
@@ -57,8 +56,8 @@ def split_history(
     counts, *_ = run_together(
         spark,
         train.selectExpr("count(*) total", "count_if(is_fraud = 1) fraud", "count_if(is_fraud = 0) normal").first,
-        lambda: train.write.mode("overwrite").parquet(train_path),
-        lambda: replay.write.mode("overwrite").parquet(replay_path),
+        lambda: replace_table(train, train_path),
+        lambda: replace_table(replay, replay_path),
     )
     log.info("Training table: %d rows, %d fraud, %d normal", *counts)
     return counts.asDict()

@@ -19,7 +19,7 @@ from tillwatch.operators.routing import REPEAT_SECONDS, notifications, with_noti
 from tillwatch.operators.series import as_samples
 from tillwatch.schemas import ALERT_EVENTS, METRIC_SAMPLES, PREDICTION_LOG
 from tillwatch.session import run_together, stored
-from tillwatch.sources.files import read_json
+from tillwatch.sources.files import read_json, replace_table
 from tillwatch.sources.keyed_table import KeyedTable
 
 
@@ -32,7 +32,7 @@ def export_metrics(
 ) -> DataFrame:
     """Write each service's prediction counters and histograms as a long table of name, labels and value."""
     log = spark.read.schema(PREDICTION_LOG).parquet(log_path)
-    return _replace_table(exported_metrics(log, probability_bounds, latency_bounds), output_path)
+    return replace_table(exported_metrics(log, probability_bounds, latency_bounds), output_path)
 
 
 def export_quality_gauges(
@@ -56,7 +56,7 @@ def backfill_metric_samples(
     Returns the same readings with one row per service and time.
     """
     readings = stored(running_metrics(spark.read.schema(PREDICTION_LOG).parquet(log_path), scrape_seconds, size))
-    _replace_table(as_samples(readings, RUNNING_SERIES), samples_path)
+    replace_table(as_samples(readings, RUNNING_SERIES), samples_path)
     return readings
 
 
@@ -69,7 +69,7 @@ def write_alert_history(
     spark: SparkSession, samples_path: str, history_path: str, rules_path: str | None = None
 ) -> DataFrame:
     """Evaluate alert rules, by default the standard five, and write every period in which one fired."""
-    return _replace_table(firing_periods(_alert_states(spark, samples_path, rules_path)), history_path)
+    return replace_table(firing_periods(_alert_states(spark, samples_path, rules_path)), history_path)
 
 
 def raise_alerts(
@@ -87,8 +87,8 @@ def raise_alerts(
     states = stored(_alert_states(spark, samples_path, rules_path).where("alert_state = 'firing' OR was_firing"))
     history, outbox = run_together(
         spark,
-        lambda: _replace_table(firing_periods(states), history_path),
-        lambda: _replace_table(notifications(alerts_sent(states), repeat_seconds), outbox_path),
+        lambda: replace_table(firing_periods(states), history_path),
+        lambda: replace_table(notifications(alerts_sent(states), repeat_seconds), outbox_path),
     )
     return with_notified_at(history, outbox)
 
@@ -98,14 +98,9 @@ def write_outbox(
 ) -> DataFrame:
     """Write the notifications that incoming alerts call for. Nothing is sent."""
     alerts = spark.read.schema(ALERT_EVENTS).parquet(alerts_path)
-    return _replace_table(notifications(alerts, repeat_seconds), outbox_path)
+    return replace_table(notifications(alerts, repeat_seconds), outbox_path)
 
 
 def _alert_states(spark: SparkSession, samples_path: str, rules_path: str | None) -> DataFrame:
     rules = load_rules(spark, rules_path) if rules_path else STANDARD_RULES
     return alert_states(spark.read.schema(METRIC_SAMPLES).parquet(samples_path), rules)
-
-
-def _replace_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Folders and small documents on whatever file system the session is configured for.
 
-Nothing here deletes. Outputs that must appear exactly once are written under a hidden name and then renamed,
-which is atomic on HDFS and on local disks. Each folder is meant to have one writer at a time.
+Outputs that must appear exactly once are written under a hidden name and then renamed, which is atomic on HDFS and on
+local disks. Each folder is meant to have one writer at a time.
 """
 
 import json
@@ -91,6 +91,31 @@ def append_once(df: DataFrame, table: str, load: str) -> None:
     publish_once(df.sparkSession, df.write, f"{table}/load={load}")
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of its earlier edition, and return it as stored.
+
+    Spark's overwrite clears a folder whatever it holds. So a path with anything but Parquet files of the same
+    columns is refused, and a mistyped one costs neither a job's input nor anyone's other data.
+    """
+    if exists(df.sparkSession, path) and not _holds_only_table(df.sparkSession, path, df.columns):
+        raise FileExistsError(f"{path} holds something other than an earlier edition of this table")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+
+
+def _holds_only_table(spark: SparkSession, path: str, columns: list[str]) -> bool:
+    """What a failed write leaves behind counts as a table too, so that the write can be repeated."""
+    system, location = locate(spark, path)
+
+    def matching(pattern: str) -> int:
+        return len(system.globStatus(locate(spark, f"{literal_path(path)}/{pattern}")[1]) or ())
+
+    parts = matching("part-*.parquet")
+    if len(system.listStatus(location)) > parts + matching("_{SUCCESS,temporary}"):
+        return False
+    return not parts or spark.read.parquet(literal_path(path)).columns == columns
+
+
 def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All Parquet files in and below a folder as one table.
 
