@@ -8,16 +8,16 @@ it is never shuffled.
 Tasks work with NumPy on the table's own columns, which is far cheaper than making a Spark row of every value.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
-from math import isqrt
+from math import ceil, isqrt, prod
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwatch.operators.frames import aggregate
+from tillwatch.functions.vectors import as_matrix
 from tillwatch.session import parallelism
 
 # Together these bound what is collected and broadcast: at most 18 MB per group for 34 columns.
@@ -28,6 +28,10 @@ PART_VALUES = 500_000
 _SAMPLES_PER_BORDER = 6
 _BATCHES_PER_CHUNK = 16
 
+# Tasks and cells both grow with the table, so a task's counts travel in blocks instead of a row for each cell.
+_BLOCK_CELLS = 256
+_BLOCKS = "block bigint, counts array<bigint>"
+
 
 class Part(NamedTuple):
     """All values of some neighboring open cells of one column, in ascending order, with their groups and cells.
@@ -63,18 +67,20 @@ class CellCounts:
         self.borders = borders or _sample_borders(self._table, df.count() if rows is None else rows)
         self._shared_borders = shared_borders = df.sparkSession.sparkContext.broadcast(self.borders)
         shape = (groups, len(columns), 2 * max(map(len, self.borders), default=0) + 1)
+        blocks = (ceil(prod(shape) / _BLOCK_CELLS), _BLOCK_CELLS)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(shape, dtype=np.int64)
+            blocked = np.zeros(blocks, dtype=np.int64)
+            counts = _per_cell(blocked, shape)
             for group, column, _, cells in _placed_values(batches, shared_borders.value):
                 counts[group, column] += np.bincount(cells, minlength=shape[2])
-            slots = np.flatnonzero(counts)
-            yield pa.record_batch({"slot": slots, "n": counts.ravel()[slots]})
+            yield _filled_blocks(blocked)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _filled_blocks(_summed_blocks(batches, blocks))
 
-        partial_counts = self._table.mapInArrow(count, "slot bigint, n bigint")
-        summed = aggregate(partial_counts, ["slot"], "sum(n) AS n").toArrow()
-        self.counts = np.zeros(shape, dtype=np.int64)
-        self.counts.flat[summed["slot"].to_numpy()] = summed["n"].to_numpy()
+        summed = self._table.mapInArrow(count, _BLOCKS).repartition("block").mapInArrow(add_up, _BLOCKS).toArrow()
+        self.counts = _per_cell(_summed_blocks(summed.to_batches(), blocks), shape)
 
     def inspect(self, is_open: np.ndarray, measure: Callable[[Part], pa.Table], schema: str) -> DataFrame:
         """Gather the gaps that ``is_open`` marks per column and cell into parts, and apply ``measure`` to each."""
@@ -142,6 +148,24 @@ def _sample_borders(table: DataFrame, rows: int) -> list[np.ndarray]:
     return [np.unique(values[:: len(values) // wanted + 1]) for values in ordered]
 
 
+def _per_cell(blocked: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """A view of the blocks' counts by group, column and cell."""
+    return blocked.ravel()[: prod(shape)].reshape(shape)
+
+
+def _filled_blocks(blocked: np.ndarray) -> pa.RecordBatch:
+    filled = np.flatnonzero(blocked.any(axis=1))
+    starts = np.arange(len(filled) + 1, dtype=np.int32) * blocked.shape[1]
+    return pa.record_batch({"block": filled, "counts": pa.ListArray.from_arrays(starts, blocked[filled].ravel())})
+
+
+def _summed_blocks(batches: Iterable[pa.RecordBatch], blocks: tuple[int, int]) -> np.ndarray:
+    blocked = np.zeros(blocks, dtype=np.int64)
+    for batch in batches:
+        np.add.at(blocked, batch["block"].to_numpy(), as_matrix(batch["counts"], blocks[1]))
+    return blocked
+
+
 def _placed_values(batches: Iterator[pa.RecordBatch], borders: Sequence[np.ndarray]) -> Iterator[tuple]:
     """For each chunk of rows, group and column: the group, the column, its sorted finite values and their cells."""
     for chunk in batched(batches, _BATCHES_PER_CHUNK):

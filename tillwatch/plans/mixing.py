@@ -10,6 +10,7 @@ from tillwatch.operators.labels import label_lookup
 from tillwatch.operators.mixing import REFERENCE_RATIO, check_reference_ratio, mix_training_set
 from tillwatch.operators.sampling import exact_share
 from tillwatch.schemas import COMPONENTS
+from tillwatch.session import job_defaults
 from tillwatch.sources.files import Document, absent_columns, write_json
 from tillwatch.sources.live import read_live
 from tillwatch.sources.tables import read_export
@@ -43,7 +44,8 @@ def prepare_training_set(
 
     name = time_name()
     path = f"{output_dir}/mixed_train_{name}.parquet"
-    mixed.write.parquet(path)
+    with job_defaults(spark):
+        mixed.write.parquet(path)
     stored = spark.read.schema(mixed.schema).parquet(path)
     statistics = {
         "version": name,

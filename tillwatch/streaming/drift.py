@@ -28,6 +28,7 @@ from tillwatch.operators.scoring import ModelBundle
 from tillwatch.operators.series import as_samples
 from tillwatch.plans.drift import reference_side
 from tillwatch.schemas import KEY_COLUMNS, MESSAGE_ID, MODEL_RUNS, RUN_ARTIFACTS
+from tillwatch.session import unless_set
 from tillwatch.sources.files import Journal, append_once, folder_state, list_names, publish_once, read_folder
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.models import DEFAULT_SERVICE, as_bundle, load_bundle
@@ -41,6 +42,9 @@ log = logging.getLogger(__name__)
 
 CHECK_SECONDS = 300
 
+# Spark counts every file as 4 MB more than it is, which would give each task only a few small staging files.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def monitor_drift(
     spark: SparkSession,
@@ -139,8 +143,9 @@ class StagingChecker:
         reference, damaged = self.prepare(bundle, version), []
         while True:
             try:
-                current = prepare_side(read_staging(self.spark, self.staging_dir, damaged), ["staging_id"], bundle)
-                report = full_report(reference, current, checked_at, rules=self.rules)
+                with unless_set(self.spark, _SMALL_FILES):
+                    current = prepare_side(read_staging(self.spark, self.staging_dir, damaged), ["staging_id"], bundle)
+                    report = full_report(reference, current, checked_at, rules=self.rules)
                 return report | {"data_version": version, "damaged_files": damaged}
             except Exception as error:
                 if (culprit := corrupt_file(error)) is None or culprit in damaged:

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.session import materialize, parallelism, scratch_tables
+from tillwatch.session import job_defaults, materialize, parallelism, scratch_tables, unless_set
 from tillwatch.sources.files import exists, read_json, write_json
 from tillwatch.sources.keyed_table import KeyedTable
 
@@ -56,7 +56,7 @@ def _start(
     stream_name = _stream_name(spark, progress_dir)
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with scratch_tables(spark):
+        with scratch_tables(spark), job_defaults(spark):
             handle(rows, f"{stream_name}_{number:08d}")
 
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
@@ -86,11 +86,5 @@ def _query_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+    with unless_set(spark, defaults), job_defaults(spark):
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
