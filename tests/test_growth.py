@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import STUMP, at
+from tillwatch.operators import oversampling
 from tillwatch.operators.cells import CellCounts
 from tillwatch.operators.scoring import TreeNode
+from tillwatch.plans import training
 from tillwatch.schemas import COMPONENTS
 from tillwatch.session import job_defaults, parallelism, unless_set
 from tillwatch.sources.staging import write_batches
@@ -90,3 +92,25 @@ def test_streaming_jobs_get_compilable_code_and_leave_the_session_as_it_was(plai
     with job_defaults(spark):
         assert spark.conf.get(METHOD_LIMIT) == "30000"
     assert spark.conf.get(METHOD_LIMIT) == "30000"
+
+
+def test_training_gets_compilable_code(plain_session, tmp_path, monkeypatch):
+    spark = plain_session
+    transactions(spark, 200, "row_id").write.parquet(f"{tmp_path}/export")
+
+    def stop(_):
+        raise InterruptedError(spark.conf.get(METHOD_LIMIT))
+
+    monkeypatch.setattr(training, "materialize", stop)
+    with pytest.raises(InterruptedError, match="^8000$"):
+        training.train_model(spark, f"{tmp_path}/export", f"{tmp_path}/cleaned", f"{tmp_path}/models")
+    assert spark.conf.get(METHOD_LIMIT, None) is None
+
+
+def test_synthetic_rows_from_many_pairs_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(oversampling, "MAX_BROADCAST_PAIRS", 0)
+    points = spark.range(200).selectExpr("id", "array(sin(id), cos(id * 3)) AS vector")
+    synthetic = oversampling.synthesize(oversampling.Minority(1, 8000, 200, points))
+    made = synthetic.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(made.sample_no) == list(range(1, 8001))
+    assert made.task.value_counts(normalize=True).max() < 1 / 3

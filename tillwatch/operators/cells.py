@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.vectors import as_matrix
+from tillwatch.functions.vectors import as_matrix, vector_of
 from tillwatch.session import parallelism
 
 # Together these bound what is collected and broadcast: at most 18 MB per group for 34 columns.
@@ -63,8 +63,10 @@ class CellCounts:
     ):
         if groups > MAX_GROUPS:
             raise ValueError(f"Count at most {MAX_GROUPS} groups at a time, not {groups}")
-        self._table = df.selectExpr("int(group_no)", *[f"double({name}) AS {name}" for name in columns])
-        self.borders = borders or _sample_borders(self._table, df.count() if rows is None else rows)
+        table = df.selectExpr("int(group_no) AS group_no", *[f"double({name}) AS {name}" for name in columns])
+        self.borders = borders or _sample_borders(table, df.count() if rows is None else rows)
+        # Spark hands one array per row to Python in about half the time that it takes for as many columns.
+        self._table = table.selectExpr("group_no", f"CAST({vector_of(columns)} AS array<double>) AS vector")
         self._shared_borders = shared_borders = df.sparkSession.sparkContext.broadcast(self.borders)
         shape = (groups, len(columns), 2 * max(map(len, self.borders), default=0) + 1)
         blocks = (ceil(prod(shape) / _BLOCK_CELLS), _BLOCK_CELLS)
@@ -169,7 +171,9 @@ def _summed_blocks(batches: Iterable[pa.RecordBatch], blocks: tuple[int, int]) -
 def _placed_values(batches: Iterator[pa.RecordBatch], borders: Sequence[np.ndarray]) -> Iterator[tuple]:
     """For each chunk of rows, group and column: the group, the column, its sorted finite values and their cells."""
     for chunk in batched(batches, _BATCHES_PER_CHUNK):
-        groups, *columns = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        groups = np.concatenate([batch["group_no"].to_numpy(zero_copy_only=False) for batch in chunk])
+        columns = np.empty((len(borders), len(groups)))
+        np.concatenate([as_matrix(batch["vector"], len(borders)).T for batch in chunk], axis=1, out=columns)
         for group in np.unique(groups):
             members = groups == group
             for number, column in enumerate(columns):

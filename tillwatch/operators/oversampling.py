@@ -54,7 +54,8 @@ def synthesize(minority: Minority, k: int = NEIGHBORS, seed: int = DEFAULT_SEED)
     pairs = exact_neighbors(minority.points, k, seed).join(ends, "neighbor_id").join(bases, "id")
 
     spark = minority.points.sparkSession
-    samples = spark.range(1, rows + 1, numPartitions=max(parallelism(spark), rows // _ROWS_PER_TASK)).selectExpr(
+    tasks = max(parallelism(spark), rows // _ROWS_PER_TASK)
+    samples = spark.range(1, rows + 1, numPartitions=tasks).selectExpr(
         "id AS sample_no",
         f"pmod({draw('id', seed, 'base')}, {max(minority.eligible, 1)}) + 1 AS base_no",
         f"int(pmod({draw('id', seed, 'neighbor')}, {choices})) + 1 AS neighbor_rank",
@@ -63,6 +64,9 @@ def synthesize(minority: Minority, k: int = NEIGHBORS, seed: int = DEFAULT_SEED)
     # Few pairs would be hot join keys, but are small enough to broadcast. Many spread the samples evenly.
     if minority.eligible * choices <= MAX_BROADCAST_PAIRS:
         pairs = F.broadcast(materialize(pairs))
+    else:
+        # Spark would size the join's tasks by the pairs, which are far fewer than the rows made from them.
+        pairs = pairs.repartition(tasks, "base_no", "neighbor_rank")
     return samples.join(pairs, ["base_no", "neighbor_rank"]).selectExpr(
         "sample_no",
         "id AS base_id",

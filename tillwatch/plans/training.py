@@ -33,7 +33,7 @@ from tillwatch.operators.scoring import ModelBundle, with_probability
 from tillwatch.plans.ingest import write_cleaned
 from tillwatch.plans.mixing import prepare_training_set
 from tillwatch.schemas import EXPORT_COLUMNS, FEATURES
-from tillwatch.session import materialize
+from tillwatch.session import job_defaults, materialize
 from tillwatch.sources.files import require_stored, write_json
 from tillwatch.sources.models import CANDIDATE, DEPLOYED, ModelRegistry
 from tillwatch.sources.tables import read_export
@@ -126,7 +126,8 @@ class _Run:
     def train(self, rows: DataFrame, ids: Sequence[str], registry: ModelRegistry, slot: str) -> TrainingResult:
         """Record the run whether or not it succeeds. The first of ``ids`` is a unique bigint; others ride along."""
         try:
-            result = self._fit(rows, ids, registry)
+            with job_defaults(rows.sparkSession):
+                result = self._fit(rows, ids, registry)
         except Exception as error:
             registry.record_failure(error, self.experiment, self.started_at, self._settings())
             raise
